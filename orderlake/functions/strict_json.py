@@ -1,27 +1,27 @@
 """Strict, typed access to JSON objects with built-in functions only.
 
-``from_json`` alone accepts trailing garbage and broken UTF-8, and once a field is read as
-text it cannot tell ``"5"`` from ``5``. Two small edits to the text close these gaps:
+``from_json`` alone accepts trailing garbage and broken UTF-8, and cannot say whether a null
+stands for a misfit field or a broken message. Two small edits to the text close these gaps:
 
-* every JSON string, names included, gets a tag as its first character, so that a value read
-  as text still shows whether it was quoted;
-* an untagged marker, which no message can therefore forge, is put behind the message and
-  must be the very next thing that the parser finds.
-
-A *token* is a field's value in that form: a tagged string or any other value's JSON text.
+* A marker that no sender can know is put behind the message, and must be the very next thing
+  that the parser finds.
+* Where types must be judged field by field, every JSON string first gets a tag as its first
+  character. Each value can then be read as text, a *token*, and still shows if it was quoted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from orderlake.schemas import struct_of
 
 _TAG = "~"
-_MARKER = "end"
+_MARKER = uuid4().hex[:12]
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+"?)'
+_INTEGER = r"^-?\d+$"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,72 +29,93 @@ _STANDARD_JSON = {
 }
 
 
-def with_fields(rows: DataFrame, source: str, names: Sequence[str], into: str) -> DataFrame:
-    """Add ``into``, from which :func:`token` takes the fields ``names``.
+def with_object(rows: DataFrame, source: str, schema: StructType, into: str) -> DataFrame:
+    """Add ``into``, a struct of the text and integer fields that ``schema`` declares.
 
-    It is null unless the bytes in ``source`` are exactly one JSON object in UTF-8.
+    It is null unless the bytes in ``source`` are exactly one JSON object in UTF-8. A field
+    takes the last value given for its name. An integer field is null for a quoted number, a
+    fraction or an overflow; a text field holds any other kind of value as its JSON text.
     """
-    wanted = [_TAG + name for name in names] + [_MARKER]
-    return _with_object(rows, source, struct_of(**dict.fromkeys(wanted, StringType())), into)
+    text = _text_of(source)
 
+    def as_declared(fields: Column) -> Column:
+        return fields.dropFields(_MARKER)
 
-def explode_fields(rows: DataFrame, source: str) -> DataFrame:
-    """One row per ``field_name`` of the object in ``source``, with its last ``token``."""
-    objects = _with_object(rows, source, MapType(StringType(), StringType()), "_object")
-    names, entries = F.map_keys("_object"), F.map_entries("_object")
-    last_of_each_name = F.filter(
-        entries,
-        lambda entry, index: (
-            F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
-        ),
-    )
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return (
-        objects.withColumn(
-            "_entry", F.explode(F.when(has_repeats, last_of_each_name).otherwise(entries))
-        )
-        .withColumns({"field_name": as_text(F.col("_entry.key")), "token": F.col("_entry.value")})
-        .drop("_object", "_entry")
+    def from_tokens(tokens: Column) -> Column:
+        values = (_typed(tokens[_TAG + f.name], f.dataType).alias(f.name) for f in schema)
+        return F.when(tokens.isNotNull(), F.struct(*values))
+
+    marker = {_MARKER: StringType()}
+    tokens = dict.fromkeys((_TAG + name for name in schema.names), StringType())
+    # Nearly all messages fit the schema, and only the others pay for the second reading.
+    parsed = F.coalesce(
+        _read(text, struct_of(schema, **marker), as_declared),
+        _read(_tagged(text), struct_of(**tokens, **marker), from_tokens),
     )
+    # Filters cannot be pushed below a generator, so each message is parsed once however many
+    # conditions later steps put on its fields.
+    return rows.withColumn(into, F.explode(F.array(parsed)))
+
+
+def explode_fields(rows: DataFrame, source: str) -> DataFrame:
+    """One row per ``field_name`` of the object in ``source``, with its last ``json_type``.
+
+    Numbers are split into 'integer' and 'fraction' by how they are written.
+    """
+    shape = MapType(StringType(), StringType())
+    entries = _read(_tagged(_text_of(source)), shape, _last_entry_per_name)
+    described = {
+        "field_name": _typed(F.col("_entry.key"), StringType()),
+        "json_type": _type_name(F.col("_entry.value")),
+    }
+    return rows.withColumn("_entry", F.explode(entries)).withColumns(described).drop("_entry")
 
 
-def token(fields: str, name: str) -> Column:
-    """The last value given for ``name``; null if it is missing or JSON's null."""
-    return F.col(fields)[_TAG + name]
+def _text_of(source: str) -> Column:
+    return F.try_validate_utf8(F.col(source).cast("string"))
 
 
-def as_integer(value: Column, sql_type: str) -> Column:
-    """The token as ``sql_type``; null for quoted numbers, fractions and overflows."""
-    return value.try_cast(sql_type)
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, f'(?s)"{_STRING_BODY}', f'"{_TAG}$1')
 
 
-def as_text(value: Column) -> Column:
-    """A string token unchanged, and any other token as its JSON text."""
-    untagged = F.regexp_replace(value, f'(?s)"{_TAG}{_STRING_BODY}', '"$1')
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2))).otherwise(untagged)
+def _read(text: Column, shape: DataType, finish: Callable[[Column], Column]) -> Column:
+    """``finish`` of the object in ``text``; null if anything does not parse or fit ``shape``."""
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    schema = struct_of(items=ArrayType(shape), damaged=StringType())
 
+    def unpack(frame: Column) -> Column:
+        intact = frame["damaged"].isNull() & F.get(frame["items"], 1)[_MARKER].isNotNull()
+        return F.when(intact, finish(F.get(frame["items"], 0)))
 
-def type_name(value: Column) -> Column:
-    """The token's JSON type, with numbers split into 'integer' and 'fraction' by their form."""
+    # The lambda names the parsed frame, which would otherwise be parsed again for each use.
+    return F.transform(F.array(F.from_json(framed, schema, _STANDARD_JSON)), unpack)[0]
+
+
+def _last_entry_per_name(fields: Column) -> Column:
+    names, entries = F.map_keys(fields), F.map_entries(fields)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
+def _typed(token: Column, kind: DataType) -> Column:
+    if not isinstance(kind, StringType):
+        return F.when(token.rlike(_INTEGER), token.try_cast(kind))
+    untagged = F.regexp_replace(token, f'(?s)"{_TAG}{_STRING_BODY}', '"$1')
+    return F.when(token.startswith(_TAG), F.substr(token, F.lit(2))).otherwise(untagged)
+
+
+def _type_name(token: Column) -> Column:
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_TAG), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"^-?\d+$"), "integer")
+        F.when(token.isNull(), "null")
+        .when(token.startswith(_TAG), "string")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .when(token.rlike(_INTEGER), "integer")
         .otherwise("fraction")
     )
-
-
-def _with_object(rows: DataFrame, source: str, shape: DataType, into: str) -> DataFrame:
-    text = F.try_validate_utf8(F.col(source).cast("string"))
-    tagged = F.regexp_replace(text, f'(?s)"{_STRING_BODY}', f'"{_TAG}$1')
-    framed = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_MARKER}":""}}]}}'))
-    frame = struct_of(items=ArrayType(shape), damaged=StringType())
-    # Filters cannot be pushed below a generator, so each message is parsed once however many
-    # conditions later steps put on its fields.
-    parsed = rows.withColumn(into, F.explode(F.array(F.from_json(framed, frame, _STANDARD_JSON))))
-    items = F.col(into)["items"]
-    intact = F.col(into)["damaged"].isNull() & F.get(items, 1)[_MARKER].isNotNull()
-    return parsed.withColumn(into, F.when(intact, F.get(items, 0)))

@@ -7,12 +7,11 @@ and the other fields survive. Everything here works on batch and streaming DataF
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions.clock import MILLISECOND, period_no
-from orderlake.functions.strict_json import as_integer, as_text, token, with_fields
-
-ORDER_FIELDS = ("order_id", "order_owner", "order_value", "timestamp")
-MEMBER_FIELDS = ("order_owner", "membership", "timestamp")
+from orderlake.functions.strict_json import with_object
+from orderlake.schemas import MEMBER_MESSAGE, MESSAGE_KEY, ORDER_MESSAGE
 
 # 9999-12-31 23:59:59.999 UTC, the last time that a message may carry.
 LAST_EPOCH_MILLIS = 253_402_300_799_999
@@ -20,34 +19,24 @@ LAST_EPOCH_MILLIS = 253_402_300_799_999
 
 def parse_orders(records: DataFrame) -> DataFrame:
     """Broker records with the four order columns and the flag ``readable`` added."""
-    columns = {
-        "order_id": as_integer(token("_message", "order_id"), "bigint"),
-        "order_owner": as_text(token("_message", "order_owner")),
-        "order_value": as_integer(token("_message", "order_value"), "int"),
-    }
-    return _parse(records, ORDER_FIELDS, columns)
+    return _parse(records, ORDER_MESSAGE)
 
 
 def parse_members(records: DataFrame) -> DataFrame:
     """Broker records with the three member columns and the flag ``readable`` added."""
-    columns = {
-        "order_owner": as_text(token("_message", "order_owner")),
-        "membership": as_text(token("_message", "membership")),
-    }
-    return _parse(records, MEMBER_FIELDS, columns)
+    return _parse(records, MEMBER_MESSAGE)
 
 
 def validate_orders(records: DataFrame) -> DataFrame:
     """Parsed order records with the first ``reason`` to reject each; null for a good one."""
-    keyed = with_fields(parse_orders(records), "msg_key", ["order_id"], "_key")
-    keyed_id = as_integer(token("_key", "order_id"), "bigint")
+    keyed = with_object(parse_orders(records), "msg_key", MESSAGE_KEY, "_key")
     reason = (
         _transport_fault()
         .when(F.col("order_id").isNull(), "no_order_id")
         .when(_lacks_owner(), "no_owner")
         .when(F.col("order_value").isNull(), "no_value")
         .when(F.col("event_ts").isNull(), "no_time")
-        .when(keyed_id != F.col("order_id"), "key_mismatch")
+        .when(F.col("_key.order_id") != F.col("order_id"), "key_mismatch")
     )
     return keyed.withColumn("reason", reason).drop("_key")
 
@@ -80,14 +69,13 @@ def with_order_messages(orders: DataFrame) -> DataFrame:
     )
 
 
-def _parse(records: DataFrame, fields: tuple[str, ...], columns: dict[str, Column]) -> DataFrame:
-    millis = as_integer(token("_message", "timestamp"), "bigint")
-    shared = {
-        "event_ts": F.timestamp_millis(F.when(millis.between(0, LAST_EPOCH_MILLIS), millis)),
-        "readable": F.col("_message").isNotNull(),
-    }
-    messages = with_fields(records, "msg_value", fields, "_message")
-    return messages.withColumns({**columns, **shared}).drop("_message")
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+    columns = {name: F.col("_message")[name] for name in schema.names}
+    millis = columns.pop("timestamp")
+    columns["event_ts"] = F.timestamp_millis(F.when(millis.between(0, LAST_EPOCH_MILLIS), millis))
+    columns["readable"] = F.col("_message").isNotNull()
+    messages = with_object(records, "msg_value", schema, "_message")
+    return messages.withColumns(columns).drop("_message")
 
 
 def _transport_fault() -> Column:

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions import strict_json
 from orderlake.functions.clock import MINUTE, period_no, period_start
 from orderlake.functions.numbers import floor_div
-from orderlake.operators.messages import MEMBER_FIELDS, ORDER_FIELDS
 from orderlake.operators.timeline import previous, scan
+from orderlake.schemas import MEMBER_MESSAGE, ORDER_MESSAGE
 
-DECLARED_FIELDS = {"order": ORDER_FIELDS, "member": MEMBER_FIELDS}
+DECLARED_FIELDS = {"order": ORDER_MESSAGE.names, "member": MEMBER_MESSAGE.names}
 # Per unit, the epoch values that are taken to be in it, and its length in microseconds.
 EPOCH_UNITS = {
     "seconds": (range(0, 10**11), 1_000_000),
@@ -24,30 +25,23 @@ _OFFSETS_PER_SLICE = 1 << 18
 def schema_drift(records: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that senders use, and whether the schema has them."""
     pairs = [f"{topic}/{name}" for topic, names in DECLARED_FIELDS.items() for name in names]
-    fields = strict_json.explode_fields(records, "msg_value")
     return (
-        fields.groupBy("topic", "field_name", strict_json.type_name(F.col("token")).alias("type"))
+        strict_json.explode_fields(records, "msg_value")
+        .groupBy("topic", "field_name", "json_type")
         .agg(
+            F.concat_ws("/", "topic", "field_name").isin(pairs).alias("declared"),
             F.count("*").alias("message_count"),
             F.min("broker_ts").alias("first_seen"),
             F.max("broker_ts").alias("last_seen"),
         )
-        .select(
-            "topic",
-            "field_name",
-            F.col("type").alias("json_type"),
-            F.concat_ws("/", "topic", "field_name").isin(pairs).alias("declared"),
-            "message_count",
-            "first_seen",
-            "last_seen",
-        )
     )
 
 
 def normalized_times(records: DataFrame) -> DataFrame:
     """Each message's event time, with the unit of its epoch value judged by magnitude."""
-    messages = strict_json.with_fields(records, "msg_value", ["timestamp"], "message")
-    given = strict_json.as_integer(strict_json.token("message", "timestamp"), "bigint")
+    time_only = StructType([ORDER_MESSAGE["timestamp"]])
+    messages = strict_json.with_object(records, "msg_value", time_only, "message")
+    given = F.col("message.timestamp")
     value = F.col("epoch_value")
     unit, micros = F.lit("unknown"), F.lit(None)
     for name, (values, length) in EPOCH_UNITS.items():

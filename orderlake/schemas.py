@@ -25,6 +25,16 @@ BROKER_RECORD = struct_of(
     msg_key=BinaryType(),
     msg_value=BinaryType(),
 )
+# The JSON fields of the messages. A timestamp counts milliseconds since 1970-01-01 UTC.
+MESSAGE_KEY = struct_of(order_id=LongType())
+ORDER_MESSAGE = struct_of(
+    order_id=LongType(),
+    order_owner=StringType(),
+    order_value=IntegerType(),
+    timestamp=LongType(),
+)
+MEMBER_MESSAGE = struct_of(order_owner=StringType(), membership=StringType(), timestamp=LongType())
+
 ORDER = struct_of(
     order_id=LongType(),
     order_owner=StringType(),
