@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.models.store import Saveable
 from orderlake.operators.latest import revisions
+from orderlake.operators.skew import HotKeys
 from orderlake.operators.timeline import following, previous, scan_in_time, sum_before
 from orderlake.reports.orders import NORMAL_STEP
 
@@ -29,7 +30,7 @@ def step_examples(orders: DataFrame) -> DataFrame:
     """
     scanned = scan_in_time(
         revisions(orders),
-        ["order_id"],
+        HotKeys.of("order_id", orders),
         last=previous("order_value"),
         successor=following("event_ts"),
         earlier=sum_before(F.lit(1)),

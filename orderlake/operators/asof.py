@@ -1,88 +1,80 @@
-"""The as-of join: give each row the last state that its key had at or before the row's time."""
+"""The as-of join: give each row the state that its key had reached at the row's time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.clock import HOUR, period_no
 from orderlake.functions.numbers import ceil_div
+from orderlake.operators.skew import HotKeys
+from orderlake.operators.timeline import time_slice
 
-ROWS_PER_LANE = 1_000_000
-# Bounds a broadcast of two numbers per cell. Any further crowded cells stay in one lane each,
-# which is slower but gives the same rows.
-MAX_SPLIT_CELLS = 100_000
+# An aggregate that may be applied to its own results, such as sum, min or max.
+Fold = Callable[[str], Column]
+
+_BEFORE_ALL_SLICES = -(1 << 62)
 
 
 def asof_join(
-    rows: DataFrame, states: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], hot: HotKeys, **folds: Fold
 ) -> DataFrame:
-    """Add the other columns of ``states`` to ``rows``, as they stood at each ``event_ts``.
+    """Add each column in ``folds``, folded over the key's ``changes`` up to a row's ``event_ts``.
 
-    ``states`` has one row per key and ``event_ts``, none of them null. Every row comes back
-    exactly once, with nulls where there is no state yet or its own key or time is null.
+    ``changes`` has a few rows at most per key and ``event_ts``, which is never null there. Null
+    is a key like any other. Every row comes back exactly once, with nulls if it has no time or
+    comes before its key's first change.
 
-    No pairs are formed. Rows and states are sorted together within cells of one key and hour,
-    each opened by the state that earlier hours left. A crowded cell is dealt out over several
-    lanes, which all get a copy of its states.
+    No pairs are formed: rows and changes are shuffled once and sorted together.
     """
-    cell = [*keys, "_hour"]
-    values = [name for name in states.columns if name not in (*keys, "event_ts")]
-    hour = period_no("event_ts", HOUR)
-    asking = rows.withColumn("_hour", hour)
-    changes = states.select(*keys, "event_ts", hour.alias("_hour"), F.struct(*values).alias("_new"))
-    sizes = asking.groupBy(*cell).agg(F.count("*").alias("_rows"))
-
-    timeline = asking.unionByName(changes, allowMissingColumns=True).unionByName(
-        _opening_states(sizes, changes, keys), allowMissingColumns=True
-    )
-    is_asking = F.col("_new").isNull()
-    so_far = (
-        Window.partitionBy(*cell, "_lane")
-        .orderBy(F.asc_nulls_first("event_ts"), is_asking)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        _deal_to_lanes(timeline, sizes, cell, rows_per_lane)
-        .withColumn("_state", F.last("_new", ignorenulls=True).over(so_far))
-        .where(is_asking)
-        .select(*rows.columns, "_state.*")
-    )
-
-
-def _opening_states(sizes: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each cell that has rows, the last state of the hours before it."""
-    closing = changes.groupBy(*keys, "_hour").agg(F.max_by("_new", "event_ts").alias("_closing"))
+    asking = rows.withColumn("_asks", F.lit(True))
+    changes = changes.select(*keys, "event_ts", *folds)
+    timeline = asking.unionByName(changes, allowMissingColumns=True)
+    if hot.lanes:
+        timeline, keys = _split(timeline, keys, hot, folds), [*keys, "_slice", "_lane"]
+    # Nulls sort first: the opening of a slice comes before all else, a change before its rows.
     so_far = (
         Window.partitionBy(*keys)
-        .orderBy(F.asc_nulls_first("_hour"), F.col("_closing").isNotNull())
+        .orderBy("event_ts", "_asks")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        sizes.unionByName(closing, allowMissingColumns=True)
-        .withColumn("_new", F.last("_closing", ignorenulls=True).over(so_far))
-        .where(F.col("_rows").isNotNull() & F.col("_new").isNotNull())
-        .select(*keys, "_hour", "_new")
-    )
+    answered = timeline.withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
+    return answered.where("_asks").select(*rows.columns, *folds)
 
 
-def _deal_to_lanes(
-    timeline: DataFrame, sizes: DataFrame, cell: Sequence[str], rows_per_lane: int
+def _split(
+    timeline: DataFrame, keys: Sequence[str], hot: HotKeys, folds: Mapping[str, Fold]
 ) -> DataFrame:
+    """Cut hot keys into pieces that can be answered apart from each other.
+
+    Each ``_slice`` of time opens with one change that stands for all earlier ones. The rows of
+    a slice that is still too large, such as a flood of copies, are dealt out over several
+    values of ``_lane``, which all get its changes.
+    """
+    cell = [*keys, "_slice"]
+    slice_no = F.coalesce(time_slice("event_ts"), F.lit(_BEFORE_ALL_SLICES))
+    sliced = timeline.withColumn("_slice", F.when(hot.is_hot(), slice_no))
+    summaries = (
+        sliced.where(hot.is_hot())
+        .groupBy(*cell)
+        .agg(F.count("_asks").alias("_rows"), *(fold(n).alias(n) for n, fold in folds.items()))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    openings = summaries.select(*cell, *(f(n).over(earlier).alias(n) for n, f in folds.items()))
+
+    # Like the hot keys, the slices of this size number a few per shuffle task at most.
     crowded = (
-        sizes.where(F.col("_rows") > rows_per_lane)
+        summaries.where(F.col("_rows") > hot.task_rows)
         .groupBy(F.xxhash64(*cell).alias("_cell"))
-        .agg(ceil_div(F.max("_rows"), rows_per_lane).alias("_lanes"))
-        .orderBy(F.desc("_lanes"), "_cell")
-        .limit(MAX_SPLIT_CELLS)
+        .agg(ceil_div(F.max("_rows"), hot.task_rows).alias("_lanes"))
     )
     lanes = F.coalesce("_lanes", F.lit(1))
     # The input split spreads even identical rows and, unlike a random number, is the same
     # when a lost task is run again.
-    own_lane = F.array(F.pmod(F.spark_partition_id(), lanes))
-    targets = F.when(F.col("_new").isNull(), own_lane).otherwise(F.sequence(F.lit(0), lanes - 1))
+    own_lane = F.pmod(F.xxhash64("event_ts") % lanes + F.spark_partition_id(), lanes)
+    targets = F.when(F.col("_asks"), F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
     return (
-        timeline.withColumn("_cell", F.xxhash64(*cell))
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumn("_cell", F.xxhash64(*cell))
         .join(F.broadcast(crowded), "_cell", "left")
         .withColumn("_lane", F.explode(targets))
     )

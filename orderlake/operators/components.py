@@ -8,6 +8,7 @@ Neighbourhoods are only aggregated and joined, so no task has to hold that of a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.skew import lookup_join
 from orderlake.sources.scratch import materialize
 
 
@@ -26,14 +27,14 @@ def least_connected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of its neighbourhood."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    linked = edges.join(lowest, "root", "left")
+    linked = lookup_join(edges, lowest, ["root"], "left")
     return linked.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    linked = edges.join(_lowest_neighbours(edges), "node")
+    linked = lookup_join(edges, _lowest_neighbours(edges), ["node"])
     return linked.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

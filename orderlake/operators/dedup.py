@@ -46,12 +46,12 @@ def replay_orders(topic: Topic, raw_orders: Table) -> DataFrame:
     interrupted or repeated replay doubles nothing.
     """
     sent = (
-        parse_orders(topic.read(raw_orders.spark))
+        parse_orders(topic.read(raw_orders.spark), topic.epoch_unit)
         .dropna("all", subset=list(ORDER_COLUMNS))
         .groupBy(*ORDER_COLUMNS)
         .agg(F.min("broker_ts").alias("broker_ts"))
     )
     before = raw_orders.snapshot()
     missing = unseen(materialize(sent, "replayed"), before.read())
-    raw_orders.append(missing.withColumns(hour_columns("broker_ts")))
+    raw_orders.append(missing.withColumns(hour_columns("broker_ts")), before.next_batch("replay"))
     return raw_orders.snapshot().since(before).read()

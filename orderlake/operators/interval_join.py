@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.clock import HOUR, MINUTE, TICK, period_no, shifted
 from orderlake.operators.asof import asof_join
 from orderlake.operators.latest import announcements, newest_per_order, placed
-from orderlake.operators.timeline import max_before, scan_in_time, sum_before
+from orderlake.operators.skew import HotKeys
 from orderlake.schemas import ENRICHED_COLUMNS, ORDER_COLUMNS
 
 MATCH_SPAN = HOUR
@@ -90,57 +90,22 @@ def newest_matched_orders(
 
 
 def with_match_counts(
-    orders: DataFrame,
-    members: DataFrame,
-    spans: Mapping[str, timedelta],
-    keys: Sequence[str] = ("order_owner",),
+    orders: DataFrame, members: DataFrame, spans: Mapping[str, timedelta]
 ) -> DataFrame:
-    """Orders with one count of matches per entry of ``spans``, and ``last_member_ts``.
-
-    A count rises at each event and falls just after the event runs out, so it is a running
-    sum that every order merely looks up.
-    """
-
-    def change(at: Column, event: Column, signs: Mapping[str, int]) -> Column:
-        steps = (F.lit(signs.get(name, 0)).alias(f"{name}_step") for name in spans)
-        return F.struct(at.alias("event_ts"), event.alias("event"), *steps)
-
-    start = change(F.col("event_ts"), F.col("event_ts"), dict.fromkeys(spans, 1))
-    ends = [
-        change(shifted("event_ts", span + TICK), F.lit(None).cast("timestamp"), {name: -1})
-        for name, span in spans.items()
-    ]
-    steps = (
-        placed(members)
-        .select(*keys, F.inline(F.array(start, *ends)))
-        .groupBy(*keys, "event_ts")
-        .agg(F.max("event").alias("event"), *(F.sum(f"{n}_step").alias(f"{n}_step") for n in spans))
-    )
-    running = scan_in_time(
-        steps,
-        keys,
-        earlier_event=max_before(F.col("event")),
-        **{name: sum_before(F.col(f"{name}_step")) for name in spans},
-    )
-    counts = running.select(
-        *keys,
-        "event_ts",
-        F.coalesce("event", "earlier_event").alias("last_member_ts"),
-        *((F.col(name) + F.col(f"{name}_step")).alias(name) for name in spans),
-    )
-    return asof_join(orders, counts, keys).fillna(0, list(spans))
+    """Each order once, with its number of matches under the name of each of ``spans``."""
+    hot = HotKeys.of("order_owner", orders, members)
+    return _count_matches(orders, members, spans, ["order_owner"], hot).drop("last_member_ts")
 
 
 def matches_by_tier(orders: DataFrame, members: DataFrame, span: timedelta) -> DataFrame:
     """Per distinct order and matched tier, the ``pair_count`` and the ``last_member_ts``."""
     distinct_orders = orders.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
-    # Inside a struct, the null tier is a key like any other.
-    tier = F.struct("membership")
-    counted = with_match_counts(
-        matching_tiers(distinct_orders, members, span).withColumn("tier", tier),
-        members.withColumn("tier", tier),
+    counted = _count_matches(
+        matching_tiers(distinct_orders, members, span),
+        members,
         {"matches": span},
-        keys=["order_owner", "tier"],
+        ["order_owner", "membership"],
+        HotKeys.of("order_owner", orders, members),
     )
     pair_count = (F.col("copies") * F.col("matches")).alias("pair_count")
     return counted.select(*ORDER_COLUMNS, "membership", pair_count, "last_member_ts")
@@ -148,5 +113,32 @@ def matches_by_tier(orders: DataFrame, members: DataFrame, span: timedelta) -> D
 
 def with_last_membership(orders: DataFrame, members: DataFrame) -> DataFrame:
     """Each order once, with the ``membership`` last announced by its time and ``member_ts``."""
-    states = announcements(members).withColumn("member_ts", F.col("event_ts"))
-    return asof_join(orders, states, ["order_owner"])
+    event = F.struct(F.col("event_ts").alias("member_ts"), "membership")
+    changes = announcements(members).withColumn("last", event)
+    hot = HotKeys.of("order_owner", orders, members)
+    joined = asof_join(orders, changes, ["order_owner"], hot, last=F.max)
+    return joined.select(*orders.columns, "last.membership", "last.member_ts")
+
+
+def _count_matches(
+    orders: DataFrame,
+    members: DataFrame,
+    spans: Mapping[str, timedelta],
+    keys: Sequence[str],
+    hot: HotKeys,
+) -> DataFrame:
+    """A count rises at each event and falls just after it runs out; orders look up the sum."""
+
+    def change(at: Column, event: Column, signs: Mapping[str, int]) -> Column:
+        steps = ((F.col("count") * signs.get(name, 0)).alias(name) for name in spans)
+        return F.struct(at.alias("event_ts"), event.alias("last_member_ts"), *steps)
+
+    start = change(F.col("event_ts"), F.col("event_ts"), dict.fromkeys(spans, 1))
+    ends = [
+        change(shifted("event_ts", span + TICK), F.lit(None).cast("timestamp"), {name: -1})
+        for name, span in spans.items()
+    ]
+    events = placed(members).groupBy(*keys, "event_ts").count()
+    changes = events.select(*keys, F.inline(F.array(start, *ends)))
+    folds = {"last_member_ts": F.max, **dict.fromkeys(spans, F.sum)}
+    return asof_join(orders, changes, keys, hot, **folds).fillna(0, list(spans))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.latest import newest_per_order
+from orderlake.operators.skew import lookup_join
+from orderlake.session import tuned
 from orderlake.sources.partitions import Partition, partitions_of
 from orderlake.sources.table import Batch, Snapshot, Table
 
@@ -19,7 +21,8 @@ Reach = Callable[[Snapshot, DataFrame], set[Partition]]
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in the block. Lost blocks are computed again."""
-    rows.persist()
+    with tuned(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -28,8 +31,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def own_partitions(stored: Snapshot, rows: DataFrame) -> set[Partition]:
     """The reach of new rows in a table whose key determines the partition."""
-    columns = stored.table.partition_by
-    return partitions_of(rows, columns) if columns else {()}
+    return partitions_of(rows, stored.table.partition_by)
 
 
 def partitions_of_same_orders(stored: Snapshot, rows: DataFrame) -> set[Partition]:
@@ -38,7 +40,7 @@ def partitions_of_same_orders(stored: Snapshot, rows: DataFrame) -> set[Partitio
     Of the stored table this reads ``order_id`` alone.
     """
     columns = stored.table.partition_by
-    holders = stored.read().join(rows, "order_id", "left_semi")
+    holders = lookup_join(stored.read(), rows, ["order_id"], "left_semi")
     return partitions_of(holders.select(*columns).union(rows.select(*columns)), columns)
 
 
@@ -53,6 +55,9 @@ def merge_into(
     stored = table.snapshot()
     if stored.has(batch):
         return
+    if not (table.partition_by and stored.folders):
+        table.rewrite(stored, combine(stored.read(), rows), batch)
+        return
     with cached(rows):
         if partitions := reach(stored, rows):
             old = stored.only(partitions)
@@ -68,7 +73,7 @@ def upserted(stored: DataFrame, source: DataFrame) -> DataFrame:
     row = F.struct(*stored.columns)
     replacements = source.select("order_id", row.alias("_new"))
     kept_or_updated = (
-        stored.join(replacements, "order_id", "left")
+        lookup_join(stored, replacements, ["order_id"], "left")
         .select(F.coalesce("_new", row).alias("_row"))
         .select("_row.*")
     )

@@ -15,16 +15,18 @@ from orderlake.schemas import MEMBER_MESSAGE, MESSAGE_KEY, ORDER_MESSAGE
 
 # 9999-12-31 23:59:59.999 UTC, the last time that a message may carry.
 LAST_EPOCH_MILLIS = 253_402_300_799_999
+# The units in which senders may count from 1970-01-01 UTC, in microseconds.
+EPOCH_UNITS = {"seconds": 1_000_000, "millis": 1_000, "micros": 1}
 
 
-def parse_orders(records: DataFrame) -> DataFrame:
+def parse_orders(records: DataFrame, epoch_unit: str = "millis") -> DataFrame:
     """Broker records with the four order columns and the flag ``readable`` added."""
-    return _parse(records, ORDER_MESSAGE)
+    return _parse(records, ORDER_MESSAGE, epoch_unit)
 
 
-def parse_members(records: DataFrame) -> DataFrame:
+def parse_members(records: DataFrame, epoch_unit: str = "millis") -> DataFrame:
     """Broker records with the three member columns and the flag ``readable`` added."""
-    return _parse(records, MEMBER_MESSAGE)
+    return _parse(records, MEMBER_MESSAGE, epoch_unit)
 
 
 def validate_orders(records: DataFrame) -> DataFrame:
@@ -69,10 +71,11 @@ def with_order_messages(orders: DataFrame) -> DataFrame:
     )
 
 
-def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+def _parse(records: DataFrame, schema: StructType, epoch_unit: str) -> DataFrame:
     columns = {name: F.col("_message")[name] for name in schema.names}
-    millis = columns.pop("timestamp")
-    columns["event_ts"] = F.timestamp_millis(F.when(millis.between(0, LAST_EPOCH_MILLIS), millis))
+    epoch, length = columns.pop("timestamp"), EPOCH_UNITS[epoch_unit]
+    last = ((LAST_EPOCH_MILLIS + 1) * EPOCH_UNITS["millis"] - 1) // length
+    columns["event_ts"] = F.timestamp_micros(F.when(epoch.between(0, last), epoch) * length)
     columns["readable"] = F.col("_message").isNotNull()
     messages = with_object(records, "msg_value", schema, "_message")
     return messages.withColumns(columns).drop("_message")

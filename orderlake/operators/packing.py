@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import floor_div
 from orderlake.operators.compaction import SMALL_FILE_BYTES, TARGET_FILE_BYTES
+from orderlake.operators.skew import HotKeys, lookup_join
 from orderlake.operators.timeline import scan, sum_before
 from orderlake.sources.scratch import materialize
 
@@ -35,12 +36,14 @@ def pack_files(files: DataFrame) -> DataFrame:
     is_fine = fit == _FINE_CLASS
     class_no = F.when(size > _FINE_BYTES, floor_div(F.lit(TARGET_FILE_BYTES), size))
     classed = files.withColumn("fit", class_no.otherwise(_FINE_CLASS))
+    slice_no = F.pmod(F.xxhash64("file_path"), _SLICES)
     # A file's position in its class is counted in bytes if it is fine, else in files.
     positioned = scan(
         classed,
         ["folder", "fit"],
-        F.col("file_path"),
-        F.pmod(F.xxhash64("file_path"), _SLICES),
+        F.struct(slice_no, "file_path"),
+        slice_no,
+        HotKeys.of("folder", files),
         position=sum_before(F.when(is_fine, size).otherwise(1)),
     )
     placed = materialize(positioned.join(_class_groups(classed), ["folder", "fit"]), "packing")
@@ -50,7 +53,7 @@ def pack_files(files: DataFrame) -> DataFrame:
     spare = _pack_in_turn(placed.where(~is_fine & ~in_class_group))
     spare_no = F.col("folder_groups") + F.col("turn")
     last_spare = spare.groupBy("folder").agg(F.max(F.struct("turn", "load")).alias("last"))
-    fine = placed.where(is_fine).join(last_spare, "folder", "left")
+    fine = lookup_join(placed.where(is_fine), last_spare, ["folder"], "left")
     fine_no = F.col("folder_groups") + floor_div(_resume_at(F.col("last")) + position, _CUT_BYTES)
 
     def numbered(rows: DataFrame, from_zero: Column) -> DataFrame:

@@ -11,10 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.clock import HOUR, period_no, shifted
+from orderlake.functions.clock import HOUR, shifted
 from orderlake.functions.keys import least_first
 from orderlake.operators.latest import placed
-from orderlake.operators.timeline import max_before, previous, scan, sum_after
+from orderlake.operators.skew import HotKeys
+from orderlake.operators.timeline import max_before, previous, scan, sum_after, time_slice
 from orderlake.sources.scratch import materialize
 
 # An event's ``rest`` is the number of its owner's rows from it to the end. It names the event,
@@ -27,7 +28,9 @@ def thin_announcements(members: DataFrame, quiet: timedelta = HOUR) -> DataFrame
 
     ``dropped_rows`` counts the rows between each and the next that is kept.
     """
-    events = materialize(_with_successors(_numbered_events(members, quiet), quiet), "thinning")
+    hot = HotKeys.of("order_owner", members)
+    events = _with_successors(_numbered_events(members, quiet, hot), quiet, hot)
+    events = materialize(events, "thinning")
     reached = _follow_links(events).withColumn("reached", F.lit(True))
     dropped = (F.col("rest") - F.col("successor") - 1).alias("dropped_rows")
     return (
@@ -37,14 +40,15 @@ def thin_announcements(members: DataFrame, quiet: timedelta = HOUR) -> DataFrame
     )
 
 
-def _numbered_events(members: DataFrame, quiet: timedelta) -> DataFrame:
+def _numbered_events(members: DataFrame, quiet: timedelta, hot: HotKeys) -> DataFrame:
     """Distinct events with their ``rest``, and whether they are ``certain`` to be kept."""
     events = placed(members).groupBy("order_owner", "event_ts", "membership").count()
     scanned = scan(
         events,
         ["order_owner"],
         least_first("event_ts", "membership"),
-        period_no("event_ts", HOUR),
+        time_slice("event_ts"),
+        hot,
         before=previous("event_ts", "membership"),
         later_rows=sum_after(F.col("count")),
     )
@@ -56,7 +60,7 @@ def _numbered_events(members: DataFrame, quiet: timedelta) -> DataFrame:
     return scanned.withColumns({"rest": F.col("count") + F.col("later_rows"), "certain": certain})
 
 
-def _with_successors(events: DataFrame, quiet: timedelta) -> DataFrame:
+def _with_successors(events: DataFrame, quiet: timedelta, hot: HotKeys) -> DataFrame:
     """Add the ``successor`` (0 at the end), and a ``link`` to it unless it is certain anyway.
 
     The successor is the next certain event or the first one after the quiet time, whichever
@@ -68,7 +72,8 @@ def _with_successors(events: DataFrame, quiet: timedelta) -> DataFrame:
         events.select(*_EVENT, "event_ts", "membership", "certain", stops),
         ["order_owner"],
         F.struct(-F.unix_micros("at"), "probe", "rest"),
-        -period_no("at", HOUR),
+        -time_slice("at"),
+        hot,
         next_event=max_before(F.when(is_event, F.col("rest"))),
         next_certain=max_before(F.when(is_event & F.col("certain"), F.col("rest"))),
     )

@@ -1,18 +1,19 @@
 """Look back and ahead along each key's rows without giving a whole key to one task.
 
 A plain window sorts all rows of a key in one task, which stalls on an owner or order that
-holds a third of the table. :func:`scan` cuts each key into slices, usually hours, and runs the
-window inside each. A second window, over one summary row per slice, supplies what the other
-slices contribute.
+holds a third of the table. :func:`scan` cuts such keys into slices and runs the window inside
+each. A second window, over one summary row per slice, supplies what the other slices contribute.
+Ordinary keys stay whole and cost no more than in a plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlake.functions.clock import HOUR, period_no
+from orderlake.functions.clock import MINUTE, period_no
+from orderlake.operators.skew import HotKeys
 
 
 class Measure(NamedTuple):
@@ -39,7 +40,7 @@ def following(*columns: Column | str) -> Measure:
 
 def sum_before(value: Column) -> Measure:
     """The sum of a non-null ``value`` over all earlier rows; 0 if there are none."""
-    return Measure(value, lambda v, w: F.sum(v).over(_before(w)), lambda v, _: F.sum(v), _add)
+    return Measure(value, _sum_before, lambda v, _: F.sum(v), _add)
 
 
 def sum_after(value: Column) -> Measure:
@@ -53,41 +54,61 @@ def max_before(value: Column) -> Measure:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Column, slice_no: Column, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    slice_no: Column,
+    hot: HotKeys | None = None,
+    **measures: Measure,
 ) -> DataFrame:
-    """Add one column per measure, taking each key's rows by ``slice_no`` and then ``order``.
+    """Add one column per measure, taking each key's rows in ``order``.
 
-    Keys and slice numbers must not be null, and ``order`` must be unique within a slice.
+    ``order`` is unique within a key, and ``slice_no`` never falls along it. Keys and slice
+    numbers are not null. Only the ``hot`` keys are sliced, or all if that is not given.
     """
-    cell = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slice_no)
-    summaries = sliced.groupBy(*cell).agg(
-        *(measure.summary(measure.value, order).alias(name) for name, measure in measures.items())
+    if hot is not None and not hot.lanes:
+        return _measured(rows, Window.partitionBy(*keys).orderBy(order), measures)
+
+    cell, is_sliced = [*keys, "_slice"], F.lit(True) if hot is None else hot.is_hot()
+    sliced = rows.withColumn("_slice", F.when(is_sliced, slice_no))
+    summaries = (
+        sliced.where(is_sliced)
+        .groupBy(*cell)
+        .agg(*(m.summary(m.value, order).alias(name) for name, m in measures.items()))
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
     carried = summaries.select(
         *cell, *(m.over(F.col(name), across).alias(f"_{name}") for name, m in measures.items())
     )
-    within = Window.partitionBy(*cell).orderBy(order)
-    local = sliced.withColumns({name: m.over(m.value, within) for name, m in measures.items()})
+    local = _measured(sliced, Window.partitionBy(*cell).orderBy(order), measures)
     return local.join(carried, cell, "left").select(
         *rows.columns,
         *(m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()),
     )
 
 
-def scan_in_time(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
-    """:func:`scan` by ``event_ts``, for one row per key and instant.
+def scan_in_time(rows: DataFrame, hot: HotKeys, **measures: Measure) -> DataFrame:
+    """:func:`scan` each value of ``hot.column`` by ``event_ts``; it has one row per instant."""
+    return scan(rows, [hot.column], F.col("event_ts"), time_slice("event_ts"), hot, **measures)
+
+
+def time_slice(ts: Column | str) -> Column:
+    """The minute of ``ts``. Its instants bound a slice, and the calendar bounds the slices."""
+    return period_no(ts, MINUTE)
 
-    A slice is then bounded by the instants in an hour, and a key's summaries by the calendar.
-    """
-    return scan(rows, keys, F.col("event_ts"), period_no("event_ts", HOUR), **measures)
+
+def _measured(rows: DataFrame, window: WindowSpec, measures: Mapping[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
 
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(_before(window)), F.lit(0))
+
+
 def _sum_after(value: Column, window: WindowSpec) -> Column:
     # A frame that runs to the end would be summed anew for every row.
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -96,4 +117,4 @@ def _sum_after(value: Column, window: WindowSpec) -> Column:
 
 
 def _add(within: Column, carried: Column) -> Column:
-    return F.coalesce(within, F.lit(0)) + F.coalesce(carried, F.lit(0))
+    return within + F.coalesce(carried, F.lit(0))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from orderlake.operators.dedup import first_copies, replay_orders
-from orderlake.operators.messages import with_order_messages
+from orderlake.operators.messages import parse_orders, with_order_messages
 from orderlake.plans.staging import labelled, partition_totals, workspace
 from orderlake.schemas import INGEST_COLUMNS, MEMBER_COLUMNS, ORDER_COLUMNS, RAW_ORDER, struct_of
 from orderlake.sources.table import TableSpec
@@ -64,10 +64,11 @@ def concurrent_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, lake = workspace(spark, data_dir)
     schema = struct_of(RAW_ORDER, writer_no=IntegerType())
     table = lake.table(TableSpec("raw/order", schema, INGEST_COLUMNS))
+    topic = exports.topic("order_topic")
     with supervised() as running:
         for number in range(WRITERS):
-            share = exports.stream("order_topic").where(F.pmod("partition_no", WRITERS) == number)
-            rows = raw_order_rows(share).withColumn("writer_no", F.lit(number))
+            share = topic.stream(spark).where(F.pmod("partition_no", WRITERS) == number)
+            rows = raw_order_rows(parse_orders(share)).withColumn("writer_no", F.lit(number))
             running.append(start(rows, lake.checkpoint(f"orders_{number}"), table.append))
         wait_for(*running)
     return partition_totals(table.read(), within=("writer_no",))
@@ -76,14 +77,14 @@ def concurrent_appends(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the order stream; return the messages that were set aside, and why."""
     exports, lake = workspace(spark, data_dir)
-    wait_for(cleaning.start_order_validation(exports.stream("order_topic"), lake))
+    wait_for(cleaning.start_order_validation(exports.topic("order_topic").stream(spark), lake))
     return lake.table(cleaning.REJECTED_ORDERS).read().select("partition_no", "offset_no", "reason")
 
 
 def quarantine_member_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the member stream against the known tiers; return what was set aside, and why."""
     exports, lake = workspace(spark, data_dir)
-    records, tiers = exports.stream("member_topic"), exports["membership_tiers"]
+    records, tiers = exports.topic("member_topic").stream(spark), exports["membership_tiers"]
     wait_for(cleaning.start_member_validation(records, tiers, lake))
     rejected = lake.table(cleaning.REJECTED_MEMBERS).read()
     return rejected.select("partition_no", "offset_no", "reason", "membership")
@@ -99,7 +100,7 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each incoming order message its owner's last stored tier, without waiting."""
     exports, lake = workspace(spark, data_dir)
-    records, members = exports.stream("order_topic"), exports["raw_members"]
+    records, members = exports.topic("order_topic").stream(spark), exports["raw_members"]
     wait_for(cleaning.start_order_enrichment(records, members, lake))
     return lake.table(cleaning.ENRICHED_MESSAGES).read().drop("broker_date")
 

@@ -1,12 +1,14 @@
 """Plans that join orders to membership events, or explain what that join does."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType
 
 from orderlake.functions.clock import DAY
 from orderlake.operators.interval_join import matches_by_tier, with_last_membership
 from orderlake.operators.replace import backfill_pairs
-from orderlake.plans.staging import commit_days, join_rules, labelled, workspace
+from orderlake.plans.staging import commit_days, labelled, load, raw_join_rules, workspace
 from orderlake.reports import lateness, matching
 from orderlake.schemas import ENRICHED_ORDER, INGEST_COLUMNS, ORDER_COLUMNS, struct_of
 from orderlake.sources.exports import Exports
@@ -25,7 +27,7 @@ def join_orders_to_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the backlog of both raw tables into the curated table, and return it."""
     exports, lake = workspace(spark, data_dir)
     _deliver(lake, exports["raw_orders"], exports["raw_members"])
-    join_raw_tables(spark, lake.root, join_rules(exports, *RAW_TABLES))
+    join_raw_tables(spark, lake.root, raw_join_rules(exports))
     return lake.curated.read()
 
 
@@ -33,10 +35,10 @@ def join_drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming join once per day of deliveries, so that late rows are dropped."""
     exports, lake = workspace(spark, data_dir)
     orders, members = exports["raw_orders"], exports["raw_members"]
-    join = MembershipJoin.of(lake, join_rules(exports, *RAW_TABLES))
+    join = MembershipJoin.of(lake, raw_join_rules(exports))
     for day in commit_days(orders, members):
         _deliver(lake, orders.where(day), members.where(day))
-        join.drain()
+        join.drain(sweep=False)
     return lake.curated.read()
 
 
@@ -46,7 +48,7 @@ def join_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     _deliver(lake, exports["raw_orders"], exports["raw_members"])
     schema = struct_of(ENRICHED_ORDER, is_matched=BooleanType())
     target = lake.table(TableSpec("curated_with_unmatched", schema, INGEST_COLUMNS))
-    rules = join_rules(exports, *RAW_TABLES, keep_unmatched=True)
+    rules = replace(raw_join_rules(exports), keep_unmatched=True)
     checkpoint = lake.checkpoint("outer_join")
     MembershipJoin(lake.raw_orders, lake.raw_members, target, checkpoint, rules).finish()
     return target.read()
@@ -110,5 +112,4 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _deliver(lake: Lake, orders: DataFrame, members: DataFrame) -> None:
-    lake.raw_orders.append(orders)
-    lake.raw_members.append(raw_member_rows(members))
+    load({lake.raw_orders: orders, lake.raw_members: raw_member_rows(members)})

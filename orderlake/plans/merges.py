@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators.interval_join import newest_matched_orders
 from orderlake.operators.latest import newest_per_order
 from orderlake.operators.merge import upsert_orders
-from orderlake.plans.staging import commit_days, workspace
+from orderlake.plans.staging import commit_days, load, workspace
 from orderlake.reports import merges
 from orderlake.schemas import ENRICHED_ORDER, INGEST_COLUMNS, RAW_ORDER_COLUMNS
 from orderlake.sources.exports import Exports
@@ -17,8 +17,7 @@ from orderlake.streaming.upsert import start_newest_wins, upsert_curated
 def upsert_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the curated stream once into the processed table, and return the table."""
     exports, lake = workspace(spark, data_dir)
-    lake.processed.append(exports["processed_orders"])
-    lake.curated.append(exports["curated_orders"])
+    load({lake.processed: exports["processed_orders"], lake.curated: exports["curated_orders"]})
     upsert_curated(spark, lake.root)
     return lake.processed.read()
 

@@ -1,21 +1,25 @@
 """Steps that the plans share: a fresh lake, loading exports into it, and per-partition totals."""
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.clock import DAY, micros, period_no
+from orderlake.functions.clock import DAY, MILLISECOND, micros, period_no
 from orderlake.operators.compaction import MIB
 from orderlake.schemas import INGEST_COLUMNS
+from orderlake.session import together
 from orderlake.sources.exports import Exports
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.table import Table
 from orderlake.streaming.join import JoinRules
 
 # Up to this many stored bytes, a join's whole input fits into any executor's heap as state.
 _HEAP_STATE_BYTES = 8 * MIB
+_STATE_PARTITION_BYTES = 256 * MIB
 
 
 def workspace(spark: SparkSession, data_dir: str) -> tuple[Exports, Lake]:
@@ -23,15 +27,31 @@ def workspace(spark: SparkSession, data_dir: str) -> tuple[Exports, Lake]:
     return Exports(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"))
 
 
+def load(deliveries: Mapping[Table, DataFrame]) -> None:
+    """Append rows to several tables at the same time."""
+    spark = next(iter(deliveries)).spark
+    together(spark, *(partial(table.append, rows) for table, rows in deliveries.items()))
+
+
 def database_of(lake: Lake) -> str:
     """A catalog database that belongs to this lake alone."""
     return lake.root.rpartition("/")[2].replace("-", "_")
 
 
-def join_rules(exports: Exports, *inputs: str, keep_unmatched: bool = False) -> JoinRules:
-    """The standard rules for a join that will never see more than the exports ``inputs``."""
-    on_disk = exports.size(*inputs) > _HEAP_STATE_BYTES
-    return JoinRules(keep_unmatched=keep_unmatched, state_on_disk=on_disk)
+def join_rules(exports: Exports, *inputs: str) -> JoinRules:
+    """The standard rules, with state sized for a join that sees only the exports ``inputs``."""
+    size, cores = exports.size(*inputs), exports.spark.sparkContext.defaultParallelism
+    partitions = max(min(cores, 1 + 2 * size // MIB), size // _STATE_PARTITION_BYTES)
+    return JoinRules(state_on_disk=size > _HEAP_STATE_BYTES, state_partitions=partitions)
+
+
+def raw_join_rules(exports: Exports) -> JoinRules:
+    """:func:`join_rules` for the raw exports, whose times, unlike messages', may precede 1970."""
+    times = exports["raw_orders"].select("event_ts").union(exports["raw_members"].select("event_ts"))
+    early = times.where(F.col("event_ts") < F.timestamp_micros(F.lit(0)))
+    earliest = early.agg(F.min(period_no("event_ts", MILLISECOND))).first()[0] or 0
+    rules = join_rules(exports, "raw_orders", "raw_members")
+    return replace(rules, head_start=(1 - earliest) * MILLISECOND)
 
 
 def commit_days(*tables: DataFrame) -> Iterator[Column]:

@@ -8,18 +8,21 @@ from orderlake.sources.exports import Exports
 from orderlake.streaming.heavy_owners import read_heavy_owners, start_owner_counters
 from orderlake.streaming.runner import wait_for
 
+TOPICS = {"order": "order_topic", "member": "member_topic"}
 # Messages per minute: far too few, the live setting, and plenty.
 CANDIDATE_CAPS = (10, 1000, 100_000)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fields and JSON types that senders really use, declared or not."""
-    return topics.schema_drift(_both_topics(spark, data_dir))
+    exports = Exports(spark, data_dir)
+    records = {topic: exports.topic(name).read(spark) for topic, name in TOPICS.items()}
+    return topics.schema_drift(labelled("topic", records))
 
 
 def normalize_epoch_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the times of order messages sent in epoch seconds, millis or micros."""
-    return topics.normalized_times(Exports(spark, data_dir)["order_topic"])
+    return topics.normalized_times(Exports(spark, data_dir).topic("order_topic").read(spark))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +44,4 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
-    return labelled("topic", {"order": exports["order_topic"], "member": exports["member_topic"]})
+    return labelled("topic", {topic: exports[name] for topic, name in TOPICS.items()})

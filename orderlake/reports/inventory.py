@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import ceil_div, total
 from orderlake.operators.compaction import SMALL_FILE_BYTES, TARGET_FILE_BYTES
 from orderlake.operators.packing import pack_files
+from orderlake.operators.skew import lookup_join
 
 PROCESSED_PARTITION = r"\Aprocessed/year=(\d\d)/month=(\d\d)/day=(\d\d)/hour=(\d\d)\z"
 
@@ -47,9 +48,8 @@ def compaction_groups(inventory: DataFrame) -> DataFrame:
         .select("file_path", "folder", "size_bytes")
     )
     with_several = small.groupBy("folder").count().where(F.col("count") >= 2)
-    return pack_files(small).join(with_several, "folder", "left_semi").select(
-        *small.columns, "group_no"
-    )
+    packed = lookup_join(pack_files(small), with_several, ["folder"], "left_semi")
+    return packed.select(*small.columns, "group_no")
 
 
 def outdated_manifests(inventory: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -71,7 +71,8 @@ def outdated_manifests(inventory: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("folder", "has_live", reason.alias("reason"))
         .dropna(subset="reason")
     )
-    lines = files.where("live").join(outdated, "folder").select("folder", "file_path", "reason")
+    listed = lookup_join(files.where("live"), outdated, ["folder"])
+    lines = listed.select("folder", "file_path", "reason")
     emptied = outdated.where(~F.col("has_live")).select("folder", "reason")
     return lines.unionByName(emptied, allowMissingColumns=True)
 

@@ -11,6 +11,7 @@ from orderlake.functions.numbers import total
 from orderlake.operators.asof import asof_join
 from orderlake.operators.interval_join import MATCH_SPAN, with_match_counts
 from orderlake.operators.latest import placed
+from orderlake.operators.skew import HotKeys
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources.scratch import materialize
 
@@ -31,7 +32,12 @@ def unmatched_orders(
     )
     history = placed(members).select("order_owner", F.inline(states)).distinct()
     looked_up = asof_join(
-        orders.select(*ORDER_COLUMNS), history.withColumn("known", F.lit(True)), ["order_owner"]
+        orders.select(*ORDER_COLUMNS),
+        history.withColumn("known", F.lit(True)),
+        ["order_owner"],
+        HotKeys.of("order_owner", orders, members),
+        known=F.max,
+        member_ts=F.max,
     )
     reason = (
         F.when(F.col("order_owner").isNull(), "no_owner")

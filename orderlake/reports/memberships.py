@@ -4,24 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.latest import announcements
+from orderlake.operators.skew import HotKeys
 from orderlake.operators.timeline import following, previous, scan_in_time, sum_after
-from orderlake.sources.scratch import materialize
 
 
 def tier_periods(members: DataFrame) -> DataFrame:
     """The longest runs of announcements in which an owner named the same tier."""
+    hot = HotKeys.of("order_owner", members)
     events = scan_in_time(
         announcements(members.dropna(subset="membership")),
-        ["order_owner"],
+        hot,
         last=previous("membership"),
         later=sum_after(F.lit(1)),
     )
     starts = events.where(~F.col("last.membership").eqNullSafe(F.col("membership"))).drop("last")
-    periods = scan_in_time(
-        materialize(starts, "period-starts"),
-        ["order_owner"],
-        successor=following("event_ts", "later"),
-    )
+    periods = scan_in_time(starts, hot, successor=following("event_ts", "later"))
     events_after = F.coalesce(F.col("successor.later") + 1, F.lit(0))
     return periods.select(
         "order_owner",
@@ -35,7 +32,8 @@ def tier_periods(members: DataFrame) -> DataFrame:
 def transitions(members: DataFrame, tiers: DataFrame) -> DataFrame:
     """How often, and by how many owners, one known tier is followed by another or by itself."""
     events = announcements(members.join(tiers, "membership", "left_semi")).join(tiers, "membership")
-    steps = scan_in_time(events, ["order_owner"], last=previous("membership", "tier_rank"))
+    hot = HotKeys.of("order_owner", members)
+    steps = scan_in_time(events, hot, last=previous("membership", "tier_rank"))
     rank, last_rank = F.col("tier_rank"), F.col("last.tier_rank")
     direction = F.when(rank > last_rank, "up").when(rank < last_rank, "down").otherwise("same")
     return (

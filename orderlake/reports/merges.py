@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import total
 from orderlake.operators.latest import newest_per_order
 from orderlake.operators.merge import insertions
+from orderlake.operators.skew import lookup_join
 from orderlake.schemas import ENRICHED_COLUMNS, INGEST_COLUMNS
 from orderlake.sources.scratch import materialize
 
@@ -73,7 +74,7 @@ def ambiguous_orders(curated: DataFrame) -> DataFrame:
     }
     newest = curated.groupBy("order_id").agg(F.max("event_ts").alias("event_ts"))
     variants = (
-        curated.join(newest, ["order_id", "event_ts"], "left_semi")
+        lookup_join(curated, newest, ["order_id", "event_ts"], "left_semi")
         .groupBy("order_id", "event_ts", *compared.values())
         .count()
     )

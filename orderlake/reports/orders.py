@@ -8,6 +8,7 @@ from orderlake.functions.keys import least_first, newest_first
 from orderlake.functions.numbers import total
 from orderlake.operators.components import least_connected
 from orderlake.operators.latest import first_per_key, revisions
+from orderlake.operators.skew import HotKeys, lookup_join
 from orderlake.operators.timeline import following, previous, scan_in_time, sum_before
 
 # The most by which one ordinary revision changes an order's value.
@@ -85,7 +86,8 @@ def daily_book(orders: DataFrame) -> DataFrame:
 
 def value_jumps(orders: DataFrame, normal_step: int = NORMAL_STEP) -> DataFrame:
     """The revisions that change an order's value by more than ``normal_step``."""
-    steps = scan_in_time(revisions(orders), ["order_id"], last=previous("event_ts", "order_value"))
+    hot = HotKeys.of("order_id", orders)
+    steps = scan_in_time(revisions(orders), hot, last=previous("event_ts", "order_value"))
     change = F.col("order_value").cast("bigint") - F.col("last.order_value")
     return steps.where(F.abs(change) > normal_step).select(
         "order_id",
@@ -103,7 +105,7 @@ def version_history(orders: DataFrame) -> DataFrame:
     keyed = orders.dropna(subset=["order_id", "event_ts"]).select("order_id", "event_ts", *values)
     versions = scan_in_time(
         first_per_key(keyed, ["order_id", "event_ts"], least_first(*values)),
-        ["order_id"],
+        HotKeys.of("order_id", orders),
         successor=following("event_ts"),
         earlier=sum_before(F.lit(1)),
     )
@@ -128,7 +130,7 @@ def linked_owners(orders: DataFrame) -> DataFrame:
         .where(F.col("root") != F.col("greatest"))
     )
     links = (
-        named.join(shared_ids, "order_id")
+        lookup_join(named, shared_ids, ["order_id"])
         .where(F.col("order_owner") != F.col("root"))
         .select(F.col("order_owner").alias("node"), "root")
     )
@@ -136,12 +138,11 @@ def linked_owners(orders: DataFrame) -> DataFrame:
     sizes = roots.groupBy(F.col("root").alias("group_owner")).agg(
         (F.count("*") + 1).alias("group_size")
     )
-    return (
+    grouped = (
         named.select("order_owner")
         .distinct()
         .join(roots.withColumnRenamed("node", "order_owner"), "order_owner", "left")
         .withColumn("group_owner", F.coalesce("root", "order_owner"))
-        .join(sizes, "group_owner", "left")
-        .select("order_owner", "group_owner", "group_size")
-        .fillna(1, ["group_size"])
     )
+    sized = lookup_join(grouped, sizes, ["group_owner"], "left").fillna(1, ["group_size"])
+    return sized.select("order_owner", "group_owner", "group_size")

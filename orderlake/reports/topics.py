@@ -9,15 +9,16 @@ from pyspark.sql.types import StructType
 from orderlake.functions import strict_json
 from orderlake.functions.clock import MINUTE, period_no, period_start
 from orderlake.functions.numbers import floor_div
+from orderlake.operators.messages import EPOCH_UNITS
 from orderlake.operators.timeline import previous, scan
 from orderlake.schemas import MEMBER_MESSAGE, ORDER_MESSAGE
 
 DECLARED_FIELDS = {"order": ORDER_MESSAGE.names, "member": MEMBER_MESSAGE.names}
-# Per unit, the epoch values that are taken to be in it, and its length in microseconds.
-EPOCH_UNITS = {
-    "seconds": (range(0, 10**11), 1_000_000),
-    "millis": (range(10**11, 10**14), 1_000),
-    "micros": (range(10**14, 10**17), 1),
+# The epoch values that are taken to be in each unit.
+EPOCH_RANGES = {
+    "seconds": range(0, 10**11),
+    "millis": range(10**11, 10**14),
+    "micros": range(10**14, 10**17),
 }
 _OFFSETS_PER_SLICE = 1 << 18
 
@@ -44,10 +45,10 @@ def normalized_times(records: DataFrame) -> DataFrame:
     given = F.col("message.timestamp")
     value = F.col("epoch_value")
     unit, micros = F.lit("unknown"), F.lit(None)
-    for name, (values, length) in EPOCH_UNITS.items():
+    for name, values in EPOCH_RANGES.items():
         fits = value.between(values[0], values[-1])
         unit = F.when(fits, name).otherwise(unit)
-        micros = F.when(fits, value * length).otherwise(micros)
+        micros = F.when(fits, value * EPOCH_UNITS[name]).otherwise(micros)
     return messages.select("partition_no", "offset_no", given.alias("epoch_value")).withColumns(
         {"epoch_unit": unit, "event_ts": F.timestamp_micros(micros)}
     )

@@ -1,17 +1,34 @@
-"""Spark sessions, and settings that hold for one block of code only."""
+"""Spark sessions, settings that hold for one block of code only, and jobs run side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# What the jobs count on for speed, never for results.
+TUNING = {
+    # A write's cost follows its number of files as much as its bytes, so many small partitions
+    # should not be merged into a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of a cached micro-batch by its rows.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Unlike the legacy INT96, these times have statistics by which filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job that lists folders pays off only for many of them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+}
 APPLICATION_SETTINGS = {
+    **TUNING,
     # Streams of one application run in pools of their own, which only a fair scheduler honours.
     "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams build their plans anew for each batch; noting every call site doubles that time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -45,3 +62,15 @@ def defaults(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextM
     """Like :func:`settings`, but whatever the session has chosen itself stays in force."""
     unchosen = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
     return settings(spark, unchosen)
+
+
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """Lend ``TUNING`` to a session that was built elsewhere."""
+    return defaults(spark, TUNING)
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at once. When all have ended, return their results or raise."""
+    with tuned(spark), ThreadPoolExecutor(len(jobs)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [outcome.result() for outcome in outcomes]

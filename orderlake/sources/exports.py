@@ -28,7 +28,9 @@ EXPORT_SCHEMAS = {
 
 # How many micro-batches a backlog is cut into where a job should take it in several.
 BATCHES = 3
-_FILE_BYTES = 16 << 20
+# So many stored bytes of messages keep a task busy for longer than it takes to start it.
+_TASK_BYTES = 512 << 10
+_FILE_BYTES = 128 << 20
 
 
 class Exports:
@@ -36,23 +38,20 @@ class Exports:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = Folder(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self._location(name))
 
     def size(self, *names: str) -> int:
         """The bytes that the exports take in storage."""
-        folder = Folder(self.spark, self.folder)
-        return sum(folder.size(f"{name}.parquet") for name in names)
+        return sum(self.folder.size(f"{name}.parquet") for name in names)
 
     def topic(self, name: str) -> ArchivedTopic:
-        """An export of broker records as a topic."""
-        return ArchivedTopic(self._location(name))
-
-    def stream(self, name: str) -> DataFrame:
-        """An export as a stream that delivers it in one batch."""
-        return stream_files(self.spark, self._location(name), EXPORT_SCHEMAS[name])
+        """An export of broker records as a topic that delivers them in one batch."""
+        cores, tasks = self.spark.sparkContext.defaultParallelism, self._tasks_for(self.size(name))
+        is_underused = len(self[name].inputFiles()) < tasks <= cores
+        return ArchivedTopic(self._location(name), tasks=tasks if is_underused else None)
 
     def stream_in_batches(self, name: str) -> DataFrame:
         """An export as a stream that delivers it in about ``BATCHES`` batches."""
@@ -72,10 +71,11 @@ class Exports:
         shares = [number / BATCHES for number in range(1, BATCHES)]
         count, cuts = records.agg(F.count("*"), F.percentile_approx(arrival, shares)).first()
         batch_no = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
-        files = ceil(self.size(name) / (BATCHES * _FILE_BYTES)) or 1
+        files = self._tasks_for(self.size(name) // BATCHES)
         # Streams take files in the order in which they were written.
         for number in range(BATCHES):
-            records.where(batch_no == number).repartition(files).write.parquet(location, "append")
+            batch = records.where(batch_no == number).repartition(files, "offset_no")
+            batch.write.parquet(location, "append")
         per_file = max(1, ceil(count / (BATCHES * files)))
         return ArchivedTopic(location, per_file), per_file * files
 
@@ -85,11 +85,17 @@ class Exports:
         count = rows.count()
         if count and len(rows.inputFiles()) < BATCHES:
             location = scratch_folder(self.spark, name)
-            rows.write.option("maxRecordsPerFile", ceil(count / BATCHES)).parquet(location)
+            files = BATCHES * self._tasks_for(self.size(name) // BATCHES)
+            rows.write.option("maxRecordsPerFile", ceil(count / files)).parquet(location)
         return location, max(1, len(self._read(name, location).inputFiles())), count
 
+    def _tasks_for(self, size: int) -> int:
+        """The tasks that ``size`` bytes are worth: up to one per core, then one per full file."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(1, min(cores, size // _TASK_BYTES), size // _FILE_BYTES)
+
     def _read(self, name: str, location: str) -> DataFrame:
         return self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(location)
 
     def _location(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.folder / f"{name}.parquet"

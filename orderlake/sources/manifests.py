@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderlake.schemas import struct_of
+from orderlake.sources.parquet import write_options
 from orderlake.sources.partitions import partition_in, partition_path
 from orderlake.sources.storage import Folder
 from orderlake.sources.table import Snapshot, Table
@@ -54,8 +55,8 @@ def write_file_lists(entries: DataFrame, location: str) -> None:
     tasks = entries.sparkSession.sparkContext.defaultParallelism
     with target.draft() as draft:
         arranged = lines.repartition(tasks, "list").sortWithinPartitions("list", "file_path")
-        writer = arranged.write.option("maxRecordsPerFile", 0).partitionBy("list")
-        writer.text(target / draft, compression="none")
+        writer = arranged.write.options(maxRecordsPerFile=0, **write_options(target.location))
+        writer.partitionBy("list").text(target / draft, compression="none")
         written = {name.split("/")[1]: name for name in target.find(f"{draft}/list=*/part-*")}
         for row in folders.toLocalIterator():
             if row.lines:

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.session import defaults
+from orderlake.session import tuned
 
-# A write's cost follows its number of files as much as its bytes, so many small partitions
-# should not be merged into a single task.
-_WRITE_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# Hadoop's local file system puts a checksum file beside every file, and without its native
+# library starts a process for each. Parquet pages have checksums of their own.
+_PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def write_options(location: str) -> dict[str, str]:
+    """The options with which Spark should write to the file system of ``location``."""
+    return _PLAIN_LOCAL_FILES if location.startswith("file:") else {}
 
 
 def write_partitioned(
@@ -23,8 +31,8 @@ def write_partitioned(
     """
     if rebalance:
         rows = rows.hint("rebalance", *partition_by)
-    with defaults(rows.sparkSession, _WRITE_DEFAULTS):
-        rows.write.partitionBy(*partition_by).parquet(location)
+    with tuned(rows.sparkSession):
+        rows.write.options(**write_options(location)).partitionBy(*partition_by).parquet(location)
 
 
 def stream_files(

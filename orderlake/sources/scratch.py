@@ -5,17 +5,23 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.parquet import write_options
+from orderlake.sources.storage import Folder
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, in the shared folder named by ``spark.checkpoint.dir``."""
+    """A path that nothing uses yet, in the shared folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs on a single machine may leave that unset.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/orderlake/{purpose}-{uuid4().hex}"
+    return Folder(spark, shared) / f"orderlake/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -26,5 +32,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**write_options(folder)).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -17,6 +17,11 @@ class Folder:
         path = self._new_path(location)
         self._fs = path.getFileSystem(self._conf)
         self.location = self._fs.makeQualified(path).toString()
+        self.is_local = self.location.startswith("file:")
+        if self.is_local:
+            # The usual checksum file beside a file could not be replaced in the same step.
+            uri, self._fs = self._fs.getUri(), self._hadoop.RawLocalFileSystem()
+            self._fs.initialize(uri, self._conf)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"

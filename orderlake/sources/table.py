@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
 from orderlake.schemas import struct_of
-from orderlake.session import defaults
+from orderlake.session import tuned
 from orderlake.sources.parquet import no_rows, write_partitioned
 from orderlake.sources.partitions import Partition, partition_frame, partition_in
 from orderlake.sources.storage import Folder
@@ -33,8 +33,6 @@ from orderlake.sources.storage import Folder
 _APPENDS = "data/kind=append"
 _REWRITES = "data/kind=rewrite"
 _VERSIONS = "_versions"
-# A listing job takes one task per folder; it pays off only for many folders.
-_READ_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 # The fixed schema of Spark's binaryFile source.
 _BINARY_FILE = struct_of(
     path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
@@ -74,6 +72,10 @@ class Snapshot:
         """Whether ``batch`` has been applied."""
         return batch is not None and batch.number <= self.batches.get(batch.writer, -1)
 
+    def next_batch(self, writer: str) -> Batch:
+        """The name for a change by ``writer``; it stays the same until that change is applied."""
+        return Batch(writer, self.batches.get(writer, -1) + 1)
+
     def partitions(self) -> dict[Partition, list[str]]:
         """The locations of the folders that hold each partition's rows."""
         locations: dict[Partition, list[str]] = {}
@@ -180,7 +182,7 @@ class Table:
         if not locations:
             return no_rows(self.spark, schema)
         with_layout = struct_of(schema, kind=StringType(), write=StringType())
-        with defaults(self.spark, _READ_DEFAULTS):
+        with tuned(self.spark):
             rows = self.spark.read.load(locations, source, with_layout, basePath=self.root / "data")
         return rows.select(*schema.names)
 
@@ -188,10 +190,13 @@ class Table:
         """Every appended row, once, as a stream. Rewrites are not delivered."""
         stored = StructType([f for f in self.schema if f.name not in self.partition_by])
         schema = struct_of(struct_of(stored, write=StringType()), self.partition_schema)
-        rows = self.spark.readStream.schema(schema).parquet(self.root / _APPENDS)
+        with tuned(self.spark):
+            rows = self.spark.readStream.schema(schema).parquet(self.root / _APPENDS)
         return rows.select(*self.schema.names)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, *, rebalance=True) -> bool:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, *, rebalance: bool = True
+    ) -> bool:
         """Add ``rows``. Any number of writers may append at the same time.
 
         Returns false, without evaluating ``rows``, if an earlier attempt has written
@@ -212,7 +217,7 @@ class Table:
         return is_first_attempt
 
     def rewrite(
-        self, old: Snapshot, rows: DataFrame, batch: Batch | None = None, *, rebalance=True
+        self, old: Snapshot, rows: DataFrame, batch: Batch | None = None, *, rebalance: bool = True
     ) -> None:
         """Put ``rows`` in the place of ``old``, which is all or part of the current version.
 
@@ -240,7 +245,7 @@ class Table:
         return f"{self.schema.simpleString()} partitioned by {list(self.partition_by)}"
 
     def _write(self, rows: DataFrame, name: str, rebalance: bool) -> None:
-        declared = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        declared = rows.select(*self.schema.names).to(self.schema)
         write_partitioned(declared, self.root / name, self.partition_by, rebalance=rebalance)
 
     def _folders_of(self, write: str) -> tuple[str, ...]:

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from orderlake.schemas import BROKER_RECORD
 from orderlake.sources.parquet import stream_files
 
+# A broker partition with more new messages than this is read by several tasks.
+_MESSAGES_PER_TASK = 1_000_000
+
 
 class Topic(Protocol):
     """A source of rows with the schema ``BROKER_RECORD``."""
 
+    # What its senders' timestamps count: 'seconds', 'millis' or 'micros'.
+    epoch_unit: str
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
 
@@ -28,6 +34,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    epoch_unit: str = "millis"
 
     def source_options(self, max_messages: int | None = None) -> dict[str, str]:
         """The connector's options. Lost messages are skipped rather than failing the job."""
@@ -36,6 +43,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
         if max_messages is not None:
             chosen["maxOffsetsPerTrigger"] = str(max_messages)
@@ -59,18 +67,28 @@ class ArchivedTopic:
 
     location: str
     messages_per_file: int | None = None
+    # For an archive of too few files to keep the cores busy: the tasks that should parse it.
+    tasks: int | None = None
+    epoch_unit: str = "millis"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(BROKER_RECORD).parquet(self.location)
+        return self._spread(self._stored(spark))
 
     def stream(self, spark: SparkSession, max_messages: int | None = None) -> DataFrame:
-        if max_messages is None:
-            return stream_files(spark, self.location, BROKER_RECORD)
-        per_file = self.messages_per_file or self._largest_file(spark) or max_messages
-        return stream_files(spark, self.location, BROKER_RECORD, max(1, max_messages // per_file))
+        max_files = None
+        if max_messages is not None:
+            per_file = self.messages_per_file or self._largest_file(spark) or max_messages
+            max_files = max(1, max_messages // per_file)
+        return self._spread(stream_files(spark, self.location, BROKER_RECORD, max_files))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(BROKER_RECORD).parquet(self.location)
+
+    def _spread(self, records: DataFrame) -> DataFrame:
+        return records.repartition(self.tasks, "offset_no") if self.tasks else records
 
     def _largest_file(self, spark: SparkSession) -> int | None:
-        sizes = self.read(spark).groupBy("_metadata.file_path").count()
+        sizes = self._stored(spark).groupBy("_metadata.file_path").count()
         return sizes.agg(F.max("count")).first()[0]
 
 

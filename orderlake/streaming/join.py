@@ -21,22 +21,21 @@ from orderlake.functions.keys import row_address
 from orderlake.operators.interval_join import MATCH_SPAN, member_side, time_bucket
 from orderlake.operators.latest import is_placed, placed
 from orderlake.operators.messages import LAST_EPOCH_MILLIS
+from orderlake.operators.skew import HotKeys
 from orderlake.schemas import ENRICHED_COLUMNS
-from orderlake.session import defaults
+from orderlake.session import settings
 from orderlake.sources.lake import Lake
 from orderlake.sources.storage import Folder
 from orderlake.sources.table import Batch, Table
 from orderlake.streaming.runner import decided_once, start, wait_for
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition instead of four, and as many fewer checkpoint files.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-# Spark's first watermark is 1970-01-01 00:00 and would drop a row of exactly that time, which
-# messages may carry. Inside the join, all times are therefore this much later.
-_HEAD_START = MILLISECOND
 _SIGNALS = "signals"
 _NEWEST_TIMES = "newest.json"
 
@@ -54,6 +53,11 @@ class JoinRules:
     hot_owners: Mapping[str, int] | None = None
     # Keep the state in RocksDB. The heap is faster, but only for an input known to be small.
     state_on_disk: bool = True
+    # How many tasks hold the state; by default as many as the session's shuffles have.
+    state_partitions: int | None = None
+    # Spark's first watermark is 1970-01-01 00:00 and drops all rows up to that time. Inside the
+    # join all times are this much later, which by default saves the earliest that messages have.
+    head_start: timedelta = MILLISECOND
 
 
 STANDARD_RULES = JoinRules()
@@ -84,17 +88,24 @@ class MembershipJoin:
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        rows = self._joined()
-        in_utc = {"spark.sql.session.timeZone": "UTC"}
-        with defaults(self._spark, _STATE_ON_DISK if self._rules.state_on_disk else {}):
-            return start(rows, self._checkpoint.location, self._append, every, in_utc)
-
-    def drain(self) -> None:
+        # A span of days would otherwise be an hour off when daylight saving changes.
+        chosen = {"spark.sql.session.timeZone": "UTC"}
+        if self._rules.state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self._rules.state_partitions)
+        if self._rules.state_on_disk and self._spark.conf.get(_STATE_STORE, None) is None:
+            chosen.update(_STATE_ON_DISK)
+        with settings(self._spark, chosen):
+            return start(self._joined(), self._checkpoint.location, self._append, every)
+
+    def drain(self, *, sweep: bool = True) -> None:
         """Join all rows that have arrived since the last run, and stop.
 
-        They form one batch, so only rows of earlier runs can make them late.
+        They form one batch, so only rows of earlier runs can make them late. A closing
+        ``sweep`` forgets the rows that can no longer match. Without it the next run does so
+        in passing, which saves a pass over the state when that run follows soon.
         """
-        query = self.start()
+        with settings(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(sweep)}):
+            query = self.start()
         wait_for(query)
         newest = self._newest_times()
         for progress in query.recentProgress:
@@ -128,7 +139,7 @@ class MembershipJoin:
         ]
         kind = "left_outer" if rules.keep_unmatched else "inner"
         joined = orders.join(members.withColumnsRenamed(keys), matches, kind).withColumn(
-            "event_ts", shifted("event_ts", -_HEAD_START)
+            "event_ts", shifted("event_ts", -rules.head_start)
         )
         if not rules.keep_unmatched:
             return joined.select(*ENRICHED_COLUMNS)
@@ -160,7 +171,7 @@ class MembershipJoin:
 
     def _with_watermark(self, rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
         delay = f"{ceil(lateness / MILLISECOND)} milliseconds"
-        rows = rows.withColumn(time, shifted(time, _HEAD_START))
+        rows = rows.withColumn(time, shifted(time, self._rules.head_start))
         if not self._rules.keep_unmatched:
             return rows.withWatermark(time, delay)
         # The signal of finish() carries the watermark past every possible event and is then
@@ -187,8 +198,7 @@ class MembershipJoin:
     def _hot_owners(self) -> dict[str, int]:
         if self._rules.hot_owners is not None:
             return dict(self._rules.hot_owners)
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return lanes_by_owner(self._orders.read(), tasks)
+        return HotKeys.of("order_owner", self._orders.read().dropna(subset="order_owner")).lanes
 
     def _append(self, rows: DataFrame, batch: Batch) -> None:
         if not self._target.append(rows, batch):
@@ -196,17 +206,6 @@ class MembershipJoin:
             rows.write.format("noop").mode("append").save()
 
 
-def lanes_by_owner(orders: DataFrame, tasks: int) -> dict[str, int]:
-    """Enough lanes per owner that none holds more than half of what a task gets on average.
-
-    Only owners that need several are listed, and there are fewer than ``2 * tasks`` of them.
-    """
-    owners = placed(orders).select("order_owner")
-    lane_rows = max(1, ceil(owners.count() / (2 * tasks)))
-    hot = owners.groupBy("order_owner").count().where(F.col("count") > lane_rows)
-    return {owner: ceil(rows / lane_rows) for owner, rows in hot.collect()}
-
-
 def join_raw_tables(
     spark: SparkSession,
     root: str,

@@ -1,7 +1,7 @@
 """Starting streams so that each batch is applied once, and waiting for them."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import Any
@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.clock import MILLISECOND
-from orderlake.session import settings
+from orderlake.session import defaults, settings, tuned
 from orderlake.sources.storage import Folder
 from orderlake.sources.table import Batch
 
-_POLL_SECONDS = 0.2
+POLL_SECONDS = 0.2
+# Spark's usual way to rename checkpoint files starts several processes for each on a local
+# disk, where a plain rename is just as atomic.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 def start(
@@ -23,7 +31,6 @@ def start(
     checkpoint: str,
     apply: Callable[[DataFrame, Batch], object],
     every: timedelta | None = None,
-    conf: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` with each micro-batch of ``rows`` and the name under which to store it.
 
@@ -45,7 +52,11 @@ def start(
         sink = sink.trigger(availableNow=True)
     else:
         sink = sink.trigger(processingTime=f"{every // MILLISECOND} milliseconds")
-    with settings(spark, conf or {}), _scheduler_pool(spark, checkpoint.rpartition("/")[2]):
+    with (
+        tuned(spark),
+        defaults(spark, _LOCAL_CHECKPOINTS if Folder(spark, checkpoint).is_local else {}),
+        _scheduler_pool(spark, checkpoint.rpartition("/")[2]),
+    ):
         return sink.start()
 
 
@@ -54,7 +65,7 @@ def wait_for(*queries: StreamingQuery) -> None:
     with supervised(*queries):
         waiting = list(queries)
         while waiting:
-            waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
+            waiting = [query for query in waiting if not query.awaitTermination(POLL_SECONDS)]
 
 
 @contextmanager
