@@ -3,8 +3,8 @@
 ``from_json`` alone accepts trailing garbage and broken UTF-8, and cannot say whether a null
 stands for a misfit field or a broken message. Two small edits to the text close these gaps:
 
-* A marker that no sender can know is put behind the message, and must be the very next thing
-  that the parser finds.
+* The message is framed by a marker that no sender can know, which must be the very next thing
+  that the parser finds behind it.
 * Where types must be judged field by field, every JSON string first gets a tag as its first
   character. Each value can then be read as text, a *token*, and still shows if it was quoted.
 """
@@ -81,12 +81,12 @@ def _tagged(text: Column) -> Column:
 
 def _read(text: Column, shape: DataType, finish: Callable[[Column], Column]) -> Column:
     """``finish`` of the object in ``text``; null if anything does not parse or fit ``shape``."""
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
-    schema = struct_of(items=ArrayType(shape), damaged=StringType())
+    framed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    schema = struct_of(**{_MARKER: ArrayType(shape)}, damaged=StringType())
 
     def unpack(frame: Column) -> Column:
-        intact = frame["damaged"].isNull() & F.get(frame["items"], 1)[_MARKER].isNotNull()
-        return F.when(intact, finish(F.get(frame["items"], 0)))
+        message, following = F.get(frame[_MARKER], 0), F.get(frame[_MARKER], 1)
+        return F.when(frame["damaged"].isNull() & following[_MARKER].isNotNull(), finish(message))
 
     # The lambda names the parsed frame, which would otherwise be parsed again for each use.
     return F.transform(F.array(F.from_json(framed, schema, _STANDARD_JSON)), unpack)[0]

@@ -51,8 +51,8 @@ class SegmentModel(Saveable):
         if not count:
             return cls([0.0, 0.0], [0.0, 0.0], [[0.0, 0.0]])
 
-        above = [(F.col(name) > cut).cast("int") for name, cut in zip(FEATURES, medians, strict=True)]
-        model, cost = cls(means, spreads, [])._centred_on(owners, 2 * above[0] + above[1])
+        above = [F.col(name) > cut for name, cut in zip(FEATURES, medians, strict=True)]
+        model, cost = cls(means, spreads, [])._centred_on(owners, F.array(*above))
         for _ in range(_MAX_PASSES):
             filled, last_cost = model._filled(owners), cost
             model, cost = filled._centred_on(owners, filled._nearest())

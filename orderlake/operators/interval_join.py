@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.clock import HOUR, MINUTE, TICK, period_no, shifted
+from orderlake.functions.clock import HOUR, TICK, period_no, shifted
 from orderlake.operators.asof import asof_join
 from orderlake.operators.latest import announcements, newest_per_order, placed
 from orderlake.operators.skew import HotKeys
@@ -26,7 +26,7 @@ def time_bucket(span: timedelta) -> Column:
     As a second join key it spreads a hot owner over tasks, and keeps an order from being
     compared with its owner's whole history.
     """
-    return period_no("event_ts", max(span, MINUTE))
+    return period_no("event_ts", max(span, TICK))
 
 
 def member_side(members: DataFrame, span: timedelta) -> DataFrame:

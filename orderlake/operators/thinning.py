@@ -91,14 +91,14 @@ def _follow_links(events: DataFrame) -> DataFrame:
     nodes = events.where(has_link).select(*_EVENT, "link", F.col("certain").alias("kept"))
     while not nodes.where(F.col("kept") & has_link).isEmpty():
         linked = nodes.where(has_link)
-        onward = linked.select("order_owner", F.col("rest").alias("link"), F.col("link").alias("to"))
-        doubled = linked.join(onward, ["order_owner", "link"]).select(*_EVENT, "to")
+        onward = linked.selectExpr("order_owner", "rest AS link", "link AS target")
+        doubled = linked.join(onward, ["order_owner", "link"]).select(*_EVENT, "target")
         ends = F.explode(F.array_compact(F.array("rest", "link"))).alias("rest")
         kept = nodes.where("kept").select("order_owner", ends, "kept")
         nodes = materialize(
             doubled.unionByName(kept, allowMissingColumns=True)
             .groupBy(*_EVENT)
-            .agg(F.max("to").alias("link"), F.bool_or("kept").alias("kept")),
+            .agg(F.max("target").alias("link"), F.bool_or("kept").alias("kept")),
             "thinning",
         )
     return nodes.where("kept").select(*_EVENT)

@@ -88,3 +88,9 @@ SELECT {ORDER}, {HOUR}, commit_ts, count(*) OVER (PARTITION BY {ORDER}) AS copie
 FROM {RAW_ORDERS}
 QUALIFY row_number() OVER (PARTITION BY {ORDER} ORDER BY commit_ts, {HOUR}) = 1
 """
+
+# The values that exported messages must carry.
+ORDERS_IN_EPOCH_MILLIS = """
+SELECT order_id, order_owner, order_value, (time - (time % 1000 + 1000) % 1000) // 1000 AS epoch_ms
+FROM (SELECT *, epoch_us(event_ts) AS time FROM raw_orders)
+"""

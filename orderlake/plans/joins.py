@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType
 
 from orderlake.functions.clock import DAY
-from orderlake.operators.interval_join import matches_by_tier, with_last_membership
+from orderlake.operators.interval_join import matches_by_tier, matching_pairs, with_last_membership
 from orderlake.operators.replace import backfill_pairs
-from orderlake.plans.staging import commit_days, labelled, load, raw_join_rules, workspace
+from orderlake.plans.staging import (
+    RAW_TABLES,
+    commit_days,
+    labelled,
+    load,
+    raw_join_rules,
+    workspace,
+)
 from orderlake.reports import lateness, matching
 from orderlake.schemas import ENRICHED_ORDER, INGEST_COLUMNS, ORDER_COLUMNS, struct_of
 from orderlake.sources.exports import Exports
@@ -17,7 +24,6 @@ from orderlake.sources.table import TableSpec
 from orderlake.streaming.ingest import raw_member_rows
 from orderlake.streaming.join import MembershipJoin, join_raw_tables
 
-RAW_TABLES = ("raw_orders", "raw_members")
 CANDIDATE_RANGE_HOURS = (1, 3, 24)
 CANDIDATE_LATENESS_HOURS = (1, 2, 3, 6, 12, 24)
 DELAY_PERCENTILES = (50, 90, 95, 99)
@@ -62,6 +68,17 @@ def backfill_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.curated.read()
 
 
+def interval_join_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair orders with the membership events of the hour before in one batch, storing nothing."""
+    return matching_pairs(*_raw_tables(spark, data_dir))
+
+
+def reconcile_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per ingest hour, the pairs that the raw tables give and the curated table lacks."""
+    curated = Exports(spark, data_dir)["curated_orders"]
+    return matching.pair_shortfall(*_raw_tables(spark, data_dir), curated)
+
+
 def join_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each order's matches per tier over a whole day of membership events."""
     return matches_by_tier(*_raw_tables(spark, data_dir), DAY)

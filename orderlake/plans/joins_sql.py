@@ -47,6 +47,18 @@ SELECT {ENRICHED} FROM {CURATED} ANTI JOIN {RAW_ORDERS} USING ({HOUR})
 UNION ALL {JOIN_ORDERS_TO_MEMBERS}
 """
 
+INTERVAL_JOIN_BATCH = JOIN_ORDERS_TO_MEMBERS
+
+RECONCILE_CURATED = f"""
+SELECT {HOUR}, count(*) FILTER (role = 'expected') AS expected_pairs,
+       count(*) FILTER (role = 'stored') AS stored_pairs,
+       expected_pairs - stored_pairs AS missing_pairs
+FROM (SELECT 'raw' AS role, {HOUR} FROM raw_orders
+      UNION ALL SELECT 'expected', {HOUR} FROM {pairs(RAW_ORDERS, RAW_MEMBERS)}
+      UNION ALL SELECT 'stored', {HOUR} FROM curated_orders)
+GROUP BY {HOUR} HAVING bool_or(role = 'raw')
+"""
+
 JOIN_DAY_RANGE = f"""
 SELECT order_id, o.order_owner, order_value, o.event_ts, membership,
        count(*) AS pair_count, max(m.event_ts) AS last_member_ts

@@ -10,6 +10,7 @@ from orderlake.models.next_value import StepModel, prediction_errors, step_examp
 from orderlake.models.segments import SegmentModel, owner_features
 from orderlake.models.tiers import TierModel, accuracy, tier_examples
 from orderlake.plans.staging import workspace
+from orderlake.reports.matching import unmatched_orders
 from orderlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,14 @@ def tier_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def label_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guess a tier for each order that the join loses, having learned on all curated rows."""
+    exports, lake = workspace(spark, data_dir)
+    model = TierModel.fit(tier_examples(exports["curated_orders"], exports["membership_tiers"]))
+    model.save(spark, f"{lake.root}/models/tiers")
+    return model.predict(unmatched_orders(exports["raw_orders"], exports["raw_members"]))
+
+
 def owner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the owners into four segments by how often and how much they order."""
     exports, lake = workspace(spark, data_dir)

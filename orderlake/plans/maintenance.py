@@ -17,6 +17,7 @@ from orderlake.streaming.runner import start, wait_for
 
 OLD_YEAR = "ingest_year = '22'"
 RESTATED_DAY = "ingest_year = '22' AND ingest_month = '12' AND ingest_day = '29'"
+CANDIDATE_RETENTION_HOURS = (24, 168, 720)
 _COMMITS_PER_HOUR = 12
 
 
@@ -78,7 +79,7 @@ def replace_where_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace one ingest day of the raw table with a corrected delivery; return the table."""
     exports, lake = workspace(spark, data_dir)
     lake.raw_orders.append(exports["raw_orders"])
-    strays = lake.table(TableSpec("quarantine/restated", RAW_ORDER))
+    strays = lake.table(TableSpec("quarantine/restated", RAW_ORDER, INGEST_COLUMNS[:2]))
     replace.replace_where(lake.raw_orders, RESTATED_DAY, exports["restated_orders"], strays)
     return lake.raw_orders.read()
 
@@ -130,6 +131,12 @@ def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.compaction_groups(Exports(spark, data_dir)["lake_files"])
 
 
+def reclaimable_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much superseded storage each candidate retention would free in each table."""
+    files = Exports(spark, data_dir)["lake_files"]
+    return inventory.reclaimable_bytes(files, CANDIDATE_RETENTION_HOURS)
+
+
 def _store_as_streamed(exports: Exports, name: str, table: Table) -> None:
     table.append(_split_by_commit(exports[name], _write_tasks(exports, name)), rebalance=False)
 

@@ -49,6 +49,21 @@ SELECT folder, count(*) FILTER (live) AS live_files,
 FROM {DATA_FILES} GROUP BY folder
 """
 
+RECLAIMABLE_STORAGE = f"""
+WITH aged AS (
+    SELECT *, unnest([24, 168, 720]) AS retention_hours,
+           (SELECT epoch_us(greatest(max(added_ts), max(removed_ts))) FROM lake_files)
+               - epoch_us(removed_ts) AS age,
+           string_split(split_part(folder || '/=', '=', 1), '/')[:-2] AS above_partitions
+    FROM {DATA_FILES})
+SELECT coalesce(array_to_string(above_partitions, '/'), '') AS table_path, retention_hours,
+       count(*) FILTER (age >= retention_hours * 3_600_000_000) AS expired_files,
+       coalesce(sum(size_bytes) FILTER (age >= retention_hours * 3_600_000_000), 0)::BIGINT
+           AS expired_bytes,
+       sum(size_bytes)::BIGINT AS stored_bytes
+FROM aged GROUP BY ALL
+"""
+
 # What compaction must leave unchanged; the numbers of files are its own affair.
 RAW_ORDER_TOTALS = f"""
 SELECT {HOUR}, {TOTALS}, min(event_ts) AS first_ts, max(event_ts) AS last_ts,

@@ -9,6 +9,7 @@ from orderlake.plans.staging import commit_days, load, workspace
 from orderlake.reports import merges
 from orderlake.schemas import ENRICHED_ORDER, INGEST_COLUMNS, RAW_ORDER_COLUMNS
 from orderlake.sources.exports import Exports
+from orderlake.sources.lake import Lake
 from orderlake.sources.table import TableSpec
 from orderlake.streaming.runner import wait_for
 from orderlake.streaming.upsert import start_newest_wins, upsert_curated
@@ -47,7 +48,8 @@ def create_and_load_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the empty processed table, fill it by a first merge, and return it."""
     exports, lake = workspace(spark, data_dir)
     upsert_orders(lake.processed, exports["curated_orders"])
-    return lake.processed.read()
+    # Every job that opens the lake creates the table anew, which must leave these rows alone.
+    return Lake(spark, lake.root).processed.read()
 
 
 def rebuild_processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the row changes that a merge makes, for consumers that keep copies."""
     exports, lake = workspace(spark, data_dir)
     changes = merges.change_feed(exports["processed_orders"], exports["curated_orders"])
-    return lake.save("processed_changes", changes, ("change_type",))
+    return lake.save("processed_changes", changes)
 
 
 def merge_partition_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,21 @@ from orderlake.sources.lake import Lake
 from orderlake.sources.parquet import write_partitioned
 from orderlake.sources.partitions import Partition, partition_frame, partition_in, partition_path
 from orderlake.sources.scratch import materialize
+from orderlake.sources.table import Table
 
 FIRST_LOAD_HOUR = ("22", "03", "15", "05")
+STORED_ROWS_VIEW = "processed_as_stored"
 LISTED_ROWS_VIEW = "processed_through_manifests"
 
 
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the stored processed table by its path alone, and select all of it in SQL."""
+    exports, lake = workspace(spark, data_dir)
+    lake.processed.append(exports["processed_orders"])
+    Table.open(spark, lake.processed.root.location).read().createOrReplaceTempView(STORED_ROWS_VIEW)
+    return spark.sql(f"SELECT * FROM {STORED_ROWS_VIEW}")
+
+
 def generate_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed table's manifests; return the files and rows that each one lists."""
     exports, lake = workspace(spark, data_dir)

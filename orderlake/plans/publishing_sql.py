@@ -4,6 +4,8 @@ from orderlake.plans.shared_sql import DATA_FILES, ENRICHED, HOUR, ORDER, PROCES
 
 _PARTITION_PATH = f"printf('year=%s/month=%s/day=%s/hour=%s', {HOUR})"
 
+TABLE_SCAN = f"SELECT {ENRICHED} FROM {PROCESSED}"
+
 READ_THROUGH_MANIFEST = f"SELECT {ENRICHED}, count(*) OVER () AS table_rows FROM {PROCESSED}"
 
 EXTERNAL_TABLE_SELECT = "SELECT order_id, order_value FROM processed_orders"

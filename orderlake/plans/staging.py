@@ -17,6 +17,7 @@ from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.table import Table
 from orderlake.streaming.join import JoinRules
 
+RAW_TABLES = ("raw_orders", "raw_members")
 # Up to this many stored bytes, a join's whole input fits into any executor's heap as state.
 _HEAP_STATE_BYTES = 8 * MIB
 _STATE_PARTITION_BYTES = 256 * MIB
@@ -47,11 +48,10 @@ def join_rules(exports: Exports, *inputs: str) -> JoinRules:
 
 def raw_join_rules(exports: Exports) -> JoinRules:
     """:func:`join_rules` for the raw exports, whose times, unlike messages', may precede 1970."""
-    times = exports["raw_orders"].select("event_ts").union(exports["raw_members"].select("event_ts"))
+    times = reduce(DataFrame.union, (exports[name].select("event_ts") for name in RAW_TABLES))
     early = times.where(F.col("event_ts") < F.timestamp_micros(F.lit(0)))
     earliest = early.agg(F.min(period_no("event_ts", MILLISECOND))).first()[0] or 0
-    rules = join_rules(exports, "raw_orders", "raw_members")
-    return replace(rules, head_start=(1 - earliest) * MILLISECOND)
+    return replace(join_rules(exports, *RAW_TABLES), head_start=(1 - earliest) * MILLISECOND)
 
 
 def commit_days(*tables: DataFrame) -> Iterator[Column]:

@@ -35,6 +35,11 @@ def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.backlog_by_cap(_both_topics(spark, data_dir), CANDIDATE_CAPS)
 
 
+def broker_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each broker partition's load, to find those that hold ingest up."""
+    return topics.partition_load(_both_topics(spark, data_dir))
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hot owners of the order stream: all with 2% of it, and none with under 1%."""
     exports, lake = workspace(spark, data_dir)

@@ -55,6 +55,17 @@ queue AS (
 SELECT * EXCLUDE (n) FROM queue
 """
 
+BROKER_PARTITION_LOAD = f"""
+SELECT topic, partition_no, count(*) AS message_count,
+       coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS message_bytes,
+       max(in_minute) AS peak_per_minute, count(*) / max(in_topic) AS message_share
+FROM (SELECT *, count(*) OVER (PARTITION BY topic) AS in_topic,
+             count(*) OVER (PARTITION BY topic, partition_no, date_trunc('minute', broker_ts))
+                 AS in_minute
+      FROM {BOTH_TOPICS})
+GROUP BY ALL
+"""
+
 # The exact figures that the heavy-owner summary estimates.
 MESSAGES_PER_OWNER = f"""
 SELECT order_owner, count(*) AS messages FROM {ORDER_MESSAGES}

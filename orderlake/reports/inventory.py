@@ -4,10 +4,13 @@ An inventory has ``file_path``, ``size_bytes``, ``added_ts`` and ``removed_ts``
 catalog listing has ``folder`` and ``manifest_ts`` per partition of the processed table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.numbers import ceil_div, total
+from orderlake.functions.clock import HOUR, micros
+from orderlake.functions.numbers import ceil_div, floor_div, total
 from orderlake.operators.compaction import SMALL_FILE_BYTES, TARGET_FILE_BYTES
 from orderlake.operators.packing import pack_files
 from orderlake.operators.skew import lookup_join
@@ -52,6 +55,32 @@ def compaction_groups(inventory: DataFrame) -> DataFrame:
     return packed.select(*small.columns, "group_no")
 
 
+def reclaimable_bytes(inventory: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """Per table and retention, the data files superseded at least that long ago, and their size.
+
+    Age is measured from the inventory's last change. A table is named by the folders above its
+    partitions.
+    """
+    now = inventory.agg(F.max(F.greatest("added_ts", "removed_ts"))).scalar()
+    age = floor_div(F.unix_micros(now) - F.unix_micros("removed_ts"), micros(HOUR))
+    table = F.regexp_replace("folder", r"(?s)(\A|/)[^/]*=.*", "")
+    by_age = (
+        data_files(inventory)
+        .groupBy(table.alias("table_path"), age.alias("age"))
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+    )
+    is_expired = F.col("age") >= F.col("retention_hours")
+    return (
+        by_age.withColumn("retention_hours", F.explode(F.lit(list(hours))))
+        .groupBy("table_path", "retention_hours")
+        .agg(
+            total("files", is_expired).alias("expired_files"),
+            total("bytes", is_expired).alias("expired_bytes"),
+            F.sum("bytes").alias("stored_bytes"),
+        )
+    )
+
+
 def outdated_manifests(inventory: DataFrame, catalog: DataFrame) -> DataFrame:
     """The new lines of the manifests that are 'missing' or 'stale', with that ``reason``.
 

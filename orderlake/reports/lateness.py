@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.clock import HOUR, MILLISECOND, micros, period_no, utc_date
 from orderlake.functions.numbers import floor_div
 from orderlake.operators.timeline import max_before, scan
+from orderlake.sources.scratch import materialize
 
 # A percentile's rank is off by at most the number of rows divided by this.
 _PERCENTILE_ACCURACY = 10_000
@@ -32,8 +33,9 @@ def lateness_losses(rows: DataFrame, hours: Sequence[int]) -> DataFrame:
         )
         for allowed in hours
     ]
-    counted = timed.join(commits, "commit_ts").agg(F.array(*losses).alias("losses"))
-    return counted.select(F.inline("losses"))
+    # Once Spark knows how few the commits are, it joins them without shuffling the rows.
+    lagged = timed.join(materialize(commits, "commit-fronts"), "commit_ts")
+    return lagged.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))
 
 
 def delay_percentiles(rows: DataFrame, percentiles: Sequence[int]) -> DataFrame:

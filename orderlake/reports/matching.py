@@ -12,7 +12,7 @@ from orderlake.operators.asof import asof_join
 from orderlake.operators.interval_join import MATCH_SPAN, with_match_counts
 from orderlake.operators.latest import placed
 from orderlake.operators.skew import HotKeys
-from orderlake.schemas import ORDER_COLUMNS
+from orderlake.schemas import INGEST_COLUMNS, ORDER_COLUMNS
 from orderlake.sources.scratch import materialize
 
 _BEFORE_ALL_MICROS = -(1 << 62)
@@ -81,3 +81,22 @@ def owner_skew(orders: DataFrame, members: DataFrame, span: timedelta = MATCH_SP
     owners = materialize(owners, "owner-skew")
     share = F.try_divide("pair_count", owners.agg(F.sum("pair_count")).scalar())
     return owners.withColumn("pair_share", F.coalesce(share, F.lit(0.0)))
+
+
+def pair_shortfall(
+    orders: DataFrame, members: DataFrame, curated: DataFrame, span: timedelta = MATCH_SPAN
+) -> DataFrame:
+    """Per ingest hour of ``orders``, the pairs that they give, that are curated, and that lack.
+
+    The streaming join drops late rows without a trace. This finds the hours to backfill.
+    """
+    hour = list(INGEST_COLUMNS)
+    timed = orders.select("order_owner", "event_ts", *hour)
+    counted = with_match_counts(timed, members, {"pairs": span})
+    expected = counted.groupBy(hour).agg(F.sum("pairs").alias("expected_pairs"))
+    stored = curated.groupBy(hour).agg(F.count("*").alias("stored_pairs"))
+    return (
+        expected.join(stored, hour, "left")
+        .fillna(0, ["stored_pairs"])
+        .withColumn("missing_pairs", F.col("expected_pairs") - F.col("stored_pairs"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions import strict_json
 from orderlake.functions.clock import MINUTE, period_no, period_start
-from orderlake.functions.numbers import floor_div
+from orderlake.functions.numbers import floor_div, total
 from orderlake.operators.messages import EPOCH_UNITS
 from orderlake.operators.timeline import previous, scan
 from orderlake.schemas import MEMBER_MESSAGE, ORDER_MESSAGE
@@ -76,6 +76,20 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(records: DataFrame) -> DataFrame:
+    """The messages and bytes of each broker partition, its busiest minute and its share."""
+    minutes = records.groupBy("topic", "partition_no", period_no("broker_ts", MINUTE)).agg(
+        F.count("*").alias("messages"), total(F.length("msg_value")).alias("bytes")
+    )
+    partitions = minutes.groupBy("topic", "partition_no").agg(
+        F.sum("messages").alias("message_count"),
+        F.sum("bytes").alias("message_bytes"),
+        F.max("messages").alias("peak_per_minute"),
+    )
+    in_topic = F.sum("message_count").over(Window.partitionBy("topic"))
+    return partitions.withColumn("message_share", F.col("message_count") / in_topic)
+
+
 def backlog_by_cap(records: DataFrame, caps: Sequence[int]) -> DataFrame:
     """The messages left waiting at each minute's end if a minute takes only ``batch_cap``.
 

@@ -35,6 +35,10 @@ class Lake:
         """The newest curated row of each order."""
         return self.table(TableSpec("processed", ENRICHED_ORDER, INGEST_COLUMNS))
 
+    def stages(self) -> list[Table]:
+        """The four tables, in the order in which rows pass through them."""
+        return [self.raw_orders, self.raw_members, self.curated, self.processed]
+
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes."""
         return Table.create(self.spark, f"{self.root}/{spec.name}", spec.schema, spec.partition_by)

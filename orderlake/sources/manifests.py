@@ -5,6 +5,8 @@ read ``_symlink_format_manifest/year=../month=../day=../hour=../manifest`` inste
 with one full path per line, as Hive's ``SymlinkTextInputFormat`` expects.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -92,7 +94,7 @@ def read_listed_files(table: Table) -> DataFrame:
 
 def source_file() -> Column:
     """The file that a row was read from, spelled as in a manifest rather than as a URL."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
 
 
 def manifest_folder(table: Table) -> Column:
@@ -107,9 +109,9 @@ def outside_names(table: Table) -> list[str]:
     return [name.removeprefix("ingest_") for name in table.partition_by]
 
 
-def symlink_table_ddl(table: Table, name: str) -> str:
+def symlink_table_ddl(table: Table, name: str, hidden: Collection[str] = ()) -> str:
     """The statement that declares ``table`` to a Hive-compatible engine, over its manifests."""
-    stored = [field for field in table.schema if field.name not in table.partition_by]
+    stored = [field for field in table.schema if field.name not in (*table.partition_by, *hidden)]
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in stored)
     partitions = ", ".join(f"`{column}` string" for column in outside_names(table))
     # Hive's standard classes for Parquet files behind symlink manifests.

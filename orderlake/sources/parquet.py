@@ -29,7 +29,7 @@ def write_partitioned(
     Rebalancing gives a small partition one file and splits a large one over many tasks.
     Turn it off for rows that are already arranged as they should be stored.
     """
-    if rebalance:
+    if rebalance and partition_by:
         rows = rows.hint("rebalance", *partition_by)
     with tuned(rows.sparkSession):
         rows.write.options(**write_options(location)).partitionBy(*partition_by).parquet(location)

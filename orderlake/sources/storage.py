@@ -104,4 +104,6 @@ class Folder:
         return not self.exists(f"{name}/{draft}")
 
     def _path(self, name: str):
+        if ".." in name.split("/"):
+            raise ValueError(f"{name} leads outside {self.location}")
         return self._new_path(self / name)

@@ -105,11 +105,12 @@ class Snapshot:
         return self.table.scan(self._locations())
 
     def files(self) -> DataFrame:
-        """The data files: ``file_path``, ``size_bytes`` and the partition. None is opened."""
+        """The data files: ``file_path``, ``size_bytes``, ``added_ts`` and the partition."""
         schema = struct_of(_BINARY_FILE, self.table.partition_schema)
         return self.table.scan(self._locations(), "binaryFile", schema).select(
             F.col("path").alias("file_path"),
             F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("added_ts"),
             *self.table.partition_by,
         )
 
@@ -174,6 +175,12 @@ class Table:
         current = self.snapshot()
         return (current if where is None else current.only(current.matching(where))).read()
 
+    def unused_files(self) -> DataFrame:
+        """The stored files outside the newest version: superseded, or not published yet."""
+        current = self.snapshot()
+        stored = replace(current, folders=("data",))
+        return stored.files().join(current.files(), "file_path", "left_anti")
+
     def scan(
         self, locations: list[str], source: str = "parquet", schema: StructType | None = None
     ) -> DataFrame:
