@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import ceil_div
 from orderlake.operators.skew import HotKeys
 from orderlake.operators.timeline import time_slice
+from orderlake.sources.scratch import materialize
 
 # An aggregate that may be applied to its own results, such as sum, min or max.
 Fold = Callable[[str], Column]
@@ -53,11 +54,8 @@ def _split(
     cell = [*keys, "_slice"]
     slice_no = F.coalesce(time_slice("event_ts"), F.lit(_BEFORE_ALL_SLICES))
     sliced = timeline.withColumn("_slice", F.when(hot.is_hot(), slice_no))
-    summaries = (
-        sliced.where(hot.is_hot())
-        .groupBy(*cell)
-        .agg(F.count("_asks").alias("_rows"), *(fold(n).alias(n) for n, fold in folds.items()))
-    )
+    totals = [F.count("_asks").alias("_rows"), *(fold(n).alias(n) for n, fold in folds.items())]
+    summaries = materialize(sliced.where(hot.is_hot()).groupBy(*cell).agg(*totals), "hot-slices")
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = summaries.select(*cell, *(f(n).over(earlier).alias(n) for n, f in folds.items()))
 

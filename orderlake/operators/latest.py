@@ -2,36 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import newest_first
 from orderlake.schemas import INGEST_COLUMNS, MEMBER_COLUMNS
 
 ORDER_TIE_BREAKS = ("membership", "order_owner", "order_value", *INGEST_COLUMNS)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
-    """The whole row with the least ``rank`` of each key; null is a key like any other.
+def newest_per_key(rows: DataFrame, keys: Sequence[str], *tie_breaks: str) -> DataFrame:
+    """Each key's row with the greatest ``event_ts``, then the least ``tie_breaks``; nulls last.
 
-    Every task sends at most one row per key into the shuffle, so a hot key costs no more
-    than any other.
+    Null is a key like any other. Spark applies the filter on the row number in every task
+    before the shuffle as well, so a hot key sends only one row per task to its window.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), rank).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    order = F.desc_nulls_last("event_ts"), *map(F.asc_nulls_last, tie_breaks)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def newest_per_order(orders: DataFrame) -> DataFrame:
     """The newest row of each ``order_id``, by whichever tie-break columns ``orders`` has."""
     tie_breaks = [name for name in ORDER_TIE_BREAKS if name in orders.columns]
-    return first_per_key(orders, ["order_id"], newest_first(*tie_breaks))
+    return newest_per_key(orders, ["order_id"], *tie_breaks)
 
 
 def current_memberships(members: DataFrame) -> DataFrame:
     """The newest membership event of each owner, even if it names no tier."""
-    events = placed(members).select(*MEMBER_COLUMNS)
-    return first_per_key(events, ["order_owner"], newest_first("membership"))
+    return newest_per_key(placed(members).select(*MEMBER_COLUMNS), ["order_owner"], "membership")
 
 
 def announcements(members: DataFrame) -> DataFrame:

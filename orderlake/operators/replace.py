@@ -20,8 +20,7 @@ def replace_where(
     Rows outside the condition never enter the table. They are appended to ``set_aside``, or
     without one fail the call before anything changes.
     """
-    stored = table.snapshot()
-    old = stored.only(stored.matching(condition))
+    old = table.snapshot().where(condition)
     inside = F.expr(condition).eqNullSafe(True)
     if set_aside is not None:
         set_aside.append(rows.where(~inside))

@@ -60,6 +60,7 @@ def lookup_join(
     join would reuse the summary's partitioning instead, and leave the whole key to one task.
     A hash as a further join key prevents that, and still lets a small summary be broadcast.
     """
-    digest = F.xxhash64(*keys)
+    # Equal numbers of different widths would hash differently.
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     rows, summary = rows.withColumn("_digest", digest), summary.withColumn("_digest", digest)
     return rows.join(summary, ["_digest", *keys], how).drop("_digest")

@@ -1,5 +1,6 @@
 """Plans that compact, replace or rearrange stored tables, or find where that is needed."""
 
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,29 +25,28 @@ _COMMITS_PER_HOUR = 12
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the whole raw order table to at most ten files per partition."""
     exports, lake = workspace(spark, data_dir)
-    _store_as_streamed(exports, "raw_orders", lake.raw_orders)
-    report = compact_to_count(spark, lake.raw_orders.root.location)
+    raw = _store_as_streamed(exports, "raw_orders", lake.raw_orders)
+    report = compact_to_count(spark, raw.root.location).drop("bytes_before")
     times = F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
-    totals = partition_totals(lake.raw_orders.read(), *times)
-    return _with_file_counts(totals, report.drop("selected", "bytes_before"), lake.raw_orders)
+    return _side_by_side(partition_totals(raw.read(), *times), report, _files(raw, "files_after"))
 
 
 def compact_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact only the raw order partitions of year 22."""
     exports, lake = workspace(spark, data_dir)
-    _store_as_streamed(exports, "raw_orders", lake.raw_orders)
-    report = compact_to_count(spark, lake.raw_orders.root.location, where=OLD_YEAR)
-    totals = partition_totals(lake.raw_orders.read())
-    return _with_file_counts(totals, report.drop("bytes_before"), lake.raw_orders)
+    raw = _store_as_streamed(exports, "raw_orders", lake.raw_orders)
+    files_before = _files(raw, "files_before")
+    compact_to_count(spark, raw.root.location, where=OLD_YEAR)
+    totals = partition_totals(raw.read()).withColumn("selected", F.expr(OLD_YEAR))
+    return _side_by_side(totals, files_before, _files(raw, "files_after"))
 
 
 def compact_to_target_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the curated table into files of about 1 GiB."""
     exports, lake = workspace(spark, data_dir)
-    _store_as_streamed(exports, "curated_orders", lake.curated)
-    report = compact_to_size(spark, lake.curated.root.location)
-    totals = partition_totals(lake.curated.read())
-    return _with_file_counts(totals, report.drop("selected"), lake.curated)
+    curated = _store_as_streamed(exports, "curated_orders", lake.curated)
+    report = compact_to_size(spark, curated.root.location)
+    return _side_by_side(partition_totals(curated.read()), report, _files(curated, "files_after"))
 
 
 def compact_under_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +137,9 @@ def reclaimable_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reclaimable_bytes(files, CANDIDATE_RETENTION_HOURS)
 
 
-def _store_as_streamed(exports: Exports, name: str, table: Table) -> None:
+def _store_as_streamed(exports: Exports, name: str, table: Table) -> Table:
     table.append(_split_by_commit(exports[name], _write_tasks(exports, name)), rebalance=False)
+    return table
 
 
 def _write_tasks(exports: Exports, name: str) -> int:
@@ -151,7 +152,10 @@ def _split_by_commit(rows: DataFrame, tasks: int) -> DataFrame:
     return rows.repartitionById(tasks, F.pmod(commit_no, tasks).cast("int"))
 
 
-def _with_file_counts(totals: DataFrame, report: DataFrame, table: Table) -> DataFrame:
-    hour = list(INGEST_COLUMNS)
-    files = table.snapshot().files().groupBy(hour).agg(F.count("*").alias("files_after"))
-    return totals.join(report, hour).join(files, hour)
+def _files(table: Table, name: str) -> DataFrame:
+    """The number of files that each hour has now, as the column ``name``."""
+    return table.snapshot().files().groupBy(*INGEST_COLUMNS).agg(F.count("*").alias(name))
+
+
+def _side_by_side(*per_hour: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, list(INGEST_COLUMNS)), per_hour)

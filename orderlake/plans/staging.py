@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.clock import DAY, MILLISECOND, micros, period_no
-from orderlake.operators.compaction import MIB
 from orderlake.schemas import INGEST_COLUMNS
-from orderlake.session import together
+from orderlake.session import local_heap_bytes, together
 from orderlake.sources.exports import Exports
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
@@ -18,9 +17,11 @@ from orderlake.sources.table import Table
 from orderlake.streaming.join import JoinRules
 
 RAW_TABLES = ("raw_orders", "raw_members")
-# Up to this many stored bytes, a join's whole input fits into any executor's heap as state.
-_HEAP_STATE_BYTES = 8 * MIB
-_STATE_PARTITION_BYTES = 256 * MIB
+# A row of join state takes about 500 bytes of heap; the rest leaves room for the job itself.
+_HEAP_BYTES_PER_ROW = 4000
+# The fewest rows that are worth a task of their own, and the most that one should hold as state.
+_MIN_STATE_ROWS = 20_000
+_MAX_STATE_ROWS = 10_000_000
 
 
 def workspace(spark: SparkSession, data_dir: str) -> tuple[Exports, Lake]:
@@ -41,9 +42,12 @@ def database_of(lake: Lake) -> str:
 
 def join_rules(exports: Exports, *inputs: str) -> JoinRules:
     """The standard rules, with state sized for a join that sees only the exports ``inputs``."""
-    size, cores = exports.size(*inputs), exports.spark.sparkContext.defaultParallelism
-    partitions = max(min(cores, 1 + 2 * size // MIB), size // _STATE_PARTITION_BYTES)
-    return JoinRules(state_on_disk=size > _HEAP_STATE_BYTES, state_partitions=partitions)
+    rows = sum(exports[name].count() for name in inputs)
+    cores = exports.spark.sparkContext.defaultParallelism
+    return JoinRules(
+        state_on_disk=rows * _HEAP_BYTES_PER_ROW >= local_heap_bytes(exports.spark),
+        state_partitions=max(1, min(cores, rows // _MIN_STATE_ROWS), rows // _MAX_STATE_ROWS),
+    )
 
 
 def raw_join_rules(exports: Exports) -> JoinRules:

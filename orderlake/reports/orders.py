@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.clock import utc_date
-from orderlake.functions.keys import least_first, newest_first
 from orderlake.functions.numbers import total
 from orderlake.operators.components import least_connected
-from orderlake.operators.latest import first_per_key, revisions
+from orderlake.operators.latest import newest_per_key, revisions
 from orderlake.operators.skew import HotKeys, lookup_join
 from orderlake.operators.timeline import following, previous, scan_in_time, sum_before
 
@@ -65,7 +64,7 @@ def daily_book(orders: DataFrame) -> DataFrame:
         .dropna()
         .withColumn("book_date", utc_date("event_ts"))
     )
-    closes = first_per_key(dated, ["order_id", "book_date"], newest_first("order_value"))
+    closes = newest_per_key(dated, ["order_id", "book_date"], "order_value")
     earlier = F.lag("order_value").over(Window.partitionBy("order_id").orderBy("book_date"))
     days = (
         closes.withColumn("earlier", earlier)
@@ -104,7 +103,7 @@ def version_history(orders: DataFrame) -> DataFrame:
     values = ["membership", "order_owner", "order_value"]
     keyed = orders.dropna(subset=["order_id", "event_ts"]).select("order_id", "event_ts", *values)
     versions = scan_in_time(
-        first_per_key(keyed, ["order_id", "event_ts"], least_first(*values)),
+        newest_per_key(keyed, ["order_id", "event_ts"], *values),
         HotKeys.of("order_id", orders),
         successor=following("event_ts"),
         earlier=sum_before(F.lit(1)),

@@ -42,6 +42,12 @@ def build_session(
     return builder.config(map={**APPLICATION_SETTINGS, **(extra or {})}).getOrCreate()
 
 
+def local_heap_bytes(spark: SparkSession) -> int:
+    """The heap of a session whose tasks all run in its own process; 0 for any other."""
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() if is_local else 0
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply ``values`` inside the block and leave the session as it was found."""

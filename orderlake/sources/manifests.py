@@ -9,9 +9,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from orderlake.schemas import struct_of
 from orderlake.sources.parquet import write_options
 from orderlake.sources.partitions import partition_in, partition_path
 from orderlake.sources.storage import Folder
@@ -76,10 +74,8 @@ def listed_snapshot(table: Table) -> Snapshot | None:
 
 def read_manifests(table: Table) -> DataFrame:
     """Every line of the table's manifests, as ``partition_path`` and ``file_path``."""
-    names = outside_names(table)
-    schema = struct_of(value=StringType(), **dict.fromkeys(names, StringType()))
-    lines = table.spark.read.schema(schema).text(table.root / MANIFESTS)
-    folder = F.format_string(partition_path(names, ("%s",) * len(names)), *names)
+    lines = table.spark.read.text(table.root / MANIFESTS, recursiveFileLookup=True)
+    folder = F.regexp_extract(source_file(), f".*/{MANIFESTS}/(.*)/manifest", 1)
     return lines.select(folder.alias("partition_path"), F.col("value").alias("file_path"))
 
 
@@ -94,7 +90,7 @@ def read_listed_files(table: Table) -> DataFrame:
 
 def source_file() -> Column:
     """The file that a row was read from, spelled as in a manifest rather than as a URL."""
-    return F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def manifest_folder(table: Table) -> Column:

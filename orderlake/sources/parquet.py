@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.session import tuned
@@ -45,9 +44,3 @@ def stream_files(
     # Spark streams a single file only if it is named by a pattern.
     parent, slash, name = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).where(F.lit(False))

@@ -26,13 +26,15 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructType, Time
 
 from orderlake.schemas import struct_of
 from orderlake.session import tuned
-from orderlake.sources.parquet import no_rows, write_partitioned
+from orderlake.sources.parquet import write_partitioned
 from orderlake.sources.partitions import Partition, partition_frame, partition_in
 from orderlake.sources.storage import Folder
 
 _APPENDS = "data/kind=append"
 _REWRITES = "data/kind=rewrite"
 _VERSIONS = "_versions"
+# Spark files both null and empty partition values under this name.
+_NO_VALUE = "=__HIVE_DEFAULT_PARTITION__"
 # The fixed schema of Spark's binaryFile source.
 _BINARY_FILE = struct_of(
     path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
@@ -83,13 +85,15 @@ class Snapshot:
             locations.setdefault(self._partition(folder), []).append(self.table.root / folder)
         return locations
 
-    def matching(self, condition: Column | str) -> set[Partition]:
-        """The partitions that meet ``condition``, which may name only partition columns."""
+    def where(self, condition: Column | str | None) -> Snapshot:
+        """The part of this version that meets a condition on partition columns, if any."""
+        if condition is None:
+            return self
         known = list(self.partitions())
         frame = partition_frame(
             self.table.spark, self.table.partition_schema, known, _index=list(range(len(known)))
         )
-        return {known[row["_index"]] for row in frame.where(condition).collect()}
+        return self.only({known[row["_index"]] for row in frame.where(condition).collect()})
 
     def only(self, partitions: Collection[Partition]) -> Snapshot:
         """The part of this version that lies in ``partitions``."""
@@ -144,7 +148,7 @@ class Table:
     ) -> Table:
         """Create an empty table. If it exists already, it keeps its rows."""
         root = Folder(spark, location)
-        table = cls(spark, root, schema, partition_by)
+        table = cls(spark, root, schema.toNullable(), partition_by)
         if not root.exists(f"{_VERSIONS}/0"):
             root.make(_APPENDS)
             root.make(_VERSIONS)
@@ -172,8 +176,7 @@ class Table:
 
     def read(self, where: Column | str | None = None) -> DataFrame:
         """The current rows. Partitions that fail ``where`` are not even listed."""
-        current = self.snapshot()
-        return (current if where is None else current.only(current.matching(where))).read()
+        return self.snapshot().where(where).read()
 
     def unused_files(self) -> DataFrame:
         """The stored files outside the newest version: superseded, or not published yet."""
@@ -186,12 +189,11 @@ class Table:
     ) -> DataFrame:
         """Read just these files or folders of the table, with their partition values."""
         schema = schema or self.schema
-        if not locations:
-            return no_rows(self.spark, schema)
         with_layout = struct_of(schema, kind=StringType(), write=StringType())
         with tuned(self.spark):
             rows = self.spark.read.load(locations, source, with_layout, basePath=self.root / "data")
-        return rows.select(*schema.names)
+        # The filter lets the optimizer drop the joins with a table that has no files.
+        return rows.where(F.lit(bool(locations))).select(*schema.names)
 
     def stream(self) -> DataFrame:
         """Every appended row, once, as a stream. Rewrites are not delivered."""
@@ -215,8 +217,7 @@ class Table:
         is_first_attempt = not self.root.exists(write)
         if is_first_attempt:
             with self.root.draft() as draft:
-                self._write(rows, draft, rebalance)
-                if self.partition_by and not self.root.find(f"{draft}/*=*"):
+                if not self._write(rows, draft, rebalance):
                     return True
                 self.root.claim(draft, write)
         added = self._folders_of(write)
@@ -233,8 +234,7 @@ class Table:
         if old.has(batch):
             return
         write = f"{_REWRITES}/write={uuid4().hex}"
-        self._write(rows, write, rebalance)
-        added = self._folders_of(write)
+        added = self._write(rows, write, rebalance)
 
         def swap(current: Snapshot) -> Snapshot:
             if current.rewrites != old.rewrites:
@@ -251,9 +251,14 @@ class Table:
     def _declaration(self) -> str:
         return f"{self.schema.simpleString()} partitioned by {list(self.partition_by)}"
 
-    def _write(self, rows: DataFrame, name: str, rebalance: bool) -> None:
+    def _write(self, rows: DataFrame, name: str, rebalance: bool) -> tuple[str, ...]:
+        """Write ``rows`` below ``name``, and return the folders of their partitions."""
         declared = rows.select(*self.schema.names).to(self.schema)
         write_partitioned(declared, self.root / name, self.partition_by, rebalance=rebalance)
+        folders = self._folders_of(name)
+        if any(_NO_VALUE in folder for folder in folders):
+            raise ValueError(f"the partition columns {self.partition_by} cannot be null or empty")
+        return folders
 
     def _folders_of(self, write: str) -> tuple[str, ...]:
         return tuple(sorted(self.root.find(write + "/*=*" * len(self.partition_by))))

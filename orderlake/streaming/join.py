@@ -23,16 +23,18 @@ from orderlake.operators.latest import is_placed, placed
 from orderlake.operators.messages import LAST_EPOCH_MILLIS
 from orderlake.operators.skew import HotKeys
 from orderlake.schemas import ENRICHED_COLUMNS
-from orderlake.session import settings
+from orderlake.session import defaults, settings
 from orderlake.sources.lake import Lake
 from orderlake.sources.storage import Folder
 from orderlake.sources.table import Batch, Table
 from orderlake.streaming.runner import decided_once, start, wait_for
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
+_ROCKSDB = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One store per partition instead of four, and as many fewer checkpoint files.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -92,9 +94,8 @@ class MembershipJoin:
         chosen = {"spark.sql.session.timeZone": "UTC"}
         if self._rules.state_partitions:
             chosen["spark.sql.shuffle.partitions"] = str(self._rules.state_partitions)
-        if self._rules.state_on_disk and self._spark.conf.get(_STATE_STORE, None) is None:
-            chosen.update(_STATE_ON_DISK)
-        with settings(self._spark, chosen):
+        on_disk = self._rules.state_on_disk and self._spark.conf.get(_STATE_STORE, None) is None
+        with settings(self._spark, chosen), defaults(self._spark, _ROCKSDB if on_disk else {}):
             return start(self._joined(), self._checkpoint.location, self._append, every)
 
     def drain(self, *, sweep: bool = True) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.interval_join import with_last_membership
+from orderlake.operators.latest import newest_per_key
 from orderlake.operators.merge import cached, upserted
 from orderlake.operators.skew import HotKeys, lookup_join
 from orderlake.operators.timeline import previous, scan_in_time
@@ -52,6 +53,12 @@ def test_nothing_is_split_in_a_small_table(spark):
     assert HotKeys.of("order_owner", skewed(spark)).lanes == {}
 
 
+def test_the_newest_row_is_picked_in_every_task_before_the_shuffle(spark):
+    after, before = physical_plan(newest_per_key(skewed(spark), ["order_owner"])).split("Exchange")
+    assert "WindowGroupLimit" in before
+    assert "WindowGroupLimit" in after
+
+
 def test_a_scan_spreads_a_hot_key(spark, as_if_large):
     with settings(spark, ONE_TASK_PER_PARTITION):
         events = skewed(spark)
@@ -82,6 +89,12 @@ def test_a_lookup_join_lets_spark_split_the_hot_key(spark, as_if_large):
         assert "skew=true" in physical_plan(split)
 
 
+def test_a_lookup_join_matches_keys_of_different_widths(spark):
+    narrow, wide = spark.range(3).selectExpr("int(id) AS id"), spark.range(0, 2**40, 2**39 + 1)
+    assert lookup_join(narrow, wide, ["id"]).count() == 1
+    assert lookup_join(wide, narrow, ["id"]).count() == 1
+
+
 def test_an_upsert_splits_a_third_of_rows_without_id(spark, as_if_large):
     with settings(spark, TINY_TASKS):
         stored = skewed(spark, None).select(F.col("order_owner").alias("order_id"), "event_ts")

@@ -136,6 +136,19 @@ def test_a_stream_gets_each_appended_row_once_despite_rewrites(lake, table, orde
     assert_rows(copy.read(), [EARLY, LATE, LATE, LATE])
 
 
+@pytest.mark.parametrize("hour", [None, ""])
+def test_rows_without_a_partition_are_refused(table, orders, hour):
+    with pytest.raises(ValueError, match="null or empty"):
+        table.append(orders(LATE, (*LATE[:-1], hour)))
+    assert_rows(table.read(), [EARLY, LATE])
+
+
+def test_a_derived_table_can_be_rewritten_from_its_own_files(spark, lake):
+    stored = lake.save("numbers", spark.range(3))
+    Table.open(spark, f"{lake.root}/numbers").overwrite(stored)
+    assert_rows(Table.open(spark, f"{lake.root}/numbers").read(), [(0,), (1,), (2,)])
+
+
 def test_any_text_can_be_a_partition_value(spark, lake):
     owners = ["Rope & Twine", "a/b=c", "100% wool", "x:y", "*", "[1]", "商店"]
     table = lake.table(TableSpec("by_owner", MEMBER, ("order_owner",)))
