@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType
 
 from orderlake.functions.clock import DAY
 from orderlake.operators.interval_join import matches_by_tier, matching_pairs, with_last_membership
@@ -17,12 +16,12 @@ from orderlake.plans.staging import (
     workspace,
 )
 from orderlake.reports import lateness, matching
-from orderlake.schemas import ENRICHED_ORDER, INGEST_COLUMNS, ORDER_COLUMNS, struct_of
+from orderlake.schemas import MEMBER, ORDER_COLUMNS, RAW_ORDER
 from orderlake.sources.exports import Exports
 from orderlake.sources.lake import Lake
 from orderlake.sources.table import TableSpec
 from orderlake.streaming.ingest import raw_member_rows
-from orderlake.streaming.join import MembershipJoin, join_raw_tables
+from orderlake.streaming.join import CURATED_WITH_UNMATCHED, MembershipJoin, join_raw_tables
 
 CANDIDATE_RANGE_HOURS = (1, 3, 24)
 CANDIDATE_LATENESS_HOURS = (1, 2, 3, 6, 12, 24)
@@ -32,7 +31,8 @@ DELAY_PERCENTILES = (50, 90, 95, 99)
 def join_orders_to_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the backlog of both raw tables into the curated table, and return it."""
     exports, lake = workspace(spark, data_dir)
-    _deliver(lake, exports["raw_orders"], exports["raw_members"])
+    members = raw_member_rows(exports["raw_members"])
+    load({lake.raw_orders: exports["raw_orders"], lake.raw_members: members})
     join_raw_tables(spark, lake.root, raw_join_rules(exports))
     return lake.curated.read()
 
@@ -40,10 +40,10 @@ def join_orders_to_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming join once per day of deliveries, so that late rows are dropped."""
     exports, lake = workspace(spark, data_dir)
-    orders, members = exports["raw_orders"], exports["raw_members"]
-    join = MembershipJoin.of(lake, raw_join_rules(exports))
-    for day in commit_days(orders, members):
-        _deliver(lake, orders.where(day), members.where(day))
+    inboxes = _inboxes(exports, lake)
+    join = MembershipJoin(*inboxes, lake.curated, lake.checkpoint("join"), raw_join_rules(exports))
+    for day in commit_days(*inboxes.values()):
+        load({inbox: rows.where(day) for inbox, rows in inboxes.items()})
         join.drain(sweep=False)
     return lake.curated.read()
 
@@ -51,12 +51,10 @@ def join_drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw tables to their end, keeping the orders that match nothing."""
     exports, lake = workspace(spark, data_dir)
-    _deliver(lake, exports["raw_orders"], exports["raw_members"])
-    schema = struct_of(ENRICHED_ORDER, is_matched=BooleanType())
-    target = lake.table(TableSpec("curated_with_unmatched", schema, INGEST_COLUMNS))
+    inboxes, target = _inboxes(exports, lake), lake.table(CURATED_WITH_UNMATCHED)
+    load(inboxes)
     rules = replace(raw_join_rules(exports), keep_unmatched=True)
-    checkpoint = lake.checkpoint("outer_join")
-    MembershipJoin(lake.raw_orders, lake.raw_members, target, checkpoint, rules).finish()
+    MembershipJoin(*inboxes, target, lake.checkpoint("outer_join"), rules).finish()
     return target.read()
 
 
@@ -128,5 +126,9 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return exports["raw_orders"], exports["raw_members"]
 
 
-def _deliver(lake: Lake, orders: DataFrame, members: DataFrame) -> None:
-    load({lake.raw_orders: orders, lake.raw_members: raw_member_rows(members)})
+def _inboxes(exports: Exports, lake: Lake) -> dict[Table, DataFrame]:
+    """An empty table for orders and one for members, each with the rows that it is to get."""
+    return {
+        lake.table(TableSpec("inbox/order", RAW_ORDER)): exports["raw_orders"],
+        lake.table(TableSpec("inbox/member", MEMBER)): exports["raw_members"],
+    }

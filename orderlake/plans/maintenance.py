@@ -14,7 +14,7 @@ from orderlake.reports import inventory
 from orderlake.schemas import INGEST_COLUMNS, RAW_ORDER
 from orderlake.sources.exports import Exports
 from orderlake.sources.table import Table, TableSpec
-from orderlake.streaming.runner import start, wait_for
+from orderlake.streaming.runner import drain
 
 OLD_YEAR = "ingest_year = '22'"
 RESTATED_DAY = "ingest_year = '22' AND ingest_month = '12' AND ingest_day = '29'"
@@ -64,7 +64,7 @@ def compact_under_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             compact_to_count(spark, raw.root.location)
             raw.append(orders.where(day))
-        wait_for(start(raw.stream(), lake.checkpoint("copy"), downstream.append))
+        drain(raw.stream(), lake.checkpoint("copy"), downstream.append)
     return partition_totals(downstream.read())
 
 

@@ -29,6 +29,9 @@ APPLICATION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streams build their plans anew for each batch; noting every call site doubles that time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let every batch, and every restarted stream, reuse the code that earlier ones generated.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -11,8 +11,9 @@ class Folder:
     """A folder on any Hadoop file system. Its methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._conf = spark._jsc.hadoopConfiguration()
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._new_path = self._hadoop.Path
         path = self._new_path(location)
         self._fs = path.getFileSystem(self._conf)
@@ -79,15 +80,16 @@ class Folder:
             self._fs.delete(self._path(name), True)
 
     def publish_file(self, draft: str, name: str) -> None:
-        """Give a drafted file its final name, in one step."""
+        """Give a drafted file its final name, in the place of any older one, in one step."""
         source, target = self._path(draft), self._path(name)
         self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(source, target):
-            overwrite = self._hadoop.Options.Rename.values()
-            for index in range(len(overwrite)):
-                overwrite[index] = self._hadoop.Options.Rename.OVERWRITE
-            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-            context.rename(source, target, overwrite)
+        if self.is_local and self._fs.rename(source, target):
+            return
+        # Other file systems replace a file only when asked to through this newer interface.
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
+        context.rename(source, target, options)
 
     def claim(self, draft: str, name: str) -> bool:
         """Give a drafted folder its final name, unless the name is taken.

@@ -15,6 +15,7 @@ with. Like Spark's own streaming checkpoints, this needs a file system with atom
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -40,6 +41,8 @@ _BINARY_FILE = struct_of(
     path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
 )
 
+log = logging.getLogger(__name__)
+
 
 class TableSpec(NamedTuple):
     """A table's folder below a lake's root, its schema and its partition columns."""
@@ -281,6 +284,7 @@ class Table:
             batches = {**current.batches, **applied}
             following = replace(change(current), version=current.version + 1, batches=batches)
             if self._try_publish(following):
+                log.info("published version %d of %s", following.version, self.root.location)
                 return
 
     def _try_publish(self, snapshot: Snapshot) -> bool:

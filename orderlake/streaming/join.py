@@ -15,6 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from orderlake.functions.clock import HOUR, MILLISECOND, micros, shifted
 from orderlake.functions.keys import row_address
@@ -22,13 +23,17 @@ from orderlake.operators.interval_join import MATCH_SPAN, member_side, time_buck
 from orderlake.operators.latest import is_placed, placed
 from orderlake.operators.messages import LAST_EPOCH_MILLIS
 from orderlake.operators.skew import HotKeys
-from orderlake.schemas import ENRICHED_COLUMNS
-from orderlake.session import defaults, settings
+from orderlake.schemas import ENRICHED_COLUMNS, ENRICHED_ORDER, INGEST_COLUMNS, struct_of
+from orderlake.session import defaults, settings, tuned
 from orderlake.sources.lake import Lake
 from orderlake.sources.storage import Folder
-from orderlake.sources.table import Batch, Table
+from orderlake.sources.table import Batch, Table, TableSpec
 from orderlake.streaming.runner import decided_once, start, wait_for
 
+CURATED_WITH_UNMATCHED = TableSpec(
+    "curated_with_unmatched", struct_of(ENRICHED_ORDER, is_matched=BooleanType()), INGEST_COLUMNS
+)
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -85,8 +90,12 @@ class MembershipJoin:
 
     @classmethod
     def of(cls, lake: Lake, rules: JoinRules = STANDARD_RULES) -> "MembershipJoin":
-        """The join that fills a lake's curated table."""
-        return cls(lake.raw_orders, lake.raw_members, lake.curated, lake.checkpoint("join"), rules)
+        """The join that fills a lake's curated table, or its ``CURATED_WITH_UNMATCHED``."""
+        if rules.keep_unmatched:
+            target, job = lake.table(CURATED_WITH_UNMATCHED), "outer_join"
+        else:
+            target, job = lake.curated, "join"
+        return cls(lake.raw_orders, lake.raw_members, target, lake.checkpoint(job), rules)
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the stream."""
@@ -105,9 +114,10 @@ class MembershipJoin:
         ``sweep`` forgets the rows that can no longer match. Without it the next run does so
         in passing, which saves a pass over the state when that run follows soon.
         """
-        with settings(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(sweep)}):
+        closing_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": str(sweep)}
+        with tuned(self._spark), settings(self._spark, closing_batch):
             query = self.start()
-        wait_for(query)
+            wait_for(query)
         newest = self._newest_times()
         for progress in query.recentProgress:
             for side, (time,) in progress.observedMetrics.items():

@@ -60,6 +60,13 @@ def start(
         return sink.start()
 
 
+def drain(rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Batch], object]) -> None:
+    """Call ``apply`` with all that is new in ``rows`` since the last run, and return."""
+    # A file source lists its folders with the settings of the session that defined it.
+    with tuned(rows.sparkSession):
+        wait_for(start(rows, checkpoint, apply))
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     with supervised(*queries):

@@ -1,8 +1,8 @@
 """Live totals per tier over each order's newest revision.
 
 When a revision supersedes another, the old one is withdrawn from its tier's total and the new
-one added. ``STANDING_REVISIONS`` remembers every revision that was counted, so a batch writes
-only what it changes.
+one added. Counted revisions are appended to ``STANDING_REVISIONS``, so a batch writes only what
+it changes. Now and then the superseded ones are pruned.
 """
 
 from datetime import timedelta
@@ -20,6 +20,7 @@ from orderlake.sources.lake import Lake
 from orderlake.sources.table import Batch, TableSpec
 from orderlake.streaming.runner import start
 
+BATCHES_BEFORE_PRUNING = 60
 STANDING_REVISIONS = TableSpec(
     "tier_totals/revisions",
     struct_of(
@@ -52,6 +53,8 @@ def start_tier_totals(
             # The totals go first: until the revisions are stored, a retry finds the same changes.
             merge_into(totals, _sums(entries), lambda old, new: _sums(old.union(new)), batch=batch)
             standing.append(takeovers.select("order_id", "new.*"), batch)
+        if len(standing.snapshot().folders) > BATCHES_BEFORE_PRUNING:
+            standing.overwrite(newest_per_order(standing.read()))
 
     revisions = curated.dropna(subset="order_id").select(*STANDING_REVISIONS.schema.names)
     return start(revisions, lake.checkpoint("tier_totals"), update, every)

@@ -5,6 +5,7 @@ import pytest
 from orderlake.cli import main
 from orderlake.plans.registry import PLANS
 from orderlake.schemas import RAW_ORDER
+from orderlake.session import settings
 from tests.support import assert_rows, deliver, files_of, member_message, order, order_message, send
 
 
@@ -14,7 +15,8 @@ def run(spark, capsys):
         main([str(word) for word in words])
         return capsys.readouterr().out
 
-    return command
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield command
 
 
 @pytest.fixture

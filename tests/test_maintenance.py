@@ -55,6 +55,14 @@ def test_the_target_size_decides_the_count_and_a_second_run_rests(spark, table):
     assert_rows(table.read(), ROWS)
 
 
+def test_a_table_without_partitions_is_compacted_as_one(spark, lake):
+    flat = lake.table(TableSpec("flat", RAW_ORDER))
+    flat.append(frame(spark, RAW_ORDER, ROWS).repartition(12))
+    compaction.compact_to_size(spark, flat.root.location)
+    assert file_counts(flat) == [1]
+    assert_rows(flat.read(), ROWS)
+
+
 def test_a_failed_compaction_leaves_all_rows_readable(spark, table, monkeypatch):
     monkeypatch.setattr(compaction, "_deal_to_files", lambda old, *_: failing(old.read()))
     with pytest.raises(Exception, match="crash"):

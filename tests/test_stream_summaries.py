@@ -108,11 +108,16 @@ def test_a_late_event_joins_spans_that_end_on_other_days(lake, run_with_crashes)
     assert_rows(spans, [("ann", at("20:00"), at("2023-01-05 00:00"), 28)])
 
 
-def test_a_new_revision_is_withdrawn_from_its_old_tier(lake, run_with_crashes):
+@pytest.mark.parametrize(("prune_after", "remembered"), [(9, 3), (1, 2)])
+def test_a_new_revision_is_withdrawn_from_its_old_tier(
+    lake, run_with_crashes, monkeypatch, prune_after, remembered
+):
+    monkeypatch.setattr(tier_totals, "BATCHES_BEFORE_PRUNING", prune_after)
     first = [enriched(1, "10:00", "Flint", value=5), enriched(2, "10:00", "Jade", value=7)]
     second = [enriched(1, "11:00", "Opal", value=None), enriched(2, "09:00", "Amber", value=1)]
     run_with_crashes("tier_totals", tier_totals.start_tier_totals, ENRICHED_ORDER, first, second)
     assert_rows(tier_totals.read_tier_totals(lake), [("Opal", 1, None), ("Jade", 1, 7)])
+    assert lake.table(tier_totals.STANDING_REVISIONS).read().count() == remembered
 
 
 def test_few_counters_find_the_heavy_owner_among_many(lake, run_with_crashes):

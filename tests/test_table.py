@@ -7,7 +7,7 @@ import pytest
 from orderlake.schemas import INGEST_COLUMNS, MEMBER, RAW_ORDER
 from orderlake.session import together
 from orderlake.sources.table import Batch, ConcurrentRewriteError, Table, TableSpec
-from orderlake.streaming.runner import start, wait_for
+from orderlake.streaming.runner import drain
 from tests.support import assert_rows, failing, files_of, frame, order
 
 EARLY, LATE = order(1, "2022-03-15 05:00"), order(2, "10:00")
@@ -132,7 +132,7 @@ def test_a_stream_gets_each_appended_row_once_despite_rewrites(lake, table, orde
     for _ in range(2):
         table.append(orders(LATE))
         table.overwrite(table.read())
-        wait_for(start(table.stream(), lake.checkpoint("copy"), copy.append))
+        drain(table.stream(), lake.checkpoint("copy"), copy.append)
     assert_rows(copy.read(), [EARLY, LATE, LATE, LATE])
 
 
