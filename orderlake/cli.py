@@ -17,7 +17,7 @@ from orderlake.plans.registry import PLANS
 from orderlake.reports.matching import pair_shortfall
 from orderlake.session import build_session
 from orderlake.sources.lake import Lake
-from orderlake.sources.manifests import symlink_table_ddl, write_manifests
+from orderlake.sources.manifests import symlink_partition_ddl, symlink_table_ddl, write_manifests
 from orderlake.sources.table import Table
 from orderlake.sources.topics import ArchivedTopic, KafkaTopic, Topic
 from orderlake.streaming import refresh as refresh_job
@@ -122,7 +122,9 @@ def manifests(spark: SparkSession, args: Namespace) -> None:
     """Write a table's manifests, and print the DDL by which outside engines read them."""
     table = Table.open(spark, args.table)
     write_manifests(table)
-    print(symlink_table_ddl(table, args.name, args.hide))
+    print(symlink_table_ddl(table, args.name, args.hide), end=";\n")
+    for statement in symlink_partition_ddl(table, args.name):
+        print(statement, end=";\n")
 
 
 def show(spark: SparkSession, args: Namespace) -> None:

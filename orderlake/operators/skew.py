@@ -9,6 +9,8 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import shuffle_tasks
+
 # The session setting for the number of rows up to which a key is never worth splitting.
 MIN_TASK_ROWS = "spark.orderlake.minTaskRows"
 _DEFAULT_MIN_TASK_ROWS = "100000"
@@ -28,15 +30,15 @@ class HotKeys:
 
     @classmethod
     def of(cls, column: str, *tables: DataFrame) -> Self:
-        """Count ``column`` over all ``tables``, of which nothing else is read.
+        """Count ``column`` over all ``tables``, which should be stored; nothing else is read.
 
         A value is hot with more than half the rows that a shuffle task gets on average, so
         there are fewer than twice as many hot values as tasks, however large the tables are.
         """
         keys = reduce(DataFrame.union, (table.select(column) for table in tables))
-        conf, rows = keys.sparkSession.conf, keys.count()
-        half_share = ceil(rows / (2 * int(conf.get("spark.sql.shuffle.partitions"))))
-        task_rows = max(half_share, int(conf.get(MIN_TASK_ROWS, _DEFAULT_MIN_TASK_ROWS)))
+        spark, rows = keys.sparkSession, keys.count()
+        half_share = ceil(rows / (2 * shuffle_tasks(spark)))
+        task_rows = max(half_share, int(spark.conf.get(MIN_TASK_ROWS, _DEFAULT_MIN_TASK_ROWS)))
         if rows <= task_rows:
             return cls(column, task_rows, {})
         hot = keys.groupBy(column).count().where(F.col("count") > task_rows).collect()

@@ -14,16 +14,18 @@ from orderlake.functions.numbers import ceil_div, floor_div, total
 from orderlake.operators.compaction import SMALL_FILE_BYTES, TARGET_FILE_BYTES
 from orderlake.operators.packing import pack_files
 from orderlake.operators.skew import lookup_join
+from orderlake.sources.scratch import materialize
 
 PROCESSED_PARTITION = r"\Aprocessed/year=(\d\d)/month=(\d\d)/day=(\d\d)/hour=(\d\d)\z"
 
 
 def data_files(inventory: DataFrame) -> DataFrame:
     """The Parquet files outside hidden paths, with their ``folder`` and whether ``live``."""
-    path = F.col("file_path")
-    return inventory.where(path.endswith(".parquet") & ~path.rlike(r"(\A|/)[_.]")).withColumns(
-        {"folder": F.regexp_extract(path, r"(?s)\A(.*)/", 1), "live": F.isnull("removed_ts")}
-    )
+    path, rooted = F.col("file_path"), F.concat(F.lit("/"), "file_path")
+    is_hidden = rooted.contains("/_") | rooted.contains("/.")
+    folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
+    data = inventory.where(path.endswith(".parquet") & ~is_hidden)
+    return data.withColumns({"folder": folder, "live": F.isnull("removed_ts")})
 
 
 def small_files(inventory: DataFrame) -> DataFrame:
@@ -51,8 +53,8 @@ def compaction_groups(inventory: DataFrame) -> DataFrame:
         .select("file_path", "folder", "size_bytes")
     )
     with_several = small.groupBy("folder").count().where(F.col("count") >= 2)
-    packed = lookup_join(pack_files(small), with_several, ["folder"], "left_semi")
-    return packed.select(*small.columns, "group_no")
+    candidates = lookup_join(small, with_several, ["folder"], "left_semi")
+    return pack_files(materialize(candidates, "compaction-candidates"))
 
 
 def reclaimable_bytes(inventory: DataFrame, hours: Sequence[int]) -> DataFrame:

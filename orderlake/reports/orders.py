@@ -122,14 +122,15 @@ def version_history(orders: DataFrame) -> DataFrame:
 def linked_owners(orders: DataFrame) -> DataFrame:
     """Each owner name with the least name, and the number of names, linked to it by order ids."""
     named = orders.where(F.col("order_owner") != "").select("order_id", "order_owner")
+    uses = named.dropna(subset="order_id").distinct()
     # Linking an id's names to its least one connects them all without forming pairs.
     shared_ids = (
-        named.groupBy("order_id")
+        uses.groupBy("order_id")
         .agg(F.min("order_owner").alias("root"), F.max("order_owner").alias("greatest"))
         .where(F.col("root") != F.col("greatest"))
     )
     links = (
-        lookup_join(named, shared_ids, ["order_id"])
+        lookup_join(uses, shared_ids, ["order_id"])
         .where(F.col("order_owner") != F.col("root"))
         .select(F.col("order_owner").alias("node"), "root")
     )

@@ -20,7 +20,7 @@ EPOCH_RANGES = {
     "millis": range(10**11, 10**14),
     "micros": range(10**14, 10**17),
 }
-_OFFSETS_PER_SLICE = 1 << 18
+_OFFSETS_PER_SLICE = 1 << 16
 
 
 def schema_drift(records: DataFrame) -> DataFrame:

@@ -45,32 +45,26 @@ def build_session(
     return builder.config(map={**APPLICATION_SETTINGS, **(extra or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle of the session has, before small ones are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_heap_bytes(spark: SparkSession) -> int:
     """The heap of a session whose tasks all run in its own process; 0 for any other."""
     is_local = spark.sparkContext.master.partition("[")[0] == "local"
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() if is_local else 0
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``values`` inside the block and leave the session as it was found."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply ``values`` inside a block and leave the session as it was found."""
+    return _applied(spark, values, {key: spark.conf.get(key, None) for key in values})
 
 
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
     """Like :func:`settings`, but whatever the session has chosen itself stays in force."""
     unchosen = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
-    return settings(spark, unchosen)
+    return _applied(spark, unchosen, dict.fromkeys(unchosen))
 
 
 def tuned(spark: SparkSession) -> AbstractContextManager[None]:
@@ -83,3 +77,19 @@ def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with tuned(spark), ThreadPoolExecutor(len(jobs)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [outcome.result() for outcome in outcomes]
+
+
+@contextmanager
+def _applied(
+    spark: SparkSession, values: Mapping[str, str], before: Mapping[str, str | None]
+) -> Iterator[None]:
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

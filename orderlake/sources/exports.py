@@ -43,9 +43,9 @@ class Exports:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self._location(name))
 
-    def size(self, *names: str) -> int:
-        """The bytes that the exports take in storage."""
-        return sum(self.folder.size(f"{name}.parquet") for name in names)
+    def size(self, name: str) -> int:
+        """The bytes that an export takes in storage."""
+        return self.folder.size(f"{name}.parquet")
 
     def topic(self, name: str) -> ArchivedTopic:
         """An export of broker records as a topic that delivers them in one batch."""

@@ -119,3 +119,15 @@ def symlink_table_ddl(table: Table, name: str, hidden: Collection[str] = ()) ->
         "OUTPUTFORMAT 'org.apache.hadoop.hive.ql.io.HiveIgnoreKeyTextOutputFormat'\n"
         f"LOCATION '{table.root / MANIFESTS}'"
     )
+
+
+def symlink_partition_ddl(table: Table, name: str) -> list[str]:
+    """One statement per partition that registers it, for engines that cannot repair a table."""
+    names, statements = outside_names(table), []
+    for partition in sorted(table.snapshot().partitions()):
+        values = ", ".join(map("`{}`='{}'".format, names, partition))
+        folder = table.root / f"{MANIFESTS}/{partition_path(names, partition)}"
+        statements.append(
+            f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({values}) LOCATION '{folder}'"
+        )
+    return statements

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlake.session import tuned
+from orderlake.session import shuffle_tasks, tuned
 
 # Hadoop's local file system puts a checksum file beside every file, and without its native
 # library starts a process for each. Parquet pages have checksums of their own.
@@ -28,9 +28,11 @@ def write_partitioned(
     Rebalancing gives a small partition one file and splits a large one over many tasks.
     Turn it off for rows that are already arranged as they should be stored.
     """
+    spark = rows.sparkSession
     if rebalance and partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    with tuned(rows.sparkSession):
+        tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+        rows = rows.hint("rebalance", tasks, *partition_by)
+    with tuned(spark):
         rows.write.options(**write_options(location)).partitionBy(*partition_by).parquet(location)
 
 

@@ -1,5 +1,7 @@
 """The command line, used as in a working day."""
 
+from pathlib import Path
+
 import pytest
 
 from orderlake.cli import main
@@ -81,5 +83,7 @@ def test_a_plan_is_run_by_name(data_dir, run):
         run("plan", "no_such_plan", data_dir)
 
 
-def test_every_plan_says_what_it_does():
-    assert all(plan.__doc__ for plan in PLANS.values())
+def test_the_documentation_says_what_every_plan_does():
+    listed = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    for name, plan in PLANS.items():
+        assert f"| `{name}` | {plan.__doc__.splitlines()[0]} |" in listed

@@ -87,6 +87,15 @@ def test_the_ddl_for_outside_engines_points_at_the_manifests(table):
     assert ddl[-1] == f"LOCATION '{table.root.location}/_symlink_format_manifest'"
 
 
+def test_each_partition_is_registered_at_the_folder_of_its_manifest(table, root):
+    morning, _ = manifests.symlink_partition_ddl(table, "shop.orders")
+    assert morning == (
+        "ALTER TABLE shop.orders ADD IF NOT EXISTS"
+        " PARTITION (`year`='23', `month`='01', `day`='03', `hour`='09')"
+        f" LOCATION 'file:{manifest(root, '09').parent}'"
+    )
+
+
 def test_an_external_table_shows_only_registered_partitions(spark, external, tmp_path):
     assert spark.table(external.name).isEmpty()
     assert spark.table(external.name).columns == RAW_ORDER.names
