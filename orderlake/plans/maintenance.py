@@ -6,12 +6,12 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.clock import HOUR, period_no
 from orderlake.operators import replace
-from orderlake.operators.compaction import SMALL_FILE_BYTES, compact_to_count, compact_to_size
+from orderlake.operators.compaction import compact_to_count, compact_to_size
 from orderlake.plans.staging import commit_days, partition_totals, workspace
 from orderlake.reports import inventory
 from orderlake.schemas import INGEST_COLUMNS, RAW_ORDER
+from orderlake.session import settings
 from orderlake.sources.exports import Exports
 from orderlake.sources.table import Table, TableSpec
 from orderlake.streaming.runner import drain
@@ -19,13 +19,14 @@ from orderlake.streaming.runner import drain
 OLD_YEAR = "ingest_year = '22'"
 RESTATED_DAY = "ingest_year = '22' AND ingest_month = '12' AND ingest_day = '29'"
 CANDIDATE_RETENTION_HOURS = (24, 168, 720)
-_COMMITS_PER_HOUR = 12
+_SMALL_FILES_PER_HOUR = 12
+_SMALL_FILE_ROWS = 4_000_000
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the whole raw order table to at most ten files per partition."""
     exports, lake = workspace(spark, data_dir)
-    raw = _store_as_streamed(exports, "raw_orders", lake.raw_orders)
+    raw = _store_in_small_files(exports["raw_orders"], lake.raw_orders)
     report = compact_to_count(spark, raw.root.location).drop("bytes_before")
     times = F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
     return _side_by_side(partition_totals(raw.read(), *times), report, _files(raw, "files_after"))
@@ -34,7 +35,7 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact only the raw order partitions of year 22."""
     exports, lake = workspace(spark, data_dir)
-    raw = _store_as_streamed(exports, "raw_orders", lake.raw_orders)
+    raw = _store_in_small_files(exports["raw_orders"], lake.raw_orders)
     files_before = _files(raw, "files_before")
     compact_to_count(spark, raw.root.location, where=OLD_YEAR)
     totals = partition_totals(raw.read()).withColumn("selected", F.expr(OLD_YEAR))
@@ -44,7 +45,7 @@ def compact_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_to_target_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the curated table into files of about 1 GiB."""
     exports, lake = workspace(spark, data_dir)
-    curated = _store_as_streamed(exports, "curated_orders", lake.curated)
+    curated = _store_in_small_files(exports["curated_orders"], lake.curated)
     report = compact_to_size(spark, curated.root.location)
     return _side_by_side(partition_totals(curated.read()), report, _files(curated, "files_after"))
 
@@ -57,10 +58,9 @@ def compact_under_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, lake = workspace(spark, data_dir)
     raw, downstream = lake.raw_orders, lake.table(TableSpec("copy", RAW_ORDER, INGEST_COLUMNS))
     orders = exports["raw_orders"]
-    tasks = _write_tasks(exports, "raw_orders")
     for number, day in enumerate(commit_days(orders)):
         if number == 0:
-            raw.append(_split_by_commit(orders.where(day), tasks), rebalance=False)
+            _store_in_small_files(orders.where(day), raw)
         else:
             compact_to_count(spark, raw.root.location)
             raw.append(orders.where(day))
@@ -137,21 +137,15 @@ def reclaimable_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reclaimable_bytes(files, CANDIDATE_RETENTION_HOURS)
 
 
-def _store_as_streamed(exports: Exports, name: str, table: Table) -> Table:
-    table.append(_split_by_commit(exports[name], _write_tasks(exports, name)), rebalance=False)
+def _store_in_small_files(rows: DataFrame, table: Table) -> Table:
+    """Append ``rows`` in as many files as a stream leaves: a dozen or more in an average hour."""
+    per_hour = rows.groupBy(*INGEST_COLUMNS).count().agg(F.avg("count")).first()[0] or 1
+    per_file = min(ceil(per_hour / _SMALL_FILES_PER_HOUR), _SMALL_FILE_ROWS)
+    with settings(table.spark, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
+        table.append(rows)
     return table
 
 
-def _write_tasks(exports: Exports, name: str) -> int:
-    return _COMMITS_PER_HOUR * ceil((exports.size(name) + 1) / SMALL_FILE_BYTES)
-
-
-def _split_by_commit(rows: DataFrame, tasks: int) -> DataFrame:
-    """Arrange rows as a stream that commits every five minutes stores them: a file for each."""
-    commit_no = period_no("commit_ts", HOUR / _COMMITS_PER_HOUR)
-    return rows.repartitionById(tasks, F.pmod(commit_no, tasks).cast("int"))
-
-
 def _files(table: Table, name: str) -> DataFrame:
     """The number of files that each hour has now, as the column ``name``."""
     return table.snapshot().files().groupBy(*INGEST_COLUMNS).agg(F.count("*").alias(name))

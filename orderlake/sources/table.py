@@ -206,9 +206,7 @@ class Table:
             rows = self.spark.readStream.schema(schema).parquet(self.root / _APPENDS)
         return rows.select(*self.schema.names)
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, *, rebalance: bool = True
-    ) -> bool:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Add ``rows``. Any number of writers may append at the same time.
 
         Returns false, without evaluating ``rows``, if an earlier attempt has written
@@ -216,11 +214,12 @@ class Table:
         """
         if self.snapshot().has(batch):
             return False
-        write = f"{_APPENDS}/write={f'{batch.writer}-{batch.number}' if batch else uuid4().hex}"
+        name = f"{batch.writer}-{batch.number}" if batch else uuid4().hex
+        write = f"{_APPENDS}/write={name}"
         is_first_attempt = not self.root.exists(write)
         if is_first_attempt:
             with self.root.draft() as draft:
-                if not self._write(rows, draft, rebalance):
+                if not self._write(rows, draft, rebalance=True):
                     return True
                 self.root.claim(draft, write)
         added = self._folders_of(write)

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +17,8 @@ from orderlake.sources.storage import Folder
 from orderlake.sources.table import Batch
 
 POLL_SECONDS = 0.2
+# Threads take turns to start streams, since a start borrows settings of the session.
+_STARTING = Lock()
 # Spark's usual way to rename checkpoint files starts several processes for each on a local
 # disk, where a plain rename is just as atomic.
 _LOCAL_CHECKPOINTS = {
@@ -47,17 +50,17 @@ def start(
         with settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             apply(batch_rows, Batch(writer, number))
 
-    sink = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    if every is None:
-        sink = sink.trigger(availableNow=True)
-    else:
-        sink = sink.trigger(processingTime=f"{every // MILLISECOND} milliseconds")
+    trigger = {"availableNow": True}
+    if every is not None:
+        trigger = {"processingTime": f"{every // MILLISECOND} milliseconds"}
     with (
+        _STARTING,
         tuned(spark),
         defaults(spark, _LOCAL_CHECKPOINTS if Folder(spark, checkpoint).is_local else {}),
         _scheduler_pool(spark, checkpoint.rpartition("/")[2]),
     ):
-        return sink.start()
+        sink = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        return sink.start(checkpointLocation=checkpoint)
 
 
 def drain(rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Batch], object]) -> None:

@@ -8,15 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from orderlake.operators.skew import MIN_TASK_ROWS
 from orderlake.session import build_session, settings
 from orderlake.sources.exports import EXPORT_SCHEMAS
 from orderlake.sources.lake import Lake
 from tests.awkward_exports import awkward_tables
-from tests.support import arrow_table
-
-# Makes small inputs take the ways that large ones do: hot keys are split, nothing is broadcast.
-AS_IF_LARGE = {MIN_TASK_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import AS_IF_LARGE, SESSION_FOR, arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -61,20 +57,19 @@ def data_dir() -> Path:
 
 
 @pytest.fixture(scope="session")
-def built_exports(tmp_path_factory) -> Path:
-    root = tmp_path_factory.mktemp("exports")
+def export_folders(tmp_path_factory, data_dir) -> dict[str, str]:
+    """The folder of each kind of exports."""
+    folders = {"sample": data_dir / "sf0.001"}
     for kind, tables in {"awkward": awkward_tables(), "empty": {}}.items():
-        (root / kind).mkdir()
+        folders[kind] = tmp_path_factory.mktemp(kind)
         for name, schema in EXPORT_SCHEMAS.items():
             rows = arrow_table(schema, tables.get(name, []))
-            pq.write_table(rows, root / kind / f"{name}.parquet")
-    return root
+            pq.write_table(rows, folders[kind] / f"{name}.parquet")
+    return {kind: str(folder) for kind, folder in folders.items()}
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def exports(spark, request, data_dir, built_exports) -> Iterator[str]:
-    """A folder of exports. The awkward one also gets an awkward session."""
-    folder = data_dir / "sf0.001" if request.param == "sample" else built_exports / request.param
-    far_from_utc = {"spark.sql.session.timeZone": "Pacific/Chatham", **AS_IF_LARGE}
-    with settings(spark, far_from_utc if request.param == "awkward" else {}):
-        yield str(folder)
+@pytest.fixture(params=SESSION_FOR)
+def exports(spark, request, export_folders) -> Iterator[str]:
+    """Each folder of exports in turn, with the session set up for it."""
+    with settings(spark, SESSION_FOR[request.param]):
+        yield export_folders[request.param]

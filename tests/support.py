@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderlake.operators.skew import MIN_TASK_ROWS
 from orderlake.schemas import BROKER_RECORD
 from orderlake.sources.exports import EXPORT_SCHEMAS
 from orderlake.sources.table import Table
 
 SOME_DAY = "2023-01-03"
+# Makes small inputs take the ways that large ones do: hot keys are split, nothing is broadcast.
+AS_IF_LARGE = {MIN_TASK_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The kinds of exports that every plan runs over. The awkward one also gets an awkward session.
+SESSION_FOR = {
+    "sample": {},
+    "awkward": {"spark.sql.session.timeZone": "Pacific/Chatham", **AS_IF_LARGE},
+    "empty": {},
+}
 
 
 def at(time: str) -> datetime:

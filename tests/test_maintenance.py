@@ -7,6 +7,7 @@ import pytest
 from orderlake.operators import compaction
 from orderlake.operators.replace import backfill_pairs, overwrite_partitions, replace_where
 from orderlake.schemas import ENRICHED_ORDER, MEMBER, RAW_ORDER
+from orderlake.session import settings
 from orderlake.sources.table import Table, TableSpec
 from tests.support import assert_rows, at, enriched, failing, files_of, frame, order
 
@@ -18,7 +19,8 @@ THIS_YEAR = "ingest_year = '23'"
 @pytest.fixture
 def table(spark, lake) -> Table:
     """Three partitions of twelve files each. All rows of a partition are identical."""
-    lake.raw_orders.append(frame(spark, RAW_ORDER, ROWS).repartition(12), rebalance=False)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        lake.raw_orders.append(frame(spark, RAW_ORDER, ROWS))
     assert file_counts(lake.raw_orders) == [12, 12, 12]
     return lake.raw_orders
 
