@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # What the jobs count on for speed, never for results.
@@ -27,6 +27,7 @@ APPLICATION_SETTINGS = {
     # Streams of one application run in pools of their own, which only a fair scheduler honours.
     "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Streams build their plans anew for each batch; noting every call site doubles that time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let every batch, and every restarted stream, reuse the code that earlier ones generated.
@@ -38,11 +39,19 @@ APPLICATION_SETTINGS = {
 def build_session(
     name: str = "orderlake", master: str | None = None, extra: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the lake's jobs. Without ``master``, ``spark-submit`` decides where."""
-    builder = SparkSession.builder.appName(name)
+    """A session for the lake's jobs.
+
+    ``extra`` comes first, then what spark-submit was told, then ``APPLICATION_SETTINGS``.
+    """
+    chosen = list((extra or {}).items())
+    # The submitted settings can be read only once the JVM runs, whose size ``extra`` may set.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen).setAppName(name)
+    for key, value in APPLICATION_SETTINGS.items():
+        conf.setIfMissing(key, value)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**APPLICATION_SETTINGS, **(extra or {})}).getOrCreate()
+        conf.setMaster(master)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -82,12 +82,13 @@ class Exports:
     def _in_several_files(self, name: str) -> tuple[str, int, int]:
         """Location, files and rows. Batches take whole files, so too few are split in a copy."""
         location, rows = self._location(name), self[name]
-        count = rows.count()
-        if count and len(rows.inputFiles()) < BATCHES:
+        count, files = rows.count(), len(rows.inputFiles())
+        if count and files < BATCHES:
             location = scratch_folder(self.spark, name)
-            files = BATCHES * self._tasks_for(self.size(name) // BATCHES)
-            rows.write.option("maxRecordsPerFile", ceil(count / files)).parquet(location)
-        return location, max(1, len(self._read(name, location).inputFiles())), count
+            per_file = ceil(count / (BATCHES * self._tasks_for(self.size(name) // BATCHES)))
+            rows.write.option("maxRecordsPerFile", per_file).parquet(location)
+            files = len(self._read(name, location).inputFiles())
+        return location, max(1, files), count
 
     def _tasks_for(self, size: int) -> int:
         """The tasks that ``size`` bytes are worth: up to one per core, then one per full file."""

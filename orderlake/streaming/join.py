@@ -203,8 +203,10 @@ class MembershipJoin:
         hot = decided_once(self._spark, self._checkpoint.location, "lanes", self._hot_owners)
         if not hot:
             return F.lit(1).cast("bigint")
+        owner = F.col("order_owner")
         lookup = F.create_map(*(F.lit(part) for entry in hot.items() for part in entry))
-        return F.coalesce(lookup[F.col("order_owner")], F.lit(1)).cast("bigint")
+        # Spark searches a map entry by entry, so ordinary owners are ruled out by a set first.
+        return F.when(owner.isin(*hot), lookup[owner]).otherwise(1).cast("bigint")
 
     def _hot_owners(self) -> dict[str, int]:
         if self._rules.hot_owners is not None:
