@@ -17,6 +17,7 @@ from orderlake.operators.latest import announcements, newest_per_order, placed
 from orderlake.operators.skew import HotKeys
 from orderlake.schemas import ENRICHED_COLUMNS, ORDER_COLUMNS
 
+# How long a membership event counts for its owner's orders.
 MATCH_SPAN = HOUR
 
 

@@ -11,6 +11,12 @@ from orderlake.plans.shared_sql import (
     upserted,
 )
 
+
+def _never_late(messages: str, hours: int) -> str:
+    front = "max(event_ts) OVER (ORDER BY broker_ts)"
+    return f"(SELECT * FROM {messages} QUALIFY event_ts + to_hours({hours}) > {front})"
+
+
 _NEWEST_MATCHES = newest(pairs(ORDER_MESSAGES, MEMBER_MESSAGES))
 
 TOPICS_TO_PROCESSED_BATCH = f"SELECT * FROM {_NEWEST_MATCHES}"
@@ -23,3 +29,8 @@ SELECT {HOUR}, {TOTALS}, max(event_ts) AS last_ts FROM {upserted(newest(CURATED)
 
 # All that a live run may merge; which rows it drops as late depends on its timing.
 MESSAGE_PAIRS = f"SELECT * FROM {pairs(ORDER_MESSAGES, MEMBER_MESSAGES)}"
+
+# The pairs that a live run must find whatever its timing.
+TIMELY_MESSAGE_PAIRS = f"""
+SELECT * FROM {pairs(_never_late(ORDER_MESSAGES, 2), _never_late(MEMBER_MESSAGES, 3))}
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.clock import DAY
 from orderlake.operators.interval_join import matches_by_tier, matching_pairs, with_last_membership
+from orderlake.operators.latest import placed
 from orderlake.operators.replace import backfill_pairs
+from orderlake.operators.skew import HotKeys
 from orderlake.plans.staging import (
     RAW_TABLES,
     commit_days,
@@ -41,7 +43,10 @@ def join_drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming join once per day of deliveries, so that late rows are dropped."""
     exports, lake = workspace(spark, data_dir)
     inboxes = _inboxes(exports, lake)
-    join = MembershipJoin(*inboxes, lake.curated, lake.checkpoint("join"), raw_join_rules(exports))
+    # Left to itself, the join would judge by the first day alone which owners are hot.
+    hot = HotKeys.of("order_owner", placed(exports["raw_orders"]))
+    rules = replace(raw_join_rules(exports), hot_owners=hot.lanes)
+    join = MembershipJoin(*inboxes, lake.curated, lake.checkpoint("join"), rules)
     for day in commit_days(*inboxes.values()):
         load({inbox: rows.where(day) for inbox, rows in inboxes.items()})
         join.drain(sweep=False)

@@ -1,14 +1,18 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import gzip
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop file system. Its methods take names relative to it."""
+    """A folder on any Hadoop file system. Its methods take names relative to it.
+
+    Text files whose names end in ``.gz`` are compressed.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
@@ -47,24 +51,18 @@ class Folder:
 
     def read(self, name: str) -> str:
         """The text of a small file."""
-        stream = self._fs.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        with closing(self._fs.open(self._path(name))) as stream:
+            content = bytes(stream.readAllBytes())
+        return (gzip.decompress(content) if name.endswith(".gz") else content).decode()
 
     def create(self, name: str, text: str) -> None:
         """Write a small file that must not exist yet."""
-        stream = self._fs.create(self._path(name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(name, _encoded(text, name))
 
     def put(self, name: str, text: str) -> None:
         """Write a small file so that readers see its old or its new text, never a part."""
         with self.draft() as draft:
-            self.create(draft, text)
+            self._write(draft, _encoded(text, name))
             self.publish_file(draft, name)
 
     @contextmanager
@@ -105,7 +103,15 @@ class Folder:
             raise OSError(f"cannot rename {self / draft} to {self / name}")
         return not self.exists(f"{name}/{draft}")
 
+    def _write(self, name: str, content: bytes) -> None:
+        with closing(self._fs.create(self._path(name), False)) as stream:
+            stream.write(content)
+
     def _path(self, name: str):
         if ".." in name.split("/"):
             raise ValueError(f"{name} leads outside {self.location}")
         return self._new_path(self / name)
+
+
+def _encoded(text: str, name: str) -> bytes:
+    return gzip.compress(text.encode()) if name.endswith(".gz") else text.encode()

@@ -6,7 +6,7 @@ folders that make up the table::
 
     data/kind=append/write=<id>/<partition>/     new rows; streams watch only these
     data/kind=rewrite/write=<id>/<partition>/    results of merges, replacements, compactions
-    _versions/<n>/snapshot.json                  the live folders and the batches applied
+    _versions/<n>/snapshot.json.gz               the live folders and the batches applied
 
 Published files are never changed or removed, so a reader keeps the version that it started
 with. Like Spark's own streaming checkpoints, this needs a file system with atomic renames.
@@ -34,6 +34,7 @@ from orderlake.sources.storage import Folder
 _APPENDS = "data/kind=append"
 _REWRITES = "data/kind=rewrite"
 _VERSIONS = "_versions"
+_SNAPSHOT = "snapshot.json.gz"
 # Spark files both null and empty partition values under this name.
 _NO_VALUE = "=__HIVE_DEFAULT_PARTITION__"
 # The fixed schema of Spark's binaryFile source.
@@ -168,13 +169,13 @@ class Table:
         root = Folder(spark, location)
         if not root.exists(f"{_VERSIONS}/0"):
             raise FileNotFoundError(f"no table at {location}")
-        first = json.loads(root.read(f"{_VERSIONS}/0/snapshot.json"))
+        first = json.loads(root.read(f"{_VERSIONS}/0/{_SNAPSHOT}"))
         return cls(spark, root, StructType.fromJson(first["schema"]), first["partition_by"])
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or the one given."""
         version = self._newest_version() if version is None else version
-        saved = json.loads(self.root.read(f"{_VERSIONS}/{version}/snapshot.json"))
+        saved = json.loads(self.root.read(f"{_VERSIONS}/{version}/{_SNAPSHOT}"))
         return Snapshot(self, version, tuple(saved["folders"]), saved["batches"], saved["rewrites"])
 
     def read(self, where: Column | str | None = None) -> DataFrame:
@@ -295,7 +296,7 @@ class Table:
             "rewrites": snapshot.rewrites,
         }
         with self.root.draft() as draft:
-            self.root.create(f"{draft}/snapshot.json", json.dumps(saved))
+            self.root.create(f"{draft}/{_SNAPSHOT}", json.dumps(saved))
             return self.root.claim(draft, f"{_VERSIONS}/{snapshot.version}")
 
 

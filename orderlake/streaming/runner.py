@@ -34,12 +34,14 @@ def start(
     checkpoint: str,
     apply: Callable[[DataFrame, Batch], object],
     every: timedelta | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` with each micro-batch of ``rows`` and the name under which to store it.
 
     With ``every`` the stream runs until it is stopped; without, it drains what is there and
     ends. A batch that Spark repeats after a failure has the same name, by which tables
     recognise it. A new checkpoint is a new writer, so its batches are never taken for repeats.
+    With the ``output_mode`` 'update', an aggregate hands over the groups that a batch changed.
     """
     spark = rows.sparkSession
     writer = decided_once(spark, checkpoint, "writer", lambda: uuid4().hex)
@@ -60,7 +62,7 @@ def start(
         _scheduler_pool(spark, checkpoint.rpartition("/")[2]),
     ):
         sink = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)
-        return sink.start(checkpointLocation=checkpoint)
+        return sink.start(outputMode=output_mode, checkpointLocation=checkpoint)
 
 
 def drain(rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Batch], object]) -> None:

@@ -132,7 +132,10 @@ def test_live_run_publishes_true_matches_in_wall_clock_partitions(spark, exports
     replaced = {order_id for order_id, *_ in merged} - {None}
     untouched = [row for row in result if row[5:] not in this_run]
     assert merged <= matches
-    assert len({row[0] for row in merged}) >= 0.9 * len({row[0] for row in matches})
+    merged_times = {order_id: time for order_id, _, _, time, _ in merged}
+    timely = query(exports, end_to_end_sql.TIMELY_MESSAGE_PAIRS)
+    for order_id, time in rows_of(timely, "order_id", "event_ts"):
+        assert merged_times[order_id] >= time
     assert Counter(untouched) == Counter(row for row in stored if row[0] not in replaced)
 
 

@@ -5,7 +5,7 @@ import pytest
 from orderlake.schemas import BROKER_RECORD, ENRICHED_ORDER, MEMBER, MEMBERSHIP_TIER, RAW_ORDER
 from orderlake.sources.parquet import stream_files
 from orderlake.streaming import cleaning, heavy_owners, summaries, tier_totals
-from orderlake.streaming.runner import wait_for
+from orderlake.streaming.runner import start, wait_for
 from tests.support import (
     assert_rows,
     at,
@@ -23,12 +23,12 @@ from tests.support import (
 
 @pytest.fixture
 def run_with_crashes(spark, lake, tmp_path):
-    def run(job: str, start, schema, *batches: list[tuple]) -> None:
+    def run(job: str, start_job, schema, *batches: list[tuple]) -> None:
         for batch in batches:
             deliver(tmp_path / "input", schema, batch)
-            wait_for(start(stream_files(spark, str(tmp_path / "input"), schema), lake))
+            wait_for(start_job(stream_files(spark, str(tmp_path / "input"), schema), lake))
             forget_last_commit(lake.checkpoint(job))
-        wait_for(start(stream_files(spark, str(tmp_path / "input"), schema), lake))
+        wait_for(start_job(stream_files(spark, str(tmp_path / "input"), schema), lake))
 
     return run
 
@@ -120,6 +120,21 @@ def test_a_new_revision_is_withdrawn_from_its_old_tier(
     assert lake.table(tier_totals.STANDING_REVISIONS).read().count() == remembered
 
 
+def test_a_running_aggregate_can_hand_over_only_what_changed(run_with_crashes):
+    changes = {}
+
+    def start_counts(stream, lake):
+        def note(rows, batch) -> None:
+            changes[batch.number] = sorted(rows_of(rows))
+
+        counts = stream.groupBy("order_id").count()
+        return start(counts, lake.checkpoint("counts"), note, output_mode="update")
+
+    batches = [order(1, "10:00"), order(2, "10:00")], [order(1, "11:00")]
+    run_with_crashes("counts", start_counts, RAW_ORDER, *batches)
+    assert changes == {0: [(1, 1), (2, 1)], 1: [(1, 2)]}
+
+
 def test_few_counters_find_the_heavy_owner_among_many(lake, run_with_crashes):
     def batch(owners: list[str]) -> list[tuple]:
         return records(order_message(1, "10:00", owner) for owner in owners)
