@@ -71,6 +71,7 @@ class Snapshot:
     table: Table
     version: int
     folders: tuple[str, ...]
+    # The last batch of each writer, and how often stored rows have been changed.
     batches: dict[str, int]
     rewrites: int
 
@@ -227,26 +228,31 @@ class Table:
         self._publish(lambda current: replace(current, folders=current.folders + added), batch)
         return is_first_attempt
 
-    def rewrite(
-        self, old: Snapshot, rows: DataFrame, batch: Batch | None = None, *, rebalance: bool = True
-    ) -> None:
+    def rewrite(self, old: Snapshot, rows: DataFrame, batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of ``old``, which is all or part of the current version.
 
-        Everything else, including rows appended in the meantime, keeps its files.
+        Everything else, including rows appended in the meantime, keeps its files. Since
+        ``rows`` may depend on the whole table, any other rewrite in the meantime is a conflict.
         """
         if old.has(batch):
             return
-        write = f"{_REWRITES}/write={uuid4().hex}"
-        added = self._write(rows, write, rebalance)
+        added = self._write(rows, f"{_REWRITES}/write={uuid4().hex}", rebalance=True)
 
         def swap(current: Snapshot) -> Snapshot:
             if current.rewrites != old.rewrites:
-                raise ConcurrentRewriteError(f"{self.root.location} was rewritten meanwhile")
-            folders = _without(current.folders, old.folders) + added
-            return replace(current, folders=folders, rewrites=current.rewrites + 1)
+                raise ConcurrentRewriteError(self.root.location)
+            return replace(_swapped(current, old, added), rewrites=current.rewrites + 1)
 
         self._publish(swap, batch)
 
+    def rearrange(self, old: Snapshot, rows: DataFrame) -> None:
+        """Store the very rows of ``old`` in new files, one per task and partition of ``rows``.
+
+        No data changes, so this conflicts only with jobs that replace the same files.
+        """
+        added = self._write(rows, f"{_REWRITES}/write={uuid4().hex}", rebalance=False)
+        self._publish(lambda current: _swapped(current, old, added), batch=None)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
         self.rewrite(self.snapshot(), rows)
@@ -300,6 +306,12 @@ class Table:
             return self.root.claim(draft, f"{_VERSIONS}/{snapshot.version}")
 
 
+def _swapped(current: Snapshot, old: Snapshot, added: tuple[str, ...]) -> Snapshot:
+    if not set(old.folders) <= set(current.folders):
+        raise ConcurrentRewriteError(current.table.root.location)
+    return replace(current, folders=_without(current.folders, old.folders) + added)
+
+
 def _without(folders: tuple[str, ...], unwanted: tuple[str, ...]) -> tuple[str, ...]:
     excluded = set(unwanted)
     return tuple(name for name in folders if name not in excluded)

@@ -3,12 +3,23 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from orderlake.cli import main
 from orderlake.plans.registry import PLANS
 from orderlake.schemas import RAW_ORDER
 from orderlake.session import settings
-from tests.support import assert_rows, deliver, files_of, member_message, order, order_message, send
+from tests.support import (
+    assert_rows,
+    at,
+    deliver,
+    files_of,
+    member_message,
+    order,
+    order_message,
+    send,
+)
 
 
 @pytest.fixture
@@ -40,6 +51,26 @@ def test_the_stages_one_by_one(spark, lake, topics, run):
     assert_rows(spark.table("by_hand.processed"), [(1, "Jade")], "order_id", "membership")
 
 
+def test_ingest_from_kafka(lake, run, tmp_path, monkeypatch):
+    columns = StructType.fromDDL(
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    )
+    sent = b'{"order_id": 1, "order_owner": "ann", "timestamp": 60}'
+    deliver(tmp_path / "broker", columns, [(None, sent, 0, 0, at("10:00"))])
+    subscriptions = {}
+
+    def stand_in_for_connector(reader, **options):
+        subscriptions[options["subscribe"]] = options["format"], options["kafka.client.id"]
+        return reader.schema(columns).parquet(str(tmp_path / "broker"))
+
+    monkeypatch.setattr(DataStreamReader, "load", stand_in_for_connector)
+    source = "--servers", "broker:9092", "--kafka-option", "kafka.client.id=a=b"
+    run("ingest", lake.root, "orders", "members", *source, "--epoch-unit", "seconds")
+    assert subscriptions == dict.fromkeys(["orders", "members"], ("kafka", "a=b"))
+    for table in (lake.raw_orders, lake.raw_members):
+        assert_rows(table.read(), [("ann", at("1970-01-01 00:01"))], "order_owner", "event_ts")
+
+
 def test_a_live_run_that_stops_once_it_has_caught_up(spark, lake, topics, run):
     run("live", lake.root, *topics, "--every", 0.2, "--database", "live", "--until-caught-up")
     assert_rows(spark.table("live.processed"), [(1, "Jade")], "order_id", "membership")

@@ -127,6 +127,25 @@ def test_the_second_of_two_rewrites_of_one_version_is_refused(table, orders):
     assert_rows(table.read(), [EARLY])
 
 
+@pytest.mark.parametrize(
+    ("first", "second"), [(Table.rearrange, Table.rewrite), (Table.rewrite, Table.rearrange)]
+)
+def test_rearranging_conflicts_only_over_the_same_files(table, first, second):
+    early, late = (table.snapshot().only({row[4:]}) for row in (EARLY, LATE))
+    first(table, early, early.read())
+    with pytest.raises(ConcurrentRewriteError):
+        second(table, early, early.read())
+    second(table, late, late.read())
+    assert_rows(table.read(), [EARLY, LATE])
+
+
+def test_two_merges_cannot_both_insert_into_different_partitions(table, orders):
+    nothing = table.snapshot().only(set())
+    table.rewrite(nothing, orders(order(3, "11:00")))
+    with pytest.raises(ConcurrentRewriteError):
+        table.rewrite(nothing, orders(order(3, "12:00")))
+
+
 def test_a_stream_gets_each_appended_row_once_despite_rewrites(lake, table, orders):
     copy = lake.table(TableSpec("copy", RAW_ORDER, INGEST_COLUMNS))
     for _ in range(2):
