@@ -107,8 +107,20 @@ def plain_words(texts: pa.Array, *, digits: bool) -> Words:
     """The runs of letters, and of ``digits`` if wanted, with case and Unicode form folded."""
     written = split_words(texts)
     folded = unicodedata.normalize("NFKC", "\n".join(written.vocabulary)).casefold()
-    folded = regex.sub(r"[^\n\p{L}\p{M}\p{N}]+" if digits else r"[^\n\p{L}\p{M}]+", " ", folded)
-    parts = split_words(pa.array(regex.sub(_UNSPACED, r" \g<0> ", folded).split("\n")))
+    kept = r"[\n\p{L}\p{M}\p{N}]" if digits else r"[\n\p{L}\p{M}]"
+    parts = split_words(pa.array(_spaced(folded, kept).split("\n")))
     counts = np.diff(parts.offsets)[written.codes]
     codes = parts.codes[ranges(parts.offsets[written.codes], counts)]
     return Words(parts.vocabulary, codes, offsets_of(counts)[written.offsets])
+
+
+def _spaced(text: str, kept: str) -> str:
+    """``text`` with spaces for all but the ``kept`` characters, and around the unspaced ones."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    # Patterns are slow, so they see each distinct character once rather than the whole text.
+    alphabet = "".join(map(chr, np.flatnonzero(uses := np.bincount(points))))
+    table = np.full(len(uses), ord(" "), "<u4")
+    staying = list(map(ord, regex.findall(kept, alphabet)))
+    table[staying] = staying
+    text = table[points].tobytes().decode("utf-32-le")
+    return regex.sub(_UNSPACED, r" \g<0> ", text) if regex.search(_UNSPACED, alphabet) else text
