@@ -60,30 +60,30 @@ class StepModel(Saveable):
     def fit(cls, examples: DataFrame) -> "StepModel":
         """Learn the steps that are well supported and beat predicting no change."""
         step = F.col("actual_value").cast("bigint") - F.col("previous_value")
-        # Clipping leaves the medians alone and bounds the histogram, so they can be exact.
-        limit = 2 * NORMAL_STEP
-        clipped = F.greatest(F.lit(-limit), F.least(F.lit(limit), step)).alias("step")
-        histogram = examples.groupBy("situation", clipped).count()
+        steps = examples.select("situation", step.cast("double").alias("step"))
 
         def median(value: Column) -> Column:
-            return F.percentile(value, 0.5, F.col("count"))
+            return F.percentile_approx(value, 0.5)
 
-        guesses = histogram.groupBy("situation").agg(median(F.col("step")).alias("guess"))
-        gain = median(F.abs("step")) - median(F.abs(F.col("step") - F.col("guess")))
+        guesses = steps.groupBy("situation").agg(median(F.col("step")))
+        guess = cls(dict(guesses.collect()))._step()
+        gain = median(F.abs("step")) - median(F.abs(F.col("step") - guess))
         useful = (
-            histogram.join(guesses, "situation")
-            .groupBy("situation", "guess")
-            .agg(F.sum("count").alias("examples"), gain.alias("gain"))
+            steps.groupBy("situation", guess.alias("guess"))
+            .agg(F.count("*").alias("examples"), gain.alias("gain"))
             .where((F.col("examples") >= _MIN_EXAMPLES) & (F.col("gain") > 0))
         )
         return cls({row.situation: row.guess for row in useful.collect()})
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted_value``."""
+        return examples.withColumn("predicted_value", F.col("previous_value") + self._step())
+
+    def _step(self) -> Column:
         step = F.lit(0.0)
         for situation, expected in self.steps.items():
             step = F.when(F.col("situation") == situation, expected).otherwise(step)
-        return examples.withColumn("predicted_value", F.col("previous_value") + step)
+        return step
 
 
 def prediction_errors(predictions: DataFrame) -> dict[str, float | None]:

@@ -14,7 +14,6 @@ from orderlake.models.store import Saveable
 
 FEATURES = ("log_rows", "mean_log_value")
 SEGMENTS = 4
-_MAX_PASSES = 30
 # Stop once a pass lowers the squared distance by less than this share.
 _MIN_GAIN = 0.005
 # A spread below this is floating-point noise in a constant feature.
@@ -53,12 +52,11 @@ class SegmentModel(Saveable):
 
         above = [F.col(name) > cut for name, cut in zip(FEATURES, medians, strict=True)]
         model, cost = cls(means, spreads, [])._centred_on(owners, F.array(*above))
-        for _ in range(_MAX_PASSES):
+        while True:
             filled, last_cost = model._filled(owners), cost
             model, cost = filled._centred_on(owners, filled._nearest())
             if last_cost - cost <= _MIN_GAIN * last_cost:
-                break
-        return model._with_all_used(owners)
+                return model._with_all_used(owners)
 
     def assign(self, owners: DataFrame) -> DataFrame:
         """Add ``segment_no``, that of the nearest centre."""

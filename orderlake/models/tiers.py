@@ -2,15 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.numbers import floor_div
 from orderlake.models.store import Saveable
 
 BANDS = 10
-# Values are counted to this many leading bits, which leaves under 100,000 different ones.
-_VALUE_BITS = 12
+# A cut's rank is off by at most one in so many examples.
+_ACCURACY = 10_000
 
 
 def tier_examples(curated: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -29,26 +28,14 @@ class TierModel(Saveable):
 
     @classmethod
     def fit(cls, examples: DataFrame, bands: int = BANDS) -> "TierModel":
-        """Learn the bands from one histogram of the examples."""
-        value = F.col("order_value").cast("bigint")
-        spare_bits = F.greatest(F.length(F.bin(F.abs(value))) - _VALUE_BITS, F.lit(0))
-        coarse = value - F.pmod(value, F.pow(F.lit(2), spare_bits).cast("bigint"))
-        histogram = examples.groupBy(coarse.alias("value"), "membership").count()
-
-        by_value = Window.orderBy("value")
-        below = F.sum("count").over(by_value.rangeBetween(Window.unboundedPreceding, -1))
-        everything = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        band = floor_div(F.coalesce(below, F.lit(0)) * bands, F.sum("count").over(everything))
-        commonest = F.min(F.struct(-F.col("votes"), "membership"))["membership"]
-        learned = (
-            histogram.withColumn("band", band)
-            .groupBy("band", "membership")
-            .agg(F.sum("count").alias("votes"), F.min("value").alias("value"))
-            .groupBy("band")
-            .agg(F.min("value").alias("lower_bound"), commonest.alias("tier"))
-        )
-        rows = sorted(learned.collect())
-        return cls([row.lower_bound for row in rows], [row.tier for row in rows])
+        """Cut the values at their quantiles, and count the tiers between the cuts."""
+        value, shares = F.col("order_value"), [number / bands for number in range(bands)]
+        quantiles = examples.agg(F.percentile_approx(value, shares, _ACCURACY)).first()[0]
+        bounds = sorted(set(quantiles or []))
+        band = sum(((value >= bound).cast("int") for bound in bounds[1:]), F.lit(0))
+        commonest = F.mode("membership", deterministic=True)
+        learned = sorted(examples.groupBy(band.alias("band")).agg(commonest).collect())
+        return cls([bounds[number] for number, _ in learned], [tier for _, tier in learned])
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_tier``; null without a value, or if the model saw no example."""

@@ -34,10 +34,17 @@ def test_held_out_values_do_not_move_the_predictions(spark):
     assert_rows(held_out_predictions(spark, -5000), [(1200,)] * 250, "predicted_value")
 
 
-def test_tiers_are_learned_from_the_value(spark):
+def test_a_step_of_any_size_is_learned(spark):
+    schema = "situation string, previous_value int, actual_value int"
+    examples = frame(spark, schema, [("steady", 0, 5000), ("wide", 2**31 - 1, -(2**31))] * 200)
+    assert StepModel.fit(examples).steps == {"steady": 5000, "wide": 1 - 2**32}
+
+
+@pytest.mark.parametrize("offset", [0, 10**9])
+def test_tiers_are_learned_from_the_value(spark, offset):
     random = Random(1)
     values = [random.randrange(-1000, 99_000) for _ in range(2000)]
-    rows = [(value, "Flint" if value < 29_000 else "Opal") for value in values]
+    rows = [(offset + value, "Flint" if value < 29_000 else "Opal") for value in values]
     model = TierModel.fit(frame(spark, EXAMPLES, rows[:1500]))
     assert accuracy(model.predict(frame(spark, EXAMPLES, rows[1500:])))["accuracy"] > 0.95
 
