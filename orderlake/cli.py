@@ -3,12 +3,14 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from orderlake.functions.clock import HOUR
 from orderlake.operators.compaction import MIB, TARGET_FILE_BYTES, compact_to_count, compact_to_size
+from orderlake.operators.corrections import delete_owners, restate_day
 from orderlake.operators.dedup import replay_orders
 from orderlake.operators.interval_join import newest_matched_orders
 from orderlake.operators.messages import EPOCH_UNITS
@@ -17,7 +19,12 @@ from orderlake.plans.registry import PLANS
 from orderlake.reports.matching import pair_shortfall
 from orderlake.session import build_session
 from orderlake.sources.lake import Lake
-from orderlake.sources.manifests import symlink_partition_ddl, symlink_table_ddl, write_manifests
+from orderlake.sources.manifests import (
+    keep_manifests_current,
+    symlink_partition_ddl,
+    symlink_table_ddl,
+    write_manifests,
+)
 from orderlake.sources.table import Table
 from orderlake.sources.topics import ArchivedTopic, KafkaTopic, Topic
 from orderlake.streaming import refresh as refresh_job
@@ -51,7 +58,7 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Upsert, then update the manifests and the catalog. Schedule this every hour."""
-    refresh_job.refresh(spark, args.root, args.database)
+    refresh_job.refresh(spark, args.root, args.database, args.warehouse)
 
 
 def drain(spark: SparkSession, args: Namespace) -> None:
@@ -67,6 +74,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
         args.root,
         *_topics(args),
         args.database,
+        warehouse=args.warehouse,
         pace=Pace(cap, every, wall_clock=True),
         rules=_rules(args),
         refresh_every=args.refresh_every,
@@ -74,6 +82,12 @@ def live(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def split(spark: SparkSession, args: Namespace) -> None:
+    """Copy a topic's archive into files small enough for a cap on messages."""
+    per_file = args.max_messages or LIVE_PACE.max_messages
+    ArchivedTopic(args.archive).split(spark, args.copy, per_file)
+
+
 def replay(spark: SparkSession, args: Namespace) -> None:
     """After a lost checkpoint, append the orders of the topic that the raw table lacks."""
     appended = replay_orders(_topic(args, args.orders), Lake(spark, args.root).raw_orders)
@@ -81,11 +95,11 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
-    """List the hours in which the curated table lacks pairs, such as those of late rows."""
+    """List the hours in which the curated table lacks pairs, as of late rows, or has wrong ones."""
     lake = Lake(spark, args.root)
     orders, curated = lake.raw_orders.read(args.where), lake.curated.read(args.where)
     hours = pair_shortfall(orders, lake.raw_members.read(), curated)
-    _emit(hours.where("missing_pairs != 0"), args)
+    _emit(hours.where("missing_pairs > 0 OR surplus_pairs > 0"), args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -118,10 +132,28 @@ def replace(spark: SparkSession, args: Namespace) -> None:
         replace_where(table, args.where, rows)
 
 
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Replace one ingest day of the raw orders, and correct the curated and processed tables."""
+    delivery = spark.read.schema(Lake(spark, args.root).raw_orders.schema).parquet(args.delivery)
+    restate_day(spark, args.root, args.day, delivery)
+
+
+def delete(spark: SparkSession, args: Namespace) -> None:
+    """Delete the rows of some owners from the raw, curated and processed tables."""
+    delete_owners(spark, args.root, args.owner)
+
+
+def widen(spark: SparkSession, args: Namespace) -> None:
+    """Add a column to a table. From its next start, the order ingest fills it from the messages."""
+    Table.open(spark, args.table).add_column(args.column, DataType.fromDDL(args.type))
+
+
 def manifests(spark: SparkSession, args: Namespace) -> None:
     """Write a table's manifests, and print the DDL by which outside engines read them."""
     table = Table.open(spark, args.table)
     write_manifests(table)
+    if args.keep_current:
+        keep_manifests_current(table)
     print(symlink_table_ddl(table, args.name, args.hide), end=";\n")
     for statement in symlink_partition_ddl(table, args.name):
         print(statement, end=";\n")
@@ -133,7 +165,7 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the files in a table's folder that its newest version does not use."""
+    """List the files in a table's folder that neither it nor its outside readers use."""
     _emit(Table.open(spark, args.table).unused_files(), args)
 
 
@@ -164,6 +196,12 @@ _ARGUMENTS = {
     "orders": dict(help="the order topic; without --servers, a Parquet archive of it"),
     "members": dict(help="the member topic; without --servers, a Parquet archive of it"),
     "delivery": dict(help="Parquet files with the new rows"),
+    "archive": dict(help="a Parquet archive of a topic"),
+    "copy": dict(help="a new folder for the copy"),
+    "day": dict(type=date.fromisoformat, help="the ingest day, as YYYY-MM-DD"),
+    "owner": dict(nargs="+", help="an owner's name, in any case"),
+    "column": dict(help="the new column's name"),
+    "type": dict(choices=("string", "int", "bigint"), help="the new column's type"),
     "plan": dict(choices=PLANS, metavar="plan", help="one of: %(choices)s"),
     "exports": dict(help="a folder with one NAME.parquet per table or topic"),
     "--servers": dict(help="Kafka's bootstrap servers"),
@@ -178,6 +216,7 @@ _ARGUMENTS = {
         type=_owner_lanes, action="append", help="OWNER=TASKS; measured at the first start if unset"
     ),
     "--database": dict(default="orderlake", help="the catalog database of the external table"),
+    "--warehouse": dict(help="a second database, whose external table lacks the membership"),
     "--refresh-every": dict(type=_seconds, default=HOUR, help="the seconds between refreshes"),
     "--until-caught-up": dict(action="store_true", help="stop once the topics have nothing new"),
     "--where": dict(help="an SQL condition on the partition columns"),
@@ -185,28 +224,34 @@ _ARGUMENTS = {
     "--max-files": dict(type=int, help="go by this many files per partition instead of by size"),
     "--name": dict(default="processed", help="the table's name in the outside engine"),
     "--hide": dict(action="append", default=[], help="a column that the engine should not see"),
+    "--keep-current": dict(action="store_true", help="let every later change update the manifests"),
     "--rows": dict(type=int, default=20, help="how many rows to print"),
     "--output": dict(help="a new folder for all rows, as Parquet, instead of printing"),
 }
 _SOURCE = ("--servers", "--kafka-option", "--epoch-unit")
 _TOPICS = ("root", "orders", "members", *_SOURCE)
 _PACE = ("--max-messages", "--every")
+_READERS = ("--database", "--warehouse")
 _RESULT = ("--rows", "--output")
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     create: ("root",),
     ingest: (*_TOPICS, *_PACE, "--wall-clock"),
     join: ("root", "--every", "--hot-owner"),
     upsert: ("root",),
-    refresh: ("root", "--database"),
+    refresh: ("root", *_READERS),
     drain: (*_TOPICS, "--hot-owner"),
-    live: (*_TOPICS, *_PACE, "--hot-owner", "--database", "--refresh-every", "--until-caught-up"),
+    live: (*_TOPICS, *_PACE, "--hot-owner", *_READERS, "--refresh-every", "--until-caught-up"),
+    split: ("archive", "copy", "--max-messages"),
     replay: ("root", "orders", *_SOURCE),
     reconcile: ("root", "--where", *_RESULT),
     backfill: ("root", "--where"),
     rebuild: ("root",),
     compact: ("table", "--where", "--target-mib", "--max-files", *_RESULT),
     replace: ("table", "delivery", "--where"),
-    manifests: ("table", "--name", "--hide"),
+    restate: ("root", "day", "delivery"),
+    delete: ("root", "owner"),
+    widen: ("table", "column", "type"),
+    manifests: ("table", "--name", "--hide", "--keep-current"),
     show: ("table", "--where", *_RESULT),
     unused: ("table", *_RESULT),
     plan: ("plan", "exports", *_RESULT),

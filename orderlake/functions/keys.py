@@ -18,13 +18,13 @@ def newest_first(*tie_breaks: str) -> Column:
     return least_first(-F.unix_micros("event_ts"), *tie_breaks)
 
 
-def owner_group() -> Column:
+def owner_group(groups: int = OWNER_GROUPS) -> Column:
     """The folder number of a row's owner.
 
     Names stay out of paths: a folder per owner would mean millions of tiny files, overflow
     the limit on path length, and read the empty owner back as null.
     """
-    return F.pmod(F.xxhash64("order_owner"), OWNER_GROUPS).cast("int")
+    return F.pmod(F.xxhash64("order_owner"), groups).cast("int")
 
 
 def row_address() -> Column:

@@ -15,7 +15,7 @@ from orderlake.functions.clock import HOUR, TICK, period_no, shifted
 from orderlake.operators.asof import asof_join
 from orderlake.operators.latest import announcements, newest_per_order, placed
 from orderlake.operators.skew import HotKeys
-from orderlake.schemas import ENRICHED_COLUMNS, ORDER_COLUMNS
+from orderlake.schemas import ENRICHED_COLUMNS
 
 # How long a membership event counts for its owner's orders.
 MATCH_SPAN = HOUR
@@ -30,27 +30,38 @@ def time_bucket(span: timedelta) -> Column:
     return period_no("event_ts", max(span, TICK))
 
 
-def member_side(members: DataFrame, span: timedelta) -> DataFrame:
-    """Each event as ``order_owner``, ``membership`` and ``member_ts``, per ``bucket`` reached."""
+def member_side(members: DataFrame, span: timedelta, *more: str) -> DataFrame:
+    """Each event's owner, ``membership``, ``member_ts`` and ``more``, per ``bucket`` reached."""
     bucket = time_bucket(span)
     return placed(members).select(
         "order_owner",
         "membership",
         F.col("event_ts").alias("member_ts"),
+        *more,
         F.explode(F.array(bucket, bucket + 1)).alias("bucket"),
     )
 
 
 def matching_pairs(
-    orders: DataFrame, members: DataFrame, span: timedelta = MATCH_SPAN
+    orders: DataFrame,
+    members: DataFrame,
+    span: timedelta = MATCH_SPAN,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
-    """One curated row per order and matching event. Repeats on either side multiply."""
-    return (
-        orders.withColumn("bucket", time_bucket(span))
-        .join(member_side(members, span), ["order_owner", "bucket"])
-        .where(F.col("event_ts").between(F.col("member_ts"), shifted("member_ts", span)))
-        .select(*ENRICHED_COLUMNS)
+    """One curated row per order and matching event. Repeats on either side multiply.
+
+    With ``keep_unmatched`` an order without any gives a row too, and ``is_matched`` tells which.
+    """
+    keys = {name: f"member_{name}" for name in ("order_owner", "bucket")}
+    matches = [F.col(left) == F.col(right) for left, right in keys.items()]
+    matches.append(F.col("event_ts").between(F.col("member_ts"), shifted("member_ts", span)))
+    joined = orders.withColumn("bucket", time_bucket(span)).join(
+        member_side(members, span).withColumnsRenamed(keys),
+        matches,
+        "left" if keep_unmatched else "inner",
     )
+    flag = [F.col("member_ts").isNotNull().alias("is_matched")] if keep_unmatched else []
+    return joined.select(*ENRICHED_COLUMNS, *flag)
 
 
 def matching_tiers(
@@ -99,8 +110,8 @@ def with_match_counts(
 
 
 def matches_by_tier(orders: DataFrame, members: DataFrame, span: timedelta) -> DataFrame:
-    """Per distinct order and matched tier, the ``pair_count`` and the ``last_member_ts``."""
-    distinct_orders = orders.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
+    """Per distinct row of ``orders`` and matched tier, ``pair_count`` and ``last_member_ts``."""
+    distinct_orders = orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
     counted = _count_matches(
         matching_tiers(distinct_orders, members, span),
         members,
@@ -109,7 +120,7 @@ def matches_by_tier(orders: DataFrame, members: DataFrame, span: timedelta) -> D
         HotKeys.of("order_owner", orders, members),
     )
     pair_count = (F.col("copies") * F.col("matches")).alias("pair_count")
-    return counted.select(*ORDER_COLUMNS, "membership", pair_count, "last_member_ts")
+    return counted.select(*orders.columns, "membership", pair_count, "last_member_ts")
 
 
 def with_last_membership(orders: DataFrame, members: DataFrame) -> DataFrame:

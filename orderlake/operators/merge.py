@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.latest import newest_per_order
@@ -12,6 +14,10 @@ from orderlake.session import tuned
 from orderlake.sources.partitions import Partition, partitions_of
 from orderlake.sources.table import Batch, Snapshot, Table
 
+# The order of the rows in merged files.
+BY_ID = ("order_id",)
+_ID_RANGES = 16
+
 # (stored rows, new rows) -> the rows to store in their place
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 # (the table, new rows) -> the partitions that the new rows may change
@@ -34,16 +40,6 @@ def own_partitions(stored: Snapshot, rows: DataFrame) -> set[Partition]:
     return partitions_of(rows, stored.table.partition_by)
 
 
-def partitions_of_same_orders(stored: Snapshot, rows: DataFrame) -> set[Partition]:
-    """The reach of new orders: where they belong, and where their ids are stored now.
-
-    Of the stored table this reads ``order_id`` alone.
-    """
-    columns = stored.table.partition_by
-    holders = lookup_join(stored.read(), rows, ["order_id"], "left_semi")
-    return partitions_of(holders.select(*columns).union(rows.select(*columns)), columns)
-
-
 def merge_into(
     table: Table,
     rows: DataFrame,
@@ -64,11 +60,27 @@ def merge_into(
             table.rewrite(old, combine(old.read(), rows), batch)
 
 
-def upserted(stored: DataFrame, source: DataFrame) -> DataFrame:
+def among_ids_of(rows: DataFrame) -> Column:
+    """A few ranges of ``order_id`` that hold all those of ``rows``, which should be cached.
+
+    Parquet scans skip the row groups and pages outside them, so that looking up a small batch in
+    files sorted by id reads little.
+    """
+    order_id = F.col("order_id")
+    least, greatest = rows.agg(F.min(order_id), F.max(order_id)).first()
+    if least is None:
+        return F.lit(False)
+    stretch = F.shiftright(order_id, ((greatest - least) // _ID_RANGES).bit_length())
+    ranges = rows.where(order_id.isNotNull()).groupBy(stretch).agg(F.min(order_id), F.max(order_id))
+    return reduce(or_, (order_id.between(first, last) for _, first, last in ranges.collect()))
+
+
+def upserted(stored: DataFrame, source: DataFrame, matched: DataFrame) -> DataFrame:
     """``stored`` after an upsert of ``source``, which has one row per ``order_id``.
 
-    A source row replaces every stored row with its id, in all columns and whatever their
-    times, or else is inserted. As in SQL's MERGE, a null id matches nothing.
+    ``matched`` has the ids that both hold. A source row replaces every stored row with its id, in
+    all columns and whatever their times, or else is inserted. As in SQL's MERGE, a null id matches
+    nothing.
     """
     row = F.struct(*stored.columns)
     replacements = source.select("order_id", row.alias("_new"))
@@ -77,27 +89,49 @@ def upserted(stored: DataFrame, source: DataFrame) -> DataFrame:
         .select(F.coalesce("_new", row).alias("_row"))
         .select("_row.*")
     )
-    return kept_or_updated.unionByName(insertions(stored, source))
+    return kept_or_updated.unionByName(source.join(matched, "order_id", "left_anti"))
+
+
+def matched_ids(stored: DataFrame, source: DataFrame, *more: str) -> DataFrame:
+    """The ids of ``source`` that are stored, with each value that they have in ``more`` columns."""
+    holders = lookup_join(stored, source, ["order_id"], "left_semi")
+    return holders.select("order_id", *more).distinct()
 
 
 def insertions(stored: DataFrame, source: DataFrame) -> DataFrame:
     """The source rows that an upsert inserts."""
-    return source.join(stored.select("order_id").distinct(), "order_id", "left_anti")
+    return source.join(matched_ids(stored, source), "order_id", "left_anti")
 
 
 def upsert_orders(table: Table, curated: DataFrame, batch: Batch | None = None) -> None:
     """Upsert the newest curated row of each order. The later call wins, even with older rows."""
-    source = newest_per_order(curated.select(*table.schema.names))
-    merge_into(table, source, upserted, partitions_of_same_orders, batch)
+    _merge_orders(table, curated, upserted, batch)
 
 
 def keep_newest_orders(table: Table, curated: DataFrame, batch: Batch | None = None) -> None:
     """Merge curated rows so that each order keeps its newest row, stored or new."""
+    _merge_orders(table, curated, lambda old, new, _: newest_per_order(old.unionByName(new)), batch)
+
+
+def _merge_orders(
+    table: Table,
+    curated: DataFrame,
+    combine: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    batch: Batch | None,
+) -> None:
+    """Rewrite the partitions where the new orders belong, and those where their ids are stored.
+
+    Of the other partitions this reads only ``order_id``, and only near the ids of the batch.
+    """
+    stored, columns = table.snapshot(), table.partition_by
     source = newest_per_order(curated.select(*table.schema.names))
-    merge_into(
-        table,
-        source,
-        lambda stored, new: newest_per_order(stored.unionByName(new)),
-        partitions_of_same_orders,
-        batch,
-    )
+    if stored.has(batch) or not stored.folders:
+        table.rewrite(stored, source, batch, BY_ID)
+        return
+    with cached(source):
+        candidates = stored.read().where(among_ids_of(source))
+        with cached(matched_ids(candidates, source, *columns)) as matched:
+            homes = matched.select(*columns).union(source.select(*columns))
+            if partitions := partitions_of(homes, columns):
+                old = stored.only(partitions)
+                table.rewrite(old, combine(old.read(), source, matched), batch, BY_ID)

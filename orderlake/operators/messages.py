@@ -7,11 +7,11 @@ and the other fields survive. Everything here works on batch and streaming DataF
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from orderlake.functions.clock import MILLISECOND, period_no
 from orderlake.functions.strict_json import with_object
-from orderlake.schemas import MEMBER_MESSAGE, MESSAGE_KEY, ORDER_MESSAGE
+from orderlake.schemas import MEMBER_MESSAGE, MESSAGE_KEY, ORDER_MESSAGE, struct_of
 
 # 9999-12-31 23:59:59.999 UTC, the last time that a message may carry.
 LAST_EPOCH_MILLIS = 253_402_300_799_999
@@ -19,9 +19,9 @@ LAST_EPOCH_MILLIS = 253_402_300_799_999
 EPOCH_UNITS = {"seconds": 1_000_000, "millis": 1_000, "micros": 1}
 
 
-def parse_orders(records: DataFrame, epoch_unit: str = "millis") -> DataFrame:
-    """Broker records with the four order columns and the flag ``readable`` added."""
-    return _parse(records, ORDER_MESSAGE, epoch_unit)
+def parse_orders(records: DataFrame, epoch_unit: str = "millis", **more: DataType) -> DataFrame:
+    """Broker records with the four order columns, ``more`` fields and the flag ``readable``."""
+    return _parse(records, struct_of(ORDER_MESSAGE, **more), epoch_unit)
 
 
 def parse_members(records: DataFrame, epoch_unit: str = "millis") -> DataFrame:
@@ -29,9 +29,9 @@ def parse_members(records: DataFrame, epoch_unit: str = "millis") -> DataFrame:
     return _parse(records, MEMBER_MESSAGE, epoch_unit)
 
 
-def validate_orders(records: DataFrame) -> DataFrame:
+def validate_orders(records: DataFrame, epoch_unit: str = "millis") -> DataFrame:
     """Parsed order records with the first ``reason`` to reject each; null for a good one."""
-    keyed = with_object(parse_orders(records), "msg_key", MESSAGE_KEY, "_key")
+    keyed = with_object(parse_orders(records, epoch_unit), "msg_key", MESSAGE_KEY, "_key")
     reason = (
         _transport_fault()
         .when(F.col("order_id").isNull(), "no_order_id")
@@ -43,7 +43,7 @@ def validate_orders(records: DataFrame) -> DataFrame:
     return keyed.withColumn("reason", reason).drop("_key")
 
 
-def validate_members(records: DataFrame, tiers: DataFrame) -> DataFrame:
+def validate_members(records: DataFrame, tiers: DataFrame, epoch_unit: str = "millis") -> DataFrame:
     """Parsed member records with the first ``reason`` to reject each; null for a good one."""
     known = tiers.select("membership", F.lit(True).alias("_known"))
     reason = (
@@ -53,7 +53,7 @@ def validate_members(records: DataFrame, tiers: DataFrame) -> DataFrame:
         .when(F.col("membership").isNull(), "no_tier")
         .when(F.col("_known").isNull(), "unknown_tier")
     )
-    checked = parse_members(records).join(known, "membership", "left")
+    checked = parse_members(records, epoch_unit).join(known, "membership", "left")
     return checked.withColumn("reason", reason).drop("_known")
 
 

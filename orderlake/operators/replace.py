@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.clock import hour_columns
 from orderlake.operators.interval_join import matching_pairs
+from orderlake.operators.skew import lookup_join
 from orderlake.schemas import INGEST_COLUMNS
 from orderlake.sources.partitions import partitions_of
 from orderlake.sources.table import Table
@@ -17,13 +18,16 @@ def replace_where(
 ) -> None:
     """Replace every partition that meets the SQL ``condition``, even with no rows.
 
-    Rows outside the condition never enter the table. They are appended to ``set_aside``, or
-    without one fail the call before anything changes.
+    Rows outside the condition never enter the table. They are appended to ``set_aside``, unless it
+    holds them already, or without one fail the call before anything changes. It is safe to repeat.
     """
     old = table.snapshot().where(condition)
     inside = F.expr(condition).eqNullSafe(True)
     if set_aside is not None:
-        set_aside.append(rows.where(~inside))
+        kept, content = set_aside.snapshot(), F.struct(*set_aside.schema.names).alias("_content")
+        strays = rows.where(~inside).select("*", content)
+        strays = lookup_join(strays, kept.read().select(content).distinct(), ["_content"], "anti")
+        set_aside.append(strays, kept.next_batch("strays"))
     elif not rows.where(~inside).isEmpty():
         raise ValueError(f"some new rows do not meet the condition: {condition}")
     table.rewrite(old, rows.where(inside))

@@ -15,7 +15,14 @@ from orderlake.functions.clock import HOUR, shifted
 from orderlake.functions.keys import least_first
 from orderlake.operators.latest import placed
 from orderlake.operators.skew import HotKeys
-from orderlake.operators.timeline import max_before, previous, scan, sum_after, time_slice
+from orderlake.operators.timeline import (
+    max_before,
+    previous,
+    scan,
+    scanned_once,
+    sum_after,
+    time_slice,
+)
 from orderlake.sources.scratch import materialize
 
 # An event's ``rest`` is the number of its owner's rows from it to the end. It names the event,
@@ -29,8 +36,8 @@ def thin_announcements(members: DataFrame, quiet: timedelta = HOUR) -> DataFrame
     ``dropped_rows`` counts the rows between each and the next that is kept.
     """
     hot = HotKeys.of("order_owner", members)
-    events = _with_successors(_numbered_events(members, quiet, hot), quiet, hot)
-    events = materialize(events, "thinning")
+    events = scanned_once(_numbered_events(members, quiet, hot), hot)
+    events = materialize(_with_successors(events, quiet, hot), "thinning")
     reached = _follow_links(events).withColumn("reached", F.lit(True))
     dropped = (F.col("rest") - F.col("successor") - 1).alias("dropped_rows")
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.clock import MINUTE, period_no
 from orderlake.operators.skew import HotKeys
+from orderlake.sources.scratch import materialize
 
 
 class Measure(NamedTuple):
@@ -92,6 +93,11 @@ def scan_in_time(rows: DataFrame, hot: HotKeys, **measures: Measure) -> DataFram
     return scan(rows, [hot.column], F.col("event_ts"), time_slice("event_ts"), hot, **measures)
 
 
+def scanned_once(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """The result of one scan, ready for another, which reads its input twice if keys are hot."""
+    return materialize(rows, "scan") if hot.lanes else rows
+
+
 def time_slice(ts: Column | str) -> Column:
     """The minute of ``ts``. Its instants bound a slice, and the calendar bounds the slices."""
     return period_no(ts, MINUTE)

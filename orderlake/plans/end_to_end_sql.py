@@ -27,6 +27,8 @@ HOURLY_REFRESH = f"""
 SELECT {HOUR}, {TOTALS}, max(event_ts) AS last_ts FROM {upserted(newest(CURATED))} GROUP BY ALL
 """
 
+WAREHOUSE_OVER_PROCESSED = f"SELECT order_id, order_value, {HOUR} FROM {upserted(newest(CURATED))}"
+
 # All that a live run may merge; which rows it drops as late depends on its timing.
 MESSAGE_PAIRS = f"SELECT * FROM {pairs(ORDER_MESSAGES, MEMBER_MESSAGES)}"
 

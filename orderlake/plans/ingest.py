@@ -1,15 +1,18 @@
 """Plans that bring messages into the raw tables, or back out of them."""
 
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StringType
 
 from orderlake.operators.dedup import first_copies, replay_orders
 from orderlake.operators.messages import parse_orders, with_order_messages
-from orderlake.plans.staging import labelled, partition_totals, workspace
+from orderlake.plans.staging import labelled, partition_totals, store, workspace
 from orderlake.schemas import INGEST_COLUMNS, MEMBER_COLUMNS, ORDER_COLUMNS, RAW_ORDER, struct_of
 from orderlake.sources.table import TableSpec
-from orderlake.sources.topics import to_kafka_columns
+from orderlake.sources.topics import ArchivedTopic, to_kafka_columns
 from orderlake.streaming import cleaning
 from orderlake.streaming.ingest import (
     Pace,
@@ -21,6 +24,7 @@ from orderlake.streaming.ingest import (
 from orderlake.streaming.runner import start, supervised, wait_for
 
 WRITERS = 4
+CHANNEL_ADDED = datetime(2023, 1, 4, 12, tzinfo=UTC)
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +69,33 @@ def concurrent_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = struct_of(RAW_ORDER, writer_no=IntegerType())
     table = lake.table(TableSpec("raw/order", schema, INGEST_COLUMNS))
     topic = exports.topic("order_topic")
+    partitions = exports["order_topic"].select("partition_no").distinct().collect()
     with supervised() as running:
         for number in range(WRITERS):
-            share = topic.stream(spark).where(F.pmod("partition_no", WRITERS) == number)
-            rows = raw_order_rows(parse_orders(share)).withColumn("writer_no", F.lit(number))
+            share = [no for (no,) in partitions if no % WRITERS == number]
+            rows = raw_order_rows(parse_orders(replace(topic, partitions=share).stream(spark)))
+            rows = rows.withColumn("writer_no", F.lit(number))
             running.append(start(rows, lake.checkpoint(f"orders_{number}"), table.append))
         wait_for(*running)
     return partition_totals(table.read(), within=("writer_no",))
 
 
+def widen_order_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest part of the order topic, add the column ``channel``, and go on with the rest."""
+    exports, lake = workspace(spark, data_dir)
+    topic, checkpoint = ArchivedTopic(f"{lake.root}/order_topic"), lake.checkpoint("orders")
+    is_early = F.col("broker_ts") < F.lit(CHANNEL_ADDED)
+
+    def ingest(arrivals: DataFrame) -> None:
+        arrivals.write.parquet(topic.location, "append")
+        wait_for(start_order_ingest(topic, lake.raw_orders, checkpoint))
+
+    ingest(exports["order_topic"].where(is_early))
+    lake.raw_orders.add_column("channel", StringType())
+    ingest(exports["order_topic"].where(~is_early))
+    return lake.raw_orders.read().select(*ORDER_COLUMNS, "channel", *INGEST_COLUMNS)
+
+
 def quarantine_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the order stream; return the messages that were set aside, and why."""
     exports, lake = workspace(spark, data_dir)
@@ -108,7 +130,7 @@ def stream_enrich_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_missing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the order topic into a raw table that has some of it; return the appended rows."""
     exports, lake = workspace(spark, data_dir)
-    lake.raw_orders.append(exports["raw_orders"])
+    store(lake.raw_orders, exports["raw_orders"])
     return replay_orders(exports.topic("order_topic"), lake.raw_orders)
 
 
@@ -122,5 +144,8 @@ def export_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw orders as keyed JSON messages, ready for Spark's Kafka sink."""
     exports, lake = workspace(spark, data_dir)
     messages = with_order_messages(exports["raw_orders"].select(*ORDER_COLUMNS)).drop("event_ts")
-    to_kafka_columns(messages).write.parquet(f"{lake.root}/order_messages")
-    return messages
+    records, location = to_kafka_columns(messages), f"{lake.root}/order_messages"
+    records.write.parquet(location)
+    texts = {f"msg_{name}": F.col(name).cast("string") for name in ("key", "value")}
+    written = spark.read.schema(records.schema).parquet(location)
+    return written.withColumns(texts).select(*messages.columns)

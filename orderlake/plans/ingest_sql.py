@@ -94,3 +94,8 @@ ORDERS_IN_EPOCH_MILLIS = """
 SELECT order_id, order_owner, order_value, (time - (time % 1000 + 1000) % 1000) // 1000 AS epoch_ms
 FROM (SELECT *, epoch_us(event_ts) AS time FROM raw_orders)
 """
+
+WIDEN_ORDER_SCHEMA = f"""
+SELECT {ORDER}, if(broker_ts >= '2023-01-04 12:00', doc ->> '$.channel', NULL) AS channel, {HOUR}
+FROM {ORDER_MESSAGES}
+"""

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.clock import DAY
 from orderlake.operators.interval_join import matches_by_tier, matching_pairs, with_last_membership
-from orderlake.operators.latest import placed
 from orderlake.operators.replace import backfill_pairs
-from orderlake.operators.skew import HotKeys
 from orderlake.plans.staging import (
     RAW_TABLES,
     commit_days,
     labelled,
     load,
     raw_join_rules,
+    store,
     workspace,
 )
 from orderlake.reports import lateness, matching
@@ -43,10 +42,7 @@ def join_drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming join once per day of deliveries, so that late rows are dropped."""
     exports, lake = workspace(spark, data_dir)
     inboxes = _inboxes(exports, lake)
-    # Left to itself, the join would judge by the first day alone which owners are hot.
-    hot = HotKeys.of("order_owner", placed(exports["raw_orders"]))
-    rules = replace(raw_join_rules(exports), hot_owners=hot.lanes)
-    join = MembershipJoin(*inboxes, lake.curated, lake.checkpoint("join"), rules)
+    join = MembershipJoin(*inboxes, lake.curated, lake.checkpoint("join"), raw_join_rules(exports))
     for day in commit_days(*inboxes.values()):
         load({inbox: rows.where(day) for inbox, rows in inboxes.items()})
         join.drain(sweep=False)
@@ -66,7 +62,7 @@ def join_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the raw tables in one batch into the curated partitions that they cover."""
     exports, lake = workspace(spark, data_dir)
-    lake.curated.append(exports["curated_orders"])
+    store(lake.curated, exports["curated_orders"])
     backfill_pairs(lake.curated, exports["raw_orders"], exports["raw_members"])
     return lake.curated.read()
 
@@ -78,13 +74,15 @@ def interval_join_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per ingest hour, the pairs that the raw tables give and the curated table lacks."""
-    curated = Exports(spark, data_dir)["curated_orders"]
+    exports = Exports(spark, data_dir)
+    curated = exports["curated_orders"].union(exports["curated_recent"])
     return matching.pair_shortfall(*_raw_tables(spark, data_dir), curated)
 
 
 def join_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each order's matches per tier over a whole day of membership events."""
-    return matches_by_tier(*_raw_tables(spark, data_dir), DAY)
+    orders, members = _raw_tables(spark, data_dir)
+    return matches_by_tier(orders.select(*ORDER_COLUMNS), members, DAY)
 
 
 def membership_as_of_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from orderlake.plans.shared_sql import (
     CURATED,
+    CURATED_RECENT,
     ENRICHED,
     HOUR,
     ORDER,
@@ -50,12 +51,17 @@ UNION ALL {JOIN_ORDERS_TO_MEMBERS}
 INTERVAL_JOIN_BATCH = JOIN_ORDERS_TO_MEMBERS
 
 RECONCILE_CURATED = f"""
+WITH expected AS (SELECT {ENRICHED} FROM {pairs(RAW_ORDERS, RAW_MEMBERS)}),
+stored AS (SELECT {ENRICHED} FROM {CURATED} UNION ALL SELECT {ENRICHED} FROM {CURATED_RECENT})
 SELECT {HOUR}, count(*) FILTER (role = 'expected') AS expected_pairs,
        count(*) FILTER (role = 'stored') AS stored_pairs,
-       expected_pairs - stored_pairs AS missing_pairs
+       count(*) FILTER (role = 'missing') AS missing_pairs,
+       count(*) FILTER (role = 'surplus') AS surplus_pairs
 FROM (SELECT 'raw' AS role, {HOUR} FROM raw_orders
-      UNION ALL SELECT 'expected', {HOUR} FROM {pairs(RAW_ORDERS, RAW_MEMBERS)}
-      UNION ALL SELECT 'stored', {HOUR} FROM curated_orders)
+      UNION ALL SELECT 'expected', {HOUR} FROM expected
+      UNION ALL SELECT 'stored', {HOUR} FROM stored
+      UNION ALL SELECT 'missing', {HOUR} FROM (FROM expected EXCEPT ALL FROM stored)
+      UNION ALL SELECT 'surplus', {HOUR} FROM (FROM stored EXCEPT ALL FROM expected))
 GROUP BY {HOUR} HAVING bool_or(role = 'raw')
 """
 

@@ -1,5 +1,6 @@
 """Plans that compact, replace or rearrange stored tables, or find where that is needed."""
 
+from datetime import UTC, date, datetime
 from functools import reduce
 from math import ceil
 
@@ -8,17 +9,25 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import replace
 from orderlake.operators.compaction import compact_to_count, compact_to_size
-from orderlake.plans.staging import commit_days, partition_totals, workspace
+from orderlake.operators.corrections import delete_owners, restate_day
+from orderlake.operators.interval_join import matching_pairs, newest_matched_orders
+from orderlake.plans.staging import commit_days, labelled, load, partition_totals, store, workspace
 from orderlake.reports import inventory
+from orderlake.reports.merges import order_outcomes
 from orderlake.schemas import INGEST_COLUMNS, RAW_ORDER
 from orderlake.session import settings
 from orderlake.sources.exports import Exports
 from orderlake.sources.table import Table, TableSpec
+from orderlake.streaming.ingest import raw_member_rows
 from orderlake.streaming.runner import drain
 
 OLD_YEAR = "ingest_year = '22'"
-RESTATED_DAY = "ingest_year = '22' AND ingest_month = '12' AND ingest_day = '29'"
+RESTATED_DATE = date(2022, 12, 29)
+RESTATED_DAY = f"{RESTATED_DATE:ingest_year = '%y' AND ingest_month = '%m' AND ingest_day = '%d'}"
+CONSUMER_ADDED = datetime(2023, 1, 1, tzinfo=UTC)
+DEPARTING_OWNERS = ("Quorvane Mart & Depot", "Prynurtevisk Bakery")
 CANDIDATE_RETENTION_HOURS = (24, 168, 720)
+_STAGE_EXPORTS = ("raw_orders", "raw_members", "curated_orders", "processed_orders")
 _SMALL_FILES_PER_HOUR = 12
 _SMALL_FILE_ROWS = 4_000_000
 
@@ -57,37 +66,84 @@ def compact_under_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     exports, lake = workspace(spark, data_dir)
     raw, downstream = lake.raw_orders, lake.table(TableSpec("copy", RAW_ORDER, INGEST_COLUMNS))
-    orders = exports["raw_orders"]
+    orders, checkpoint = exports["raw_orders"], lake.checkpoint("copy")
     for number, day in enumerate(commit_days(orders)):
         if number == 0:
             _store_in_small_files(orders.where(day), raw)
         else:
             compact_to_count(spark, raw.root.location)
-            raw.append(orders.where(day))
-        drain(raw.stream(), lake.checkpoint("copy"), downstream.append)
+            store(raw, orders.where(day))
+        drain(raw.stream(checkpoint), checkpoint, downstream.append)
     return partition_totals(downstream.read())
 
 
+def stream_from_present_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start copying a raw table only after a correction and a compaction; return the copy."""
+    exports, lake = workspace(spark, data_dir)
+    raw, downstream = lake.raw_orders, lake.table(TableSpec("copy", RAW_ORDER, INGEST_COLUMNS))
+    is_early, checkpoint = F.col("commit_ts") < F.lit(CONSUMER_ADDED), lake.checkpoint("copy")
+    store(raw, exports["raw_orders"].where(is_early))
+    replace.replace_where(raw, RESTATED_DAY, exports["restated_orders"].where(RESTATED_DAY))
+    compact_to_size(spark, raw.root.location)
+
+    drain(raw.stream(checkpoint), checkpoint, downstream.append)
+    store(raw, exports["raw_orders"].where(~is_early))
+    drain(raw.stream(checkpoint), checkpoint, downstream.append)
+    return downstream.read()
+
+
 def partition_filter_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read one year of the stored raw order table without touching the others."""
     exports, lake = workspace(spark, data_dir)
-    lake.raw_orders.append(exports["raw_orders"])
+    store(lake.raw_orders, exports["raw_orders"])
     return lake.raw_orders.read(where=OLD_YEAR)
 
 
 def replace_where_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace one ingest day of the raw table with a corrected delivery; return the table."""
     exports, lake = workspace(spark, data_dir)
-    lake.raw_orders.append(exports["raw_orders"])
+    store(lake.raw_orders, exports["raw_orders"])
     strays = lake.table(TableSpec("quarantine/restated", RAW_ORDER, INGEST_COLUMNS[:2]))
     replace.replace_where(lake.raw_orders, RESTATED_DAY, exports["restated_orders"], strays)
     return lake.raw_orders.read()
 
 
+def propagate_restated_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry a corrected raw day through to the processed table; show what became of each order."""
+    exports, lake = workspace(spark, data_dir)
+    orders, members = exports["raw_orders"], exports["raw_members"]
+    derived = matching_pairs(orders, members), newest_matched_orders(orders, members)
+    load(dict(zip(lake.stages(), (orders, raw_member_rows(members), *derived), strict=True)))
+    before = lake.processed.read()
+    restate_day(spark, lake.root, RESTATED_DATE, exports["restated_orders"])
+    return order_outcomes(before, lake.processed.read())
+
+
+def delete_owner_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete two departing owners from all four tables; count every owner before and after."""
+    exports, lake = workspace(spark, data_dir)
+    tables = dict(zip(_STAGE_EXPORTS, lake.stages(), strict=True))
+    rows = {table: exports[name] for name, table in tables.items()}
+    load(rows | {lake.raw_members: raw_member_rows(exports["raw_members"])})
+
+    def census() -> DataFrame:
+        return labelled("table_name", {name: table.read() for name, table in tables.items()})
+
+    before = census()
+    delete_owners(spark, lake.root, DEPARTING_OWNERS)
+    is_after = F.col("when") == "after"
+    both = labelled("when", {"before": before, "after": census()})
+    return both.groupBy("table_name", "order_owner").agg(
+        F.count_if(~is_after).alias("rows_before"),
+        F.count_if(is_after).alias("rows_after"),
+        F.sum(F.when(is_after, F.col("order_value"))).alias("value_sum"),
+    )
+
+
 def overwrite_restated_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite just the hours for which a corrected delivery has rows; compare each hour."""
     exports, lake = workspace(spark, data_dir)
-    lake.raw_orders.append(exports["raw_orders"])
+    store(lake.raw_orders, exports["raw_orders"])
     before = lake.raw_orders.snapshot()
     replace.overwrite_partitions(lake.raw_orders, exports["restated_orders"])
     after = lake.raw_orders.snapshot()
@@ -142,7 +198,7 @@ def _store_in_small_files(rows: DataFrame, table: Table) -> Table:
     per_hour = rows.groupBy(*INGEST_COLUMNS).count().agg(F.avg("count")).first()[0] or 1
     per_file = min(ceil(per_hour / _SMALL_FILES_PER_HOUR), _SMALL_FILE_ROWS)
     with settings(table.spark, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
-        table.append(rows)
+        store(table, rows)
     return table
 
 

@@ -3,11 +3,15 @@
 from orderlake.plans.shared_sql import (
     CURATED,
     DATA_FILES,
+    ENRICHED,
     HOUR,
     ORDER,
+    RAW_MEMBERS,
     RAW_ORDERS,
     RESTATED,
     TOTALS,
+    newest,
+    pairs,
 )
 
 COMPACT_UNDER_STREAM = f"SELECT {HOUR}, {TOTALS} FROM {RAW_ORDERS} GROUP BY ALL"
@@ -20,6 +24,37 @@ UNION ALL
 SELECT {ORDER}, {HOUR} FROM {RESTATED} WHERE ingest_year || ingest_month || ingest_day = '221229'
 """
 
+STREAM_FROM_PRESENT_ROWS = f"""
+{REPLACE_WHERE_DAY}
+UNION ALL
+SELECT {ORDER}, {HOUR} FROM {RAW_ORDERS}
+WHERE ingest_year || ingest_month || ingest_day = '221229' AND commit_ts >= '2023-01-01'
+"""
+
+PROPAGATE_RESTATED_DAY = f"""
+WITH earlier AS {newest(pairs(RAW_ORDERS, RAW_MEMBERS))},
+later AS {newest(pairs(f"({REPLACE_WHERE_DAY})", RAW_MEMBERS))},
+versions AS (SELECT *, 'deleted' AS alone FROM earlier UNION ALL SELECT *, 'inserted' FROM later)
+SELECT {ENRICHED},
+       CASE WHEN count(*) OVER (PARTITION BY order_id) = 1 THEN alone
+            WHEN count(*) OVER (PARTITION BY {ENRICHED}) = 1 THEN 'updated'
+            ELSE 'unchanged' END AS outcome
+FROM versions QUALIFY alone = max(alone) OVER (PARTITION BY order_id)
+"""
+
+DELETE_OWNER_ROWS = """
+SELECT table_name, order_owner, count(*) AS rows_before, count(*) FILTER (stays) AS rows_after,
+       (sum(order_value) FILTER (stays))::BIGINT AS value_sum
+FROM (SELECT *, order_owner IS NULL OR strlen(order_owner) > length(order_owner)
+                OR lower(trim(order_owner, ' '))
+                   NOT IN ('quorvane mart & depot', 'prynurtevisk bakery') AS stays
+      FROM (SELECT 'raw_orders' AS table_name, order_owner, order_value FROM raw_orders
+            UNION ALL SELECT 'raw_members', order_owner, NULL FROM raw_members
+            UNION ALL SELECT 'curated_orders', order_owner, order_value FROM curated_orders
+            UNION ALL SELECT 'processed_orders', order_owner, order_value FROM processed_orders))
+GROUP BY table_name, order_owner
+"""
+
 OVERWRITE_RESTATED_PARTITIONS = f"""
 SELECT {HOUR}, restated.row_count IS NOT NULL AS overwritten,
        coalesce(stored.row_count, 0) AS rows_before,

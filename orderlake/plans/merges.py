@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators.interval_join import newest_matched_orders
 from orderlake.operators.latest import newest_per_order
 from orderlake.operators.merge import upsert_orders
-from orderlake.plans.staging import commit_days, load, workspace
+from orderlake.plans.staging import commit_days, load, store, workspace
 from orderlake.reports import merges
 from orderlake.schemas import ENRICHED_ORDER, INGEST_COLUMNS, RAW_ORDER_COLUMNS
 from orderlake.sources.exports import Exports
@@ -26,10 +26,10 @@ def upsert_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the upsert once per day of curated rows; the later run always wins."""
     exports, lake = workspace(spark, data_dir)
-    lake.processed.append(exports["processed_orders"])
+    store(lake.processed, exports["processed_orders"])
     curated = exports["curated_orders"]
     for day in commit_days(curated):
-        lake.curated.append(curated.where(day))
+        store(lake.curated, curated.where(day))
         upsert_curated(spark, lake.root)
     return lake.processed.read()
 
@@ -37,7 +37,7 @@ def upsert_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the curated stream batch by batch so that each order keeps its newest row."""
     exports, lake = workspace(spark, data_dir)
-    lake.processed.append(exports["processed_orders"])
+    store(lake.processed, exports["processed_orders"])
     keyless = lake.table(TableSpec("keyless_orders", ENRICHED_ORDER, INGEST_COLUMNS[:2]))
     curated = exports.stream_in_batches("curated_orders")
     wait_for(start_newest_wins(curated, lake.processed, keyless, lake.checkpoint("newest_wins")))
@@ -55,7 +55,7 @@ def create_and_load_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the processed table, in one step, with what the raw tables give."""
     exports, lake = workspace(spark, data_dir)
-    lake.processed.append(exports["processed_orders"])
+    store(lake.processed, exports["processed_orders"])
     lake.processed.overwrite(newest_matched_orders(exports["raw_orders"], exports["raw_members"]))
     return lake.processed.read()
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans.staging import database_of, workspace
+from orderlake.operators.compaction import compact_to_size
+from orderlake.operators.merge import upsert_orders
+from orderlake.plans.staging import database_of, labelled, partition_totals, store, workspace
 from orderlake.reports import inventory
 from orderlake.schemas import INGEST_COLUMNS, INGEST_HOUR, RAW_ORDER
 from orderlake.sources import manifests
@@ -23,7 +25,7 @@ LISTED_ROWS_VIEW = "processed_through_manifests"
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the stored processed table by its path alone, and select all of it in SQL."""
     exports, lake = workspace(spark, data_dir)
-    lake.processed.append(exports["processed_orders"])
+    store(lake.processed, exports["processed_orders"])
     Table.open(spark, lake.processed.root.location).read().createOrReplaceTempView(STORED_ROWS_VIEW)
     return spark.sql(f"SELECT * FROM {STORED_ROWS_VIEW}")
 
@@ -31,7 +33,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed table's manifests; return the files and rows that each one lists."""
     exports, lake = workspace(spark, data_dir)
-    lake.processed.append(exports["processed_orders"])
+    store(lake.processed, exports["processed_orders"])
     manifests.write_manifests(lake.processed)
     per_file = (
         manifests.read_listed_files(lake.processed)
@@ -53,7 +55,7 @@ def generate_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_through_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select and count all rows as an outside reader, with superseded files still in storage."""
     exports, lake = workspace(spark, data_dir)
-    lake.processed.append(exports["processed_orders"])
+    store(lake.processed, exports["processed_orders"])
     lake.processed.overwrite(lake.processed.read())
     manifests.write_manifests(lake.processed)
     manifests.read_listed_files(lake.processed).createOrReplaceTempView(LISTED_ROWS_VIEW)
@@ -62,6 +64,25 @@ def read_through_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manifests_follow_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, merge, compact and overwrite a table; total what its manifests list after each."""
+    exports, lake = workspace(spark, data_dir)
+    table = lake.processed
+    manifests.keep_manifests_current(table)
+    changes = {
+        "load": lambda: store(table, exports["processed_orders"]),
+        "merge": lambda: upsert_orders(table, exports["curated_orders"]),
+        "compact": lambda: compact_to_size(spark, table.root.location),
+        "overwrite": lambda: table.overwrite(exports["processed_orders"]),
+    }
+    listed = {}
+    for stage, change in changes.items():
+        change()
+        listed[stage] = manifests.read_listed_files(table)
+    last = F.max("event_ts").alias("last_ts")
+    return partition_totals(labelled("stage", listed), last, within=("stage",))
+
+
 def external_table_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select ids and values from the warehouse's external table, with all partitions known."""
     external = _warehouse_table(*workspace(spark, data_dir))

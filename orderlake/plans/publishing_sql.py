@@ -1,6 +1,16 @@
 """Expected results of the publishing plans, in DuckDB's SQL."""
 
-from orderlake.plans.shared_sql import DATA_FILES, ENRICHED, HOUR, ORDER, PROCESSED, TOTALS
+from orderlake.plans.shared_sql import (
+    CURATED,
+    DATA_FILES,
+    ENRICHED,
+    HOUR,
+    ORDER,
+    PROCESSED,
+    TOTALS,
+    newest,
+    upserted,
+)
 
 _PARTITION_PATH = f"printf('year=%s/month=%s/day=%s/hour=%s', {HOUR})"
 
@@ -8,6 +18,13 @@ TABLE_SCAN = f"SELECT {ENRICHED} FROM {PROCESSED}"
 
 READ_THROUGH_MANIFEST = f"SELECT {ENRICHED}, count(*) OVER () AS table_rows FROM {PROCESSED}"
 
+MANIFESTS_FOLLOW_CHANGES = f"""
+SELECT stage, {HOUR}, {TOTALS}, max(event_ts) AS last_ts
+FROM (SELECT unnest(['load', 'overwrite']) AS stage, {ENRICHED} FROM {PROCESSED}
+      UNION ALL SELECT unnest(['merge', 'compact']), * FROM {upserted(newest(CURATED))})
+GROUP BY ALL
+"""
+
 EXTERNAL_TABLE_SELECT = "SELECT order_id, order_value FROM processed_orders"
 
 ADD_PARTITION_SELECT = f"SELECT {ORDER}, {HOUR} FROM {PROCESSED} WHERE concat({HOUR}) = '22031505'"

@@ -66,6 +66,7 @@ def upserted(source: str) -> str:
 RAW_ORDERS = in_utc("raw_orders", "event_ts", "commit_ts")
 RAW_MEMBERS = in_utc("raw_members", "event_ts", "commit_ts")
 CURATED = in_utc("curated_orders", "event_ts", "commit_ts")
+CURATED_RECENT = in_utc("curated_recent", "event_ts", "commit_ts")
 PROCESSED = in_utc("processed_orders", "event_ts")
 RESTATED = in_utc("restated_orders", "event_ts")
 

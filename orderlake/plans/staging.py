@@ -1,7 +1,6 @@
 """Steps that the plans share: a fresh lake, loading exports into it, and per-partition totals."""
 
 from collections.abc import Iterator, Mapping
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.clock import DAY, MILLISECOND, micros, period_no
 from orderlake.schemas import INGEST_COLUMNS
-from orderlake.session import local_heap_bytes, together
+from orderlake.session import together
 from orderlake.sources.exports import Exports
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
@@ -17,11 +16,6 @@ from orderlake.sources.table import Table
 from orderlake.streaming.join import JoinRules
 
 RAW_TABLES = ("raw_orders", "raw_members")
-# A row of join state takes about 500 bytes of heap; the rest leaves room for the job itself.
-_HEAP_BYTES_PER_ROW = 4000
-# The fewest rows that are worth a task of their own, and the most that one should hold as state.
-_MIN_STATE_ROWS = 20_000
-_MAX_STATE_ROWS = 10_000_000
 
 
 def workspace(spark: SparkSession, data_dir: str) -> tuple[Exports, Lake]:
@@ -29,10 +23,15 @@ def workspace(spark: SparkSession, data_dir: str) -> tuple[Exports, Lake]:
     return Exports(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"))
 
 
+def store(table: Table, rows: DataFrame) -> None:
+    """Append ``rows`` as the table's next delivery. One job at a time may deliver to a table."""
+    table.append(rows, table.snapshot().next_batch("delivery"))
+
+
 def load(deliveries: Mapping[Table, DataFrame]) -> None:
-    """Append rows to several tables at the same time."""
+    """:func:`store` rows in several tables at the same time."""
     spark = next(iter(deliveries)).spark
-    together(spark, *(partial(table.append, rows) for table, rows in deliveries.items()))
+    together(spark, *(partial(store, table, rows) for table, rows in deliveries.items()))
 
 
 def database_of(lake: Lake) -> str:
@@ -40,22 +39,12 @@ def database_of(lake: Lake) -> str:
     return lake.root.rpartition("/")[2].replace("-", "_")
 
 
-def join_rules(exports: Exports, *inputs: str) -> JoinRules:
-    """The standard rules, with state sized for a join that sees only the exports ``inputs``."""
-    rows = sum(exports[name].count() for name in inputs)
-    cores = exports.spark.sparkContext.defaultParallelism
-    return JoinRules(
-        state_on_disk=rows * _HEAP_BYTES_PER_ROW >= local_heap_bytes(exports.spark),
-        state_partitions=max(1, min(cores, rows // _MIN_STATE_ROWS), rows // _MAX_STATE_ROWS),
-    )
-
-
 def raw_join_rules(exports: Exports) -> JoinRules:
-    """:func:`join_rules` for the raw exports, whose times, unlike messages', may precede 1970."""
+    """The standard rules for the raw exports, whose times, unlike messages', may precede 1970."""
     times = reduce(DataFrame.union, (exports[name].select("event_ts") for name in RAW_TABLES))
     early = times.where(F.col("event_ts") < F.timestamp_micros(F.lit(0)))
     earliest = early.agg(F.min(period_no("event_ts", MILLISECOND))).first()[0] or 0
-    return replace(join_rules(exports, *RAW_TABLES), head_start=(1 - earliest) * MILLISECOND)
+    return JoinRules(head_start=(1 - earliest) * MILLISECOND)
 
 
 def commit_days(*tables: DataFrame) -> Iterator[Column]:
@@ -67,9 +56,9 @@ def commit_days(*tables: DataFrame) -> Iterator[Column]:
 
 
 def labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """The union of ``parts``, led by a column that names the part."""
+    """The union of ``parts``, led by a column that names the part. Missing columns are null."""
     named = [rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items()]
-    return reduce(DataFrame.unionByName, named)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def partition_totals(orders: DataFrame, *more: Column, within: tuple[str, ...] = ()) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.clock import HOUR, shifted
 from orderlake.functions.numbers import total
 from orderlake.operators.asof import asof_join
-from orderlake.operators.interval_join import MATCH_SPAN, with_match_counts
+from orderlake.operators.interval_join import MATCH_SPAN, matches_by_tier, with_match_counts
 from orderlake.operators.latest import placed
 from orderlake.operators.skew import HotKeys
-from orderlake.schemas import INGEST_COLUMNS, ORDER_COLUMNS
+from orderlake.schemas import ENRICHED_COLUMNS, INGEST_COLUMNS, ORDER_COLUMNS, RAW_ORDER_COLUMNS
 from orderlake.sources.scratch import materialize
 
 _BEFORE_ALL_MICROS = -(1 << 62)
@@ -86,17 +86,23 @@ def owner_skew(orders: DataFrame, members: DataFrame, span: timedelta = MATCH_SP
 def pair_shortfall(
     orders: DataFrame, members: DataFrame, curated: DataFrame, span: timedelta = MATCH_SPAN
 ) -> DataFrame:
-    """Per ingest hour of ``orders``, the pairs that they give, that are curated, and that lack.
+    """Per ingest hour of ``orders``, the pairs that they give against those that are curated.
 
-    The streaming join drops late rows without a trace. This finds the hours to backfill.
+    Whole rows are compared, repeats counted, so a row with outdated values is both a missing pair
+    and a surplus one. The streaming join drops late rows without a trace; this finds the hours to
+    backfill.
     """
-    hour = list(INGEST_COLUMNS)
-    timed = orders.select("order_owner", "event_ts", *hour)
-    counted = with_match_counts(timed, members, {"pairs": span})
-    expected = counted.groupBy(hour).agg(F.sum("pairs").alias("expected_pairs"))
-    stored = curated.groupBy(hour).agg(F.count("*").alias("stored_pairs"))
-    return (
-        expected.join(stored, hour, "left")
-        .fillna(0, ["stored_pairs"])
-        .withColumn("missing_pairs", F.col("expected_pairs") - F.col("stored_pairs"))
+    hour, orders = list(INGEST_COLUMNS), orders.select(*RAW_ORDER_COLUMNS)
+    expected = matches_by_tier(orders, members, span).select(*ENRICHED_COLUMNS, "pair_count")
+    both = expected.unionByName(curated.select(*ENRICHED_COLUMNS), allowMissingColumns=True)
+    rows = both.groupBy(*ENRICHED_COLUMNS).agg(
+        total("pair_count").alias("expected"), F.count_if(F.isnull("pair_count")).alias("stored")
+    )
+    lack = F.col("expected") - F.col("stored")
+    hours = rows.groupBy(hour).agg(
+        total("expected").alias("expected_pairs"),
+        total("stored").alias("stored_pairs"),
+        total(lack, where=lack > 0).alias("missing_pairs"),
+        total(-lack, where=lack < 0).alias("surplus_pairs"),
     )
+    return orders.select(hour).distinct().join(hours, hour, "left").fillna(0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.latest import announcements
 from orderlake.operators.skew import HotKeys
-from orderlake.operators.timeline import following, previous, scan_in_time, sum_after
+from orderlake.operators.timeline import following, previous, scan_in_time, scanned_once, sum_after
 
 
 def tier_periods(members: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def tier_periods(members: DataFrame) -> DataFrame:
         later=sum_after(F.lit(1)),
     )
     starts = events.where(~F.col("last.membership").eqNullSafe(F.col("membership"))).drop("last")
-    periods = scan_in_time(starts, hot, successor=following("event_ts", "later"))
+    periods = scan_in_time(scanned_once(starts, hot), hot, successor=following("event_ts", "later"))
     events_after = F.coalesce(F.col("successor.later") + 1, F.lit(0))
     return periods.select(
         "order_owner",

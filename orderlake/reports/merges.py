@@ -28,6 +28,23 @@ def change_feed(stored: DataFrame, curated: DataFrame) -> DataFrame:
     return altered.union(inserted).select("change_type", "row.*")
 
 
+def order_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each order of two versions with one row per id: its last row, and what became of it."""
+
+    def by_id(orders: DataFrame, name: str) -> DataFrame:
+        return orders.select(F.struct("order_id").alias("id"), F.struct("*").alias(name))
+
+    outcome = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "deleted")
+        .when(F.col("old") != F.col("new"), "updated")
+        .otherwise("unchanged")
+    )
+    orders = by_id(before, "old").join(by_id(after, "new"), "id", "full")
+    orders = orders.select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
+    return orders.select("row.*", "outcome")
+
+
 def partition_impact(stored: DataFrame, curated: DataFrame) -> DataFrame:
     """The rows that each partition has before a merge, loses, gains and has after it."""
     source, home = _merge_source(curated), F.struct(*INGEST_COLUMNS)

@@ -59,12 +59,6 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def local_heap_bytes(spark: SparkSession) -> int:
-    """The heap of a session whose tasks all run in its own process; 0 for any other."""
-    is_local = spark.sparkContext.master.partition("[")[0] == "local"
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() if is_local else 0
-
-
 def settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
     """Apply ``values`` inside a block and leave the session as it was found."""
     return _applied(spark, values, {key: spark.conf.get(key, None) for key in values})

@@ -3,7 +3,6 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from orderlake import schemas
@@ -19,6 +18,7 @@ EXPORT_SCHEMAS = {
     "raw_orders": struct_of(schemas.RAW_ORDER, commit_ts=TimestampType()),
     "raw_members": struct_of(schemas.MEMBER, commit_ts=TimestampType()),
     "curated_orders": struct_of(schemas.ENRICHED_ORDER, commit_ts=TimestampType()),
+    "curated_recent": struct_of(schemas.ENRICHED_ORDER, commit_ts=TimestampType()),
     "processed_orders": schemas.ENRICHED_ORDER,
     "restated_orders": schemas.RAW_ORDER,
     "lake_files": schemas.LAKE_FILE,
@@ -55,32 +55,22 @@ class Exports:
 
     def stream_in_batches(self, name: str) -> DataFrame:
         """An export as a stream that delivers it in about ``BATCHES`` batches."""
-        location, files, _ = self._in_several_files(name)
+        location, files = self._in_several_files(name)
         return stream_files(self.spark, location, EXPORT_SCHEMAS[name], ceil(files / BATCHES))
 
     def topic_in_batches(self, name: str) -> tuple[ArchivedTopic, int]:
         """A topic, and the cap on messages that drains it in about ``BATCHES`` batches."""
-        location, files, rows = self._in_several_files(name)
-        per_file = max(1, ceil(rows / files))
+        location, files = self._in_several_files(name)
+        per_file = ArchivedTopic(location).largest_file(self.spark) or 1
         return ArchivedTopic(location, per_file), per_file * ceil(files / BATCHES)
 
-    def topic_in_arrival_order(self, name: str) -> tuple[ArchivedTopic, int]:
-        """Like :meth:`topic_in_batches`, but each batch is newer at the broker than the last."""
-        location, records = scratch_folder(self.spark, name), self[name]
-        arrival = F.unix_micros("broker_ts")
-        shares = [number / BATCHES for number in range(1, BATCHES)]
-        count, cuts = records.agg(F.count("*"), F.percentile_approx(arrival, shares)).first()
-        batch_no = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
-        files = self._tasks_for(self.size(name) // BATCHES)
-        # Streams take files in the order in which they were written.
-        for number in range(BATCHES):
-            batch = records.where(batch_no == number).repartition(files, "offset_no")
-            batch.write.parquet(location, "append")
-        per_file = max(1, ceil(count / (BATCHES * files)))
-        return ArchivedTopic(location, per_file), per_file * files
-
-    def _in_several_files(self, name: str) -> tuple[str, int, int]:
-        """Location, files and rows. Batches take whole files, so too few are split in a copy."""
+    def topic_in_arrival_order(self, name: str, messages_per_file: int) -> ArchivedTopic:
+        """A topic in files of that size, each newer at the broker than the one before."""
+        copy = scratch_folder(self.spark, name)
+        return ArchivedTopic(self._location(name)).split(self.spark, copy, messages_per_file)
+
+    def _in_several_files(self, name: str) -> tuple[str, int]:
+        """A location and its files. Batches take whole files, so too few are split in a copy."""
         location, rows = self._location(name), self[name]
         count, files = rows.count(), len(rows.inputFiles())
         if count and files < BATCHES:
@@ -88,7 +78,7 @@ class Exports:
             per_file = ceil(count / (BATCHES * self._tasks_for(self.size(name) // BATCHES)))
             rows.write.option("maxRecordsPerFile", per_file).parquet(location)
             files = len(self._read(name, location).inputFiles())
-        return location, max(1, files), count
+        return location, max(1, files)
 
     def _tasks_for(self, size: int) -> int:
         """The tasks that ``size`` bytes are worth: up to one per core, then one per full file."""

@@ -5,41 +5,58 @@ read ``_symlink_format_manifest/year=../month=../day=../hour=../manifest`` inste
 with one full path per line, as Hive's ``SymlinkTextInputFormat`` expects.
 """
 
+from __future__ import annotations
+
 from collections.abc import Collection
+from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.sources.parquet import write_options
-from orderlake.sources.partitions import partition_in, partition_path
-from orderlake.sources.storage import Folder
-from orderlake.sources.table import Snapshot, Table
+from orderlake.sources.partitions import Partition, partition_in, partition_path
+from orderlake.sources.storage import Folder, in_parallel
+
+if TYPE_CHECKING:
+    from orderlake.sources.table import Snapshot, Table
 
 MANIFESTS = "_symlink_format_manifest"
+# The version that the manifests list. It is empty while they are being changed.
 _LISTED_VERSION = f"{MANIFESTS}/_version"
+_UPKEEP = f"{MANIFESTS}/_upkeep"
 
 
 def write_manifests(table: Table, *, only_changed: bool = False) -> None:
     """List the current files of each partition, replacing the earlier manifests.
 
-    The manifest of a partition that has lost all its rows is emptied. With ``only_changed``,
-    partitions that are as they were at the last call are skipped.
+    The manifest of a partition that has lost all its rows is emptied. With ``only_changed``, only
+    the partitions that differ from the last listed version are touched, unless that call died.
     """
-    current = table.snapshot()
-    live = current.partitions()
     listed = listed_snapshot(table) if only_changed else None
-    before = listed.partitions() if listed else {}
-    changed = {partition for partition in live if live[partition] != before.get(partition)}
-    if changed:
-        entries = current.only(changed).files().withColumn("folder", manifest_folder(table))
-        write_file_lists(entries, table.root / MANIFESTS)
+    current = table.snapshot()
+    # If another job has changed the table meanwhile, these lists may have replaced newer ones.
+    while listed is None or listed.version != current.version:
+        before, live = listed.partitions() if listed else _found_lists(table), current.partitions()
+        table.root.put(_LISTED_VERSION, "")
+        if changed := {key for key in live if live[key] != before.get(key)}:
+            entries = current.only(changed).files().withColumn("folder", manifest_folder(table))
+            write_file_lists(entries, table.root / MANIFESTS)
+        emptied = (partition_path(outside_names(table), key) for key in before.keys() - live.keys())
+        in_parallel(lambda folder: table.root.put(f"{MANIFESTS}/{folder}/manifest", ""), emptied)
+        table.root.put(_LISTED_VERSION, str(current.version))
+        listed, current = current, table.snapshot()
+
+
+def keep_manifests_current(table: Table) -> None:
+    """Write the manifests now, and have every later change of the table, by any job, do so."""
+    table.root.put(_UPKEEP, "")
+    follow_change(table)
 
-    depth = len(table.partition_by)
-    for name in table.root.find(MANIFESTS + "/*=*" * depth + "/manifest"):
-        is_live = partition_in(name.removesuffix("/manifest"), depth) in live
-        if not is_live and table.root.size(name):
-            table.root.put(name, "")
-    table.root.put(_LISTED_VERSION, str(current.version))
+
+def follow_change(table: Table) -> None:
+    """Bring the manifests up to date, if the table's are kept current."""
+    if table.root.exists(_UPKEEP):
+        write_manifests(table, only_changed=True)
 
 
 def write_file_lists(entries: DataFrame, location: str) -> None:
@@ -58,18 +75,20 @@ def write_file_lists(entries: DataFrame, location: str) -> None:
         writer = arranged.write.options(maxRecordsPerFile=0, **write_options(target.location))
         writer.partitionBy("list").text(target / draft, compression="none")
         written = {name.split("/")[1]: name for name in target.find(f"{draft}/list=*/part-*")}
-        for row in folders.toLocalIterator():
+
+        def publish(row: Row) -> None:
             if row.lines:
                 target.publish_file(written[f"list={row.list}"], f"{row.folder}/manifest")
             else:
                 target.put(f"{row.folder}/manifest", "")
 
+        in_parallel(publish, folders.collect())
+
 
 def listed_snapshot(table: Table) -> Snapshot | None:
-    """The version of the table that its manifests describe; none before they are written."""
-    if not table.root.exists(_LISTED_VERSION):
-        return None
-    return table.snapshot(int(table.root.read(_LISTED_VERSION)))
+    """The version of the table that its manifests describe; none until they are all written."""
+    version = table.root.exists(_LISTED_VERSION) and table.root.read(_LISTED_VERSION)
+    return table.snapshot(int(version)) if version else None
 
 
 def read_manifests(table: Table) -> DataFrame:
@@ -131,3 +150,10 @@ def symlink_partition_ddl(table: Table, name: str) -> list[str]:
             f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({values}) LOCATION '{folder}'"
         )
     return statements
+
+
+def _found_lists(table: Table) -> dict[Partition, None]:
+    """The partitions that have a manifest, whatever it lists."""
+    depth = len(table.partition_by)
+    folders = table.root.find(MANIFESTS + "/*=*" * depth)
+    return dict.fromkeys(partition_in(folder, depth) for folder in folders)

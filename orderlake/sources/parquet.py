@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderlake.session import shuffle_tasks, tuned
@@ -21,9 +22,14 @@ def write_options(location: str) -> dict[str, str]:
 
 
 def write_partitioned(
-    rows: DataFrame, location: str, partition_by: Sequence[str], *, rebalance: bool = True
+    rows: DataFrame,
+    location: str,
+    partition_by: Sequence[str],
+    *,
+    rebalance: bool = True,
+    sort_by: Sequence[str] = (),
 ) -> None:
-    """Write ``rows`` to a new folder with one subfolder per partition.
+    """Write ``rows`` to a new folder with one subfolder per partition, each file sorted if asked.
 
     Rebalancing gives a small partition one file and splits a large one over many tasks.
     Turn it off for rows that are already arranged as they should be stored.
@@ -32,15 +38,22 @@ def write_partitioned(
     if rebalance and partition_by:
         tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
         rows = rows.hint("rebalance", tasks, *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     with tuned(spark):
         rows.write.options(**write_options(location)).partitionBy(*partition_by).parquet(location)
 
 
+def file_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of new files. Unlike Spark's default, it skips none for being a week old."""
+    return spark.readStream.schema(schema).option("maxFileAge", "10000000d")
+
+
 def stream_files(
     spark: SparkSession, location: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """Stream one Parquet file, or the files of a folder as they appear."""
-    reader = spark.readStream.schema(schema)
+    reader = file_stream_reader(spark, schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # Spark streams a single file only if it is named by a pattern.

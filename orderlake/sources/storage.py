@@ -1,12 +1,32 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import gzip
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Hadoop's schemes for object stores that rename a folder by copying its files one by one.
+_FLAT_STORES = frozenset("cos cosn gs obs oss s3 s3a s3n swift wasb wasbs".split())
+_PARALLEL_CALLS = 16
+
+
+def in_parallel[T](call: Callable[[T], object], items: Iterable[T]) -> None:
+    """Make one small call to storage or the catalog per item, several at a time."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        list(pool.map(call, items))
+
+
+def require_atomic_renames(location: str) -> None:
+    """Refuse storage on which two writers could both win a :meth:`Folder.claim`."""
+    scheme, is_url, _ = location.partition("://")
+    if is_url and scheme.lower() in _FLAT_STORES:
+        raise ValueError(f"{location} cannot hold a table: {scheme} renames folders in many steps")
+
 
 class Folder:
     """A folder on any Hadoop file system. Its methods take names relative to it.
@@ -65,6 +85,17 @@ class Folder:
             self._write(draft, _encoded(text, name))
             self.publish_file(draft, name)
 
+    def decided_once(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A JSON value that is chosen at the first call, and read back at all later ones."""
+        file = f"{name}.json"
+        if not self.exists(file):
+            self.put(file, json.dumps(decide()))
+        return json.loads(self.read(file))
+
+    def stamp(self, name: str, epoch_millis: int) -> None:
+        """Set the time at which a file counts as written."""
+        self._fs.setTimes(self._path(name), epoch_millis, -1)
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new name, hidden from Spark's readers, to write under before publishing.

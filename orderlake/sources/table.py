@@ -4,7 +4,7 @@ Overwriting a Parquet folder in place shows readers half a table, and loses rows
 dies. Here Spark writes every change to a new folder, and a small numbered file then lists the
 folders that make up the table::
 
-    data/kind=append/write=<id>/<partition>/     new rows; streams watch only these
+    data/kind=append/write=<batch>/<partition>/  new rows; running streams watch only these
     data/kind=rewrite/write=<id>/<partition>/    results of merges, replacements, compactions
     _versions/<n>/snapshot.json.gz               the live folders and the batches applied
 
@@ -18,23 +18,26 @@ import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from hashlib import sha1
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructType, TimestampType
 
 from orderlake.schemas import struct_of
 from orderlake.session import tuned
-from orderlake.sources.parquet import write_partitioned
+from orderlake.sources import manifests
+from orderlake.sources.parquet import file_stream_reader, write_partitioned
 from orderlake.sources.partitions import Partition, partition_frame, partition_in
-from orderlake.sources.storage import Folder
+from orderlake.sources.storage import Folder, require_atomic_renames
 
 _APPENDS = "data/kind=append"
 _REWRITES = "data/kind=rewrite"
 _VERSIONS = "_versions"
 _SNAPSHOT = "snapshot.json.gz"
+_SHOWN = "_shown"
 # Spark files both null and empty partition values under this name.
 _NO_VALUE = "=__HIVE_DEFAULT_PARTITION__"
 # The fixed schema of Spark's binaryFile source.
@@ -74,6 +77,7 @@ class Snapshot:
     # The last batch of each writer, and how often stored rows have been changed.
     batches: dict[str, int]
     rewrites: int
+    schema: StructType
 
     def has(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been applied."""
@@ -109,6 +113,10 @@ class Snapshot:
         """The part of this version that was written after ``earlier``."""
         return replace(self, folders=_without(self.folders, earlier.folders))
 
+    def appended(self) -> Snapshot:
+        """The part of this version that still lies as it was appended."""
+        return replace(self, folders=tuple(f for f in self.folders if f.startswith(_APPENDS)))
+
     def read(self) -> DataFrame:
         """The rows, with the table's declared schema."""
         return self.table.scan(self._locations())
@@ -151,43 +159,57 @@ class Table:
         schema: StructType,
         partition_by: Sequence[str] = (),
     ) -> Table:
-        """Create an empty table. If it exists already, it keeps its rows."""
+        """Create an empty table. If it exists already, it keeps its rows and any added columns."""
+        require_atomic_renames(location)
         root = Folder(spark, location)
         table = cls(spark, root, schema.toNullable(), partition_by)
         if not root.exists(f"{_VERSIONS}/0"):
             root.make(_APPENDS)
             root.make(_VERSIONS)
-            if table._try_publish(Snapshot(table, 0, (), {}, 0)):
+            if table._try_publish(Snapshot(table, 0, (), {}, 0, table.schema)):
                 return table
         found = cls.open(spark, location)
-        if found._declaration() != table._declaration():
+        if (found.schema[: len(schema)], found.partition_by) != (table.schema, table.partition_by):
             raise ValueError(f"{location} holds {found._declaration()}, not {table._declaration()}")
         return found
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Table:
-        """The table at ``location``, as it was declared."""
+        """The table at ``location``, with the columns that it has now."""
         root = Folder(spark, location)
         if not root.exists(f"{_VERSIONS}/0"):
             raise FileNotFoundError(f"no table at {location}")
-        first = json.loads(root.read(f"{_VERSIONS}/0/{_SNAPSHOT}"))
-        return cls(spark, root, StructType.fromJson(first["schema"]), first["partition_by"])
+        saved = json.loads(root.read(f"{_VERSIONS}/{_newest_version(root, 0)}/{_SNAPSHOT}"))
+        return cls(spark, root, StructType.fromJson(saved["schema"]), saved["partition_by"])
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or the one given."""
-        version = self._newest_version() if version is None else version
+        if version is None:
+            version = self._last_seen = _newest_version(self.root, self._last_seen)
         saved = json.loads(self.root.read(f"{_VERSIONS}/{version}/{_SNAPSHOT}"))
-        return Snapshot(self, version, tuple(saved["folders"]), saved["batches"], saved["rewrites"])
+        folders, schema = tuple(saved["folders"]), StructType.fromJson(saved["schema"])
+        return Snapshot(self, version, folders, saved["batches"], saved["rewrites"], schema)
 
     def read(self, where: Column | str | None = None) -> DataFrame:
         """The current rows. Partitions that fail ``where`` are not even listed."""
         return self.snapshot().where(where).read()
 
     def unused_files(self) -> DataFrame:
-        """The stored files outside the newest version: superseded, or not published yet."""
+        """The stored files that are superseded or not published yet.
+
+        Files that a manifest lists, or that an external table still shows, are in use.
+        """
         current = self.snapshot()
-        stored = replace(current, folders=("data",))
-        return stored.files().join(current.files(), "file_path", "left_anti")
+        shown = {int(self.root.read(name)) for name in self.root.find(f"{_SHOWN}/*")}
+        folders = set(current.folders).union(*(self.snapshot(number).folders for number in shown))
+        used = replace(current, folders=tuple(folders)).files().select("file_path")
+        if self.root.exists(manifests.MANIFESTS):
+            used = used.union(manifests.read_manifests(self).select("file_path"))
+        return replace(current, folders=("data",)).files().join(used, "file_path", "left_anti")
+
+    def note_shown(self, reader: str, version: int) -> None:
+        """Keep the files of ``version`` in use until ``reader`` is shown another."""
+        self.root.put(f"{_SHOWN}/{_digest(reader)}", str(version))
 
     def scan(
         self, locations: list[str], source: str = "parquet", schema: StructType | None = None
@@ -200,35 +222,63 @@ class Table:
         # The filter lets the optimizer drop the joins with a table that has no files.
         return rows.where(F.lit(bool(locations))).select(*schema.names)
 
-    def stream(self) -> DataFrame:
-        """Every appended row, once, as a stream. Rewrites are not delivered."""
+    def stream(self, checkpoint: str, name: str = "source") -> DataFrame:
+        """The rows that the table holds at a stream's first start, then each later append, once.
+
+        Later rewrites are not delivered, and files superseded before the start are never read.
+        The starting version is kept in ``checkpoint``, under a ``name`` for each table read.
+        """
+        notes = Folder(self.spark, checkpoint)
+        first = self.snapshot(notes.decided_once(name, lambda: self.snapshot().version))
+        writes = {folder: "/".join(folder.split("/")[:3]) for folder in first.folders}
+        watched = {_APPENDS, *(write for write in writes.values() if write.startswith(_REWRITES))}
         stored = StructType([f for f in self.schema if f.name not in self.partition_by])
-        schema = struct_of(struct_of(stored, write=StringType()), self.partition_schema)
+        layout = struct_of(kind=StringType(), write=StringType())
+        reader = file_stream_reader(self.spark, struct_of(stored, layout, self.partition_schema))
         with tuned(self.spark):
-            rows = self.spark.readStream.schema(schema).parquet(self.root / _APPENDS)
-        return rows.select(*self.schema.names)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+            rows = reader.option("basePath", self.root / "data").parquet(
+                self.root / f"{{{','.join(sorted(watched))}}}"
+            )
+
+        # Both conditions look at paths alone. One SQL list is far cheaper than many literals.
+        present = "', '".join(
+            _digest(*partition_in(write, 1), *partition_in(folder, len(self.partition_by)))
+            for folder, write in writes.items()
+        )
+        folder = F.concat_ws("\0", "write", *(F.col(c).cast("string") for c in self.partition_by))
+        writer, number = (F.regexp_extract("write", r"^(.*)-(\d+)$", group) for group in (1, 2))
+        applied = F.from_json(F.lit(json.dumps(first.batches)), "map<string, bigint>")[writer]
+        is_later = number.try_cast("bigint") > F.coalesce(applied, F.lit(-1))
+        rows = rows.withColumn("_folder", F.sha1(folder))
+        return rows.where(is_later | F.expr(f"_folder IN ('{present}')")).select(*self.schema.names)
+
+    def append(self, rows: DataFrame, batch: Batch) -> bool:
         """Add ``rows``. Any number of writers may append at the same time.
 
-        Returns false, without evaluating ``rows``, if an earlier attempt has written
-        ``batch``. No rows means no files and no new version.
+        Streams may see the files just before they are published, so an append that has failed
+        must be retried as the same ``batch``. That returns false, without evaluating ``rows``, if
+        the earlier attempt has written them. No rows means no files and no new version.
         """
         if self.snapshot().has(batch):
             return False
-        name = f"{batch.writer}-{batch.number}" if batch else uuid4().hex
-        write = f"{_APPENDS}/write={name}"
+        write = f"{_APPENDS}/write={batch.writer}-{batch.number}"
         is_first_attempt = not self.root.exists(write)
         if is_first_attempt:
             with self.root.draft() as draft:
-                if not self._write(rows, draft, rebalance=True):
+                if not self._write(rows, draft):
                     return True
                 self.root.claim(draft, write)
         added = self._folders_of(write)
         self._publish(lambda current: replace(current, folders=current.folders + added), batch)
         return is_first_attempt
 
-    def rewrite(self, old: Snapshot, rows: DataFrame, batch: Batch | None = None) -> None:
+    def rewrite(
+        self,
+        old: Snapshot,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> None:
         """Put ``rows`` in the place of ``old``, which is all or part of the current version.
 
         Everything else, including rows appended in the meantime, keeps its files. Since
@@ -236,7 +286,7 @@ class Table:
         """
         if old.has(batch):
             return
-        added = self._write(rows, f"{_REWRITES}/write={uuid4().hex}", rebalance=True)
+        added = self._write(rows, f"{_REWRITES}/write={uuid4().hex}", sort_by=sort_by)
 
         def swap(current: Snapshot) -> Snapshot:
             if current.rewrites != old.rewrites:
@@ -257,13 +307,23 @@ class Table:
         """Replace everything that the table holds."""
         self.rewrite(self.snapshot(), rows)
 
+    def add_column(self, name: str, kind: DataType) -> None:
+        """Give the table a column that is null in all stored rows. No data file changes."""
+        if name in self.schema.names:
+            if self.schema[name].dataType != kind:
+                raise ValueError(f"{self.root.location} has {self.schema[name].simpleString()}")
+            return
+        widened = struct_of(self.schema, **{name: kind})
+        self._publish(lambda now: replace(_swapped(now, now.only(()), ()), schema=widened), None)
+        self.schema = widened
+
     def _declaration(self) -> str:
         return f"{self.schema.simpleString()} partitioned by {list(self.partition_by)}"
 
-    def _write(self, rows: DataFrame, name: str, rebalance: bool) -> tuple[str, ...]:
+    def _write(self, rows: DataFrame, name: str, **layout) -> tuple[str, ...]:
         """Write ``rows`` below ``name``, and return the folders of their partitions."""
         declared = rows.select(*self.schema.names).to(self.schema)
-        write_partitioned(declared, self.root / name, self.partition_by, rebalance=rebalance)
+        write_partitioned(declared, self.root / name, self.partition_by, **layout)
         folders = self._folders_of(name)
         if any(_NO_VALUE in folder for folder in folders):
             raise ValueError(f"the partition columns {self.partition_by} cannot be null or empty")
@@ -272,17 +332,6 @@ class Table:
     def _folders_of(self, write: str) -> tuple[str, ...]:
         return tuple(sorted(self.root.find(write + "/*=*" * len(self.partition_by))))
 
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so doubling steps find the last without a long listing."""
-        version, step = self._last_seen, 1
-        while step:
-            if self.root.exists(f"{_VERSIONS}/{version + step}"):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._last_seen = version
-        return version
-
     def _publish(self, change: Callable[[Snapshot], Snapshot], batch: Batch | None) -> None:
         """Publish ``change`` of the newest version, starting over if someone else is faster."""
         applied = {batch.writer: batch.number} if batch else {}
@@ -291,11 +340,13 @@ class Table:
             following = replace(change(current), version=current.version + 1, batches=batches)
             if self._try_publish(following):
                 log.info("published version %d of %s", following.version, self.root.location)
-                return
+                break
+        manifests.follow_change(self)
 
     def _try_publish(self, snapshot: Snapshot) -> bool:
+        require_atomic_renames(self.root.location)
         saved = {
-            "schema": self.schema.jsonValue(),
+            "schema": snapshot.schema.jsonValue(),
             "partition_by": self.partition_by,
             "folders": snapshot.folders,
             "batches": snapshot.batches,
@@ -306,8 +357,24 @@ class Table:
             return self.root.claim(draft, f"{_VERSIONS}/{snapshot.version}")
 
 
+def _newest_version(root: Folder, known: int) -> int:
+    """Versions have no gaps, so doubling steps find the last without a long listing."""
+    version, step = known, 1
+    while step:
+        if root.exists(f"{_VERSIONS}/{version + step}"):
+            version, step = version + step, step * 2
+        else:
+            step //= 2
+    return version
+
+
+def _digest(*parts: str) -> str:
+    return sha1("\0".join(parts).encode(), usedforsecurity=False).hexdigest()
+
+
 def _swapped(current: Snapshot, old: Snapshot, added: tuple[str, ...]) -> Snapshot:
-    if not set(old.folders) <= set(current.folders):
+    # A job that opened the table before a column was added would lose that column's values.
+    if current.schema != current.table.schema or not set(old.folders) <= set(current.folders):
         raise ConcurrentRewriteError(current.table.root.location)
     return replace(current, folders=_without(current.folders, old.folders) + added)
 

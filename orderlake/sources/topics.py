@@ -1,14 +1,19 @@
 """Message topics, read as broker records from Kafka or from Parquet archives of it."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Protocol
+import json
+import re
+import time
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from math import ceil
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import BROKER_RECORD
-from orderlake.sources.parquet import stream_files
+from orderlake.sources.parquet import stream_files, write_options
+from orderlake.sources.storage import Folder, in_parallel
 
 # A broker partition with more new messages than this is read by several tasks.
 _MESSAGES_PER_TASK = 1_000_000
@@ -19,6 +24,8 @@ class Topic(Protocol):
 
     # What its senders' timestamps count: 'seconds', 'millis' or 'micros'.
     epoch_unit: str
+    # The broker partitions to read, where several consumers share them out; all by default.
+    partitions: Sequence[int] | None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
@@ -35,12 +42,14 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     epoch_unit: str = "millis"
+    partitions: Sequence[int] | None = None
 
     def source_options(self, max_messages: int | None = None) -> dict[str, str]:
         """The connector's options. Lost messages are skipped rather than failing the job."""
+        share = {"assign": json.dumps({self.name: self.partitions})}
         chosen = {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
+            **({"subscribe": self.name} if self.partitions is None else share),
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
@@ -61,8 +70,9 @@ class KafkaTopic:
 class ArchivedTopic:
     """Broker records in Parquet files.
 
-    A batch takes whole files, and at least one. To turn a cap on messages into one on files,
-    the largest file is measured unless ``messages_per_file`` is given.
+    A batch takes whole files. To turn a cap on messages into one on files, the largest file is
+    measured at the start, unless ``messages_per_file`` is given. A file with more messages than the
+    cap fails the stream; :meth:`split` makes smaller ones.
     """
 
     location: str
@@ -70,27 +80,53 @@ class ArchivedTopic:
     # For an archive of too few files to keep the cores busy: the tasks that should parse it.
     tasks: int | None = None
     epoch_unit: str = "millis"
+    partitions: Sequence[int] | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._spread(self._stored(spark))
 
     def stream(self, spark: SparkSession, max_messages: int | None = None) -> DataFrame:
-        max_files = None
-        if max_messages is not None:
-            per_file = self.messages_per_file or self._largest_file(spark) or max_messages
-            max_files = max(1, max_messages // per_file)
-        return self._spread(stream_files(spark, self.location, BROKER_RECORD, max_files))
+        if max_messages is None:
+            return self._spread(stream_files(spark, self.location, BROKER_RECORD))
+        too_large = f"{self.location} has a file of over {max_messages} messages; split the archive"
+        per_file = self.messages_per_file or self.largest_file(spark) or max_messages
+        if per_file > max_messages:
+            raise ValueError(too_large)
+        records = stream_files(spark, self.location, BROKER_RECORD, max_messages // per_file)
+        fits = F.assert_true(F.col("_metadata.row_index") < max_messages, too_large).isNull()
+        return self._spread(records.where(fits))
+
+    def largest_file(self, spark: SparkSession) -> int | None:
+        """The most messages in any one file; none if there is no message."""
+        sizes = self._stored(spark).groupBy("_metadata.file_path").count()
+        return sizes.agg(F.max("count")).first()[0]
+
+    def split(self, spark: SparkSession, location: str, messages_per_file: int) -> Self:
+        """Copy the archive to a new folder, in small files that stream in the order of arrival."""
+        records, folder = self._stored(spark), Folder(spark, location)
+        arrival = ("broker_ts", "partition_no", "offset_no")
+        tasks = max(1, ceil(records.count() / _MESSAGES_PER_TASK))
+        writer = records.repartitionByRange(tasks, *arrival).sortWithinPartitions(*arrival).write
+        writer.options(maxRecordsPerFile=messages_per_file, **write_options(folder.location))
+        writer.parquet(folder.location)
+
+        # Streams take files by their times, but tasks write side by side. Names tell the order.
+        def task_and_number(name: str) -> list[int]:
+            return list(map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()))
+
+        names = sorted(folder.find("part-*"), key=task_and_number)
+        earliest = round(time.time() * 1000) - len(names)
+        in_parallel(lambda at: folder.stamp(names[at], earliest + at), range(len(names)))
+        return replace(self, location=location, messages_per_file=messages_per_file, tasks=None)
 
     def _stored(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(BROKER_RECORD).parquet(self.location)
 
     def _spread(self, records: DataFrame) -> DataFrame:
+        if self.partitions is not None:
+            records = records.where(F.col("partition_no").isin(*self.partitions))
         return records.repartition(self.tasks, "offset_no") if self.tasks else records
 
-    def _largest_file(self, spark: SparkSession) -> int | None:
-        sizes = self._stored(spark).groupBy("_metadata.file_path").count()
-        return sizes.agg(F.max("count")).first()[0]
-
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of ``BROKER_RECORD``."""
@@ -104,8 +140,9 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_columns(messages: DataFrame) -> DataFrame:
-    """``msg_key`` and ``msg_value`` as the UTF-8 ``key`` and ``value`` of Spark's Kafka sink."""
-    return messages.select(
-        F.col("msg_key").cast("binary").alias("key"),
-        F.col("msg_value").cast("binary").alias("value"),
-    )
+    """``msg_key`` and ``msg_value`` as the UTF-8 ``key`` and ``value`` of Spark's Kafka sink.
+
+    Other columns stay, and the sink ignores them.
+    """
+    encoded = {name: F.col(f"msg_{name}").cast("binary") for name in ("key", "value")}
+    return messages.withColumns(encoded).drop("msg_key", "msg_value")

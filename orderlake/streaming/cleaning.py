@@ -44,33 +44,37 @@ ENRICHED_MESSAGES = TableSpec(
 
 
 def start_order_validation(
-    records: DataFrame, lake: Lake, every: timedelta | None = None
+    records: DataFrame, lake: Lake, every: timedelta | None = None, epoch_unit: str = "millis"
 ) -> StreamingQuery:
     """A stricter ingest: good orders go to the raw table, the rest to ``REJECTED_ORDERS``."""
     accepted, rejected = lake.raw_orders, lake.table(REJECTED_ORDERS)
 
     def route(rows: DataFrame, batch: Batch) -> None:
-        checked = validate_orders(rows).withColumns(hour_columns("broker_ts"))
+        checked = validate_orders(rows, epoch_unit).withColumns(hour_columns("broker_ts"))
         _route(checked, accepted, rejected, batch)
 
     return start(records, lake.checkpoint("order_validation"), route, every)
 
 
 def start_member_validation(
-    records: DataFrame, tiers: DataFrame, lake: Lake, every: timedelta | None = None
+    records: DataFrame,
+    tiers: DataFrame,
+    lake: Lake,
+    every: timedelta | None = None,
+    epoch_unit: str = "millis",
 ) -> StreamingQuery:
     """A stricter ingest: good events go to the raw table, the rest to ``REJECTED_MEMBERS``."""
     accepted, rejected = lake.raw_members, lake.table(REJECTED_MEMBERS)
 
     def route(rows: DataFrame, batch: Batch) -> None:
-        checked = validate_members(rows, tiers).withColumn("owner_group", owner_group())
+        checked = validate_members(rows, tiers, epoch_unit).withColumn("owner_group", owner_group())
         _route(checked, accepted, rejected, batch)
 
     return start(records, lake.checkpoint("member_validation"), route, every)
 
 
 def start_order_dedup(
-    records: DataFrame, lake: Lake, every: timedelta | None = None
+    records: DataFrame, lake: Lake, every: timedelta | None = None, epoch_unit: str = "millis"
 ) -> StreamingQuery:
     """Append the first sighting of each order revision to ``DISTINCT_ORDERS``.
 
@@ -78,7 +82,8 @@ def start_order_dedup(
     is the memory instead: copies share their event date, so a batch looks only at its own dates.
     """
     target = lake.table(DISTINCT_ORDERS)
-    orders = parse_orders(records).select(*ORDER_COLUMNS).dropna(subset=["order_id", "event_ts"])
+    orders = parse_orders(records, epoch_unit).select(*ORDER_COLUMNS)
+    orders = orders.dropna(subset=["order_id", "event_ts"])
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
         with cached(rows.distinct().withColumn("event_date", utc_date("event_ts"))) as candidates:
@@ -89,7 +94,11 @@ def start_order_dedup(
 
 
 def start_order_enrichment(
-    records: DataFrame, members: DataFrame, lake: Lake, every: timedelta | None = None
+    records: DataFrame,
+    members: DataFrame,
+    lake: Lake,
+    every: timedelta | None = None,
+    epoch_unit: str = "millis",
 ) -> StreamingQuery:
     """Append each order message to ``ENRICHED_MESSAGES`` with its owner's last known tier.
 
@@ -97,7 +106,7 @@ def start_order_enrichment(
     """
     target = lake.table(ENRICHED_MESSAGES)
     tiers = materialize(current_memberships(members).drop("event_ts"), "memberships")
-    orders = parse_orders(records).select(
+    orders = parse_orders(records, epoch_unit).select(
         "partition_no", "offset_no", *ORDER_COLUMNS, utc_date("broker_ts").alias("broker_date")
     )
 

@@ -1,16 +1,19 @@
 """The second stage: from the raw tables into the curated table, by a stream-stream join.
 
-Spark keeps the rows that may still match and forgets them as the watermark passes. It cannot
-split a hot key of a stateful join by itself, so the key has three parts: the owner, the time
-bucket, and a *lane*. A hot owner's orders are dealt out over several lanes, and its few
-membership events are copied to each of them.
+Spark keeps the rows that may still match in RocksDB, and forgets them as the watermark passes. The
+key has three parts, so that no owner fills a task: the owner, the time bucket and a lane.
+
+A backlog would enter that state whole, only to be forgotten a moment later. So each run first
+*settles* the orders that no earlier run has seen and that no later row can match, in a plain batch
+join. Only the rows at the two ends of the backlog go through the stream.
 """
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from math import ceil
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from orderlake.functions.clock import HOUR, MILLISECOND, micros, shifted
-from orderlake.functions.keys import row_address
-from orderlake.operators.interval_join import MATCH_SPAN, member_side, time_bucket
+from orderlake.operators.interval_join import MATCH_SPAN, matching_pairs, member_side, time_bucket
 from orderlake.operators.latest import is_placed, placed
+from orderlake.operators.merge import cached
 from orderlake.operators.messages import LAST_EPOCH_MILLIS
-from orderlake.operators.skew import HotKeys
 from orderlake.schemas import ENRICHED_COLUMNS, ENRICHED_ORDER, INGEST_COLUMNS, struct_of
 from orderlake.session import defaults, settings, tuned
 from orderlake.sources.lake import Lake
 from orderlake.sources.storage import Folder
 from orderlake.sources.table import Batch, Table, TableSpec
-from orderlake.streaming.runner import decided_once, start, wait_for
+from orderlake.streaming.lanes import Lanes
+from orderlake.streaming.runner import start, wait_for, writer_of
 
 CURATED_WITH_UNMATCHED = TableSpec(
     "curated_with_unmatched", struct_of(ENRICHED_ORDER, is_matched=BooleanType()), INGEST_COLUMNS
@@ -44,7 +47,9 @@ _ROCKSDB = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _SIGNALS = "signals"
-_NEWEST_TIMES = "newest.json"
+_RUN = "run.json"
+# In microseconds, a time before the year 1.
+_LONG_AGO = -(1 << 56)
 
 
 @dataclass(frozen=True)
@@ -56,20 +61,49 @@ class JoinRules:
     member_lateness: timedelta = 3 * HOUR
     # Also emit orders without a match, once none can come, and add the column ``is_matched``.
     keep_unmatched: bool = False
-    # Lanes per hot owner. By default they are measured in the order table at the first start.
+    # Lanes for the orders of each hot owner. By default they are measured at the first start.
     hot_owners: Mapping[str, int] | None = None
-    # Keep the state in RocksDB. The heap is faster, but only for an input known to be small.
-    state_on_disk: bool = True
-    # How many tasks hold the state; by default as many as the session's shuffles have.
-    state_partitions: int | None = None
     # Spark's first watermark is 1970-01-01 00:00 and drops all rows up to that time. Inside the
     # join all times are this much later, which by default saves the earliest that messages have.
     head_start: timedelta = MILLISECOND
 
+    def cutoff(self, newest: Mapping[str, int]) -> int:
+        """The time up to which rows are late, once each side has reached its ``newest``."""
+        if len(newest) < 2:
+            return _LONG_AGO
+        by_orders = newest["orders"] - micros(self.order_lateness)
+        return min(by_orders, newest["members"] - micros(self.member_lateness))
+
 
 STANDARD_RULES = JoinRules()
 
 
+@dataclass(frozen=True)
+class _Run:
+    """What a run decides at its start, so that a restart can repeat it. Times are microseconds."""
+
+    first_batch: int = -1
+    # Rows up to this time are late. Spark's watermark says nearly the same, but works in whole
+    # milliseconds and forgets each side's own progress at a restart.
+    cutoff: int = _LONG_AGO
+    # The orders after one time and up to the other are settled, from these versions of the tables.
+    settled_after: int = _LONG_AGO
+    settled_until: int = _LONG_AGO
+    versions: dict[str, int] = field(default_factory=dict)
+    # Each side's greatest time so far. Every batch saves it anew before it is committed.
+    newest: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def settles(self) -> bool:
+        return self.settled_after < self.settled_until
+
+    def having_seen(self, times: DataFrame) -> Self:
+        """This run, after rows with the given ``side`` and ``event_ts``."""
+        seen = times.groupBy("side").agg(F.max(F.unix_micros("event_ts"))).collect()
+        newer = {side: max(time, self.newest.get(side, time)) for side, time in seen}
+        return replace(self, newest=self.newest | newer)
+
+
 class MembershipJoin:
     """Streams two raw tables into ``target``, pairing orders with recent membership events."""
 
@@ -82,14 +116,13 @@ class MembershipJoin:
         rules: JoinRules = STANDARD_RULES,
     ):
         self._spark = target.spark
-        self._orders = orders
-        self._members = members
+        self._sources = {"orders": orders, "members": members}
         self._target = target
         self._checkpoint = Folder(self._spark, checkpoint)
         self._rules = rules
 
     @classmethod
-    def of(cls, lake: Lake, rules: JoinRules = STANDARD_RULES) -> "MembershipJoin":
+    def of(cls, lake: Lake, rules: JoinRules = STANDARD_RULES) -> Self:
         """The join that fills a lake's curated table, or its ``CURATED_WITH_UNMATCHED``."""
         if rules.keep_unmatched:
             target, job = lake.table(CURATED_WITH_UNMATCHED), "outer_join"
@@ -98,14 +131,25 @@ class MembershipJoin:
         return cls(lake.raw_orders, lake.raw_members, target, lake.checkpoint(job), rules)
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
-        """Start or resume the stream."""
-        # A span of days would otherwise be an hour off when daylight saving changes.
-        chosen = {"spark.sql.session.timeZone": "UTC"}
-        if self._rules.state_partitions:
-            chosen["spark.sql.shuffle.partitions"] = str(self._rules.state_partitions)
-        on_disk = self._rules.state_on_disk and self._spark.conf.get(_STATE_STORE, None) is None
-        with settings(self._spark, chosen), defaults(self._spark, _ROCKSDB if on_disk else {}):
-            return start(self._joined(), self._checkpoint.location, self._append, every)
+        """Settle the backlog, then start or resume the stream.
+
+        A new checkpoint joins all present rows, so it refuses a target that holds some already.
+        """
+        if not self._checkpoint.exists(_RUN) and not self._target.read().isEmpty():
+            raise ValueError(f"empty {self._target.root.location} before taking a new checkpoint")
+        where = self._checkpoint.location
+        streams = {side: table.stream(where, side) for side, table in self._sources.items()}
+        with tuned(self._spark):
+            run = self._begin_run()
+            if run.settles:
+                self._settle(run)
+        chosen_store = self._spark.conf.get(_STATE_STORE, None)
+        with (
+            # A span of days would otherwise be an hour off when daylight saving changes.
+            settings(self._spark, {"spark.sql.session.timeZone": "UTC"}),
+            defaults(self._spark, {} if chosen_store else _ROCKSDB),
+        ):
+            return start(self._joined(run, **streams), where, self._store, every)
 
     def drain(self, *, sweep: bool = True) -> None:
         """Join all rows that have arrived since the last run, and stop.
@@ -116,14 +160,7 @@ class MembershipJoin:
         """
         closing_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": str(sweep)}
         with tuned(self._spark), settings(self._spark, closing_batch):
-            query = self.start()
-            wait_for(query)
-        newest = self._newest_times()
-        for progress in query.recentProgress:
-            for side, (time,) in progress.observedMetrics.items():
-                if time is not None:
-                    newest[side] = max(time, newest.get(side, time))
-        self._checkpoint.put(_NEWEST_TIMES, json.dumps(newest))
+            wait_for(self.start())
 
     def finish(self) -> None:
         """Declare that both inputs have ended, and drain them.
@@ -134,13 +171,56 @@ class MembershipJoin:
         self._checkpoint.put(f"{_SIGNALS}/end", "end of input")
         self.drain()
 
-    def _joined(self) -> DataFrame:
+    def _begin_run(self) -> _Run:
+        """Plan a run over what is new, unless the last one died with its plan half done."""
+        last = self._saved_run()
+        commits = self._checkpoint.find("commits/[0-9]*")
+        batch_no = 1 + max((int(name.rpartition("/")[2]) for name in commits), default=-1)
+        took_nothing = last.first_batch == batch_no
+        if (took_nothing and last.settles) or self._checkpoint.exists(f"offsets/{batch_no}"):
+            return last
+
+        versions, times = {}, []
+        for side, table in self._sources.items():
+            stored = table.snapshot()
+            new = stored.since(table.snapshot(last.versions.get(side, 0)))
+            versions[side] = stored.version
+            times.append(_times(placed(new.read()), side))
+        run = last.having_seen(DataFrame.union(*times))
+        # Orders beyond this have not been seen, and neither have the events that they match.
+        seen_until = max(last.newest.values(), default=_LONG_AGO) + micros(self._rules.span)
+        run = replace(
+            run,
+            first_batch=batch_no,
+            cutoff=last.cutoff if took_nothing else self._rules.cutoff(last.newest),
+            settled_after=seen_until,
+            settled_until=self._rules.cutoff(run.newest),
+            versions=versions,
+        )
+        self._save(run)
+        return run
+
+    def _settle(self, run: _Run) -> None:
+        rules, after, until = self._rules, run.settled_after, run.settled_until
+        orders, members = (t.snapshot(run.versions[s]).read() for s, t in self._sources.items())
+        pairs = matching_pairs(
+            placed(orders).where(_between(after, until)),
+            members.where(_between(after - micros(rules.span), until)),
+            rules.span,
+            rules.keep_unmatched,
+        )
+        self._target.append(pairs, Batch(f"{writer_of(self._checkpoint)}-settled", run.first_batch))
+
+    def _joined(self, run: _Run, orders: DataFrame, members: DataFrame) -> DataFrame:
+        """The pairs of the rows that are not settled, and each such row's ``side`` and time."""
         rules, lanes = self._rules, self._lanes()
-        incoming = self._orders.stream().withColumn("lane", F.pmod(row_address(), lanes))
-        orders = self._in_time(incoming, "orders").withColumn("bucket", time_bucket(rules.span))
-        members = member_side(self._in_time(self._members.stream(), "members"), rules.span)
-        members = members.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        unplaced = orders.where(~is_placed())
+        orders = lanes.deal_orders(orders).where(_is_unsettled(run, timedelta()))
+        members = lanes.deal_members(members).where(_is_unsettled(run, rules.span))
+        times = _times(orders, "orders").union(_times(members, "members"))
+        orders = orders.withColumn("bucket", time_bucket(rules.span))
         orders = self._with_watermark(orders, "event_ts", rules.order_lateness)
+        members = member_side(members, rules.span, "lane")
         members = self._with_watermark(members, "member_ts", rules.member_lateness)
 
         keys = {name: f"member_{name}" for name in ("order_owner", "bucket", "lane")}
@@ -152,33 +232,11 @@ class MembershipJoin:
         joined = orders.join(members.withColumnsRenamed(keys), matches, kind).withColumn(
             "event_ts", shifted("event_ts", -rules.head_start)
         )
-        if not rules.keep_unmatched:
-            return joined.select(*ENRICHED_COLUMNS)
-        # Orders without owner or time can never match, so they do not wait in the state.
-        return joined.unionByName(incoming.where(~is_placed()), allowMissingColumns=True).select(
-            *ENRICHED_COLUMNS, F.col("member_ts").isNotNull().alias("is_matched")
-        )
-
-    def _in_time(self, rows: DataFrame, side: str) -> DataFrame:
-        """Drop the rows that earlier runs have made late, and note the newest time of the rest.
-
-        Spark's watermark does nearly the same, but works in whole milliseconds and forgets
-        each side's own progress at a restart, so it may lag behind the true cutoff.
-        """
-        rules, newest, time = self._rules, self._newest_times(), F.unix_micros("event_ts")
-        rows = placed(rows)
-        if newest.keys() == {"orders", "members"}:
-            cutoff = min(
-                newest["orders"] - micros(rules.order_lateness),
-                newest["members"] - micros(rules.member_lateness),
-            )
-            rows = rows.where(time > cutoff)
-        return rows.observe(side, F.max(time).alias("newest"))
-
-    def _newest_times(self) -> dict[str, int]:
-        """Per side, the greatest event time of all finished runs, in microseconds."""
-        saved = self._checkpoint.exists(_NEWEST_TIMES)
-        return json.loads(self._checkpoint.read(_NEWEST_TIMES)) if saved else {}
+        if rules.keep_unmatched:
+            # Orders without owner or time can never match, so they do not wait in the state.
+            joined = joined.unionByName(unplaced, allowMissingColumns=True)
+        pairs = joined.select(*ENRICHED_COLUMNS, F.col("member_ts").isNotNull().alias("is_matched"))
+        return pairs.unionByName(times, allowMissingColumns=True)
 
     def _with_watermark(self, rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
         delay = f"{ceil(lateness / MILLISECOND)} milliseconds"
@@ -198,25 +256,30 @@ class MembershipJoin:
         signalled = rows.unionByName(signal, allowMissingColumns=True)
         return signalled.withWatermark(time, delay).where(F.col(time) < end_of_time)
 
-    def _lanes(self) -> Column:
-        """The number of lanes of a row's owner. Stored state depends on it, so it is fixed."""
-        hot = decided_once(self._spark, self._checkpoint.location, "lanes", self._hot_owners)
-        if not hot:
-            return F.lit(1).cast("bigint")
-        owner = F.col("order_owner")
-        lookup = F.create_map(*(F.lit(part) for entry in hot.items() for part in entry))
-        # Spark searches a map entry by entry, so ordinary owners are ruled out by a set first.
-        return F.when(owner.isin(*hot), lookup[owner]).otherwise(1).cast("bigint")
+    def _lanes(self) -> Lanes:
+        """Stored state depends on the lanes, so they are fixed at the first start."""
 
-    def _hot_owners(self) -> dict[str, int]:
-        if self._rules.hot_owners is not None:
-            return dict(self._rules.hot_owners)
-        return HotKeys.of("order_owner", self._orders.read().dropna(subset="order_owner")).lanes
+        def decide() -> dict:
+            if self._rules.hot_owners is not None:
+                return asdict(Lanes(dict(self._rules.hot_owners), {}))
+            lanes = Lanes.measure(*(table.read() for table in self._sources.values()))
+            # An order that was copied to several lanes would seem unmatched in most of them.
+            return asdict(replace(lanes, by_members={}) if self._rules.keep_unmatched else lanes)
 
-    def _append(self, rows: DataFrame, batch: Batch) -> None:
-        if not self._target.append(rows, batch):
-            # The rows of a repeated batch are stored, but its state must still be computed.
-            rows.write.format("noop").mode("append").save()
+        return Lanes(**self._checkpoint.decided_once("lanes", decide))
+
+    def _store(self, output: DataFrame, batch: Batch) -> None:
+        with cached(output):
+            is_pair = F.col("side").isNull()
+            self._save(self._saved_run().having_seen(output.where(~is_pair)))
+            self._target.append(output.where(is_pair), batch)
+
+    def _saved_run(self) -> _Run:
+        is_saved = self._checkpoint.exists(_RUN)
+        return _Run(**json.loads(self._checkpoint.read(_RUN))) if is_saved else _Run()
+
+    def _save(self, run: _Run) -> None:
+        self._checkpoint.put(_RUN, json.dumps(asdict(run)))
 
 
 def join_raw_tables(
@@ -231,3 +294,22 @@ def join_raw_tables(
         join.drain()
     else:
         wait_for(join.start(every))
+
+
+def _times(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select(F.lit(side).alias("side"), "event_ts")
+
+
+def _is_unsettled(run: _Run, reach: timedelta) -> Column:
+    """Whether a row is in time, and the stream needs it for orders up to ``reach`` after it."""
+    is_settled = _between(run.settled_after, run.settled_until - micros(reach))
+    return is_placed() & _after(run.cutoff) & ~(is_settled & F.lit(run.settles))
+
+
+def _between(after: int, until: int) -> Column:
+    return _after(after) & ~_after(until)
+
+
+def _after(time: int) -> Column:
+    """A plain comparison, by which scans skip the files and row groups of other times."""
+    return F.col("event_ts") > F.timestamp_micros(F.lit(time))

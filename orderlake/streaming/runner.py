@@ -1,11 +1,9 @@
 """Starting streams so that each batch is applied once, and waiting for them."""
 
-import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from threading import Lock
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +42,8 @@ def start(
     With the ``output_mode`` 'update', an aggregate hands over the groups that a batch changed.
     """
     spark = rows.sparkSession
-    writer = decided_once(spark, checkpoint, "writer", lambda: uuid4().hex)
+    folder = Folder(spark, checkpoint)
+    writer = writer_of(folder)
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         # Stateful streams turn adaptive execution off. The writes that follow depend on it to
@@ -58,7 +57,7 @@ def start(
     with (
         _STARTING,
         tuned(spark),
-        defaults(spark, _LOCAL_CHECKPOINTS if Folder(spark, checkpoint).is_local else {}),
+        defaults(spark, _LOCAL_CHECKPOINTS if folder.is_local else {}),
         _scheduler_pool(spark, checkpoint.rpartition("/")[2]),
     ):
         sink = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)
@@ -72,6 +71,11 @@ def drain(rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Batch],
         wait_for(start(rows, checkpoint, apply))
 
 
+def writer_of(checkpoint: Folder) -> str:
+    """The name under which the stream with this checkpoint stores its batches."""
+    return checkpoint.decided_once("writer", lambda: uuid4().hex)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     with supervised(*queries):
@@ -91,14 +95,6 @@ def supervised(*queries: StreamingQuery) -> Iterator[list[StreamingQuery]]:
             query.stop()
 
 
-def decided_once(spark: SparkSession, checkpoint: str, name: str, decide: Callable[[], Any]) -> Any:
-    """A JSON value that is chosen at a stream's first start and holds for its checkpoint."""
-    folder, file = Folder(spark, checkpoint), f"{name}.json"
-    if not folder.exists(file):
-        folder.put(file, json.dumps(decide()))
-    return json.loads(folder.read(file))
-
-
 @contextmanager
 def _scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
     """A stream inherits the pool of the thread that starts it, and so gets its fair share."""

@@ -13,15 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
 from orderlake.functions.clock import DAY, HOUR, period_no, period_start, shifted, utc_date
+from orderlake.functions.keys import OWNER_GROUPS, newest_first, owner_group
 from orderlake.operators.interval_join import MATCH_SPAN
 from orderlake.operators.latest import current_memberships, placed
-from orderlake.operators.merge import merge_into, own_partitions
+from orderlake.operators.merge import cached, merge_into, own_partitions
 from orderlake.operators.messages import parse_members
 from orderlake.schemas import MEMBER_COLUMNS, RAW_MEMBER, struct_of
 from orderlake.sources.lake import Lake
 from orderlake.sources.partitions import Partition
 from orderlake.sources.table import Batch, Snapshot, TableSpec
-from orderlake.streaming.ingest import raw_member_rows
 from orderlake.streaming.runner import start
 
 CURRENT_MEMBERSHIPS = TableSpec("current_memberships", RAW_MEMBER, ("owner_group",))
@@ -56,19 +56,33 @@ COVERAGE = TableSpec(
 
 
 def start_current_memberships(
-    records: DataFrame, history: DataFrame, lake: Lake, every: timedelta | None = None
+    records: DataFrame,
+    history: DataFrame,
+    lake: Lake,
+    every: timedelta | None = None,
+    epoch_unit: str = "millis",
+    groups: int = OWNER_GROUPS,
 ) -> StreamingQuery:
-    """Keep each owner's newest event in ``CURRENT_MEMBERSHIPS``, starting from ``history``."""
+    """Keep each owner's newest event in ``CURRENT_MEMBERSHIPS``, starting from ``history``.
+
+    A batch rewrites only the groups in which some owner's row changes. The number of ``groups`` is
+    fixed at the table's first use; choose more of them than a usual batch has owners.
+    """
     target = lake.table(CURRENT_MEMBERSHIPS)
+    group = owner_group(target.root.decided_once("_owner_groups", lambda: groups))
 
     def newest(rows: DataFrame) -> DataFrame:
-        return raw_member_rows(current_memberships(rows))
+        return current_memberships(rows).withColumn("owner_group", group)
+
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        return newest(old.union(new))
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        merge_into(target, newest(rows), lambda old, new: newest(old.union(new)), batch=batch)
+        with cached(newest(rows)) as events:
+            merge_into(target, _news(target.snapshot(), events), combine, batch=batch)
 
     merge(history, Batch("history", 0))
-    events = parse_members(records).select(*MEMBER_COLUMNS)
+    events = parse_members(records, epoch_unit).select(*MEMBER_COLUMNS)
     return start(events, lake.checkpoint("current_memberships"), merge, every)
 
 
@@ -112,6 +126,15 @@ def start_coverage(
     return start(events, lake.checkpoint("coverage"), merge, every)
 
 
+def _news(stored: Snapshot, events: DataFrame) -> DataFrame:
+    """The events that beat their owner's stored one, if it has any."""
+    rank = newest_first("membership")
+    held = stored.only(own_partitions(stored, events)).read()
+    held = held.join(events, "order_owner", "left_semi").select("order_owner", rank.alias("held"))
+    wins = F.isnull("held") | (rank < F.col("held"))
+    return events.join(held, "order_owner", "left").where(wins).drop("held")
+
+
 def _by_hour(parts: DataFrame) -> DataFrame:
     first = F.min(F.struct("open_ts", "open_value"))
     last = F.min(F.struct(-F.unix_micros("close_ts"), "close_value"))
@@ -147,7 +170,10 @@ def _overlapped_partitions(stored: Snapshot, pieces: DataFrame) -> set[Partition
     """The pieces' own partitions, and those whose spans reach back into one of their days."""
     ends = F.array(period_no("span_start", DAY), period_no("span_end", DAY))
     days = sorted(day for (day,) in pieces.select(F.explode(ends)).distinct().collect())
-    extents = stored.read().groupBy(F.col("end_date").cast("string"))
+    if not days:
+        return set()
+    recent = stored.where(F.unix_date("end_date") >= days[0])
+    extents = recent.read().groupBy(F.col("end_date").cast("string"))
     extents = extents.agg(F.min(ends[0]), F.max(ends[1])).collect()
     overlapped = {
         (date,)

@@ -2,7 +2,8 @@
 
 When a revision supersedes another, the old one is withdrawn from its tier's total and the new
 one added. Counted revisions are appended to ``STANDING_REVISIONS``, so a batch writes only what
-it changes. Now and then the superseded ones are pruned.
+it changes. Now and then the superseded ones are pruned, and the rest laid out in ranges of ids. A
+batch reads only the ranges near its own ids.
 """
 
 from datetime import timedelta
@@ -14,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from orderlake.functions.keys import newest_first
 from orderlake.operators.latest import newest_per_order
-from orderlake.operators.merge import cached, merge_into
+from orderlake.operators.merge import BY_ID, among_ids_of, cached, merge_into
 from orderlake.schemas import struct_of
 from orderlake.sources.lake import Lake
 from orderlake.sources.table import Batch, TableSpec
@@ -48,13 +49,17 @@ def start_tier_totals(
     standing, totals = lake.table(STANDING_REVISIONS), lake.table(TIER_TOTALS)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(_takeovers(standing.read(), newest_per_order(rows))) as takeovers:
+        with (
+            cached(newest_per_order(rows)) as incoming,
+            cached(_takeovers(standing.read(), incoming)) as takeovers,
+        ):
             entries = _entries(takeovers, "new", 1).union(_entries(takeovers, "old", -1))
             # The totals go first: until the revisions are stored, a retry finds the same changes.
             merge_into(totals, _sums(entries), lambda old, new: _sums(old.union(new)), batch=batch)
-            standing.append(takeovers.select("order_id", "new.*"), batch)
+            counted = takeovers.select("order_id", "new.*")
+            standing.append(counted.sortWithinPartitions(*BY_ID), batch)
         if len(standing.snapshot().folders) > BATCHES_BEFORE_PRUNING:
-            standing.overwrite(newest_per_order(standing.read()))
+            standing.overwrite(newest_per_order(standing.read()).orderBy(*BY_ID))
 
     revisions = curated.dropna(subset="order_id").select(*STANDING_REVISIONS.schema.names)
     return start(revisions, lake.checkpoint("tier_totals"), update, every)
@@ -74,7 +79,8 @@ def _takeovers(counted: DataFrame, incoming: DataFrame) -> DataFrame:
         rank = newest_first("membership", "order_value").alias("rank")
         return F.struct(rank, "event_ts", "membership", "order_value").alias(name)
 
-    held = newest_per_order(counted.join(incoming, "order_id", "left_semi"))
+    nearby = counted.where(among_ids_of(incoming))
+    held = newest_per_order(nearby.join(incoming, "order_id", "left_semi"))
     return (
         incoming.select("order_id", as_revision("new"))
         .join(held.select("order_id", as_revision("old")), "order_id", "left")

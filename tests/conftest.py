@@ -45,6 +45,13 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def few_tasks(spark) -> Iterator[None]:
+    """Every task of a stateful stream opens a store of its own, which takes a while."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(params=["whole keys", "split keys"])
 def any_size(spark, request) -> Iterator[None]:
     with settings(spark, AS_IF_LARGE if request.param == "split keys" else {}):
@@ -53,6 +60,8 @@ def any_size(spark, request) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

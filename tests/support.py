@@ -139,6 +139,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows Parquet hands to Spark for a plan with one scan and no shuffle."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def query(exports: str, sql: str) -> pa.Table:
     """What DuckDB makes of ``sql`` over a folder of exports."""
     with duckdb.connect() as connection:

@@ -10,6 +10,7 @@ from orderlake.cli import main
 from orderlake.plans.registry import PLANS
 from orderlake.schemas import RAW_ORDER
 from orderlake.session import settings
+from orderlake.sources.manifests import read_listed_files
 from tests.support import (
     assert_rows,
     at,
@@ -108,6 +109,18 @@ def test_looking_after_the_raw_table(spark, lake, topics, run, tmp_path):
     assert_rows(lake.raw_orders.read(), [(3,)], "order_id")
 
 
+def test_correcting_a_lake(lake, topics, run, tmp_path):
+    run("split", topics[1], tmp_path / "single", "--max-messages", 1)
+    run("drain", lake.root, topics[0], tmp_path / "single")
+    run("manifests", f"{lake.root}/processed", "--keep-current")
+    run("widen", f"{lake.root}/raw/order", "channel", "string")
+    deliver(tmp_path / "corrected", RAW_ORDER, [order(3, "20:30")])
+    run("restate", lake.root, "2023-01-03", tmp_path / "corrected")
+    assert_rows(read_listed_files(lake.processed), [(3,)], "order_id")
+    run("delete", lake.root, "ANN")
+    assert read_listed_files(lake.processed).isEmpty()
+
+
 def test_a_plan_is_run_by_name(data_dir, run):
     assert "owner_rank" in run("plan", "top_owners_per_tier", data_dir / "sf0.001", "--rows", 1)
     with pytest.raises(SystemExit):

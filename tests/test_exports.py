@@ -36,7 +36,7 @@ def test_the_batches_of_a_topic_keep_to_its_cap(spark, sample, lake):
 
 
 def test_a_topic_can_be_replayed_in_the_order_of_arrival(spark, sample, lake):
-    topic, cap = sample.topic_in_arrival_order(TOPIC)
-    batches = batches_of(topic.stream(spark, cap), lake)
-    assert [max(one) < min(other) for one, other in pairwise(batches)] == [True] * (BATCHES - 1)
+    batches = batches_of(sample.topic_in_arrival_order(TOPIC, 17).stream(spark, 17), lake)
+    assert {len(batch) for batch in batches[:-1]} == {17}
+    assert all(max(one)[0] <= min(other)[0] for one, other in pairwise(batches))
     assert_rows(sample[TOPIC], sum(batches, []), "broker_ts", "offset_no")

@@ -1,5 +1,6 @@
 """From topics into the raw tables: nothing lost, nothing doubled, failures reported."""
 
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,12 +15,14 @@ from orderlake.streaming.runner import start, wait_for
 from tests.support import (
     assert_rows,
     at,
+    deliver,
     forget_last_commit,
     frame,
     hour_of,
     member_message,
     order_message,
     rows_of,
+    rows_scanned,
     send,
 )
 
@@ -47,6 +50,39 @@ def test_no_batch_exceeds_the_cap(lake, topic, run):
     assert_rows(lake.raw_orders.read(), [(0,), (1,), (2,), *[(None,)] * 3], "order_id")
 
 
+def test_a_file_beyond_the_cap_is_refused_until_the_archive_is_split(spark, lake, topic, run):
+    send(topic, *(order_message(number, "10:00") for number in range(7)))
+    with pytest.raises(ValueError, match="split the archive"):
+        run(Pace(max_messages=3))
+
+    def ingest(source: ArchivedTopic, job: str):
+        query = start_order_ingest(source, lake.raw_orders, lake.checkpoint(job), Pace(3))
+        wait_for(query)
+        return [progress.numInputRows for progress in query.recentProgress]
+
+    understated = ArchivedTopic(str(topic), messages_per_file=2)
+    with pytest.raises(StreamingQueryException, match="split the archive"):
+        ingest(understated, "whole")
+    assert ingest(understated.split(spark, f"{topic}-split", 3), "split") == [3, 3, 1]
+
+
+def test_a_file_is_read_however_old_it_seems(lake, topic, run):
+    send(topic, order_message(1, "10:00"))
+    run()
+    send(topic, order_message(2, "10:00"))
+    os.utime(topic / "1.parquet", (1, 1))
+    run()
+    assert_rows(lake.raw_orders.read(), [(1,), (2,)], "order_id")
+
+
+def test_a_consumer_reads_only_its_broker_partitions(spark, topic):
+    for partition_no in range(4):
+        deliver(topic, BROKER_RECORD, [(0, partition_no, at("10:00"), None, None)])
+    assert rows_scanned(ArchivedTopic(str(topic), partitions=[1, 3]).read(spark)) == 2
+    options = KafkaTopic("broker:9092", "orders", partitions=[1, 3]).source_options()
+    assert (options["assign"], options.get("subscribe")) == ('{"orders": [1, 3]}', None)
+
+
 def test_a_restart_takes_only_what_is_new(lake, topic, run):
     send(topic, order_message(1, "10:00"))
     run()

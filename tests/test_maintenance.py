@@ -1,14 +1,20 @@
 """Compacting and replacing parts of stored tables."""
 
+from datetime import date
 from math import ceil
 
 import pytest
 
-from orderlake.operators import compaction
+from orderlake.operators import compaction, corrections
+from orderlake.operators.corrections import delete_owners, restate_day
+from orderlake.operators.interval_join import matching_pairs, newest_matched_orders
 from orderlake.operators.replace import backfill_pairs, overwrite_partitions, replace_where
+from orderlake.plans.staging import load, store
+from orderlake.reports.matching import pair_shortfall
 from orderlake.schemas import ENRICHED_ORDER, MEMBER, RAW_ORDER
 from orderlake.session import settings
 from orderlake.sources.table import Table, TableSpec
+from orderlake.streaming.ingest import raw_member_rows
 from tests.support import assert_rows, at, enriched, failing, files_of, frame, order
 
 OLD, MORNING, NOON = order(1, "2022-12-29 10:00"), order(2, "09:00"), order(3, "12:00")
@@ -20,7 +26,7 @@ THIS_YEAR = "ingest_year = '23'"
 def table(spark, lake) -> Table:
     """Three partitions of twelve files each. All rows of a partition are identical."""
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
-        lake.raw_orders.append(frame(spark, RAW_ORDER, ROWS))
+        store(lake.raw_orders, frame(spark, RAW_ORDER, ROWS))
     assert file_counts(lake.raw_orders) == [12, 12, 12]
     return lake.raw_orders
 
@@ -59,12 +65,23 @@ def test_the_target_size_decides_the_count_and_a_second_run_rests(spark, table):
 
 def test_a_table_without_partitions_is_compacted_as_one(spark, lake):
     flat = lake.table(TableSpec("flat", RAW_ORDER))
-    flat.append(frame(spark, RAW_ORDER, ROWS).repartition(12))
+    store(flat, frame(spark, RAW_ORDER, ROWS).repartition(12))
     compaction.compact_to_size(spark, flat.root.location)
     assert file_counts(flat) == [1]
     assert_rows(flat.read(), ROWS)
 
 
+def test_compacting_appends_leaves_earlier_compactions_alone(spark, table):
+    compaction.compact_appends(spark, table.root.location)
+    before = files_of(table)
+    for _ in range(2):
+        store(table, frame(spark, RAW_ORDER, [NOON]))
+    compaction.compact_appends(spark, table.root.location)
+    assert file_counts(table) == [1, 1, 2]
+    assert before[NOON[4:]] < files_of(table)[NOON[4:]]
+    assert_rows(table.read(), [*ROWS, NOON, NOON])
+
+
 def test_a_failed_compaction_leaves_all_rows_readable(spark, table, monkeypatch):
     monkeypatch.setattr(compaction, "_deal_to_files", lambda old, *_: failing(old.read()))
     with pytest.raises(Exception, match="crash"):
@@ -75,7 +92,8 @@ def test_a_failed_compaction_leaves_all_rows_readable(spark, table, monkeypatch)
 def test_a_replacement_also_clears_hours_that_it_has_no_rows_for(spark, lake, table):
     before, corrected = files_of(table), order(9, "09:30")
     strays = lake.table(TableSpec("strays", RAW_ORDER))
-    replace_where(table, THIS_YEAR, frame(spark, RAW_ORDER, [corrected, OLD]), strays)
+    for _ in range(2):
+        replace_where(table, THIS_YEAR, frame(spark, RAW_ORDER, [corrected, OLD]), strays)
     assert_rows(table.read(), [*[OLD] * 120, corrected])
     assert_rows(strays.read(), [OLD])
     assert files_of(table)[OLD[4:]] == before[OLD[4:]]
@@ -100,8 +118,54 @@ def test_overwriting_touches_only_the_delivered_hours(spark, table):
 
 def test_a_backfill_empties_covered_hours_without_pairs_and_can_be_repeated(spark, lake):
     stored = [enriched(7, time) for time in ("09:00", "12:00", "15:00")]
-    lake.curated.append(frame(spark, ENRICHED_ORDER, stored))
+    store(lake.curated, frame(spark, ENRICHED_ORDER, stored))
     members = frame(spark, MEMBER, [("ann", "Opal", at("08:30"))])
     for _ in range(2):
         backfill_pairs(lake.curated, frame(spark, RAW_ORDER, [MORNING, NOON]), members)
     assert_rows(lake.curated.read(), [enriched(2, "09:00", "Opal"), enriched(7, "15:00")])
+
+
+@pytest.mark.parametrize(
+    ("stored", "missing", "surplus"),
+    [
+        ([(1, 1), (2, 1)], 0, 0),
+        ([(1, 1)] * 2, 1, 1),
+        ([(1, 1)] * 3, 1, 2),
+        ([(1, 7), (2, 7)], 2, 2),
+    ],
+)
+def test_reconciling_compares_whole_rows(spark, stored, missing, surplus):
+    orders = frame(spark, RAW_ORDER, [order(1, "09:00"), order(2, "09:00")])
+    members = frame(spark, MEMBER, [("ann", None, at("08:30"))])
+    curated = [enriched(order_id, "09:00", None, value=value) for order_id, value in stored]
+    report = pair_shortfall(orders, members, frame(spark, ENRICHED_ORDER, curated))
+    assert_rows(report, [(*MORNING[4:], 2, len(stored), missing, surplus)])
+
+
+def test_deleting_owners_touches_only_their_partitions_and_only_once(spark, lake):
+    stays = [order(1, "09:00", "\u212aim"), order(1, "12:00", None), order(1, "12:00", "kim\t")]
+    store(lake.raw_orders, frame(spark, RAW_ORDER, [*stays, order(1, "12:00", " KIM ")]))
+    before = files_of(lake.raw_orders)
+    for _ in range(2):
+        delete_owners(spark, lake.root, ["Kim "])
+    assert_rows(lake.raw_orders.read(), stays)
+    assert files_of(lake.raw_orders)[MORNING[4:]] == before[MORNING[4:]]
+    assert lake.raw_orders.snapshot().version == 2
+
+
+def test_an_interrupted_restatement_is_finished_by_the_next(spark, lake, monkeypatch):
+    earlier, other = order(1, "2023-01-02 09:00"), order(5, "2023-01-01 09:00")
+    orders = frame(spark, RAW_ORDER, [other, earlier, *(order(n, "09:00") for n in (1, 2, None))])
+    members = frame(spark, MEMBER, [("ann", "Jade", at(f"2023-01-0{n} 08:30")) for n in (1, 2, 3)])
+    derived = matching_pairs(orders, members), newest_matched_orders(orders, members)
+    load(dict(zip(lake.stages(), (orders, raw_member_rows(members), *derived), strict=True)))
+    before = files_of(lake.processed)
+    delivery = frame(spark, RAW_ORDER, [order(None, "09:00", value=8), order(3, "09:00"), other])
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="crash"):
+        patched.setattr(corrections, "newest_per_order", failing)
+        restate_day(spark, lake.root, date(2023, 1, 3), delivery)
+    restate_day(spark, lake.root, date(2023, 1, 3), delivery)
+    expected = [other, earlier, order(None, "09:00", value=8), order(3, "09:00")]
+    assert_rows(lake.processed.read().drop("membership"), expected)
+    assert files_of(lake.processed)[other[4:]] == before[other[4:]]

@@ -7,7 +7,11 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from orderlake.models.next_value import StepModel
+from orderlake.models.segments import SegmentModel
+from orderlake.models.tiers import TierModel
 from orderlake.operators.compaction import MAX_FILES, TARGET_FILE_BYTES
 from orderlake.operators.packing import FULL_BYTES
 from orderlake.plans import (
@@ -25,12 +29,28 @@ from orderlake.plans import (
     maintenance_sql,
     publishing,
     publishing_sql,
+    staging,
     topics,
     topics_sql,
 )
+from orderlake.sources.exports import Exports
+from orderlake.sources.lake import Lake
 from tests.support import assert_rows, hour_of, query, rows_of
 
 
+@pytest.fixture
+def lakes(monkeypatch) -> list[str]:
+    """The roots of the lakes that plans make."""
+    roots = []
+
+    def noted(spark, root: str) -> Lake:
+        roots.append(root)
+        return Lake(spark, root)
+
+    monkeypatch.setattr(staging, "Lake", noted)
+    return roots
+
+
 def assert_agrees(result, exports: str, sql: str) -> None:
     """The result has the rows of ``sql`` in all columns that the two have in common."""
     expected = query(exports, sql)
@@ -88,6 +108,12 @@ def test_exported_messages_parse_back_to_their_rows(spark, exports):
         assert "\n" not in message
 
 
+def test_the_exported_folder_holds_the_messages_as_bytes(spark, data_dir, lakes):
+    result = ingest.export_order_messages(spark, str(data_dir / "sf0.001"))
+    expected = [(k.encode(), v.encode()) for k, v in rows_of(result, "msg_key", "msg_value")]
+    assert_rows(spark.read.parquet(f"{lakes[0]}/order_messages"), expected, "key", "value")
+
+
 def test_distinct_estimates_are_within_five_percent(spark, exports):
     result = rows_of(analytics.approx_distinct_orders(spark, exports))
     estimates = {name: figures for name, *figures in result}
@@ -139,6 +165,39 @@ def test_live_run_publishes_true_matches_in_wall_clock_partitions(spark, exports
     assert Counter(untouched) == Counter(row for row in stored if row[0] not in replaced)
 
 
+def test_live_run_drains_thousands_of_messages_a_thousand_at_a_time(spark, data_dir, lakes):
+    exports = Exports(spark, str(data_dir / "sf0.01"))
+    end_to_end.live_lakehouse_run(spark, exports.folder.location)
+    lake = Lake(spark, lakes[0])
+    for topic, raw in {"order_topic": lake.raw_orders, "member_topic": lake.raw_members}.items():
+        batch = F.regexp_extract(F.input_file_name(), "write=[^/]*", 0).alias("batch")
+        sizes = [size for _, size in raw.read().select(batch).groupBy("batch").count().collect()]
+        assert sum(sizes) == exports[topic].count() > max(sizes) == 1000
+
+
+@pytest.mark.parametrize(
+    ("plan", "kind", "folder"),
+    [
+        (learning.next_value_model, StepModel, "next_value"),
+        (learning.tier_classifier, TierModel, "tiers"),
+        (learning.label_unmatched_orders, TierModel, "tiers"),
+        (learning.owner_segments, SegmentModel, "segments"),
+    ],
+)
+def test_learning_plans_save_the_model_that_they_fit(
+    spark, data_dir, lakes, monkeypatch, plan, kind, folder
+):
+    fitted, fit = [], kind.fit
+
+    def noted(rows):
+        fitted.append(fit(rows))
+        return fitted[-1]
+
+    monkeypatch.setattr(kind, "fit", noted)
+    plan(spark, str(data_dir / "sf0.001"))
+    assert [kind.load(spark, f"{lakes[0]}/models/{folder}")] == fitted
+
+
 def test_each_long_order_gets_a_prediction_of_its_newest_value(spark, exports):
     result = learning.next_value_model(spark, exports).toArrow()
     assert_agrees(result, exports, learning_sql.HELD_OUT_REVISIONS)

@@ -5,6 +5,8 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from orderlake.operators.merge import upsert_orders
+from orderlake.plans.staging import store
 from orderlake.schemas import ENRICHED_ORDER, INGEST_COLUMNS, RAW_ORDER
 from orderlake.sources import manifests
 from orderlake.sources.catalog import ExternalTable
@@ -25,7 +27,7 @@ def root(tmp_path) -> Path:
 @pytest.fixture
 def table(spark, root) -> Table:
     processed = Lake(spark, str(root)).processed
-    processed.append(frame(spark, ENRICHED_ORDER, [MORNING, NOON]))
+    store(processed, frame(spark, ENRICHED_ORDER, [MORNING, NOON]))
     return processed
 
 
@@ -56,12 +58,46 @@ def test_another_engine_finds_only_live_rows_through_the_manifests(table, root):
 def test_unchanged_manifests_can_be_left_alone(spark, table, root):
     manifests.write_manifests(table)
     untouched = manifest(root, "09").stat().st_ino
-    table.append(frame(spark, ENRICHED_ORDER, [NOON]))
+    store(table, frame(spark, ENRICHED_ORDER, [NOON]))
     manifests.write_manifests(table, only_changed=True)
     assert manifest(root, "09").stat().st_ino == untouched
     assert len(manifest(root, "12").read_text().splitlines()) == 2
 
 
+def test_a_file_that_a_manifest_lists_is_never_unused(table):
+    manifests.write_manifests(table)
+    table.overwrite(table.read())
+    assert table.unused_files().isEmpty()
+    manifests.write_manifests(table, only_changed=True)
+    assert table.unused_files().count() == 2
+
+
+def test_manifests_that_are_kept_current_follow_the_changes_of_any_job(spark, table, root):
+    manifests.keep_manifests_current(table)
+    untouched = manifest(root, "09").stat().st_ino
+    other = Table.open(spark, table.root.location)
+    upsert_orders(other, frame(spark, ENRICHED_ORDER, [enriched(2, "15:00")]))
+    assert manifest(root, "09").stat().st_ino == untouched
+    assert manifest(root, "12").read_text() == ""
+    assert_rows(manifests.read_listed_files(table), [MORNING, enriched(2, "15:00")])
+
+
+def test_the_next_call_mends_what_an_interrupted_one_left(spark, table, monkeypatch):
+    def crash(*_):
+        write_file_lists(*_)
+        raise OSError("crash")
+
+    manifests.write_manifests(table)
+    rows, write_file_lists = table.read(), manifests.write_file_lists
+    store(table, frame(spark, ENRICHED_ORDER, [enriched(3, "15:00")]))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="crash"):
+        patched.setattr(manifests, "write_file_lists", crash)
+        manifests.write_manifests(table, only_changed=True)
+    table.overwrite(rows)
+    manifests.write_manifests(table, only_changed=True)
+    assert_rows(manifests.read_listed_files(table), [MORNING, NOON])
+
+
 def test_a_folder_without_files_gets_an_empty_list(spark, tmp_path):
     entries = [("a/x=1:2", "two"), ("a/x=1:2", "one"), ("a/b", None)]
     lists = frame(spark, "folder string, file_path string", entries)

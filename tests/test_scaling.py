@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.interval_join import with_last_membership
 from orderlake.operators.latest import newest_per_key
-from orderlake.operators.merge import cached, upserted
+from orderlake.operators.merge import cached, matched_ids, upserted
 from orderlake.operators.skew import HotKeys, lookup_join
 from orderlake.operators.timeline import previous, scan_in_time
 from orderlake.plans import analytics, joins, merges, topics
@@ -100,7 +100,7 @@ def test_an_upsert_splits_a_third_of_rows_without_id(spark, as_if_large):
         stored = skewed(spark, None).select(F.col("order_owner").alias("order_id"), "event_ts")
         with cached(stored.groupBy("order_id").agg(F.max("event_ts").alias("event_ts"))) as source:
             source.count()
-            merged = upserted(stored, source)
+            merged = upserted(stored, source, matched_ids(stored, source))
             assert len(merged.collect()) == ROWS + 1
             assert "skew=true" in physical_plan(merged)
 
@@ -125,3 +125,8 @@ def test_plans_read_and_shuffle_no_more_than_they_need(spark, data_dir, plan, un
     steps = physical_plan(plan(spark, str(data_dir / "sf0.001")))
     assert unread not in steps
     assert steps.count("Exchange hashpartitioning") == shuffles
+
+
+def test_a_scan_of_a_scan_with_hot_keys_does_not_repeat_the_first(spark, data_dir, as_if_large):
+    steps = physical_plan(analytics.membership_periods(spark, str(data_dir / "sf0.001")))
+    assert steps.count("FileScan") == 2

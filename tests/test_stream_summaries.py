@@ -1,8 +1,12 @@
 """Streams that keep tables up to date. Each is made to repeat every batch, as after a crash."""
 
+from pathlib import Path
+
 import pytest
 
+from orderlake.operators.merge import among_ids_of
 from orderlake.schemas import BROKER_RECORD, ENRICHED_ORDER, MEMBER, MEMBERSHIP_TIER, RAW_ORDER
+from orderlake.session import settings
 from orderlake.sources.parquet import stream_files
 from orderlake.streaming import cleaning, heavy_owners, summaries, tier_totals
 from orderlake.streaming.runner import start, wait_for
@@ -11,6 +15,7 @@ from tests.support import (
     at,
     deliver,
     enriched,
+    files_of,
     forget_last_commit,
     frame,
     member_message,
@@ -18,6 +23,7 @@ from tests.support import (
     order_message,
     records,
     rows_of,
+    rows_scanned,
 )
 
 
@@ -89,6 +95,57 @@ def test_a_late_event_does_not_displace_the_current_membership(spark, lake, run_
     assert_rows(stored, [("ann", None), ("bo", "Amber")], "order_owner", "membership")
 
 
+def test_a_batch_rewrites_only_the_groups_of_owners_with_news(spark, lake, run_with_crashes):
+    history = frame(spark, MEMBER, [(f"owner {n}", "Flint", at("08:00")) for n in range(200)])
+    stale = [member_message("07:00", owner=f"owner {n}") for n in range(200)]
+    run_with_crashes(
+        "current_memberships",
+        lambda stream, lake: summaries.start_current_memberships(stream, history, lake, groups=40),
+        BROKER_RECORD,
+        records([*stale, member_message("09:00", owner="owner 1")]),
+    )
+    table = lake.table(summaries.CURRENT_MEMBERSHIPS)
+    assert len(table.snapshot().folders) > 30
+    assert len(table.snapshot().since(table.snapshot(1)).folders) == 1
+    assert_rows(table.read().groupBy("membership").count(), [("Flint", 199), ("Jade", 1)])
+
+
+def test_every_stream_can_read_times_in_seconds(spark, lake, tmp_path):
+    fields = '"order_id": 1, "order_owner": "ann", "order_value": 1, "membership": "Jade"'
+    deliver(tmp_path / "topic", BROKER_RECORD, records([f'{{{fields}, "timestamp": 60}}'.encode()]))
+    stream = stream_files(spark, str(tmp_path / "topic"), BROKER_RECORD)
+    tiers, nobody = frame(spark, MEMBERSHIP_TIER, [("Jade", 1)]), frame(spark, MEMBER, [])
+    wait_for(
+        cleaning.start_order_validation(stream, lake, epoch_unit="seconds"),
+        cleaning.start_member_validation(stream, tiers, lake, epoch_unit="seconds"),
+        cleaning.start_order_dedup(stream, lake, epoch_unit="seconds"),
+        cleaning.start_order_enrichment(stream, nobody, lake, epoch_unit="seconds"),
+        summaries.start_current_memberships(stream, nobody, lake, epoch_unit="seconds"),
+    )
+    derived = cleaning.DISTINCT_ORDERS, cleaning.ENRICHED_MESSAGES, summaries.CURRENT_MEMBERSHIPS
+    for table in (lake.raw_orders, lake.raw_members, *map(lake.table, derived)):
+        assert_rows(table.read(), [(at("1970-01-01 00:01"),)], "event_ts")
+
+
+def test_coverage_reads_no_span_that_ended_before_the_batch(spark, lake, run_with_crashes):
+    old, new = ([("ann", "Jade", at(f"2023-01-0{day} 10:00"))] for day in (1, 5))
+    run_with_crashes("coverage", summaries.start_coverage, MEMBER, old)
+    table = lake.table(summaries.COVERAGE)
+    # The old file is deliberately corrupted, so that reading it would fail the stream.
+    (path,) = files_of(table)["2023-01-01",]
+    Path(path.removeprefix("file:")).write_text("not a table")
+    run_with_crashes("coverage", summaries.start_coverage, MEMBER, new)
+    assert table.read("end_date = '2023-01-05'").count() == 1
+
+
+def test_tier_totals_look_up_only_revisions_near_the_batch(spark, lake, run_with_crashes):
+    rows = [enriched(n * 7919 % 20_000, "10:00") for n in range(20_000)]
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
+        run_with_crashes("tier_totals", tier_totals.start_tier_totals, ENRICHED_ORDER, rows)
+    nearby = among_ids_of(frame(spark, ENRICHED_ORDER, rows[:2]))
+    assert rows_scanned(lake.table(tier_totals.STANDING_REVISIONS).read().where(nearby)) <= 2000
+
+
 def test_a_late_order_counts_once_in_its_own_hour(lake, run_with_crashes):
     first = [order(1, "10:30", value=5), order(1, "10:40", value=9)]
     late = [order(1, "10:05", value=7), order(1, "10:40", value=8)]

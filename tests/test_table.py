@@ -1,14 +1,21 @@
 """Stored tables change in one step, once per batch, whoever else is writing."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
+from orderlake.operators.compaction import compact_to_size
+from orderlake.operators.replace import replace_where
+from orderlake.plans.staging import store
 from orderlake.schemas import INGEST_COLUMNS, MEMBER, RAW_ORDER
 from orderlake.session import together
+from orderlake.sources.lake import Lake
 from orderlake.sources.table import Batch, ConcurrentRewriteError, Table, TableSpec
 from orderlake.streaming.runner import drain
-from tests.support import assert_rows, failing, files_of, frame, order
+from tests.support import assert_rows, failing, files_of, frame, order, rows_of
 
 EARLY, LATE = order(1, "2022-03-15 05:00"), order(2, "10:00")
 
@@ -20,10 +27,26 @@ def orders(spark):
 
 @pytest.fixture
 def table(lake, orders) -> Table:
-    lake.raw_orders.append(orders(EARLY, LATE))
+    store(lake.raw_orders, orders(EARLY, LATE))
     return lake.raw_orders
 
 
+@pytest.fixture
+def streamed(lake, table):
+    """Run a stream that copies the table until it has caught up, and read the copy."""
+    copy, checkpoint = lake.table(TableSpec("copy", RAW_ORDER)), lake.checkpoint("copy")
+
+    def catch_up():
+        drain(table.stream(checkpoint), checkpoint, copy.append)
+        return copy.read()
+
+    return catch_up
+
+
+def crash(*_):
+    raise OSError("crash")
+
+
 def test_a_new_table_reads_as_no_rows_with_the_full_schema(lake):
     assert lake.raw_orders.read().schema == RAW_ORDER
     assert lake.raw_orders.read().isEmpty()
@@ -65,9 +88,6 @@ def test_a_repeated_batch_is_applied_once(table, orders):
 
 
 def test_a_retry_finishes_an_append_that_died_before_publishing(table, orders, monkeypatch):
-    def crash(*_):
-        raise OSError("crash")
-
     with monkeypatch.context() as patched, pytest.raises(OSError, match="crash"):
         patched.setattr(Table, "_publish", crash)
         table.append(orders(LATE), Batch("writer", 0))
@@ -78,7 +98,7 @@ def test_a_retry_finishes_an_append_that_died_before_publishing(table, orders, m
     assert table.unused_files().isEmpty()
 
 
-@pytest.mark.parametrize("change", [Table.append, Table.overwrite])
+@pytest.mark.parametrize("change", [store, Table.overwrite])
 def test_a_failed_write_leaves_the_table_as_it_was(table, orders, change):
     with pytest.raises(Exception, match="crash"):
         change(table, failing(orders(LATE)))
@@ -95,8 +115,11 @@ def test_a_reader_keeps_its_version_while_the_table_is_overwritten(table):
 
 def test_simultaneous_writers_lose_nothing(spark, table, orders):
     rows = [order(number, "10:00") for number in range(10, 18)]
-    writers = [Table.open(spark, table.root.location) for _ in rows]
-    together(spark, *(partial(w.append, orders(row)) for w, row in zip(writers, rows, strict=True)))
+
+    def write(row: tuple) -> None:
+        Table.open(spark, table.root.location).append(orders(row), Batch(f"writer{row[0]}", 0))
+
+    together(spark, *(partial(write, row) for row in rows))
     assert_rows(table.read(), [EARLY, LATE, *rows])
 
 
@@ -114,7 +137,7 @@ def test_exactly_one_of_several_claims_to_a_name_succeeds(spark, table):
 
 def test_rows_appended_during_a_rewrite_stay(table, orders):
     old = table.snapshot()
-    table.append(orders(LATE))
+    store(table, orders(LATE))
     table.rewrite(old, old.read())
     assert_rows(table.read(), [EARLY, LATE, LATE])
 
@@ -146,19 +169,66 @@ def test_two_merges_cannot_both_insert_into_different_partitions(table, orders):
         table.rewrite(nothing, orders(order(3, "12:00")))
 
 
-def test_a_stream_gets_each_appended_row_once_despite_rewrites(lake, table, orders):
-    copy = lake.table(TableSpec("copy", RAW_ORDER, INGEST_COLUMNS))
+def test_a_stream_gets_each_appended_row_once_despite_rewrites(table, orders, streamed):
     for _ in range(2):
-        table.append(orders(LATE))
+        store(table, orders(LATE))
         table.overwrite(table.read())
-        drain(table.stream(), lake.checkpoint("copy"), copy.append)
-    assert_rows(copy.read(), [EARLY, LATE, LATE, LATE])
+        copy = streamed()
+    assert_rows(copy, [EARLY, LATE, LATE, LATE])
+
+
+@pytest.mark.parametrize("expire", [False, True])
+@pytest.mark.parametrize("change", ["replace", "overwrite", "compact"])
+def test_a_new_stream_starts_with_the_present_rows(spark, table, orders, streamed, change, expire):
+    store(table, orders(LATE))
+    corrected = orders(order(2, "10:00", value=99))
+    {
+        "replace": lambda: replace_where(table, "ingest_year = '23'", corrected),
+        "overwrite": lambda: table.overwrite(corrected),
+        "compact": lambda: compact_to_size(spark, table.root.location),
+    }[change]()
+    for (path,) in rows_of(table.unused_files(), "file_path") if expire else []:
+        Path(path.removeprefix("file:")).unlink()
+
+    assert_rows(streamed(), rows_of(table.read()))
+    store(table, orders(EARLY, LATE))
+    assert_rows(streamed(), rows_of(table.read()))
+
+
+def test_a_retried_append_reaches_a_stream_once(table, orders, streamed, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="crash"):
+        patched.setattr(Table, "_publish", crash)
+        store(table, orders(LATE))
+    streamed()
+    store(table, orders(LATE))
+    assert_rows(streamed(), [EARLY, LATE, LATE])
+    assert_rows(table.read(), [EARLY, LATE, LATE])
+
+
+def test_storage_without_atomic_renames_is_refused(spark):
+    with pytest.raises(ValueError, match="renames folders in many steps"):
+        Table.create(spark, "s3a://bucket/table", MEMBER)
+
+
+def test_an_added_column_is_null_in_old_rows_and_safe_from_old_jobs(spark, lake, table, orders):
+    outdated, files = Table.open(spark, table.root.location), files_of(table)
+    for _ in range(2):
+        table.add_column("channel", StringType())
+    assert files_of(table) == files
+    store(table, orders(LATE).withColumn("channel", F.lit("web")))
+    store(outdated, orders(EARLY))
+    with pytest.raises(ConcurrentRewriteError):
+        outdated.overwrite(outdated.read())
+    with pytest.raises(ValueError, match="has channel:string"):
+        table.add_column("channel", LongType())
+    reopened = Lake(spark, lake.root).raw_orders.read()
+    assert_rows(reopened, [(1, None), (1, None), (2, None), (2, "web")], "order_id", "channel")
 
 
 @pytest.mark.parametrize("hour", [None, ""])
 def test_rows_without_a_partition_are_refused(table, orders, hour):
     with pytest.raises(ValueError, match="null or empty"):
-        table.append(orders(LATE, (*LATE[:-1], hour)))
+        store(table, orders(LATE, (*LATE[:-1], hour)))
     assert_rows(table.read(), [EARLY, LATE])
 
 
@@ -171,6 +241,9 @@ def test_a_derived_table_can_be_rewritten_from_its_own_files(spark, lake):
 def test_any_text_can_be_a_partition_value(spark, lake):
     owners = ["Rope & Twine", "a/b=c", "100% wool", "x:y", "*", "[1]", "商店"]
     table = lake.table(TableSpec("by_owner", MEMBER, ("order_owner",)))
-    table.append(frame(spark, MEMBER, [(owner, "Jade", None) for owner in owners]))
+    store(table, frame(spark, MEMBER, [(owner, "Jade", None) for owner in owners]))
     assert set(table.snapshot().partitions()) == {(owner,) for owner in owners}
     assert_rows(table.read(), [(owner,) for owner in owners], "order_owner")
+    batches, checkpoint = [], lake.checkpoint("owners")
+    drain(table.stream(checkpoint), checkpoint, lambda rows, _: batches.append(rows.count()))
+    assert batches == [len(owners)]

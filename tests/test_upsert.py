@@ -3,16 +3,19 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderlake.operators.merge import among_ids_of, upsert_orders
+from orderlake.plans.staging import store
 from orderlake.schemas import ENRICHED_ORDER
+from orderlake.session import settings
 from orderlake.sources.table import Table, TableSpec
 from orderlake.streaming.runner import wait_for
 from orderlake.streaming.upsert import start_newest_wins, upsert_curated
-from tests.support import assert_rows, enriched, files_of, forget_last_commit, frame
+from tests.support import assert_rows, enriched, files_of, forget_last_commit, frame, rows_scanned
 
 
 @pytest.fixture
 def add(spark):
-    return lambda table, *rows: table.append(frame(spark, ENRICHED_ORDER, rows))
+    return lambda table, *rows: store(table, frame(spark, ENRICHED_ORDER, rows))
 
 
 def test_the_newest_row_of_a_run_replaces_even_a_newer_stored_one(spark, lake, add):
@@ -32,6 +35,23 @@ def test_only_the_partitions_that_change_are_rewritten(spark, lake, add):
     assert kept == {"11": True, "12": False}
 
 
+def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, lake):
+    rows = [enriched(n * 7919 % 20_000, f"{10 + n % 10}:00") for n in range(20_000)]
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
+        upsert_orders(lake.processed, frame(spark, ENRICHED_ORDER, rows))
+    before = lake.processed.snapshot()
+    batch = frame(spark, ENRICHED_ORDER, [enriched(n, "23:00") for n in (0, 19_990, None)])
+    assert rows_scanned(before.read().where(among_ids_of(batch))) <= len(rows) / 10
+
+    upsert_orders(lake.processed, batch)
+    assert lake.processed.snapshot().since(before).read().count() == 2001
+
+
+def test_ranges_of_ids_hold_the_extremes(spark):
+    ids = frame(spark, "order_id long", [(-(2**63),), (-1,), (5,), (2**63 - 1,)])
+    assert ids.where(among_ids_of(ids)).count() == 4
+
+
 def test_a_repeated_or_idle_run_changes_nothing(spark, lake, add):
     add(lake.curated, enriched(None, "10:00"), enriched(None, "11:00"))
     upsert_curated(spark, lake.root)
@@ -63,7 +83,7 @@ def test_when_the_newest_wins_a_late_batch_overwrites_nothing(lake, add):
     add(lake.processed, enriched(1, "10:00"), *[enriched(2, "10:00")] * 2, enriched(None, "10:00"))
     for time in ("12:00", "11:00"):
         add(lake.curated, enriched(1, time), enriched(None, time))
-        stream = lake.curated.stream()
+        stream = lake.curated.stream(lake.checkpoint("newest"))
         wait_for(start_newest_wins(stream, lake.processed, keyless, lake.checkpoint("newest")))
         forget_last_commit(lake.checkpoint("newest"))
     assert_rows(lake.processed.read(), [enriched(1, "12:00"), enriched(2, "10:00")])
