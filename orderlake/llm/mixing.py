@@ -7,7 +7,8 @@ words at random until one of them is wholly in or out. A trade keeps both expect
 sum, so a source ends within half a document of its target.
 
 Documents trade in blocks, and the one that each block leaves undecided moves up a tree of such
-blocks. No task holds more than a block of any source. All of it is DataFrame code.
+blocks. No task holds more than a block of any source; only the list of sources, one row each, is
+ranked in a single task. All of it is DataFrame code.
 """
 
 from collections.abc import Sequence

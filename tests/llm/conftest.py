@@ -1,4 +1,9 @@
 import pytest
+from hypothesis import settings
+
+# The first call of an Arrow kernel, or a busy machine, can make one example slow.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
 
 
 @pytest.fixture(scope="session")
