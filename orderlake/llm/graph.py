@@ -16,6 +16,8 @@ _ENTRIES = 32
 # The points inserted, pruned or searched for at once, and the nodes that a search step expands.
 _BATCH = 256
 _STEP = 4
+# How much longer or shorter than the typical vector any may be, for its square to fit a float.
+_SPREAD = 1e12
 
 
 @dataclass(frozen=True)
@@ -104,9 +106,11 @@ class Graph:
             self.edges[full] = np.hstack([kept, np.full_like(kept, NO_NODE)])
 
 
-def scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """In single precision and within ±1, as a whole or each along ``axis``, so none overflows."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """In single precision, all at one scale but those so far off it that products would be lost."""
+    extents = np.abs(vectors).max(axis=1, keepdims=True)
+    scales = np.clip(np.median(extents), extents / _SPREAD, extents * _SPREAD)
+    return (vectors / scales).astype(np.float32)
 
 
 def robust_prune(

@@ -159,7 +159,7 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, propose: Proposer) -
 
     for first in range(0, len(queries), _QUERY_BATCH):
         batch = slice(first, first + _QUERY_BATCH)
-        proposals = propose(graph, scaled(queries[batch], axis=1))
+        proposals = propose(graph, scaled(queries[batch]))
         for query_id, query, near in zip(query_ids[batch], queries[batch], proposals, strict=True):
             near = near[near != NO_NODE]
             # Summed from left to right, equal vectors score exactly alike in every shard.

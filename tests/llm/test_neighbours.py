@@ -37,6 +37,7 @@ def test_recall_holds_over_shards_with_floods_and_uneven_lengths(spark):
     vectors = draw.normal(size=(3000, 32)) * draw.uniform(0.5, 2, (3000, 1))
     vectors[::3] = vectors[0] + draw.normal(0, 0.02, (1000, 32))
     vectors[1::9] = vectors[1]
+    vectors[5] *= 1e30
     table = embeddings(spark, enumerate(vectors.tolist()))
     index, queries = GraphIndex.build(table, shard_rows=1000), table.where("vec_id % 20 = 0")
     exact = index.search_exactly(queries, 20, block_rows=60)
