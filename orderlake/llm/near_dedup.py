@@ -16,8 +16,10 @@ No bucket is capped or skipped. A link is lost only if the sketches miss it, whi
 about one in 100,000 of those right at the threshold, and to far fewer above it.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,8 @@ _SET_WEIGHT = 512
 _BLOCK_WEIGHTS = (1 << 16, 1 << 21)
 # About so many sets of each block also visit another block of their gathering, drawn by a hash.
 _GUESTS = 16
+# The links that one task connects in its memory.
+_TASK_LINKS = 1_000_000
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -188,7 +192,25 @@ def _verified_forest(visits: DataFrame, percent: int) -> DataFrame:
     links = tiles.groupBy("tile").applyInArrow(
         lambda tile: _verify(tile, percent), "node long, root long"
     )
-    return least_connected(links)
+    links = materialize(links, "links")
+    # Every task first connects its own share of the links, which saves most passes over all.
+    tasks = max(1, ceil(links.count() / _TASK_LINKS))
+    stars = links.coalesce(tasks).mapInArrow(_as_stars, links.schema)
+    return least_connected(stars) if tasks > 1 else F.broadcast(materialize(stars, "stars"))
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node at the least one that these links connect it to."""
+    links = [np.zeros((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)]
+    nodes, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+    parents, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while (parents != parents[parents]).any():
+            parents = parents[parents]
+        ends = parents[ends]
+    roots = nodes[parents]
+    yield pa.record_batch({"node": nodes, "root": roots}).filter(roots < nodes)
 
 
 def _verify(tile: pa.Table, percent: int) -> pa.Table:

@@ -46,7 +46,9 @@ def test_the_sample_agrees_with_comparing_all_pairs(spark, corpus):
     assert_rows(plans.near_duplicates(spark, corpus), expected)
 
 
-def test_no_link_of_a_loose_flood_is_lost_between_blocks(spark, shipped, as_if_large):
+def test_no_link_of_a_loose_flood_is_lost_between_blocks(spark, shipped, as_if_large, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_TASK_LINKS", 2)
+    monkeypatch.setattr("orderlake.llm.corpus._BROADCAST_ROWS", 0)
     texts = [edited(prose(1, 120), 1 + n % 5, n) for n in range(300)] + [prose(2, 60)] * 100
     chain = prose(3, 400).split()
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 6)]
