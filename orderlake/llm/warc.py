@@ -8,7 +8,6 @@ length, and then freed of their chunked transfer framing like all others.
 
 import gzip
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -33,7 +32,7 @@ from orderlake.llm.warc_format import (
 from orderlake.operators.skew import lookup_join
 from orderlake.sources.parquet import write_options
 from orderlake.sources.scratch import materialize
-from orderlake.sources.storage import Folder
+from orderlake.sources.storage import Folder, in_parallel
 
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\n"
@@ -115,12 +114,14 @@ def write_warc(
         members("page_id", "url", "payload", "first_id").cast("string")
     )
     folder = Folder(pages.sparkSession, location)
-    with folder.draft() as draft, ThreadPoolExecutor(16) as pool:
+
+    def publish(part: str) -> None:
+        folder.publish_file(part, f"{part.split('/')[1].removesuffix('.txt')}.warc.gz")
+
+    with folder.draft() as draft:
         writer = lines.write.options(**write_options(folder.location))
         writer.text(folder / draft, compression="none", lineSep="\0")
-        parts = folder.find(f"{draft}/part-*")
-        names = [f"{part.split('/')[1].removesuffix('.txt')}.warc.gz" for part in parts]
-        list(pool.map(folder.publish_file, parts, names))
+        in_parallel(publish, folder.find(f"{draft}/part-*"))
 
 
 def read_warc(spark: SparkSession, location: str, *, payloads: bool = True) -> DataFrame:

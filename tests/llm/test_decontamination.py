@@ -60,10 +60,10 @@ def test_the_sample_flags_its_copied_items_and_little_else(spark, corpus):
     items = [text for (text,) in rows_of(read_table(spark, corpus, "benchmark"), "text")]
     docs = rows_of(read_table(spark, corpus, "documents"), "doc_id", "text")
     copied = {doc_id for doc_id, text in docs if any(item in text for item in items)}
-    verdicts = dict(rows_of(plans.contamination(spark, corpus), "doc_id", "contaminated"))
-    assert len(verdicts) == len(docs)
-    assert copied and all(verdicts[doc_id] for doc_id in copied)
-    assert sum(verdicts.values()) <= len(copied) + 3
+    flags = dict(rows_of(plans.contamination(spark, corpus), "doc_id", "contaminated"))
+    assert len(flags) == len(docs)
+    assert copied and all(flags[doc_id] for doc_id in copied)
+    assert sum(flags.values()) <= len(copied) + 3
 
 
 def test_odd_rows_have_defined_results(spark, as_if_large):
