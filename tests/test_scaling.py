@@ -10,7 +10,9 @@ from orderlake.operators.merge import cached, matched_ids, upserted
 from orderlake.operators.skew import HotKeys, lookup_join
 from orderlake.operators.timeline import previous, scan_in_time
 from orderlake.plans import analytics, joins, merges, topics
+from orderlake.reports.memberships import tier_periods
 from orderlake.session import settings
+from orderlake.sources.exports import Exports
 from orderlake.sources.parquet import write_partitioned
 from tests.support import physical_plan
 
@@ -128,5 +130,5 @@ def test_plans_read_and_shuffle_no_more_than_they_need(spark, data_dir, plan, un
 
 
 def test_a_scan_of_a_scan_with_hot_keys_does_not_repeat_the_first(spark, data_dir, as_if_large):
-    steps = physical_plan(analytics.membership_periods(spark, str(data_dir / "sf0.001")))
-    assert steps.count("FileScan") == 2
+    periods = tier_periods(Exports(spark, str(data_dir / "sf0.001"))["raw_members"])
+    assert physical_plan(periods).count("FileScan") == 2

@@ -132,7 +132,7 @@ def test_coverage_reads_no_span_that_ended_before_the_batch(spark, lake, run_wit
     run_with_crashes("coverage", summaries.start_coverage, MEMBER, old)
     table = lake.table(summaries.COVERAGE)
     # The old file is deliberately corrupted, so that reading it would fail the stream.
-    (path,) = files_of(table)["2023-01-01",]
+    [(path,)] = files_of(table).values()
     Path(path.removeprefix("file:")).write_text("not a table")
     run_with_crashes("coverage", summaries.start_coverage, MEMBER, new)
     assert table.read("end_date = '2023-01-05'").count() == 1
