@@ -244,13 +244,13 @@ class MembershipJoin:
         if not self._rules.keep_unmatched:
             return rows.withWatermark(time, delay)
         # The signal of finish() carries the watermark past every possible event and is then
-        # dropped. It needs a key, or Spark would filter it out before the watermark.
+        # dropped. It needs a key, or Spark would filter it out before the watermark. That key is no
+        # constant, or Spark would filter the other side by it whenever the signal comes alone.
         self._checkpoint.make(_SIGNALS)
         end_of_time = F.timestamp_millis(F.lit(2 * LAST_EPOCH_MILLIS))
         signal = self._spark.readStream.text(self._checkpoint / _SIGNALS).select(
-            F.lit("").alias("order_owner"),
-            F.lit(0).alias("bucket"),
-            F.lit(0).alias("lane"),
+            F.col("value").alias("order_owner"),
+            *(F.length("value").alias(name) for name in ("bucket", "lane")),
             end_of_time.alias(time),
         )
         signalled = rows.unionByName(signal, allowMissingColumns=True)
