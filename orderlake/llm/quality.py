@@ -1,8 +1,8 @@
 """A quality classifier on learned subword embeddings, in the manner of Joulin et al. (2016).
 
-A text's features are its words and their character n-grams, hashed into buckets, with case and
-punctuation kept. Each bucket has a learned vector. A text's vector is the average over all its
-features, and a softmax layer turns that into the probability of each label.
+A text's features are its words, their character n-grams and its pairs of neighbouring words, hashed
+into buckets, with case and punctuation kept. Each bucket has a learned vector. A text's vector is
+the average over all its features, and a softmax turns that into the probability of each label.
 
 Stochastic gradient descent runs on a sample of bounded size. Scoring covers every whole text and
 needs no shuffle.
@@ -17,10 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import document_key, over_texts, readable
-from orderlake.llm.words import Words, offsets_of, ranges, slices, split_words
+from orderlake.llm.words import Words, offsets_of, ranges, run_hashes, slices, split_words
 
 _BUCKET_BITS = 19
 _ORDERS = range(2, 5)
+# Every example moves the softmax layer but only its own buckets, so the layer takes shorter steps.
+_OUTPUT_PACE = 0.05
+# A small sample is gone through more often, for about so many steps in all.
+_MIN_STEPS = 8000
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ def fit_quality(
     max_documents: int = 20_000,
     max_bytes: int = 16 << 20,
     dimensions: int = 8,
-    epochs: int = 8,
+    epochs: int = 5,
     learning_rate: float = 0.1,
     seed: int = 0,
 ) -> QualityModel:
@@ -67,7 +71,8 @@ def fit_quality(
     embeddings = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    visits = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
+    passes = max(epochs, _MIN_STEPS // max(1, len(bags)))
+    visits = np.concatenate([random.permutation(len(bags)) for _ in range(passes)])
     for step, example in enumerate(visits):
         buckets, weights = bags[example]
         vectors = embeddings.take(buckets, axis=0)
@@ -78,7 +83,7 @@ def fit_quality(
         # Scaled like this, a step moves the average of a long text as far as that of a short one.
         reach = weights / (weights @ weights) if len(weights) else weights
         embeddings[buckets] = vectors - np.outer(reach, output @ error)
-        output -= np.outer(average, error) / (1 + average @ average)
+        output -= _OUTPUT_PACE * np.outer(average, error)
         bias -= error
     return QualityModel(embeddings, output, bias)
 
@@ -111,14 +116,25 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield from words.ngrams(_ORDERS, _BUCKET_BITS)
 
 
+def _texts(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's codes, and the buckets of its pairs of words.
+
+    All pairs that say one word twice share a bucket, so that stuffing is recognised in any word.
+    """
+    *_, pairs = run_hashes(words.hashes()[words.codes], 2)
+    pairs = np.where(np.diff(words.codes), pairs >> (64 - _BUCKET_BITS), 0).astype(np.int32)
+    for start, codes in zip(words.offsets, words, strict=False):
+        yield codes, pairs[start : start + max(0, len(codes) - 1)]
+
+
 def _bags(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, and the share of its features in each."""
     entries, buckets = map(np.concatenate, zip(*_features(words), strict=True))
     buckets = buckets[np.argsort(entries, kind="stable")].astype(np.int32)
     per_entry = np.bincount(entries)
     starts = offsets_of(per_entry)
-    for codes in words:
-        features = buckets[ranges(starts[codes], per_entry[codes])]
+    for codes, pairs in _texts(words):
+        features = np.append(buckets[ranges(starts[codes], per_entry[codes])], pairs)
         distinct, counts = np.unique(features, return_counts=True)
         yield distinct, (counts / max(1, len(features))).astype(np.float32)
 
@@ -128,5 +144,8 @@ def _scores(words: Words, pulls: np.ndarray, lead: float) -> pa.Array:
     for entries, buckets in _features(words):
         pull += np.bincount(entries, pulls[buckets], len(pull))
         features += np.bincount(entries, minlength=len(pull))
-    margins = np.array([pull[codes].sum() / max(1, features[codes].sum()) for codes in words])
-    return pa.array(np.exp(-np.logaddexp(0, -margins - lead)))
+    margins = [
+        (pull[codes].sum() + pulls[pairs].sum()) / max(1, features[codes].sum() + len(pairs))
+        for codes, pairs in _texts(words)
+    ]
+    return pa.array(np.exp(-np.logaddexp(0, -lead - np.array(margins))))

@@ -34,10 +34,20 @@ def test_held_out_documents_of_the_sample_are_ranked_well(spark, corpus):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     held = [row for row in rows if row.held_out and row.doc_id in truth]
     bad, good = ([row.score for row in held if truth[row.doc_id] == label] for label in (0, 1))
-    assert np.mean(np.greater.outer(good, bad)) > 0.8
+    assert np.mean(np.greater.outer(good, bad)) > 0.95
     assert np.mean([row.predicted == truth[row.doc_id] for row in held]) > 0.93
 
 
+def test_stuffing_is_recognised_in_words_never_seen(spark):
+    def stuffed(seed: int, language: str = "aa") -> str:
+        return " ".join(word for word in prose(seed, 8, language).split() for _ in range(5))
+
+    rows = [(n, prose(n, 40) if n % 2 else stuffed(n)) for n in range(200)]
+    model = fit_quality(documents(spark, rows), labels_of(spark, [(n, n % 2) for n in range(200)]))
+    plain, unseen = scores_of(spark, model, prose(999, 40), stuffed(999, "cc"))
+    assert plain > 0.9 and unseen < 0.1
+
+
 def test_training_ignores_layout_and_odd_rows_and_scores_are_the_softmax(spark):
     rows, labels = [(n, made_up(n)) for n in range(40)], [(n, n % 2) for n in range(42)]
     rows += [(40, None), (41, "")]
