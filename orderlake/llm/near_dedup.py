@@ -9,8 +9,9 @@ reaches the threshold, and a group is all that links connect.
 3. Candidates gather in blocks of bounded size around a common neighbour. A task verifies each
    block, and returns a forest rather than pairs. The blocks of a large gathering overlap a little,
    so that a flood of near copies is joined up in linear time.
-4. Buckets that still hold several groups from several blocks are settled exactly: their sets meet
-   block by block, except where two blocks are already known to be of one group.
+4. Buckets that still hold several groups from several blocks are settled exactly. Sets with too
+   many shingles that no other has cannot be linked, which empties the buckets that a common passage
+   fills. The rest meet block by block, unless two blocks are already known to be of one group.
 
 No bucket is capped or skipped. A link is lost only if the sketches miss it, which happens to
 about one in 100,000 of those right at the threshold, and to far fewer above it.
@@ -93,13 +94,13 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     Of rows that share this id, the one with the least text stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, percent, width)
-    verdicts = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    verdicts = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "verdicts")
-    verdicts = broadcast_if_few(verdicts)
-    is_judged = docs["doc_id"] == verdicts["doc_id"]
-    repeated = docs.join(verdicts, is_judged & verdicts["kept"], "left_semi").groupBy("doc_id")
+    fates = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    fates = materialize(fates.where(~F.col("kept") | (F.col("rows") > 1)), "fates")
+    fates = broadcast_if_few(fates)
+    is_judged = docs["doc_id"] == fates["doc_id"]
+    repeated = docs.join(fates, is_judged & fates["kept"], "left_semi").groupBy("doc_id")
     once = repeated.agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
-    return docs.join(verdicts, is_judged, "left_anti").union(once)
+    return docs.join(fates, is_judged, "left_anti").union(once)
 
 
 def _anchors(distinct: DataFrame) -> DataFrame:
@@ -128,7 +129,8 @@ def _forests(sets: DataFrame, percent: int) -> list[DataFrame]:
     unsettled = materialize(_unsettled(_relabel(homes, first)), "unsettled")
     if unsettled.isEmpty():
         return [first]
-    meetings = sets.drop("label").join(_meetings(unsettled, block_weight), "digest")
+    linkable = _linkable(unsettled, sets, percent)
+    meetings = sets.drop("label").join(_meetings(linkable, block_weight), "digest")
     other = F.xxhash64("other", "other_part")
     meetings = meetings.withColumn(
         "other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1))
@@ -154,11 +156,23 @@ def _unsettled(sets: DataFrame) -> DataFrame:
     is_open = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
     buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
     members = lookup_join(members, buckets, ["bucket"])
-    return members.groupBy("digest", "label", "anchor", "weight").agg(
+    return members.groupBy("digest", "label", "anchor", "n_shingles", "weight").agg(
         F.collect_set("bucket").alias("buckets")
     )
 
 
+def _linkable(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The unsettled sets of whose shingles ``percent`` or more occur in some other one."""
+    owner = F.xxhash64("digest").alias("owner")
+    full = sets.join(broadcast_if_few(unsettled.select("digest")), "digest", "left_semi")
+    uses = full.select(owner, F.explode("shingles").alias("shingle")).groupBy("shingle")
+    uses = uses.agg(F.count("*").alias("sets"), F.min("owner").alias("owner"))
+    private = uses.where(F.col("sets") == 1).groupBy("owner").count()
+    common = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    judged = unsettled.select("*", owner).join(private, "owner", "left")
+    return judged.where(100 * common >= percent * F.col("n_shingles")).select(unsettled.columns)
+
+
 def _meetings(unsettled: DataFrame, block_weight: int) -> DataFrame:
     """For each set, its ``block`` and every ``other`` gathering with which it shares a bucket.
 

@@ -32,7 +32,7 @@ def shipped(monkeypatch) -> list[tuple[int, int]]:
 
     def counting(visits, percent):
         sizes = [size for _, size in visits.groupBy("tile").count().collect()]
-        passes.append((sum(sizes), max(sizes)))
+        passes.append((sum(sizes), max(sizes, default=0)))
         return verified_forest(visits, percent)
 
     monkeypatch.setattr(near_dedup, "_BLOCK_WEIGHTS", (14_000, 14_000))
@@ -66,6 +66,12 @@ def test_a_tight_flood_costs_linear_work(spark, shipped):
     assert sum(total for total, _ in shipped) < 3 * len(rows)
 
 
+def test_a_passage_in_every_document_costs_linear_work(spark, shipped):
+    rows = [(n, f"{prose(1, 150)} {prose(1000 + n, 50)}") for n in range(600)]
+    assert near_duplicate_groups(documents(spark, rows)).where("kept").count() == len(rows)
+    assert len(rows) / 2 < sum(total for total, _ in shipped) < 3 * len(rows)
+
+
 def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
     words = prose(7, 104).split()
     texts = [" ".join(words), " ".join(words[:89]), " ".join(words[16:]), None, "", " \n", ""]
