@@ -4,20 +4,22 @@ Blocks start on new lines, and paragraphs, headings, lists and tables are set of
 List items get a bullet or number with a hanging indent. Table cells are padded into columns. A
 table too wide for that is page layout rather than data, and its cells follow one another.
 
-Text is hidden by the kind of its element, by the ``hidden`` attribute and by inline styles. Style
-sheets and scripts are not run. Pages are rendered one by one where they are read, with no shuffle.
+Text is hidden by the kind of its element, by the ``hidden`` attribute and by the page's own styles.
+Nothing is fetched and no script is run. Pages are rendered where they are read, with no shuffle.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from itertools import accumulate, groupby
+from string import ascii_lowercase
 from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from orderlake.llm.corpus import over_texts
+from orderlake.llm.html_style import PageStyles
 from orderlake.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -43,6 +45,10 @@ _MAX_TABLE_WIDTH = 200
 _MAX_TABLE_DEPTH = 8
 _CELL_GAP = 2
 
+# The Roman numerals from 0 to 9, and the letters for one, five and ten at each decimal place.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_PLACES = ("m??", "cdm", "xlc", "ivx")
+
 _COLLAPSIBLE = re.compile(r"[ \t\n\f\r]+")
 _INTEGER = re.compile(r"\s*(-?\d{1,9})", re.ASCII)
 
@@ -56,9 +62,9 @@ def visible_text(html: Column | str) -> Column:
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    page = _Canvas()
+    page, body = _Canvas(), parse_html(html)
     # Each step draws one element and hands over its children, so that depth needs no recursion.
-    steps = [_draw(parse_html(html), _Context(page))]
+    steps = [_draw(body, _Context(page, PageStyles(body)))]
     while steps:
         if child := next(steps[-1], None):
             steps.append(_draw(*child))
@@ -170,12 +176,15 @@ class _Numbering:
     """The next number of an ordered list; ``None`` for bullets."""
 
     upcoming: int | None
+    step: int = 1
+    kind: str = "1"
 
     def marker(self, item: Element) -> str:
         if self.upcoming is None:
             return "* "
-        self.upcoming = _number(item, "value", self.upcoming) + 1
-        return f"{self.upcoming - 1}. "
+        number = _number(item, "value", self.upcoming)
+        self.upcoming = number + self.step
+        return f"{_spelled(number, self.kind)}. "
 
 
 @dataclass(frozen=True)
@@ -183,6 +192,7 @@ class _Context:
     """What an element inherits from those around it."""
 
     canvas: _Canvas
+    styles: PageStyles
     is_visible: bool = True
     is_verbatim: bool = False
     numbering: _Numbering | None = None
@@ -193,7 +203,7 @@ class _Context:
 def _draw(element: Element, outer: _Context) -> Iterator[tuple[Element, _Context]]:
     """Draw an element, pausing at each child element until that has been drawn."""
     tag, attributes = element.tag, element.attributes
-    style = _declarations(attributes["style"]) if "style" in attributes else {}
+    style = outer.styles.of(element)
     display = style.get("display") or ("none" if "hidden" in attributes else None)
     if tag in _UNSEEN or display == "none" or tag == "dialog" and "open" not in attributes:
         return
@@ -234,8 +244,7 @@ def _inherit(element: Element, style: dict[str, str], context: _Context) -> _Con
     if tag in _VERBATIM or "white-space" in style:
         context = replace(context, is_verbatim=style.get("white-space", "pre").startswith("pre"))
     if tag in LISTS:
-        first = _number(element, "start", 1) if tag == "ol" else None
-        return replace(context, numbering=_Numbering(first))
+        return replace(context, numbering=_numbering(element))
     if tag == "table":
         grid = _Grid() if context.table_depth < _MAX_TABLE_DEPTH else None
         return replace(context, grid=grid, table_depth=context.table_depth + 1)
@@ -268,9 +277,27 @@ def _column_edges(filled: list[tuple[_Cell, list[str]]]) -> list[int] | None:
     return list(accumulate(widths, initial=0)) if sum(widths) <= _MAX_TABLE_WIDTH else None
 
 
-def _declarations(style: str) -> dict[str, str]:
-    pairs = (rule.partition(":") for rule in style.lower().replace("!important", "").split(";"))
-    return {name.strip(): value.strip() for name, _, value in pairs}
+def _numbering(items: Element) -> _Numbering:
+    """How a list marks its items. A reversed one counts down to 1 unless it names its start."""
+    if items.tag != "ol":
+        return _Numbering(None)
+    first, step = 1, 1
+    if "reversed" in items.attributes:
+        first, step = sum(getattr(child, "tag", None) == "li" for child in items.children), -1
+    return _Numbering(_number(items, "start", first), step, items.attributes.get("type", "1"))
+
+
+def _spelled(number: int, kind: str) -> str:
+    """In letters (kinds a, A) or Roman numerals (i, I) where they can say it, else in digits."""
+    letters = ""
+    if kind in ("i", "I") and 0 < number < 4000:
+        for digit, place in zip(f"{number:04}", _ROMAN_PLACES, strict=True):
+            letters += _ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", place))
+    elif kind in ("a", "A"):
+        while number > 0:
+            number, last = divmod(number - 1, len(ascii_lowercase))
+            letters = ascii_lowercase[last] + letters
+    return (letters.upper() if kind.isupper() else letters) or str(number)
 
 
 def _number(element: Element, attribute: str, default: int) -> int:

@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 # Classes of elements in the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,16 +29,21 @@ _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".s
 _IGNORED = frozenset(("body", "colgroup", "head", "html"))
 # No tag inside one of these can end an element outside it.
 _SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
+# The end tag of any other element leaves these open inside it.
+_STRUCTURAL = BLOCKS | _SCOPES
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# A formatting element that ends with more than this open inside it is left open, to bound the work.
+_MAX_MISNESTED = 16
 
 # For a start tag: the open elements that it ends, unless one of the second kind lies between.
 _IMPLIED_ENDS = {
-    "a": (("a",), BLOCKS | _SCOPES),
+    "a": (("a",), _STRUCTURAL),
     "button": (("button",), _SCOPES),
     "li": (("li",), LISTS | _SCOPES),
     **dict.fromkeys(("dd", "dt"), (("dd", "dt"), _SCOPES | {"dl"})),
     **dict.fromkeys(("optgroup", "option"), (("option",), ("select",))),
     **dict.fromkeys(("rp", "rt"), (("rp", "rt"), ("ruby",))),
-    **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS | _SCOPES)),
+    **dict.fromkeys(HEADINGS, (HEADINGS, _STRUCTURAL)),
 }
 
 _MARKUP = re.compile(
@@ -117,9 +123,24 @@ class _TreeBuilder:
             self._close((tag,), ())
         elif tag == "table" or tag in TABLE_PARTS:
             self._close((tag,), ("table", "template"))
+        elif tag not in _STRUCTURAL and tag not in ("math", "select", "svg"):
+            if not self._close((tag,), _STRUCTURAL) and tag in _FORMATTING:
+                self._lift_blocks(tag)
         elif not self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPES) and tag == "p":
             self._open[-1].children.append(Element(tag))
 
+    def _lift_blocks(self, tag: str) -> None:
+        """End a formatting element around open blocks: they go on, their text so far in a copy."""
+        depth = self._depth((tag,))
+        if depth <= self._depth(_SCOPES) or len(self._open) - depth > _MAX_MISNESTED:
+            return
+        nested = self._open[depth:]
+        blocks = [outer.children.pop() for outer, inner in pairwise(nested) if inner.tag in BLOCKS]
+        self._pop_to(depth)
+        for block in blocks:
+            block.children = [Element(tag, nested[0].attributes, block.children)]
+            self._push(block)
+
     def _return_to_table(self, tag: str) -> bool:
         """Go back up to where a table's part belongs, adding a row for a cell that has none."""
         table = self._depth(("table",))

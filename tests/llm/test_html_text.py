@@ -32,6 +32,13 @@ LAYOUTS = {
     "<span style='display: block'>a</span>b<div style=display:inline>c</div>": "a\nbc",
     "<select><option>a<option>b</select><textarea><b>&amp;</textarea>": "a\nb\n<b>&",
     "<td>a</td></div></table>b<a title='>' href=x>c</a><b": "abc",
+    "<b><p>one</b> two</p>three": "one two\n\nthree",
+    "<ol><li><a href=x><i><div><p>a</a> b</div><li>c</ol>": "1. a b\n\n2. c",
+    "<ol reversed><li>x<li>y</ol><ol type=A start=26><li>z<li>z<li value=0>z": (
+        "2. x\n1. y\n\nZ. z\nAA. z\n0. z"
+    ),
+    "<ol type=i start=4><li>x<li value=1994>y<li value=4000>z": "iv. x\nmcmxciv. y\n4000. z",
+    "<style>b{display:block} .code{white-space:pre}</style>a<b class=code>b  c</b>d": "a\nb  c\nd",
 }
 HIDDEN = [
     "<!DOCTYPE html><head><title>x</title><meta a=b><style>p{}</style></head>seen",
@@ -44,6 +51,16 @@ HIDDEN = [
     "<template><table><td>x</template><noscript><p>x</noscript><dialog>x</dialog>seen",
     "<details>x<summary>seen</summary><p>x</details>",
     "<svg><title/><desc>x</desc></svg><img hidden alt=x><video>x</video>seen",
+    "<span><div hidden>x</span>x</div>seen",
+    "<b hidden><p>x</b>seen",
+    "<p class='a b'>x<p id=c>x<p class=a>seen<style>/* } */ P.a.b, #c { display: none }</style>",
+    "<style>#a{display:block} .b{display:none}</style><p id=a class=b>seen<p class=b>x",
+    "<style>p{display:block}</style><style>p{display:none}</style><p>x<p style=display:block>seen",
+    "<style>@import 'x'; p{display:none !important}</style>seen<p style=display:block>x",
+    "<style>@media print{p{display:none}} li p, p:hover, p[x]{display:none}</style><p>seen",
+    "<style media=print>p{display:none}</style><style>body{display:none}</style><p>seen",
+    "<style>.tab{display:none} .on > .tab:first-child{display:block}</style><p class=tab>seen",
+    "<template><style>p{display:none}</style></template><p>seen",
 ]
 
 
@@ -66,6 +83,15 @@ def test_any_tag_soup_shows_each_word_once(tags):
     assert sorted(map(int, re.findall(r"w(\d+)", render(page)))) == list(range(len(tags)))
 
 
+@given(st.lists(st.sampled_from([*"{};:,.#>[]()!*/ <", "p", "display", "none", "@media", "/*"])))
+def test_any_style_sheet_leaves_bare_text_alone(parts):
+    assert render(f"seen<style>{''.join(parts)}") == "seen"
+
+
+def test_many_misnested_end_tags_keep_all_the_text():
+    assert render("<b>" * 20_000 + "<div>w" * 20_000 + "</b>w" * 20_000).count("w") == 40_000
+
+
 @pytest.mark.parametrize(
     "opening", ["<div><b>", "<ul><li>", "<table><td>", "<td colspan=999999999>", "<p a='>'></i>"]
 )
