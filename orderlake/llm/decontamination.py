@@ -19,7 +19,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import broadcast_if_few, document_key, over_texts, readable
@@ -59,7 +59,8 @@ def find_contamination(
     by ``item_id``, with the ``edits`` and the ``first_word`` and ``last_word`` (from 1) of the
     closest passage. Of equally close passages it is the shortest of those that end first.
     """
-    found = _matches(docs, benchmark, rules).select("key", F.explode("matches").alias("match"))
+    found = _matches(docs, _blocks(benchmark, rules), rules)
+    found = found.select("key", F.explode("matches").alias("match"))
     found = found.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches"))
     rows = docs.select(document_key("text").alias("key"))
     return rows.join(materialize(found, "matches"), "key", "left").select(
@@ -72,9 +73,15 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """The rows of ``docs`` that hold no item of ``benchmark``."""
-    flagged = broadcast_if_few(_matches(docs, benchmark, rules).select("key"))
-    return docs.join(flagged, document_key("text") == flagged["key"], "left_anti")
+    """The rows of ``docs`` that hold no item of ``benchmark``.
+
+    The benchmark's first block is a plain filter, so only further blocks can cost a shuffle.
+    """
+    first, *further = _blocks(benchmark, rules)
+    if further:
+        flagged = broadcast_if_few(_matches(docs, further, rules).select("key"))
+        docs = docs.join(flagged, document_key("text") == flagged["key"], "left_anti")
+    return docs.where(_search(first, rules).isNull())
 
 
 def closest_end(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
@@ -101,18 +108,27 @@ def closest_end(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The ``key`` and ``matches`` of the rows that hold items, for each block of the benchmark."""
+def _blocks(benchmark: DataFrame, rules: MatchRules) -> list[DataFrame]:
+    """The distinct items, in one or more parts that are each small enough to send to every task."""
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
     items = items.distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     blocks = ceil(size / rules.block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]
+
+
+def _search(items: DataFrame, rules: MatchRules) -> Column:
+    """The matches of a row's ``text`` with one block of items, or null if it has none."""
+    return over_texts(_Pieces.of(items.toArrow(), rules).search, _MATCHES, "text")
+
+
+def _matches(docs: DataFrame, blocks: Sequence[DataFrame], rules: MatchRules) -> DataFrame:
+    """The ``key`` and ``matches`` of the rows that hold items, for each of the ``blocks``."""
     found = []
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        matches = over_texts(_Pieces.of(chosen.toArrow(), rules).search, _MATCHES, "text")
+    for items in blocks:
         # Unlike a filter, which Spark would push down, this runs the search only once.
-        held = F.explode(F.array_compact(F.array(matches))).alias("matches")
+        held = F.explode(F.array_compact(F.array(_search(items, rules)))).alias("matches")
         found.append(materialize(docs.select(document_key("text").alias("key"), held), "matches"))
     return reduce(DataFrame.union, found)
 

@@ -12,7 +12,7 @@ from orderlake.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
-from tests.llm.support import documents, prose, with_clashes
+from tests.llm.support import documents, edited, prose, with_clashes
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -84,6 +84,17 @@ def test_odd_rows_have_defined_results(spark, as_if_large):
     assert_rows(clean, [(None,), (1,), (2,), (3,), (4,), (5,)], "doc_id")
 
 
+@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
+def test_dropping_needs_a_join_only_for_further_blocks(spark, block_bytes):
+    items = [(n, prose(n, 20)) for n in range(6)]
+    rows = [(n, f"{prose(100 + n, 30)} {edited(prose(n, 20), 2, n)}") for n in range(10)]
+    rules = MatchRules(block_bytes=block_bytes)
+    clean = drop_contaminated(documents(spark, rows), benchmark_of(spark, items), rules)
+    assert_rows(clean, [(n,) for n in range(6, 10)], "doc_id")
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Join" in plan) == (block_bytes == 300)
+
+
 def test_empty_tables_flag_nothing(spark):
     some = [(1, prose(1, 20))]
     unflagged = find_contamination(documents(spark, some), benchmark_of(spark, []))
