@@ -1,12 +1,14 @@
 """Reading a corpus, telling its rows apart and handing its texts to array code."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.words import slices
+from orderlake.session import defaults
 from orderlake.sources.storage import Folder
 
 # So many rows of a few numbers each take some tens of megabytes as a broadcast.
@@ -54,6 +56,14 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, hand rows to Python a few megabytes at once, unless the session has chosen.
+
+    Spark's own batches reach 64 MB, and both sides hold several of them outside the heap.
+    """
+    return defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+
+
 def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """The column that ``compute`` makes of the :func:`readable` texts, a few megabytes at once."""
 

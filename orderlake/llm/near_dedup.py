@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import hyperminhash
-from orderlake.llm.corpus import broadcast_if_few, over_texts
+from orderlake.llm.corpus import broadcast_if_few, over_texts, small_batches
 from orderlake.llm.words import offsets_of, ranges, run_hashes, split_words
 from orderlake.operators.components import least_connected
 from orderlake.operators.skew import lookup_join
@@ -61,8 +61,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
+    with small_batches(docs.sparkSession):
+        return _groups(docs.select(F.col("doc_id").cast("long"), "text"), percent, width)
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """The row with the least id of each of the :func:`near_duplicate_groups`.
+
+    Of rows that share this id, the one with the least text stays. Rows without an id all stay.
+    """
+    groups = near_duplicate_groups(docs, percent, width)
+    fates = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    fates = materialize(fates.where(~F.col("kept") | (F.col("rows") > 1)), "fates")
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_few(ids), docs["doc_id"] == ids["doc_id"], how)
+
+    # Repeated ids are sized on their own, since they are few even where duplicates are many.
+    repeated = joined(fates.where("kept"), "left_semi").groupBy("doc_id")
+    once = repeated.agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
+    return joined(fates, "left_anti").union(once)
+
+
+def _groups(docs: DataFrame, percent: int, width: int) -> DataFrame:
     describe = partial(_describe, width=width, band=hyperminhash.band_width(percent / 100))
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = over_texts(partial(describe, in_full=False), _SKETCH, "text").alias("sketch")
     sketches = materialize(docs.select("doc_id", sketch).select("doc_id", "sketch.*"), "sketches")
 
@@ -88,21 +110,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     )
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """The row with the least id of each of the :func:`near_duplicate_groups`.
-
-    Of rows that share this id, the one with the least text stays. Rows without an id all stay.
-    """
-    groups = near_duplicate_groups(docs, percent, width)
-    fates = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    fates = materialize(fates.where(~F.col("kept") | (F.col("rows") > 1)), "fates")
-    fates = broadcast_if_few(fates)
-    is_judged = docs["doc_id"] == fates["doc_id"]
-    repeated = docs.join(fates, is_judged & fates["kept"], "left_semi").groupBy("doc_id")
-    once = repeated.agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
-    return docs.join(fates, is_judged, "left_anti").union(once)
-
-
 def _anchors(distinct: DataFrame) -> DataFrame:
     """Each set that shares a bucket, with the least hashed id in any of its buckets."""
     members = distinct.select("node", F.explode("bands").alias("bucket"))
