@@ -83,13 +83,15 @@ def write_warc(
     *,
     min_revisit_bytes: int = 0,
     framing: Framing = Framing(),
+    pages_per_archive: int = 5000,
     captured_at: datetime | None = None,
 ) -> None:
     """Add ``.warc.gz`` files to a folder, with a record for each row, each gzipped on its own.
 
     ``pages`` has an integer ``page_id``, a ``url`` and the ``html``, which counts as empty if null.
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the least id is a
-    ``response`` and the others ``revisit`` it; only digests are grouped to find them.
+    ``response`` and the others ``revisit`` it; only digests are grouped to find them. A file
+    holds at most ``pages_per_archive`` pages, however many a task writes, since it is read whole.
 
     A null URL becomes ``about:blank``, and signs that a URI cannot hold are escaped. A page without
     an id is never revisited. Repeated rows are written again, under the same record id.
@@ -120,6 +122,7 @@ def write_warc(
 
     with folder.draft() as draft:
         writer = lines.write.options(**write_options(folder.location))
+        writer = writer.option("maxRecordsPerFile", pages_per_archive)
         writer.text(folder / draft, compression="none", lineSep="\0")
         in_parallel(publish, folder.find(f"{draft}/part-*"))
 
@@ -130,7 +133,8 @@ def read_warc(spark: SparkSession, location: str, *, payloads: bool = True) -> D
     The columns are the ``archive``, the record's ``record_id``, ``record_type``, ``url``, ``date``,
     ``content_type``, ``page_id`` and ``refers_to_record``, and ``payload_bytes``, the base32 SHA-1
     ``payload_digest`` and, if ``payloads`` are wanted, the ``payload``. A revisit has only the
-    digest. Each archive is read once, and must fit into the memory of a task.
+    digest. Each archive must fit into the memory of a task. It is read, and its records are joined
+    and decoded, only once, however often the result is used.
 
     Damage never fails the job. A record that lacks segments, or has a wrong length, framing or
     digest, has a ``fault`` and no payload. An unreadable stretch ends its archive with a row that
@@ -144,6 +148,7 @@ def read_warc(spark: SparkSession, location: str, *, payloads: bool = True) -> D
     joined = _join_segments(records.where(is_segment)).mapInArrow(
         partial(_decode_joined, payloads=payloads), schema
     )
+    joined = materialize(joined, "joined-records")
     unwanted = ["origin_id", "segment_no", "total_length", "block", *["payload"] * (not payloads)]
     return records.where(~is_segment).union(joined).drop(*unwanted)
 

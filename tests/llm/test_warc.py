@@ -70,6 +70,16 @@ def test_files_hold_one_gzip_member_for_each_record(spark, tmp_path):
     assert sorted(kinds) == ["continuation"] * 2 + ["response"] * 3 + ["revisit"]
 
 
+def test_one_task_writes_many_pages_to_several_whole_archives(spark, tmp_path):
+    rows = [(n, "u", prose(n, 100)) for n in range(10)]
+    pages = pages_of(spark, rows).coalesce(1)
+    write_warc(pages, str(tmp_path), framing=Framing(99, 300), pages_per_archive=3)
+    held = [gzip.decompress(path.read_bytes()).count(b"Page-ID") for path in tmp_path.iterdir()]
+    assert max(held) <= 3
+    expected = [(n, text.encode(), None) for n, _, text in rows]
+    assert_rows(read_warc(spark, str(tmp_path)), expected, "page_id", "payload", "fault")
+
+
 def test_segments_meet_across_files_and_damage_is_reported(spark, tmp_path):
     # The archives are deliberately corrupted.
     block = CHUNKED_HEAD + b"5;name=x\r\nhello\r\nA\r\n wide web!\r\n0\r\nTrailer: y\r\n\r\n"
