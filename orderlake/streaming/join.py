@@ -3,13 +3,14 @@
 Spark keeps the rows that may still match in RocksDB, and forgets them as the watermark passes. The
 key has three parts, so that no owner fills a task: the owner, the time bucket and a lane.
 
-A backlog would enter that state whole, only to be forgotten a moment later. So each run first
-*settles* the orders that no earlier run has seen and that no later row can match, in a plain batch
-join. Only the rows at the two ends of the backlog go through the stream.
+A backlog would enter that state whole, only to be forgotten a moment later. So each run *settles*
+the orders that no earlier run has seen and that no later row can match, in a plain batch join
+beside its first batch. Only the rows at the two ends of the backlog go through the stream.
 """
 
 import json
 from collections.abc import Mapping
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from math import ceil
@@ -26,7 +27,7 @@ from orderlake.operators.latest import is_placed, placed
 from orderlake.operators.merge import cached
 from orderlake.operators.messages import LAST_EPOCH_MILLIS
 from orderlake.schemas import ENRICHED_COLUMNS, ENRICHED_ORDER, INGEST_COLUMNS, struct_of
-from orderlake.session import defaults, settings, tuned
+from orderlake.session import defaults, settings, together, tuned
 from orderlake.sources.lake import Lake
 from orderlake.sources.storage import Folder
 from orderlake.sources.table import Batch, Table, TableSpec
@@ -131,7 +132,7 @@ class MembershipJoin:
         return cls(lake.raw_orders, lake.raw_members, target, lake.checkpoint(job), rules)
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
-        """Settle the backlog, then start or resume the stream.
+        """Start or resume the stream, and return it once the backlog is settled.
 
         A new checkpoint joins all present rows, so it refuses a target that holds some already.
         """
@@ -139,17 +140,31 @@ class MembershipJoin:
             raise ValueError(f"empty {self._target.root.location} before taking a new checkpoint")
         where = self._checkpoint.location
         streams = {side: table.stream(where, side) for side, table in self._sources.items()}
-        with tuned(self._spark):
-            run = self._begin_run()
-            if run.settles:
-                self._settle(run)
+        run, lanes = together(self._spark, self._begin_run, self._lanes)
+        settled: Future[None] = Future()
+
+        def store(output: DataFrame, batch: Batch) -> None:
+            self._store(output, batch)
+            # A restart settles again only as long as the run has committed no batch.
+            settled.result()
+
         chosen_store = self._spark.conf.get(_STATE_STORE, None)
         with (
             # A span of days would otherwise be an hour off when daylight saving changes.
             settings(self._spark, {"spark.sql.session.timeZone": "UTC"}),
             defaults(self._spark, {} if chosen_store else _ROCKSDB),
         ):
-            return start(self._joined(run, **streams), where, self._store, every)
+            query = start(self._joined(run, lanes, **streams), where, store, every)
+        try:
+            if run.settles:
+                with tuned(self._spark):
+                    self._settle(run)
+        except BaseException:
+            settled.cancel()
+            query.stop()
+            raise
+        settled.set_result(None)
+        return query
 
     def drain(self, *, sweep: bool = True) -> None:
         """Join all rows that have arrived since the last run, and stop.
@@ -211,9 +226,9 @@ class MembershipJoin:
         )
         self._target.append(pairs, Batch(f"{writer_of(self._checkpoint)}-settled", run.first_batch))
 
-    def _joined(self, run: _Run, orders: DataFrame, members: DataFrame) -> DataFrame:
+    def _joined(self, run: _Run, lanes: Lanes, orders: DataFrame, members: DataFrame) -> DataFrame:
         """The pairs of the rows that are not settled, and each such row's ``side`` and time."""
-        rules, lanes = self._rules, self._lanes()
+        rules = self._rules
         unplaced = orders.where(~is_placed())
         orders = lanes.deal_orders(orders).where(_is_unsettled(run, timedelta()))
         members = lanes.deal_members(members).where(_is_unsettled(run, rules.span))
