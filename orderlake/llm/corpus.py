@@ -15,6 +15,7 @@ from orderlake.sources.storage import Folder
 _BROADCAST_ROWS = 1_000_000
 # So many stored bytes of text keep a task busy for longer than it takes to start it.
 _TASK_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,7 +62,13 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
 
     Spark's own batches reach 64 MB, and both sides hold several of them outside the heap.
     """
-    return defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+    return defaults(spark, {_BATCH_SETTING: _BATCH_BYTES})
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Choose :func:`small_batches` for the rest of the session, to cover rows computed later."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
