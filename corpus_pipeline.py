@@ -4,12 +4,16 @@ Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 folder with the corpus's tables. All stages keep every column of ``docs``, and the last adds
 ``copy_no``. An empty table stays empty. Each operator's own docstring tells how it treats null
 ids, repeated rows and ties.
+
+Two stages hand texts to Python only when their caller writes the result. Called on their own, they
+therefore leave the session with small Arrow batches, unless it has chosen a size. :func:`run`
+leaves the session as it was.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import read_spread, read_table
+from orderlake.llm.corpus import keep_batches_small, read_spread, read_table, small_batches
 from orderlake.llm.decontamination import drop_contaminated
 from orderlake.llm.language import fit_languages, keep_identified
 from orderlake.llm.line_dedup import drop_repeated_lines
@@ -24,6 +28,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts that are null or have no letter go. A row's own ``lang`` may be null, and is not changed.
     """
+    keep_batches_small(spark)
     return keep_identified(docs, fit_languages(docs), min_score=0.5)
 
 
@@ -45,6 +50,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark``; null texts hold none."""
+    keep_batches_small(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -68,6 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry the folder's ``documents`` through all stages, storing each one's result as Parquet."""
     docs = read_spread(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
