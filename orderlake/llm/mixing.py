@@ -7,8 +7,8 @@ words at random until one of them is wholly in or out. A trade keeps both expect
 sum, so a source ends within half a document of its target.
 
 Documents trade in blocks, and the one that each block leaves undecided moves up a tree of such
-blocks. No task holds more than a block of any source; only the list of sources, one row each, is
-ranked in a single task. All of it is DataFrame code.
+blocks. No task holds more than a block of any source, nor the whole list of sources, which may be
+as fine as web hosts. All of it is DataFrame code.
 """
 
 from collections.abc import Sequence
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import document_key
+from orderlake.operators.skew import lookup_join
 from orderlake.sources.scratch import materialize
 
 
@@ -29,9 +30,16 @@ def word_count(text: Column | str) -> Column:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: those of ``cycle`` in turn, by code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit([float(value) for value in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    by_name = F.col("source").asc_nulls_last()
+    sources = docs.select("source").distinct().repartitionByRange(by_name)
+    # Spark draws the bounds of the ranges anew for every job, so they are stored once.
+    sources = materialize(sources.withColumn("range", F.spark_partition_id()), "sources")
+    # There is at most one range for each shuffle task.
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    ranges = sources.groupBy("range").count().withColumn("before", before)
+    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
+    weight = F.lit([float(value) for value in cycle])[(place % len(cycle)).cast("int")]
+    return sources.join(F.broadcast(ranges), "range").select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -59,8 +67,8 @@ def plan_mix(
         raise ValueError("a block needs two documents or more")
     sized = docs.select(_key(), _stratum(), word_count("text").alias("size"))
     sized = materialize(sized, "sizes")
-    targets = materialize(_targets(sized, weights, budget, max_copies), "targets")
-    rated = sized.join(targets, "stratum")
+    targets = _targets(sized, weights, budget, max_copies)
+    rated = lookup_join(sized, targets, ["stratum"])
 
     units = rated.where((F.col("size") > 0) & (F.col("rate") % 1 > 0))
     units = units.groupBy("stratum", "documents", "rate", "key").agg(F.sum("size").alias("size"))
@@ -106,30 +114,39 @@ def _stratum() -> Column:
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
-    """Each source's target, and the ``rate`` of copies that meets it.
-
-    Sources fill up in the order of their room per weight. Supposing the first k to be full leaves
-    the others some words per weight, and the true k is the one that leaves them most.
-    """
+    """Each source's target, and the ``rate`` of copies that meets it."""
     weights = weights.groupBy(_stratum()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = sized.groupBy("stratum").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
     weight = F.greatest("weight", F.lit(0.0))
     room = F.when(weight > 0, F.col("source_size") * max_copies).otherwise(0)
+    sources = sources.join(weights, "stratum", "left").withColumns({"weight": weight, "room": room})
+    sources = materialize(sources, "sources")
 
-    filling = (F.try_divide(room, weight), F.col("stratum"))
-    room_before = F.sum(room).over(Window.orderBy(*filling)) - room
-    weight_left = F.sum(weight).over(Window.orderBy(*(key.desc() for key in filling)))
-    words = F.sum("source_size").over(Window.partitionBy()) * float(budget)
-    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
-    return (
-        sources.join(weights, "stratum", "left")
-        .withColumn("level", F.try_divide(words - room_before, weight_left))
-        .withColumn("target", F.least(room.cast("double"), level * weight))
-        .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-        .drop("weight", "level")
-    )
+    target = F.least(F.col("room").cast("double"), _level(sources, budget) * F.col("weight"))
+    rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
+    return sources.withColumns({"target": target, "rate": rate}).drop("weight", "room")
+
+
+def _level(sources: DataFrame, budget: float) -> float:
+    """The words per weight that the sources with room to spare give.
+
+    Each pass shares out what the full sources cannot give, which raises the level and may fill
+    further ones. That is Newton's method, so even very many sources take only a few passes.
+    """
+
+    def reshared(level: float) -> float:
+        is_full = F.col("room") <= level * F.col("weight")
+        given = F.sum(F.when(is_full, F.col("room")).otherwise(0))
+        wanted = F.sum("source_size") * float(budget) - given
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        return sources.agg(F.try_divide(wanted, open_weight)).first()[0] or 0.0
+
+    level = 0.0
+    while (raised := reshared(level)) > level:
+        level = raised
+    return level
 
 
 def _round_up_some(units: DataFrame, largest: int, fan_in: int, seed: int) -> DataFrame:
