@@ -58,15 +58,22 @@ def find_contamination(
     ``benchmark`` has an integer ``item_id`` and a ``text``. There is one match for each item held,
     by ``item_id``, with the ``edits`` and the ``first_word`` and ``last_word`` (from 1) of the
     closest passage. Of equally close passages it is the shortest of those that end first.
+
+    A benchmark of one block takes a single pass over the documents, and no shuffle.
     """
-    found = _matches(docs, _blocks(benchmark, rules), rules)
-    found = found.select("key", F.explode("matches").alias("match"))
-    found = found.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches"))
-    rows = docs.select(document_key("text").alias("key"))
-    return rows.join(materialize(found, "matches"), "key", "left").select(
+    first, *further = _blocks(benchmark, rules)
+    none = F.array().cast(_MATCHES)
+    held = F.coalesce(_search(first, rules), none).alias("matches")
+    found = docs.select(document_key("text").alias("key"), held)
+    if further:
+        more = _matches(docs, further, rules).select("key", F.explode("matches").alias("match"))
+        more = more.groupBy("key").agg(F.collect_set("match").alias("more"))
+        found = found.join(materialize(more, "matches"), "key", "left")
+        found = found.withColumn("matches", F.concat("matches", F.coalesce("more", none)))
+    return found.select(
         "key.doc_id",
-        F.col("matches").isNotNull().alias("contaminated"),
-        F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches"),
+        (F.size("matches") > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct("matches")).alias("matches"),
     )
 
 

@@ -95,6 +95,13 @@ def test_dropping_needs_a_join_only_for_further_blocks(spark, block_bytes):
     assert ("Join" in plan) == (block_bytes == 300)
 
 
+def test_one_block_is_searched_once_and_without_a_shuffle(spark, corpus):
+    docs, benchmark = (read_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    plan = find_contamination(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, 1)
+    assert "Exchange" not in plan
+
+
 def test_empty_tables_flag_nothing(spark):
     some = [(1, prose(1, 20))]
     unflagged = find_contamination(documents(spark, some), benchmark_of(spark, []))
