@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 from orderlake.schemas import struct_of
 
 _TAG = "~"
-_MARKER = uuid4().hex[:12]
+# It also names a field, and without the letter Spark would take some draws for numbers.
+_MARKER = f"m{uuid4().hex[:12]}"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+"?)'
 _INTEGER = r"^-?\d+$"
 _STANDARD_JSON = {

@@ -1,6 +1,8 @@
 """The message format, against Python's own JSON parser. All damaged messages are made up."""
 
 import json
+import runpy
+import uuid
 from collections import Counter
 from datetime import timedelta
 
@@ -8,6 +10,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from orderlake.functions import strict_json
 from orderlake.functions.strict_json import explode_fields
 from orderlake.operators.messages import (
     LAST_EPOCH_MILLIS,
@@ -172,3 +175,12 @@ def test_orders_survive_a_round_trip_through_messages(spark):
     orders = [(1, 'a "b" \\ \n 😀', -5, at("10:00:00.123")), (None,) * 4, (2**63 - 1, "", 0, EPOCH)]
     messages = with_order_messages(frame(spark, ORDER, orders)).select("msg_value")
     assert Counter(rows_of(parse_orders(messages), *ORDER_COLUMNS)) == Counter(orders)
+
+
+@pytest.mark.parametrize("drawn", ["123456789012", "12345e678901", "12345678901d"])
+def test_messages_parse_when_the_random_marker_looks_like_a_number(spark, monkeypatch, drawn):
+    with monkeypatch.context() as patched:
+        patched.setattr(uuid, "uuid4", lambda: uuid.UUID(drawn.ljust(32, "0")))
+        with_object = runpy.run_path(strict_json.__file__)["with_object"]
+    rows = frame(spark, "message string", [('{"order_id": 7}',)])
+    assert_rows(with_object(rows, "message", ORDER_MESSAGE, "read").select("read.order_id"), [(7,)])
