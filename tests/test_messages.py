@@ -178,7 +178,7 @@ def test_orders_survive_a_round_trip_through_messages(spark):
 
 
 @pytest.mark.parametrize("drawn", ["123456789012", "12345e678901", "12345678901d"])
-def test_messages_parse_when_the_random_marker_looks_like_a_number(spark, monkeypatch, drawn):
+def test_messages_parse_when_the_random_marker_looks_numeric(spark, monkeypatch, drawn):
     with monkeypatch.context() as patched:
         patched.setattr(uuid, "uuid4", lambda: uuid.UUID(drawn.ljust(32, "0")))
         with_object = runpy.run_path(strict_json.__file__)["with_object"]
