@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlake.operators.skew import MIN_TASK_ROWS
@@ -146,6 +147,15 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def tasks_per_stage(spark: SparkSession, stream: StreamingQuery) -> list[int]:
+    """How many tasks each stage has had that a stream has run so far."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = (tracker.getStageInfo(number) for job in jobs for number in job.stageIds)
+    return [stage.numTasks for stage in stages if stage]
+
+
 def query(exports: str, sql: str) -> pa.Table:
     """What DuckDB makes of ``sql`` over a folder of exports."""
     with duckdb.connect() as connection:
