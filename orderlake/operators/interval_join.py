join_day_range: shuffle ordinary owners' orders once

Symptom: Counting matches per tier shuffled about eight times the bytes of its input.
Evidence: On 3.0M input rows the orders crossed three shuffles with different keys: 77 MB to count copies, 75 MB to meet their tiers and, once per tier, most of 131 MB to look up the counts.
Fix: Partition orders and events by owner and time bucket once, and run all three steps inside that partitioning, in three times as many tasks. Hot owners keep the plan that spreads them, over a stored copy of their own rows.
Effect: at 1 GB of input CPU 966 -> 942 s, shuffle 3.32 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.02 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 537 -> 201 MB; at 6 GB of input CPU 3842 -> 3046 s, shuffle 20.49 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 6.10 GB, longest task 19 -> 32 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 954 -> 1047 s, shuffle 3.46 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.10 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -6,9 +6,10 @@ about them from per-owner summaries, so they stay linear when both sides of an o
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.clock import HOUR, TICK, period_no, shifted
@@ -16,6 +17,8 @@ from orderlake.operators.asof import asof_join
 from orderlake.operators.latest import announcements, newest_per_order, placed
 from orderlake.operators.skew import HotKeys
 from orderlake.schemas import ENRICHED_COLUMNS
+from orderlake.session import shuffle_tasks
+from orderlake.sources.scratch import materialize
 
 # How long a membership event counts for its owner's orders.
 MATCH_SPAN = HOUR
@@ -71,6 +74,7 @@ def matching_tiers(
 
     Within a bucket, a tier covers the orders until its last event of the bucket before runs
     out, and those since its first event in this one. Two times thus stand for all its events.
+    Orders that are partitioned by owner and a ``bucket`` column of theirs are not shuffled again.
     """
     bucket, never = time_bucket(span), F.lit(None).cast("timestamp")
 
@@ -86,9 +90,9 @@ def matching_tiers(
         .groupBy("order_owner", "bucket", "membership")
         .agg(F.min("since").alias("since"), F.max("until").alias("until"))
     )
+    bucketed = orders if "bucket" in orders.columns else orders.withColumn("bucket", bucket)
     return (
-        orders.withColumn("bucket", bucket)
-        .join(covers, ["order_owner", "bucket"])
+        bucketed.join(covers, ["order_owner", "bucket"])
         .where((F.col("event_ts") <= F.col("until")) | (F.col("event_ts") >= F.col("since")))
         .select(*orders.columns, "membership")
     )
@@ -106,19 +110,16 @@ def with_match_counts(
 ) -> DataFrame:
     """Each order once, with its number of matches under the name of each of ``spans``."""
     hot = HotKeys.of("order_owner", orders, members)
-    return _count_matches(orders, members, spans, ["order_owner"], hot).drop("last_member_ts")
+    events = placed(members).groupBy("order_owner", "event_ts").count()
+    return _count_matches(orders, events, spans, ["order_owner"], hot).drop("last_member_ts")
 
 
 def matches_by_tier(orders: DataFrame, members: DataFrame, span: timedelta) -> DataFrame:
     """Per distinct row of ``orders`` and matched tier, ``pair_count`` and ``last_member_ts``."""
-    distinct_orders = orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
-    counted = _count_matches(
-        matching_tiers(distinct_orders, members, span),
-        members,
-        {"matches": span},
-        ["order_owner", "membership"],
-        HotKeys.of("order_owner", orders, members),
-    )
+    hot = HotKeys.of("order_owner", orders, members)
+    counted = _tier_counts_of_ordinary_owners(orders, members, span, hot)
+    if hot.lanes:
+        counted = counted.unionByName(_tier_counts_of_hot_owners(orders, members, span, hot))
     pair_count = (F.col("copies") * F.col("matches")).alias("pair_count")
     return counted.select(*orders.columns, "membership", pair_count, "last_member_ts")
 
@@ -132,14 +133,63 @@ def with_last_membership(orders: DataFrame, members: DataFrame) -> DataFrame:
     return joined.select(*orders.columns, "last.membership", "last.member_ts")
 
 
+def _tier_counts_of_ordinary_owners(
+    orders: DataFrame, members: DataFrame, span: timedelta, hot: HotKeys
+) -> DataFrame:
+    """Each distinct order's ``copies`` and ``matches`` per tier, with one shuffle of the orders.
+
+    Its copies and matches all lie in its owner's bucket, so every step groups by those two first.
+    """
+    orders, members = (placed(side).where(~hot.is_hot()) for side in (orders, members))
+    cell = ["order_owner", "bucket"]
+    # A task holds three sorts, of orders, tiers and their timeline, so it gets a third of a share.
+    tasks = 3 * shuffle_tasks(orders.sparkSession)
+    orders = orders.withColumn("bucket", time_bucket(span)).repartition(tasks, *cell)
+    events = (
+        member_side(members, span)
+        .repartition(tasks, *cell)
+        .select(*cell, "membership", F.col("member_ts").alias("event_ts"), F.lit(1).alias("count"))
+    )
+    tiers = matching_tiers(_with_copies(orders, cell), members, span)
+    keys, none_hot = [*cell, "membership"], replace(hot, lanes={})
+    return _count_matches(tiers, events, {"matches": span}, keys, none_hot).drop("bucket")
+
+
+def _tier_counts_of_hot_owners(
+    orders: DataFrame, members: DataFrame, span: timedelta, hot: HotKeys
+) -> DataFrame:
+    """The same where a bucket may be too large for a task: each step spreads the rows anew."""
+    orders, members = (placed(side).where(hot.is_hot()) for side in (orders, members))
+    keys = ["order_owner", "membership"]
+    distinct_orders = orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
+    # Splitting hot keys takes two passes, which need not both search the whole tables.
+    distinct_orders = materialize(distinct_orders, "hot-orders")
+    events = materialize(members.groupBy(*keys, "event_ts").count(), "hot-events")
+    tiers = matching_tiers(distinct_orders, events, span)
+    return _count_matches(tiers, events, {"matches": span}, keys, hot)
+
+
+def _with_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row and its ``copies``, found by a sort that a join on ``keys`` can reuse."""
+    others = [name for name in rows.columns if name not in keys]
+    alike = Window.partitionBy(*keys, *others).orderBy(*keys)
+    numbered = rows.withColumns(
+        {"copies": F.count("*").over(alike), "_copy": F.row_number().over(alike)}
+    )
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
 def _count_matches(
     orders: DataFrame,
-    members: DataFrame,
+    events: DataFrame,
     spans: Mapping[str, timedelta],
     keys: Sequence[str],
     hot: HotKeys,
 ) -> DataFrame:
-    """A count rises at each event and falls just after it runs out; orders look up the sum."""
+    """A count rises at each event and falls just after it runs out; orders look up the sum.
+
+    Each row of ``events`` stands for ``count`` equal ones.
+    """
 
     def change(at: Column, event: Column, signs: Mapping[str, int]) -> Column:
         steps = ((F.col("count") * signs.get(name, 0)).alias(name) for name in spans)
@@ -150,7 +200,6 @@ def _count_matches(
         change(shifted("event_ts", span + TICK), F.lit(None).cast("timestamp"), {name: -1})
         for name, span in spans.items()
     ]
-    events = placed(members).groupBy(*keys, "event_ts").count()
     changes = events.select(*keys, F.inline(F.array(start, *ends)))
     folds = {"last_member_ts": F.max, **dict.fromkeys(spans, F.sum)}
     return asof_join(orders, changes, keys, hot, **folds).fillna(0, list(spans))

@@ -16,7 +16,7 @@ from orderlake.operators.components import least_connected
 from orderlake.operators.packing import FULL_BYTES, pack_files
 from orderlake.operators.skew import HotKeys
 from orderlake.operators.thinning import thin_announcements
-from orderlake.schemas import MEMBER, MEMBER_COLUMNS, RAW_ORDER
+from orderlake.schemas import MEMBER, MEMBER_COLUMNS, ORDER, RAW_ORDER
 from tests.support import assert_rows, at, frame, hour_of, rows_of
 
 START = at("00:00")
@@ -65,6 +65,23 @@ def test_pairs_and_their_counts(spark, any_size, span):
     assert_rows(interval_join.matches_by_tier(*sides, span), by_tier, *columns)
 
 
+def test_counts_by_tier_group_repeats_and_nulls_across_buckets(spark, any_size):
+    orders = [(9, "hot", 1, at("05:00"))] * 200
+    members, expected = [], []
+    for owner in ("hot", "ann", "", None):
+        orders += [(None, owner, None, at("11:10"))] * 3
+        orders += [(1, owner, 1, at("11:10")), (1, owner, 2, at("11:10")), (1, owner, 1, None)]
+        members += [(owner, None, at(time)) for time in ("10:09", "10:10", "10:10", "11:05")]
+        members += [(owner, "Jade", at("11:11")), (owner, "Jade", None)]
+    for owner in ("hot", "ann", ""):
+        for order_id, value, pairs in [(None, None, 9), (1, 1, 3), (1, 2, 3)]:
+            expected.append((order_id, owner, value, at("11:10"), None, pairs, at("11:05")))
+
+    orders, members = frame(spark, ORDER, orders), frame(spark, MEMBER, members)
+    assert_rows(interval_join.matches_by_tier(orders, members, HOUR), expected)
+    assert_rows(interval_join.matches_by_tier(orders, members.limit(0), HOUR), [])
+
+
 def test_the_last_membership_before_each_order(spark, any_size):
     orders, members = random_sides(Random(2))
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.interval_join import with_last_membership
+from orderlake.functions.clock import DAY
+from orderlake.operators.interval_join import matches_by_tier, with_last_membership
 from orderlake.operators.latest import newest_per_key
 from orderlake.operators.merge import cached, matched_ids, upserted
 from orderlake.operators.skew import HotKeys, lookup_join
@@ -46,6 +47,13 @@ def largest_task_share(rows: DataFrame) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+def shuffles_of(column: str, step) -> int:
+    """How many shuffles carry ``column`` in and below a step of a physical plan."""
+    below = (step.children().apply(number) for number in range(step.children().size()))
+    carries = step.nodeName() == "Exchange" and column in step.schema().fieldNames()
+    return carries + sum(shuffles_of(column, child) for child in below)
+
+
 def test_hot_keys_get_lanes_by_their_share(spark, as_if_large):
     assert HotKeys.of("order_owner", skewed(spark)).lanes == {"hot": 6}
     assert HotKeys.of("order_owner", skewed(spark, None)).lanes == {None: 6}
@@ -80,6 +88,20 @@ def test_an_as_of_join_spreads_a_third_of_both_sides(spark, as_if_large, owner,
         assert largest_task_share(joined) < 0.1
 
 
+def test_counts_by_tier_shuffle_the_orders_once(spark, data_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counted = joins.join_day_range(spark, str(data_dir / "sf0.001"))
+        plan = counted._jdf.queryExecution().executedPlan().initialPlan()
+    assert shuffles_of("order_id", plan) == 1
+
+
+def test_counts_by_tier_spread_a_third_of_both_sides_in_one_bucket(spark, as_if_large):
+    with settings(spark, ONE_TASK_PER_PARTITION):
+        orders = skewed(spark)
+        counted = matches_by_tier(orders, orders.withColumn("membership", F.lit("Jade")), DAY)
+        assert largest_task_share(counted) < 0.1
+
+
 def test_a_lookup_join_lets_spark_split_the_hot_key(spark, as_if_large):
     with settings(spark, TINY_TASKS):
         events = skewed(spark)
